@@ -1,0 +1,179 @@
+"""Controls on the payment sheet alone: repeats, reversals, outliers and column quality."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from duebook.functions.dates import days_between, utc_day
+from duebook.functions.money import share
+from duebook.functions.text import is_blank, strip
+from duebook.operators.payments import CONTRACT_KEY
+from duebook.operators.skew import find_hot_groups, lookup_join, with_preceding
+from duebook.schemas import PAYMENT_SHEET
+from duebook.storage import materialize
+
+# Entries are one payment if they agree in PAYMENT_IDENTITY and none of the marks is null.
+PAYMENT_MARKS = ("codigo_proforma", "referencia", "monto_pagado")
+PAYMENT_IDENTITY = (*PAYMENT_MARKS, "fecha_pago")
+
+KEY_FIELDS = ("codigo_proforma", "documento_cliente", "referencia")
+
+
+def duplicate_entries(payments: DataFrame) -> DataFrame:
+    """Every entry of a payment but the first one loaded, with a pointer to that original."""
+    entries = payments.dropna(subset=PAYMENT_MARKS).select("fila_id", "cargado_en", *PAYMENT_IDENTITY)
+    repeated = (
+        entries.groupBy(*PAYMENT_IDENTITY)
+        .agg(F.expr("min(struct(cargado_en, fila_id)) AS original"), F.expr("count(*) AS n_entradas"))
+        .where("n_entradas > 1")
+    )
+    return (
+        lookup_join(entries, repeated, PAYMENT_IDENTITY, "inner", nulls_match=True)
+        .where("fila_id != original.fila_id")
+        .select(
+            "fila_id",
+            F.col("original.fila_id").alias("original_id"),
+            *PAYMENT_IDENTITY,
+            "n_entradas",
+            days_between(utc_day("original.cargado_en"), utc_day("cargado_en")).alias("dias_despues"),
+        )
+    )
+
+
+def match_reversals(payments: DataFrame) -> DataFrame:
+    """Pair each negative entry with the payment it cancels, if one is left.
+
+    Among entries with one contract, bank reference and size, the n-th reversal loaded cancels
+    the n-th payment loaded. Joining on that rank never pairs all with all.
+    """
+    keys = ("codigo_proforma", "referencia", "importe")
+    entries = payments.selectExpr(
+        "fila_id", "cargado_en", "fecha_pago", *PAYMENT_MARKS, "abs(monto_pagado) AS importe"
+    )
+    reversals = entries.where("monto_pagado < 0")
+    reversed_keys = reversals.select(*keys).distinct()
+    candidates = lookup_join(entries.where("monto_pagado > 0"), reversed_keys, keys, "left_semi")
+    involved = materialize(
+        reversals.unionByName(candidates).withColumn("anula", F.expr("monto_pagado < 0"))
+    )
+    ranked = with_preceding(
+        involved,
+        find_hot_groups(involved, *keys, "anula"),
+        ["cargado_en", "fila_id"],
+        sums={"turno": F.lit(1)},
+    )
+    originals = ranked.where("NOT anula").selectExpr(
+        *keys, "turno", "fila_id AS original_id", "fecha_pago AS fecha_original"
+    )
+    return lookup_join(ranked.where("anula"), originals, [*keys, "turno"]).select(
+        "fila_id",
+        *PAYMENT_MARKS,
+        "original_id",
+        days_between("fecha_original", "fecha_pago").alias("dias"),
+    )
+
+
+def amount_outliers(raw_payments: DataFrame, factor: int = 50, min_payments: int = 5) -> DataFrame:
+    """Payments of at least ``factor`` times their contract's median, such as a lost decimal point.
+
+    The median is exact (the lower of two middle amounts). It is read off running counts per
+    distinct amount, so no task has to hold a contract's payments.
+    """
+    positive = raw_payments.where(~is_blank("codigo_proforma")).where("monto_pagado > 0")
+    amounts = materialize(
+        positive.groupBy(*CONTRACT_KEY, "monto_pagado").agg(F.count("*").alias("veces"))
+    )
+    # A median is no smaller than the minimum, which rules out most contracts before any sorting.
+    suspects = (
+        amounts.groupBy(*CONTRACT_KEY)
+        .agg(
+            F.sum("veces").alias("n_pagos"),
+            (F.max("monto_pagado") >= F.min("monto_pagado") * factor).alias("dispar"),
+        )
+        .where(F.col("dispar") & (F.col("n_pagos") >= min_payments))
+    )
+    counted = with_preceding(
+        lookup_join(amounts, suspects, CONTRACT_KEY, "inner"),
+        find_hot_groups(amounts, *CONTRACT_KEY),
+        ["monto_pagado"],
+        sums={"menores": "veces"},
+    )
+    medians = counted.where("2 * menores < n_pagos AND n_pagos <= 2 * (menores + veces)").selectExpr(
+        "codigo_proforma", "n_pagos", "monto_pagado AS mediana"
+    )
+    return (
+        lookup_join(positive, medians, CONTRACT_KEY, "inner")
+        .where(F.col("monto_pagado") >= F.col("mediana") * factor)
+        .select("fila_id", "codigo_proforma", "monto_pagado", "n_pagos", "mediana")
+        .withColumn("veces", share("monto_pagado", "mediana"))
+    )
+
+
+def column_profile(raw_payments: DataFrame) -> DataFrame:
+    """Nulls, blanks, padding, exact distinct values and greatest length of each sheet column.
+
+    One scan counts each distinct value of each column; all figures come from those counts.
+    """
+    names = list(PAYMENT_SHEET)
+    values = (
+        raw_payments.selectExpr(*(f"string({name}) AS {name}" for name in names))
+        .unpivot([], names, "columna", "valor")
+        .groupBy("columna", "valor")
+        .agg(F.count("*").alias("n"))
+    )
+    # Every column is listed, also when the sheet has no rows.
+    listed = raw_payments.sparkSession.range(0, 1, 1, 1).select(
+        F.explode(F.lit(names)).alias("columna"), F.lit(0).alias("n")
+    )
+    return (
+        values.unionByName(listed, allowMissingColumns=True)
+        .withColumn("limpio", strip("valor"))
+        .groupBy("columna")
+        .agg(
+            F.expr("sum(n) AS n_filas"),
+            F.expr("sum(if(valor IS NULL, n, 0)) AS n_nulos"),
+            F.expr("sum(if(limpio = '', n, 0)) AS n_blancos"),
+            F.expr("sum(if(limpio NOT IN ('', valor), n, 0)) AS n_con_bordes"),
+            F.expr("count(valor) AS n_distintos"),
+            F.expr("max(if(columna = 'monto_pagado', NULL, length(valor))) AS largo_max"),
+        )
+    )
+
+
+def frequent_values(
+    raw_payments: DataFrame, fields: tuple[str, ...] = KEY_FIELDS, one_in: int = 1_000
+) -> DataFrame:
+    """Values that dominate a column, found in one pass that shuffles almost nothing.
+
+    Each batch of rows reports only the values that fill more than one in ``one_in`` of its rows
+    (lossy counting). A count is therefore never too high, and too low by at most that share of
+    the table: values with twice the share always appear, and values below it never do.
+    """
+    schema = pa.schema({"campo": pa.string(), "valor": pa.string(), "n": pa.int64()})
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # The row without a field carries the size of the batch.
+            counts = [{"n": batch.num_rows}]
+            for field in fields:
+                tally = batch[field].drop_null().value_counts()
+                common = tally.filter(pc.greater(tally.field("counts"), batch.num_rows // one_in))
+                counts += [
+                    {"campo": field, "valor": entry["values"], "n": entry["counts"]}
+                    for entry in common.to_pylist()
+                ]
+            yield pa.RecordBatch.from_pylist(counts, schema)
+
+    counts = materialize(
+        raw_payments.select(*fields)
+        .mapInArrow(count_batches, "campo string, valor string, n bigint")
+        .groupBy("campo", "valor")
+        .agg(F.sum("n").alias("n_estimado"))
+    )
+    row_count = counts.where("campo IS NULL").select("n_estimado").scalar()
+    return counts.withColumn("n_total", row_count).where(
+        f"campo IS NOT NULL AND n_estimado * {one_in} >= n_total"
+    )

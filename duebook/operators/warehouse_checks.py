@@ -1,0 +1,205 @@
+"""Controls on the warehouse: faults that drop, multiply or misprice rows without any error."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from duebook.functions.categories import extra_kind, is_cancelled, is_open
+from duebook.functions.money import balance, or_zero, total
+from duebook.functions.text import listed_codes
+from duebook.operators.payments import CONTRACT_KEY
+from duebook.operators.privacy import type_export
+from duebook.operators.receivables import open_installments
+from duebook.operators.sales import EXTRA_SLOTS, is_active, is_signed_sale
+from duebook.operators.skew import lookup_join
+
+# Each column that points at another table, and the column it points at.
+RELATIONS = {
+    "procesos.documento_cliente": "clientes.documento",
+    "pagos.documento_cliente": "clientes.documento",
+    "procesos.codigo_unidad": "unidades.codigo",
+    "pagos.codigo_unidad": "unidades.codigo",
+    "procesos.codigo_proyecto": "proyectos.codigo",
+    "unidades.codigo_proyecto": "proyectos.codigo",
+    "cuotas.unidad_id": "unidades.id",
+    "cuotas.cliente_id": "clientes.id",
+}
+RELATED_TABLES = ("procesos", "pagos", "cuotas", "unidades", "clientes", "proyectos")
+
+
+def relation_integrity(tables: dict[str, DataFrame]) -> DataFrame:
+    """For each of ``RELATIONS``, how many rows are null, or match none, one or several targets.
+
+    There is no join: each table is scanned once, and both ends of every relation are counted
+    per value in a single aggregation.
+    """
+
+    def ends_in(table: str) -> DataFrame:
+        ends = [
+            f"'{relation}', string({end}), {int(end == relation)}"
+            for relation, target in RELATIONS.items()
+            for end in (relation, target)
+            if end.startswith(f"{table}.")
+        ]
+        stacked = f"stack({len(ends)}, {', '.join(ends)}) AS (relacion, valor, refiere)"
+        return tables[table].alias(table).selectExpr(stacked)
+
+    per_value = (
+        reduce(DataFrame.union, map(ends_in, RELATED_TABLES))
+        .groupBy("relacion", "valor")
+        .agg(F.expr("sum(refiere) AS filas"), F.expr("sum(1 - refiere) AS destinos"))
+    )
+    # Every relation is listed, also when its tables have no rows.
+    listed = per_value.sparkSession.range(0, 1, 1, 1).select(
+        F.explode(F.lit(list(RELATIONS))).alias("relacion"), F.lit(0).alias("filas")
+    )
+    return (
+        per_value.unionByName(listed, allowMissingColumns=True)
+        .withColumn("destinos", F.expr("if(valor IS NULL, NULL, destinos)"))
+        .groupBy("relacion")
+        .agg(
+            F.expr("sum(filas) AS n_filas"),
+            F.expr("sum(if(valor IS NULL, filas, 0)) AS n_nulas"),
+            F.expr("sum(if(destinos = 0, filas, 0)) AS n_huerfanas"),
+            F.expr("sum(if(destinos = 1, filas, 0)) AS n_unicas"),
+            F.expr("sum(if(destinos > 1, filas, 0)) AS n_ambiguas"),
+            F.expr("sum(if(destinos > 1, filas * (destinos - 1), 0)) AS filas_de_mas"),
+        )
+    )
+
+
+def unpriced_extras(deeds: DataFrame, units: DataFrame) -> DataFrame:
+    """Codes on a deed's list of extras that add nothing to its total price, with the reason."""
+    pieces = listed_codes("unidades_adicionales")
+    listed = (
+        deeds.select("proceso_id", "codigo_proforma", F.posexplode(pieces).alias("indice", "codigo"))
+        .where("codigo != ''")
+        .withColumn("posicion", F.col("indice") + 1)
+    )
+    unit = F.struct(extra_kind("tipo_unidad").alias("clase"), "precio_venta")
+    first_listings = units.groupBy("codigo").agg(F.min_by(unit, "id").alias("unidad"))
+    # Both windows stay within one deed's own list.
+    in_list = Window.partitionBy("proceso_id").orderBy("posicion")
+    same_code = Window.partitionBy("proceso_id", "codigo")
+    reason = f"""
+        CASE WHEN unidad IS NULL THEN 'desconocida'
+             WHEN posicion > primera_vez THEN 'repetida'
+             WHEN unidad.clase IS NULL THEN 'otro_tipo'
+             WHEN posicion > {max(EXTRA_SLOTS)} THEN 'fuera_de_cupo'
+             WHEN anterior.clase = unidad.clase AND anterior.precio_venta IS NOT NULL
+                 THEN 'segunda_del_tipo'
+             WHEN unidad.precio_venta IS NULL THEN 'sin_precio' END
+    """
+    return (
+        lookup_join(listed, first_listings, ["codigo"])
+        .withColumn("anterior", F.lag("unidad").over(in_list))
+        .withColumn("primera_vez", F.min("posicion").over(same_code))
+        .withColumn("motivo", F.expr(reason))
+        .where("motivo IS NOT NULL")
+        .select("proceso_id", "posicion", "codigo_proforma", "codigo", "motivo", "unidad.precio_venta")
+    )
+
+
+def contested_units(processes: DataFrame, units: DataFrame) -> DataFrame:
+    """Units that two or more active signed contracts claim, as main unit or as an extra."""
+    claimed = F.array_append(
+        F.ifnull(listed_codes("codigo_unidades_asignadas"), F.array()), F.trim("codigo_unidad")
+    )
+    claims = (
+        processes.where(is_signed_sale() & is_active())
+        .dropna(subset=CONTRACT_KEY)
+        .select("codigo_proforma", "fecha_fin", F.explode(claimed).alias("codigo"))
+        .where("codigo != ''")
+    )
+    return (
+        lookup_join(claims, units.select("codigo").distinct(), ["codigo"], "left_semi")
+        .groupBy("codigo")
+        .agg(
+            F.collect_set("codigo_proforma").alias("contratos"),
+            F.min("fecha_fin").alias("primera_minuta"),
+            F.max("fecha_fin").alias("ultima_minuta"),
+        )
+        .where("size(contratos) > 1")
+        .selectExpr(
+            "codigo AS codigo_unidad",
+            "bigint(size(contratos)) AS n_contratos",
+            "array_join(sort_array(contratos), ',') AS contratos",
+            "primera_minuta",
+            "ultima_minuta",
+        )
+    )
+
+
+def _unit_contracts(units: DataFrame) -> DataFrame:
+    return units.dropna(subset=CONTRACT_KEY).selectExpr("id AS unidad_id", "codigo_proforma")
+
+
+def export_differences(export: DataFrame, installments: DataFrame, units: DataFrame) -> DataFrame:
+    """Contracts whose open installments differ, in number or sum, between export and warehouse."""
+    stored = (
+        open_installments(installments)
+        .groupBy("unidad_id")
+        .agg(F.count("*").alias("n_almacen"), F.sum("monto_programado").alias("monto_almacen"))
+        .join(_unit_contracts(units), "unidad_id")
+    )
+    exported = (
+        open_installments(type_export(export))
+        .dropna(subset=CONTRACT_KEY)
+        .selectExpr("codigo_proforma", "1 AS n_export", "monto_programado AS monto_export")
+    )
+    return (
+        stored.unionByName(exported, allowMissingColumns=True)
+        .groupBy(*CONTRACT_KEY)
+        .agg(
+            F.expr("coalesce(sum(n_almacen), 0) AS n_almacen"),
+            total("monto_almacen").alias("monto_almacen"),
+            F.expr("count(n_export) AS n_export"),
+            total("monto_export").alias("monto_export"),
+        )
+        .withColumn("diferencia", balance("monto_export", "monto_almacen"))
+        .where("n_almacen != n_export OR diferencia != 0")
+        .selectExpr(
+            "codigo_proforma",
+            """CASE WHEN n_export = 0 THEN 'solo_almacen'
+                    WHEN n_almacen = 0 THEN 'solo_export'
+                    ELSE 'difiere' END AS resultado""",
+            "* EXCEPT (codigo_proforma)",
+        )
+    )
+
+
+def schedule_coverage(contracts: DataFrame, installments: DataFrame, units: DataFrame) -> DataFrame:
+    """Whether each contract's installments, cancelled ones aside, add up to its price."""
+    per_unit = (
+        installments.where(~is_cancelled("estado"))
+        .groupBy("unidad_id")
+        .agg(
+            F.count("*").alias("n_cuotas"),
+            total("monto_programado").alias("programado"),
+            total("monto_programado", is_open("estado")).alias("abierto"),
+        )
+    )
+    scheduled = (
+        per_unit.join(_unit_contracts(units), "unidad_id")
+        .groupBy(*CONTRACT_KEY)
+        .agg(*(F.sum(name).alias(name) for name in ("n_cuotas", "programado", "abierto")))
+    )
+    verdict = """
+        CASE WHEN n_cuotas = 0 THEN 'sin_cronograma'
+             WHEN diferencia = 0 THEN 'cuadra'
+             WHEN diferencia > 0 THEN 'excede'
+             ELSE 'falta' END
+    """
+    return (
+        contracts.join(scheduled, "codigo_proforma", "left")
+        .select(
+            "codigo_proforma",
+            "precio",
+            F.zeroifnull("n_cuotas").alias("n_cuotas"),
+            or_zero("programado").alias("programado"),
+            or_zero("abierto").alias("abierto"),
+        )
+        .withColumn("diferencia", balance("programado", "precio"))
+        .withColumn("resultado", F.expr(verdict))
+    )
