@@ -136,17 +136,17 @@ def summary_totals(report: DataFrame) -> DataFrame:
     )
 
 
-def summary_lines(report: DataFrame, size: int = SUMMARY_SIZE) -> DataFrame:
-    """The largest debts with their figures formatted for display."""
-    return largest_debts(report, size).select(
-        "puesto",
-        "codigo_proforma",
-        "proyecto",
-        "cliente",
-        "asesor",
+def displayed_figures() -> list[Column]:
+    """A sale's debt, payments, price and progress as text."""
+    return [
         show_money("deuda_pendiente").alias("deuda"),
         show_money("total_pagado").alias("pagado"),
         show_money("precio_total_venta").alias("total_venta"),
         show_percent("total_pagado", "precio_total_venta").alias("avance"),
-        "tipo_compra",
-    )
+    ]
+
+
+def summary_lines(report: DataFrame, size: int = SUMMARY_SIZE) -> DataFrame:
+    """The largest debts with their figures formatted for display."""
+    labels = ("puesto", "codigo_proforma", "proyecto", "cliente", "asesor")
+    return largest_debts(report, size).select(*labels, *displayed_figures(), "tipo_compra")

@@ -128,14 +128,18 @@ def with_extras(sales: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def with_client(sales: DataFrame, clients: DataFrame) -> DataFrame:
-    """Add the buyer's acquisition channel and full name, which is null if either part is."""
-    buyers = clients.selectExpr(
+def buyers(clients: DataFrame) -> DataFrame:
+    """Each registration's acquisition channel and full name, which is null if either part is."""
+    return clients.selectExpr(
         "documento AS documento_cliente",
         "concat(nombres, ' ', apellidos) AS cliente",
         "medio_captacion",
     )
-    return sales.join(buyers, "documento_cliente", "left")
+
+
+def with_client(sales: DataFrame, clients: DataFrame) -> DataFrame:
+    """Add the buyer's name and acquisition channel."""
+    return sales.join(buyers(clients), "documento_cliente", "left")
 
 
 def with_main_unit(sales: DataFrame, units: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from duebook.operators.columns import conform, normalize_headers
 from duebook.schemas import TABLES
+from duebook.storage import materialize
 
 DEFAULT_PORT = 5439
 DEFAULT_CONNECTIONS = 8
@@ -46,10 +47,13 @@ class Warehouse:
         return "jdbc:" + address._replace(netloc=host, query="", fragment="").geturl()
 
     def table(self, name: str) -> DataFrame:
-        """One of the raw tables. Spark passes filters and column choices on to the database."""
+        """A copy of one of the raw tables, read once however often a job uses it.
+
+        Filters then run in Spark, where a trailing space makes two texts differ.
+        """
         columns = TABLES[name]
         rows = self.query(f"SELECT * FROM {name}", split_on="id" if "id" in columns else None)
-        return conform(rows, columns).select(*columns)
+        return materialize(conform(rows, columns).select(*columns))
 
     def query(self, sql: str, split_on: str | None = None) -> DataFrame:
         """Have the database answer a query.
