@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duebook.functions import ColumnOrName
-from duebook.functions.money import cents
+from duebook.functions.money import decimal_cents
 
 
 def show_money(amount: ColumnOrName) -> Column:
@@ -18,7 +18,7 @@ def show_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     The quotient of two 18-digit numbers of cents gets 19 decimals. In doubles, a true half such
     as 0.15% would be pushed to one side by its binary error.
     """
-    fraction = F.bround(F.zeroifnull(F.try_divide(cents(part), cents(whole))), 3)
+    fraction = F.bround(F.zeroifnull(F.try_divide(decimal_cents(part), decimal_cents(whole))), 3)
     return F.concat(F.format_number(fraction * 100, 1), F.lit("%"))
 
 

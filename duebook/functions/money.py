@@ -49,11 +49,21 @@ def progress(paid: ColumnOrName, price: ColumnOrName) -> Column:
 
 
 def cents(amount: ColumnOrName) -> Column:
-    """The amount in whole cents, as a decimal narrow enough to multiply with another."""
-    return (as_column(amount) * 100).cast("decimal(18,0)")
+    """The amount in whole cents. Long running totals sort and add far faster as integers."""
+    return (as_column(amount) * 100).cast("bigint")
+
+
+def from_cents(whole_cents: ColumnOrName) -> Column:
+    """Whole cents as money."""
+    return (as_column(whole_cents) * F.expr("0.01")).cast(MONEY)
+
+
+def decimal_cents(amount: ColumnOrName) -> Column:
+    """Whole cents as a decimal, so that two amounts multiply and divide without loss."""
+    return cents(amount).cast("decimal(18,0)")
 
 
 def prorate(amount: ColumnOrName, part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``amount * part / whole``, exactly, cut toward zero to cents; 0 if the whole is 0."""
-    quotient = F.call_function("div", cents(amount) * cents(part), F.nullifzero(cents(whole)))
-    return or_zero(quotient * F.expr("0.01"))
+    product = decimal_cents(amount) * decimal_cents(part)
+    return or_zero(from_cents(F.call_function("div", product, F.nullifzero(decimal_cents(whole)))))

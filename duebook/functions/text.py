@@ -13,11 +13,14 @@ _WHITE_SPACE_CODES = (
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
+_ASCII_WHITE_SPACE = "".join(filter(str.isascii, WHITE_SPACE))
 
 
 def strip(text: ColumnOrName) -> Column:
     """Text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming costs in proportion to the characters sought, and ASCII text can hold only six.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
 def strip_to_null(text: ColumnOrName) -> Column:

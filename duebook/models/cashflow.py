@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_of, months_apart
-from duebook.functions.money import total
+from duebook.functions.money import cents, from_cents
 from duebook.models.training import (
     WEIGHT,
     Examples,
@@ -39,19 +39,19 @@ _FEATURES = {
 _SMALL_PROJECT = 100_000
 
 
-def _monthly_amounts(installments: DataFrame, units: DataFrame, payments: DataFrame) -> DataFrame:
+def _monthly_cents(installments: DataFrame, units: DataFrame, payments: DataFrame) -> DataFrame:
     due = (
         installments.where("monto_programado > 0")
         .join(units.selectExpr("id AS unidad_id", "codigo_proforma"), "unidad_id")
-        .select("codigo_proforma", month_of("fecha_vcto").alias("mes"), "monto_programado")
+        .selectExpr("codigo_proforma", "fecha_vcto AS dia", "monto_programado AS debido")
     )
-    paid = payments.where("monto_pagado > 0").select(
-        "codigo_proforma", month_of("fecha_pago").alias("mes"), "monto_pagado"
+    paid = payments.where("monto_pagado > 0").selectExpr(
+        "codigo_proforma", "fecha_pago AS dia", "monto_pagado AS pagado"
     )
     return (
         due.unionByName(paid, allowMissingColumns=True)
-        .groupBy("codigo_proforma", "mes")
-        .agg(total("monto_programado").alias("debido"), total("monto_pagado").alias("pagado"))
+        .groupBy("codigo_proforma", month_of("dia").alias("mes"))
+        .agg(*(F.zeroifnull(F.sum(cents(name))).alias(name) for name in ("debido", "pagado")))
     )
 
 
@@ -61,7 +61,7 @@ def examples(
     """One row per project, cutoff and coming month. The cutoff must be a month's end."""
     cutoffs = [cutoff, *training_cutoffs(cutoff, 31 * MONTHS_AHEAD)]
     ledger = contracts.select("codigo_proforma", "proyecto", "fecha_minuta").join(
-        _monthly_amounts(installments, units, payments), "codigo_proforma", "left"
+        _monthly_cents(installments, units, payments), "codigo_proforma", "left"
     )
 
     def within(months: str, amount: str) -> str:
@@ -101,9 +101,8 @@ def examples(
         with_features(positions, _FEATURES)
         .groupBy("proyecto", "corte", "adelanto")
         .agg(
-            total("cobro_real").alias("cobro_real"),
-            total("cobro_al_corte").alias("cobro_al_corte"),
-            *(F.sum(name).alias(name) for name in _FEATURES),
+            *(from_cents(F.sum(name)).alias(name) for name in ("cobro_real", "cobro_al_corte")),
+            *((F.sum(name) / 100).alias(name) for name in _FEATURES),
         )
     )
     return Examples.split(projects, cutoff)

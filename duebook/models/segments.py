@@ -1,6 +1,7 @@
 """Four segments of payment behavior, from the most punctual (1) to the furthest behind (4)."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -8,6 +9,7 @@ from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.concurrency import run_together
 from duebook.models.training import SEED, Examples
 from duebook.storage import materialize
 
@@ -44,8 +46,9 @@ def fit(training: DataFrame) -> PipelineModel:
         ]
     ).fit(training)
     points = scaling.transform(training)
-    starts = (KMeans(k=SEGMENTS, maxIter=100, seed=SEED + start) for start in range(_STARTS))
-    best = min((start.fit(points) for start in starts), key=lambda fit: fit.summary.trainingCost)
+    starts = (KMeans(k=SEGMENTS, maxIter=100, tol=2e-3, seed=SEED + n) for n in range(_STARTS))
+    fits = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
     arrears = dict(best.transform(points).groupBy("prediction").avg("mora_media").collect())
     ranking = sorted(range(SEGMENTS), key=lambda cluster: arrears.get(cluster, float("inf")))
     number = f"int(array_position(array({', '.join(map(str, ranking))}), prediction))"

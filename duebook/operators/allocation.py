@@ -5,6 +5,7 @@ and so are its collections; a collection pays an installment exactly where their
 overlap. That takes only running totals, which stay parallel for a contract of any size.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions.categories import is_cancelled
 from duebook.functions.dates import days_between, days_overdue, month_of
-from duebook.functions.money import balance, share, total
+from duebook.functions.money import balance, cents, from_cents, share, total
 from duebook.operators.payments import CONTRACT_KEY, received_by
 from duebook.operators.skew import Grouping, find_hot_groups, with_preceding
-from duebook.schemas import MONEY
 
 _SCHEDULE_ORDER = ("fecha_vcto", "cuota_id")
 
@@ -42,17 +42,11 @@ def collections(payments: DataFrame, run_date: date) -> DataFrame:
     return received.select("fila_id", "codigo_proforma", "fecha_pago", "monto_pagado")
 
 
-def daily_collections(collected: DataFrame) -> DataFrame:
-    """Collections summed per contract and day."""
-    return collected.groupBy(*CONTRACT_KEY, "fecha_pago").agg(
-        total("monto_pagado").alias("monto_pagado")
-    )
-
-
-def _lay_out(schedule: DataFrame, contracts: Grouping) -> DataFrame:
-    """Add where on its contract's line each installment starts and ends."""
-    placed = with_preceding(schedule, contracts, _SCHEDULE_ORDER, sums={"inicio": "monto_programado"})
-    return placed.withColumn("fin", F.expr("inicio + monto_programado"))
+def _lay_out(rows: DataFrame, contracts: Grouping, amount: str, order: Sequence[str]) -> DataFrame:
+    """Add where on its contract's line each row starts and ends, in cents."""
+    measured = rows.withColumn("largo", cents(amount))
+    placed = with_preceding(measured, contracts, order, sums={"inicio": "largo"})
+    return placed.withColumn("fin", F.expr("inicio + largo")).drop("largo")
 
 
 def _overlaps(schedule: DataFrame, collected: DataFrame) -> DataFrame:
@@ -64,20 +58,16 @@ def _overlaps(schedule: DataFrame, collected: DataFrame) -> DataFrame:
     contracts = find_hot_groups(
         schedule.select(*CONTRACT_KEY).union(collected.select(*CONTRACT_KEY)), *CONTRACT_KEY
     )
-    owed = _lay_out(schedule, contracts).drop("monto_programado")
+    owed = _lay_out(schedule, contracts, "monto_programado", _SCHEDULE_ORDER)
     # An installment without an id or an end follows each schedule and takes what is left over.
-    surplus = schedule.groupBy(*CONTRACT_KEY).agg(F.sum("monto_programado").alias("inicio"))
+    surplus = schedule.groupBy(*CONTRACT_KEY).agg(F.sum(cents("monto_programado")).alias("inicio"))
     installments = owed.unionByName(surplus, allowMissingColumns=True).selectExpr(
         "codigo_proforma",
         "inicio",
         "struct(inicio, fin, cuota_id, fecha_vcto, codigo_proyecto) AS cuota",
     )
-    paid = with_preceding(
-        collected, contracts, ["fecha_pago", "fila_id"], sums={"inicio": "monto_pagado"}
-    ).selectExpr(
-        "codigo_proforma",
-        "inicio",
-        "struct(inicio + monto_pagado AS fin, fila_id, fecha_pago) AS pago",
+    paid = _lay_out(collected, contracts, "monto_pagado", ["fecha_pago", "fila_id"]).selectExpr(
+        "codigo_proforma", "inicio", "struct(fin, fila_id, fecha_pago) AS pago"
     )
     starts = with_preceding(
         installments.unionByName(paid, allowMissingColumns=True),
@@ -93,12 +83,12 @@ def _overlaps(schedule: DataFrame, collected: DataFrame) -> DataFrame:
             "coalesce(pago, ultimo_pago) AS pago",
         )
         .where("cuota IS NOT NULL AND pago.fin > inicio")
-        .selectExpr(
+        .select(
             "codigo_proforma",
             "pago.fila_id",
             "cuota.cuota_id",
-            f"CAST(least(cuota.fin, pago.fin) - inicio AS {MONEY}) AS monto_aplicado",
-            "bigint(datediff(pago.fecha_pago, cuota.fecha_vcto)) AS dias_atraso",
+            from_cents(F.expr("least(cuota.fin, pago.fin) - inicio")).alias("monto_aplicado"),
+            days_between("cuota.fecha_vcto", "pago.fecha_pago").alias("dias_atraso"),
             "cuota.codigo_proyecto",
             "cuota.fecha_vcto",
         )
@@ -120,14 +110,14 @@ def settle(schedule: DataFrame, collected: DataFrame, run_date: date) -> DataFra
     Only the day of completion matters here, so collections are first summed per day.
     """
     contracts = find_hot_groups(schedule, *CONTRACT_KEY)
-    installments = _lay_out(schedule, contracts).withColumnRenamed("fin", "posicion")
-    so_far = F.sum("monto_pagado").over(Window.partitionBy(*CONTRACT_KEY).orderBy("fecha_pago"))
+    owed = _lay_out(schedule, contracts, "monto_programado", _SCHEDULE_ORDER)
+    installments = owed.withColumnRenamed("fin", "posicion")
+    so_far = F.sum("largo").over(Window.partitionBy(*CONTRACT_KEY).orderBy("fecha_pago"))
     days = (
-        daily_collections(collected)
+        collected.groupBy(*CONTRACT_KEY, "fecha_pago")
+        .agg(F.sum(cents("monto_pagado")).alias("largo"))
         .withColumn("fin", so_far)
-        .selectExpr(
-            "codigo_proforma", "fin - monto_pagado AS posicion", "struct(fin, fecha_pago) AS dia"
-        )
+        .selectExpr("codigo_proforma", "fin - largo AS posicion", "struct(fin, fecha_pago) AS dia")
     )
     # An installment's end meets the last day whose money starts before it.
     met = with_preceding(
@@ -136,7 +126,7 @@ def settle(schedule: DataFrame, collected: DataFrame, run_date: date) -> DataFra
         ["posicion", F.isnull("cuota_id")],
         maxima={"cobro": "dia"},
     ).where("cuota_id IS NOT NULL")
-    covered = F.expr("least(greatest(cobro.fin - inicio, 0), monto_programado)").cast(MONEY)
+    covered = from_cents(F.expr("least(greatest(cobro.fin, inicio), posicion) - inicio"))
     completed_on = F.expr("if(cobro.fin >= posicion, cobro.fecha_pago, NULL)")
     return met.select(
         *schedule.columns,

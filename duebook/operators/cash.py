@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import days_between, month_of, months_apart, utc_day
-from duebook.functions.money import or_zero, progress, total
+from duebook.functions.money import cents, from_cents, or_zero, progress, total
 from duebook.operators.payments import CONTRACT_KEY
 from duebook.operators.skew import WHOLE_TABLE, with_preceding
 from duebook.schemas import MONEY
@@ -150,17 +150,19 @@ def monetary_unit_sample(raw_payments: DataFrame, interval: int = AUDIT_INTERVAL
     Positive payments are laid end to end in order of ``fila_id``, and a point is picked in the
     middle of every ``interval``. ``n_puntos`` counts the points that fall within a payment.
     """
+    step = interval * 100
 
     def points_up_to(position: str) -> str:
-        return f"(2 * {position} + {interval}) DIV {2 * interval}"
+        return f"({position} + {step // 2}) DIV {step}"
 
+    columns = ("fila_id", "codigo_proforma", "referencia", "monto_pagado")
     population = raw_payments.where("monto_pagado > 0").select(
-        "fila_id", "codigo_proforma", "referencia", "monto_pagado"
+        *columns, cents("monto_pagado").alias("largo")
     )
     return (
-        with_preceding(population, WHOLE_TABLE, ["fila_id"], sums={"antes": "monto_pagado"})
-        .withColumn("acumulado", F.expr("antes + monto_pagado").cast(MONEY))
-        .withColumn("n_puntos", F.expr(f"{points_up_to('acumulado')} - {points_up_to('antes')}"))
+        with_preceding(population, WHOLE_TABLE, ["fila_id"], sums={"inicio": "largo"})
+        .withColumn("fin", F.expr("inicio + largo"))
+        .withColumn("n_puntos", F.expr(f"{points_up_to('fin')} - {points_up_to('inicio')}"))
         .where("n_puntos > 0")
-        .drop("antes")
+        .select(*columns, from_cents("fin").alias("acumulado"), "n_puntos")
     )

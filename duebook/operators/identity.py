@@ -9,7 +9,7 @@ from duebook.functions.money import total
 from duebook.functions.text import WHITE_SPACE, strip, strip_to_null, without_leading_zeros
 from duebook.operators.components import connected_components
 from duebook.operators.payments import CONTRACT_KEY
-from duebook.operators.skew import lookup_join
+from duebook.operators.skew import fan_out, lookup_join
 from duebook.storage import materialize
 
 
@@ -23,46 +23,50 @@ def _plain_name(name: str) -> Column:
     return strip_to_null(F.regexp_replace(F.lower(unaccented), f"[{WHITE_SPACE}]+", " "))
 
 
-def _link_to_hubs(rows: DataFrame, keys: list[str], hub: str) -> DataFrame:
-    """Link each row's ``id`` to the smallest ``hub`` of its group: one link per row, not per pair."""
-    hubs = (
-        rows.groupBy(*keys)
-        .agg(F.min(hub).alias("_hub"), F.count("*").alias("_size"))
-        .where("_size > 1 AND _hub IS NOT NULL")
+def _same_document_links(people: DataFrame) -> DataFrame:
+    """Link each row to the first one with its document: one link per row, not per pair."""
+    firsts = (
+        people.groupBy("documento")
+        .agg(F.min("id").alias("primero"), F.count("*").alias("n_registros"))
+        .where("n_registros > 1")
     )
-    return lookup_join(rows, hubs, keys, "inner").select("id", "_hub")
+    return lookup_join(people, firsts, ["documento"], "inner").select("id", "primero")
 
 
-def _similar_name_links(people: DataFrame) -> DataFrame:
-    """Links between rows with equal given names and surnames at most one edit apart.
+def _with_patterns(spellings: DataFrame) -> DataFrame:
+    """Repeat each name with every ``patron`` that leaves one place of the surname open.
 
-    A surname yields patterns with one open place: each of its characters left out, and a gap at
-    each position. Two surnames are within one edit exactly if they share a pattern, and then so
-    are all surnames with that pattern. One row without a document therefore joins them all.
+    The open place is a character left out or a gap at any position. Two surnames are within one
+    edit exactly if they share a pattern. A long pattern is hashed, so that a very long surname
+    costs no more per pattern than any other.
     """
-    name = ["nombres", "apellidos"]
-    named = people.dropna(subset=name).withColumn(
-        "sin_documento", F.expr("if(documento IS NULL, id, NULL)")
-    )
-    in_doubt = named.where("documento IS NULL").select("nombres").distinct()
-    named = lookup_join(named, in_doubt, ["nombres"], "left_semi")
-    spellings = named.groupBy(*name).agg(
-        F.min("id").alias("id"), F.min("sin_documento").alias("sin_documento")
-    )
-    # Hashing keeps the patterns of a very long surname as small as any other.
-    pattern = """unhex(sha2(concat_ws('\\n', nombres, left(apellidos, corte),
-                                      substr(apellidos, corte + omite + 1)), 256))"""
-    patterns = (
-        spellings.withColumn("omite", F.expr("explode(array(0, 1))"))
+    pattern = "concat_ws('\\n', nombres, left(apellidos, corte), substr(apellidos, corte + omite + 1))"
+    return (
+        fan_out(spellings)
+        .withColumn("omite", F.expr("explode(array(0, 1))"))
         .withColumn("corte", F.expr("explode(sequence(0, length(apellidos) - omite))"))
-        .selectExpr("id", "sin_documento", f"{pattern} AS patron")
+        .withColumn("patron", F.expr(pattern))
+        .withColumn("patron", F.expr("if(octet_length(patron) > 64, sha2(patron, 256), patron)"))
     )
-    equal = _link_to_hubs(named, name, "sin_documento")
-    similar = _link_to_hubs(patterns, ["patron"], "sin_documento")
+
+
+def _similar_name_links(people: DataFrame) -> DataFrame:
+    """Links to rows without a document, from rows with nearly the same name.
+
+    All surnames that share a pattern are within one edit of each other. So linking them to the
+    pattern's first row without a document connects just what comparing all pairs would.
+    """
+    name = ["nombres", "apellidos"]
+    named = people.dropna(subset=name)
+    in_doubt = named.where("documento IS NULL").groupBy(*name).agg(F.min("id").alias("id"))
+    hubs = _with_patterns(in_doubt).groupBy("patron").agg(F.min("id").alias("eje"))
+    namesakes = lookup_join(named, in_doubt.select("nombres").distinct(), ["nombres"], "left_semi")
+    spellings = namesakes.groupBy(*name).agg(F.min("id").alias("primero"))
+    matched = lookup_join(_with_patterns(spellings), hubs, ["patron"], "inner")
+    similar = materialize(matched.select(*name, "primero", "eje").distinct())
     # Patterns are made once per spelling; what a spelling is linked to holds for all its rows.
-    linked_spellings = spellings.join(similar, "id", "left_semi").selectExpr(*name, "id AS _hub")
-    copies = lookup_join(named, linked_spellings, name, "inner").select("id", "_hub")
-    return equal.union(similar).union(copies)
+    copies = lookup_join(named, similar.drop("eje").distinct(), name, "inner")
+    return similar.select("primero", "eje").union(copies.select("id", "primero"))
 
 
 def resolve_clients(clients: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def resolve_clients(clients: DataFrame) -> DataFrame:
             _plain_name("apellidos").alias("apellidos"),
         )
     )
-    links = _link_to_hubs(people, ["documento"], "id").union(_similar_name_links(people))
+    links = _same_document_links(people).union(_similar_name_links(people))
     roots = connected_components(links).toDF("id", "root")
     members = people.join(roots, "id", "left").selectExpr(
         "id AS cliente_id", "coalesce(root, id) AS maestro_id", "documento"

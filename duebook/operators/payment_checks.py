@@ -23,8 +23,14 @@ KEY_FIELDS = ("codigo_proforma", "documento_cliente", "referencia")
 
 
 def duplicate_entries(payments: DataFrame) -> DataFrame:
-    """Every entry of a payment but the first one loaded, with a pointer to that original."""
-    entries = payments.dropna(subset=PAYMENT_MARKS).select("fila_id", "cargado_en", *PAYMENT_IDENTITY)
+    """Every entry of a payment but the first one loaded, with a pointer to that original.
+
+    Few payments repeat, so a count of fingerprints first narrows the rows to compare in full.
+    """
+    marked = payments.dropna(subset=PAYMENT_MARKS).withColumn("huella", F.xxhash64(*PAYMENT_MARKS))
+    seen_twice = marked.groupBy("huella").count().where("count > 1")
+    suspects = lookup_join(marked, seen_twice, ["huella"], "left_semi")
+    entries = materialize(suspects.select("fila_id", "cargado_en", *PAYMENT_IDENTITY))
     repeated = (
         entries.groupBy(*PAYMENT_IDENTITY)
         .agg(F.expr("min(struct(cargado_en, fila_id)) AS original"), F.expr("count(*) AS n_entradas"))

@@ -5,12 +5,13 @@ is filled), one item (``item``: both are) or nothing that can be told (``incompl
 """
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero, total
-from duebook.functions.text import is_blank, strip_to_null
+from duebook.functions.text import is_blank, strip, strip_to_null
 from duebook.operators.columns import conform
 from duebook.operators.skew import lookup_join
 from duebook.schemas import MONEY, TABLES
@@ -40,11 +41,8 @@ TYPED_COLUMNS = {
 # What cashiers type when a payment has no bank reference.
 NO_BANK_REFERENCE = "S/N"
 
-_LEVEL = """
-    CASE WHEN tipo_item IS NULL AND codigo_item IS NULL THEN 'contrato'
-         WHEN tipo_item IS NULL OR codigo_item IS NULL THEN 'incompleto'
-         ELSE 'item' END
-"""
+# A payment's level, by whether none, one or both of its item tags are blank.
+LEVELS = ("item", "incompleto", "contrato")
 
 
 def type_payments(raw: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
@@ -66,23 +64,33 @@ def flagged_payments(raw: DataFrame) -> DataFrame:
 def _with_typed_values(raw: DataFrame) -> DataFrame:
     if not set(ITEM_TAGS) <= set(raw.columns):
         raw = raw.drop(*ITEM_TAGS)
-    cleaned = conform(raw, {**TABLES["pagos"], "fecha_pago": "date"}).withColumns(
-        {
-            "documento_cliente": strip_to_null("documento_cliente"),
-            "tipo_item": F.lower(strip_to_null("tipo_item")),
-            "codigo_item": strip_to_null("codigo_item"),
-            "moneda": F.upper(strip_to_null("moneda")),
-            "metodo_pago": F.lower(strip_to_null("metodo_pago")),
-            "referencia": F.nullif(F.upper(strip_to_null("referencia")), F.lit(NO_BANK_REFERENCE)),
-        }
-    )
-    defect = (
+    values = conform(raw, {**TABLES["pagos"], "fecha_pago": "date"}).withColumns(_cleaned_text())
+    return values.withColumn("defecto", _first_defect())
+
+
+@cache
+def _cleaned_text() -> dict[str, Column]:
+    blank_tags = sum(is_blank(tag).cast("int") for tag in ITEM_TAGS)
+    bank_code = F.upper(strip("referencia"))
+    return {
+        "nivel": F.elt(blank_tags + 1, *map(F.lit, LEVELS)),
+        "documento_cliente": strip_to_null("documento_cliente"),
+        "tipo_item": F.lower(strip_to_null("tipo_item")),
+        "codigo_item": strip_to_null("codigo_item"),
+        "moneda": F.upper(strip_to_null("moneda")),
+        "metodo_pago": F.lower(strip_to_null("metodo_pago")),
+        "referencia": F.when(~bank_code.isin("", NO_BANK_REFERENCE), bank_code),
+    }
+
+
+@cache
+def _first_defect() -> Column:
+    return (
         F.when(is_blank("codigo_proforma"), "sin_proforma")
         .when(F.isnull("monto_pagado"), "sin_monto")
         .when(F.col("nivel") == "incompleto", "incompleto")
         .when(F.isnull("fecha_pago"), "sin_fecha")
     )
-    return cleaned.withColumn("nivel", F.expr(_LEVEL)).withColumn("defecto", defect)
 
 
 def contract_payments(payments: DataFrame) -> DataFrame:

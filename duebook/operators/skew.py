@@ -144,7 +144,7 @@ def _in_one_window(
 def _in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: list[_Measure]
 ) -> DataFrame:
-    slice_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_count = _shuffle_partitions(rows)
     slice_keys = [*keys, "_slice"]
     # Range bounds differ between evaluations, so the slices are fixed before they are used twice.
     sliced = materialize(
@@ -160,7 +160,7 @@ def _in_slices(
     )
     # Slices are ranges, so there are at most MAX_HOT_KEYS + slice_count rows to broadcast.
     joined = lookup_join(
-        _in_one_window(sliced, slice_keys, order, measures),
+        _in_one_window(sliced.repartitionById(slice_count, "_slice"), slice_keys, order, measures),
         F.broadcast(carried),
         slice_keys,
         "inner",
@@ -178,3 +178,12 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def fan_out(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are about to multiply, before Spark packs them into a few tasks by size."""
+    return rows.repartition(_shuffle_partitions(rows))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

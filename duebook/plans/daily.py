@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.concurrency import run_together
 from duebook.plans import stages
 from duebook.schemas import MONEY, ddl
 from duebook.settings import resolve_run_date
@@ -56,8 +57,11 @@ class DailyRun:
     def run(self) -> DataFrame:
         """Run all stages. Returns the stored snapshot or, without one, the stored report."""
         self._set_status(complete=False)
-        sales = stages.extract_sales(self.out, self.tables, self.sales_sql)
-        payments = stages.extract_payments(self.out, self.payments)
+        sales, payments = run_together(
+            self.out.spark,
+            lambda: stages.extract_sales(self.out, self.tables, self.sales_sql),
+            lambda: stages.extract_payments(self.out, self.payments),
+        )
         report = stages.transform(self.out, sales, payments)
         stages.summarize(self.out, report)
         if self.snapshot:

@@ -6,11 +6,13 @@ year before the run date, so that predictions can be set against what happened.
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from types import ModuleType
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.concurrency import run_together
 from duebook.models import cashflow, prices, risk, segments, timing
 from duebook.models.training import Examples, default_cutoff
 from duebook.plans.inputs import Inputs
@@ -38,9 +40,12 @@ class ModelStore:
         """Fit and save a model, record its quality, and return its predictions."""
         kind = MODELS[name]
         model = kind.fit(examples.training)
-        model.write().overwrite().save(self.out.path(f"modelos/{name}/modelo"))
         predictions = kind.predict(model, examples.current)
-        self.out.write(f"modelos/{name}/calidad.json", kind.quality(predictions))
+        run_together(
+            self.out.spark,
+            lambda: model.write().overwrite().save(self.out.path(f"modelos/{name}/modelo")),
+            lambda: self.out.write(f"modelos/{name}/calidad.json", kind.quality(predictions)),
+        )
         return predictions
 
     def score(self, name: str, current: DataFrame) -> DataFrame:
@@ -129,7 +134,9 @@ def behavior_models_run(
     ``train=False``, the models already in ``out_dir`` are used.
     """
     data, out = Inputs(spark, data_dir, run_date), OutputFolder(spark, out_dir)
-    data.sales, data.settlement = materialize(data.sales), materialize(data.settlement)
+    data.sales, data.settlement = run_together(
+        spark, lambda: materialize(data.sales), lambda: materialize(data.settlement)
+    )
     store = ModelStore(out)
 
     def predictions(name: str) -> DataFrame:
@@ -138,10 +145,11 @@ def behavior_models_run(
             store.train(name, examples)
         return store.score(name, examples.current)
 
-    out.write(CASH_FORECAST, predictions(CASHFLOW))
+    predicted = dict(zip(MODELS, run_together(spark, *(partial(predictions, n) for n in MODELS))))
+    out.write(CASH_FORECAST, predicted.pop(CASHFLOW))
     scores = data.book
-    for name in (RISK, TIMING, SEGMENTS):
-        scores = scores.join(predictions(name), "codigo_proforma", "left")
+    for per_contract in predicted.values():
+        scores = scores.join(per_contract, "codigo_proforma", "left")
     return out.publish(
         SCORES,
         scores.selectExpr(

@@ -2,11 +2,12 @@
 
 import uuid
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.concurrency import run_together
 from duebook.functions.money import total
 from duebook.operators import portfolio, star_schema
 from duebook.operators.payments import type_payments
@@ -42,6 +43,12 @@ def gold_debt_rollup(
     return _replace(out, DEBT_ROLLUP, portfolio.debt_rollup(data.report), data.run_date)
 
 
+def _add_debt_snapshot(out: OutputFolder, facts: DataFrame, day: date) -> DataFrame:
+    history = Snapshots(out.spark, out.path("fact_deuda"))
+    history.save(facts, day)
+    return history.read(schema=facts.schema)
+
+
 def _add_new_payments(out: OutputFolder, facts: DataFrame, day: date) -> DataFrame:
     """Append the payments loaded since the last refresh; earlier ones are not written again."""
     table = AppendTable(out.spark, out.path("fact_pagos"), dict(facts.dtypes))
@@ -64,22 +71,21 @@ def refresh_star_schema(data: Inputs, out: OutputFolder) -> dict[str, DataFrame]
     """
     day = data.run_date
     report = materialize(data.report)
-    contracts = portfolio.contracts(report)
-    debt_history = Snapshots(out.spark, out.path("fact_deuda"))
-    debt = star_schema.debt_facts(report, day)
-    debt_history.save(debt, day)
+    contracts = materialize(portfolio.contracts(report))
     payments = type_payments(data["pagos"], also=("codigo_unidad",))
     installments = star_schema.installment_facts(
         data["cuotas"], data["unidades"], data["clientes"], contracts
     )
-    facts = {
-        "fact_deuda": debt_history.read(schema=debt.schema),
-        "fact_pagos": _add_new_payments(out, star_schema.payment_facts(payments, contracts), day),
-        "fact_cuotas": _replace(out, "fact_cuotas", installments, day),
-    }
-    in_use = materialize(star_schema.keys_in_use(list(facts.values())))
+    facts = run_together(
+        out.spark,
+        lambda: _add_debt_snapshot(out, star_schema.debt_facts(report, day), day),
+        lambda: _add_new_payments(out, star_schema.payment_facts(payments, contracts), day),
+        lambda: _replace(out, "fact_cuotas", installments, day),
+    )
+    in_use = materialize(star_schema.keys_in_use(facts))
     dimensions = star_schema.dimensions(in_use, *map(data.tables.table, SALES_TABLES))
-    return facts | {name: _replace(out, name, rows, day) for name, rows in dimensions.items()}
+    publish = (partial(_replace, out, name, rows, day) for name, rows in dimensions.items())
+    return dict(zip([*_FACT_AMOUNTS, *dimensions], [*facts, *run_together(out.spark, *publish)]))
 
 
 def gold_star_schema(

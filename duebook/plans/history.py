@@ -1,10 +1,12 @@
 """Jobs about how debt has moved: snapshots, daily changes, monthly movements and statements."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.concurrency import run_together
 from duebook.operators import history
 from duebook.plans.inputs import Inputs
 from duebook.plans.stages import SNAPSHOTS
@@ -16,12 +18,23 @@ CHANGES = "cambios"
 PRIORITY_HISTORY = "historia_prioridad.parquet"
 
 
-def save_snapshots(data: Inputs, snapshots: Snapshots, days: Sequence[date]) -> None:
-    """Save the contract report as it stood on each day. The sources are read once for all."""
-    sales = materialize(data.sales)
-    paid = materialize(history.paid_by_load_day(data.payments, min(days), max(days)))
-    for day in days:
-        snapshots.save(history.report_as_of(sales, paid, day), day)
+class Backfill:
+    """Saves the contract report as it stood on past days. The sources are read once for all."""
+
+    def __init__(self, data: Inputs, snapshots: Snapshots, first_day: date, last_day: date):
+        self.snapshots = snapshots
+        self.sales, self.paid = run_together(
+            snapshots.spark,
+            lambda: materialize(data.sales),
+            lambda: materialize(history.paid_by_load_day(data.payments, first_day, last_day)),
+        )
+
+    def save(self, days: Iterable[date]) -> None:
+        """Save or replace the snapshots of days within the range."""
+        run_together(self.snapshots.spark, *(partial(self._save_day, day) for day in set(days)))
+
+    def _save_day(self, day: date) -> None:
+        self.snapshots.save(history.report_as_of(self.sales, self.paid, day), day)
 
 
 def debt_snapshots(
@@ -38,11 +51,13 @@ def debt_snapshots(
     The days in ``rerun``, by default yesterday, are saved once more after the backfill.
     """
     data = Inputs(spark, data_dir, run_date)
-    backfill = [data.run_date - timedelta(days=back) for back in reversed(range(days))]
+    recent = [data.run_date - timedelta(days=back) for back in range(days)]
     if rerun is None:
         rerun = [data.run_date - timedelta(days=1)]
     snapshots = Snapshots(spark, OutputFolder(spark, out_dir).path(SNAPSHOTS))
-    save_snapshots(data, snapshots, [*backfill, *rerun])
+    backfill = Backfill(data, snapshots, min([*recent, *rerun]), max([*recent, *rerun]))
+    backfill.save(recent)
+    backfill.save(rerun)
     return snapshots.read().selectExpr(
         "snapshot_date",
         "codigo_proforma",
@@ -67,8 +82,8 @@ def debt_changes_since_yesterday(
     data, out = Inputs(spark, data_dir, run_date), OutputFolder(spark, out_dir)
     both_days = (data.run_date - timedelta(days=1), data.run_date)
     snapshots = Snapshots(spark, out.path(SNAPSHOTS))
-    if missing := sorted(set(both_days) - set(snapshots.days())):
-        save_snapshots(data, snapshots, missing)
+    if missing := set(both_days) - set(snapshots.days()):
+        Backfill(data, snapshots, *both_days).save(missing)
     changes = history.debt_changes(*map(snapshots.read, both_days))
     change_lists = Snapshots(spark, out.path(CHANGES))
     change_lists.save(changes, data.run_date)

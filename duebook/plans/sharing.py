@@ -26,8 +26,7 @@ _KEY_FIGURE_COLUMNS = {
 
 def _publish_receivables(out: OutputFolder, receivables: DataFrame) -> DataFrame:
     stored = out.publish(RECEIVABLES_TABLE, receivables)
-    out.write(RECEIVABLES_CSV, stored)
-    out.write(KEY_FIGURES, privacy.receivable_figures(stored))
+    out.write_all({RECEIVABLES_CSV: stored, KEY_FIGURES: privacy.receivable_figures(stored)})
     return stored
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.concurrency import run_together
 from duebook.operators import debt
 from duebook.operators.columns import MissingColumnsError
 from duebook.operators.payments import (
@@ -104,9 +105,17 @@ def transform(out: OutputFolder, sales: DataFrame, payments: DataFrame) -> DataF
     """Write both debt reports, and return the contract report."""
     with out.audit.stage("transform") as metrics:
         totals = total_payments(payments)
-        report = materialize(debt.contract_debt(sales, contract_payments(totals)))
-        metrics.update(write_contract_report(out, report))
-        metrics.update(write_item_report(out, debt.item_debt(sales, item_payments(totals)), totals))
+        items = debt.item_debt(sales, item_payments(totals))
+
+        def contract_report() -> DataFrame:
+            report = materialize(debt.contract_debt(sales, contract_payments(totals)))
+            metrics.update(write_contract_report(out, report))
+            return report
+
+        report, item_metrics = run_together(
+            out.spark, contract_report, lambda: write_item_report(out, items, totals)
+        )
+        metrics.update(item_metrics)
     return report
 
 

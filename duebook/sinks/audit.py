@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.display import show_utc
+from duebook.schemas import ddl
 
-_SCHEMA = "run_id string, name string, started_at string, finished_at string, metrics string"
+_COLUMNS = dict.fromkeys(("run_id", "name", "started_at", "finished_at", "metrics"), "string")
 
 
 class AuditLog:
@@ -19,7 +20,7 @@ class AuditLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.run_id = uuid.uuid4().hex
+        self.run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 
     @contextmanager
     def stage(self, name: str) -> Iterator[dict[str, object]]:
@@ -39,7 +40,7 @@ class AuditLog:
 
     def all_runs(self) -> DataFrame:
         """Every stored record."""
-        return self.spark.read.schema(_SCHEMA).json(self.path)
+        return self.spark.read.json(self.path, ddl(_COLUMNS), recursiveFileLookup=True)
 
     def this_run(self) -> DataFrame:
         """The stored records of this run."""
@@ -55,4 +56,5 @@ class AuditLog:
             show_utc(F.lit(finished)).alias("finished_at"),
             F.to_json(values, {"ignoreNullFields": "false"}).alias("metrics"),
         )
-        record.write.mode("append").json(self.path)
+        # Stages can end at the same time, and Spark cannot append to one folder twice at once.
+        record.write.mode("append").json(f"{self.path}/{self.run_id}/{name}")

@@ -1,12 +1,15 @@
 """A job's output folder. Each output is a subfolder of part files that a rerun replaces."""
 
 import uuid
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook import storage
+from duebook.concurrency import run_together
 from duebook.sinks.audit import AuditLog
 
 # Standard CSV that loses nothing: quotes are doubled, outer spaces stay, null is an empty field
@@ -58,6 +61,10 @@ class OutputFolder:
         kind = _format_of(name)
         rows.write.mode("overwrite").options(**_WRITE_OPTIONS[kind]).save(self.path(name), kind)
 
+    def write_all(self, outputs: Mapping[str, DataFrame]) -> None:
+        """Store several outputs that do not depend on each other, side by side."""
+        run_together(self.spark, *(partial(self.write, *output) for output in outputs.items()))
+
     def write_measured(self, name: str, rows: DataFrame, *figures: Column) -> dict[str, object]:
         """Store rows, and return ``n_rows`` and further aggregates from the same pass."""
         observation = Observation()

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.concurrency import run_together
 from duebook.functions.dates import days_between, utc_day
 from duebook.functions.money import total
 from duebook.functions.text import is_blank
@@ -102,8 +103,7 @@ class DailyCash(StreamJob):
     def apply(self, batch: DataFrame, load: str) -> None:
         batch = materialize(batch)
         usable = batch.dropna(subset=["monto_pagado", "fecha_pago"])
-        self.quarantine.append(batch.where("monto_pagado IS NULL OR fecha_pago IS NULL"), load)
-        self.late.append(usable.where("tardio"), load)
+        unusable = batch.where("monto_pagado IS NULL OR fecha_pago IS NULL")
         figures = usable.selectExpr(
             *_DAY_KEY,
             "if(tardio, 0, 1) AS n_pagos",
@@ -111,7 +111,12 @@ class DailyCash(StreamJob):
             "if(tardio, 1, 0) AS n_tardios",
             "if(tardio, monto_pagado, 0) AS monto_tardio",
         )
-        self.totals.merge(_sum_per_day(figures), load, _sum_per_day)
+        run_together(
+            self.spark,
+            lambda: self.totals.merge(_sum_per_day(figures), load, _sum_per_day),
+            lambda: self.late.append(usable.where("tardio"), load),
+            lambda: self.quarantine.append(unusable, load),
+        )
 
     def read(self) -> DataFrame:
         return self.totals.read()

@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -123,3 +125,46 @@ def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+@contextmanager
+def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def stored_bytes(folder: str | Path) -> bytes:
+    """Everything under a folder, with Parquet files decompressed, to search for leaks."""
+    files = (file for file in Path(folder).rglob("*") if file.is_file())
+    return b"".join(
+        str(pq.read_table(file).to_pylist()).encode() if file.suffix == ".parquet" else file.read_bytes()
+        for file in files
+    )
+
+
+def sale(code: str | None, price: float | None = None, extras: str | None = None, **deed) -> list[dict]:
+    """The process rows of an active signed sale: its deed and, given a price, its reservation."""
+    step = {"codigo_proforma": code, "tipo_unidad_principal": "departamento flat", "estado": "Activo"}
+    signed = {"nombre": "Venta", "fecha_fin": "2024-01-15", "codigo_unidades_asignadas": extras}
+    reserved = {"nombre": "Separación", "fecha_inicio": "2023-12-01", "precio_venta": price}
+    return [step | signed | deed, *([] if price is None else [step | reserved])]
+
+
+def payment(code: str | None, amount: float | None, day: str | None = "2025-05-20", **cells) -> dict:
+    return {"codigo_proforma": code, "monto_pagado": amount, "fecha_pago": day, **cells}
