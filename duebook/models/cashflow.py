@@ -105,7 +105,7 @@ def examples(
             *((F.sum(name) / 100).alias(name) for name in _FEATURES),
         )
     )
-    return Examples.split(projects, cutoff)
+    return Examples.split(projects, ["proyecto", "adelanto"], cutoff)
 
 
 def fit(training: DataFrame) -> PipelineModel:

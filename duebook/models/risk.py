@@ -30,7 +30,7 @@ def examples(settlement: DataFrame, cutoff: date) -> Examples:
     in_good_standing = standing_at(settlement, cutoffs).where(
         f"n_vencidas > 0 AND coalesce(plazo_impaga, 0) >= -{ARREARS_DAYS}"
     )
-    return Examples.split(with_features(in_good_standing, _FEATURES), cutoff)
+    return Examples.split(with_features(in_good_standing, _FEATURES), ["codigo_proforma"], cutoff)
 
 
 def fit(training: DataFrame) -> PipelineModel:

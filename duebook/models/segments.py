@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.concurrency import run_together
-from duebook.models.training import SEED, Examples
-from duebook.storage import materialize
+from duebook.models.training import SEED, Examples, in_fixed_order
 
 SEGMENTS = 4
 TRAITS = ("mora_media", "puntualidad", "cobertura")
@@ -22,7 +21,7 @@ _STARTS = 3
 
 def examples(settlement: DataFrame, run_date: date) -> Examples:
     """Per contract, over the installments due so far: mean arrears, share on time, share paid."""
-    traits = materialize(
+    traits = (
         settlement.where(F.col("fecha_vcto") <= run_date)
         .groupBy("codigo_proforma")
         .agg(
@@ -32,6 +31,7 @@ def examples(settlement: DataFrame, run_date: date) -> Examples:
             F.expr("count(fecha_cubierta) / count(*) AS cobertura"),
         )
     )
+    traits = in_fixed_order(traits, ["codigo_proforma"])
     return Examples(training=traits, current=traits)
 
 

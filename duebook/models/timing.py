@@ -46,8 +46,9 @@ def examples(settlement: DataFrame, collections: DataFrame, cutoff: date) -> Exa
         )
         .where("n_dias_con_pago > 0")
     )
-    active = standing_at(settlement, cutoffs).join(rhythm, ["codigo_proforma", "corte"])
-    return Examples.split(with_features(active, _FEATURES), cutoff)
+    standing = standing_at(settlement, cutoffs).drop("cae_en_mora")
+    active = standing.join(rhythm, ["codigo_proforma", "corte"])
+    return Examples.split(with_features(active, _FEATURES), ["codigo_proforma"], cutoff)
 
 
 def fit(training: DataFrame) -> PipelineModel:

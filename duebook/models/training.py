@@ -28,12 +28,21 @@ class Examples:
     current: DataFrame
 
     @classmethod
-    def split(cls, rows: DataFrame, cutoff: date) -> "Examples":
+    def split(cls, rows: DataFrame, keys: Sequence[str], cutoff: date) -> "Examples":
         """Compute the rows of all cutoffs (``corte``) once, and divide them."""
-        rows = materialize(rows)
+        rows = in_fixed_order(rows, [*keys, "corte"])
         return cls(rows.where(F.col("corte") < cutoff), rows.where(F.col("corte") == cutoff))
 
 
+def in_fixed_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store examples as one sorted partition per core.
+
+    Seeded algorithms draw by position, so only then do the same examples give the same model.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.repartition(cores, *keys).sortWithinPartitions(*keys))
+
+
 def default_cutoff(run_date: date) -> date:
     """The month's end half a year back, which leaves time for every outcome to show."""
     return month_end(run_date, -6)

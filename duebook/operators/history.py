@@ -40,18 +40,19 @@ def report_as_of(sales: DataFrame, paid_by_day: DataFrame, day: date) -> DataFra
     return contract_debt(sales.where(F.col("fecha_minuta") <= day), paid)
 
 
-def debt_changes(yesterday: DataFrame, today: DataFrame) -> DataFrame:
-    """Contracts that are new or whose paid total moved between two contract reports."""
+def book_as_of(contracts: DataFrame, paid_by_day: DataFrame, day: date) -> DataFrame:
+    """The same report with one row per contract, at the one price that the contract book has."""
+    return report_as_of(contracts.withColumnRenamed("precio", "precio_total_venta"), paid_by_day, day)
 
-    def per_contract(report: DataFrame, day: str, *labels: str) -> DataFrame:
-        figures = (f"max(total_pagado) AS pagado_{day}", f"max(deuda_pendiente) AS deuda_{day}")
-        names = (f"min({label}) AS {label}" for label in labels)
-        grouped = report.dropna(subset=CONTRACT_KEY).groupBy(*CONTRACT_KEY)
-        return grouped.agg(*map(F.expr, (*figures, *names)))
 
+def debt_changes(yesterday: DataFrame, today: DataFrame) -> DataFrame:
+    """Contracts that are new or whose paid total moved between two days of ``book_as_of``."""
+    before = yesterday.selectExpr(
+        "codigo_proforma", "total_pagado AS pagado_ayer", "deuda_pendiente AS deuda_ayer"
+    )
     return (
-        per_contract(today, "hoy", "proyecto", "asesor")
-        .join(per_contract(yesterday, "ayer"), "codigo_proforma", "left")
+        today.withColumnsRenamed({"total_pagado": "pagado_hoy", "deuda_pendiente": "deuda_hoy"})
+        .join(before, "codigo_proforma", "left")
         .where("pagado_hoy IS DISTINCT FROM pagado_ayer")
         .selectExpr(
             "codigo_proforma",

@@ -204,7 +204,11 @@ def assemble_sales(
     )
 
 
-def oldest_deed_first(sales: DataFrame) -> DataFrame:
-    """Sort for writing, with ties by contract code. A source without deed dates sorts by code."""
+def oldest_deed_first(sales: DataFrame, *, across_partitions: bool = True) -> DataFrame:
+    """Sort for writing, with ties by contract code. A source without deed dates sorts by code.
+
+    One order across all partitions takes a shuffle; an order within each does not.
+    """
     order = [name for name in ("fecha_minuta", "codigo_proforma") if name in sales.columns]
-    return sales.orderBy(*map(F.asc_nulls_last, order)) if order else sales
+    sort = sales.orderBy if across_partitions else sales.sortWithinPartitions
+    return sort(*map(F.asc_nulls_last, order)) if order else sales

@@ -11,6 +11,7 @@ from string import Template
 
 from duebook import settings
 from duebook.functions.text import WHITE_SPACE
+from duebook.models.training import default_cutoff
 
 _FOLDERS = tuple(Path(__file__).parent / folder for folder in ("sql", "steps/sql"))
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
@@ -19,9 +20,11 @@ _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 def definitions(more_folders: Sequence[Path] = ()) -> dict[str, str]:
     """All statements by name, complete with those they use, the run date and the salts."""
     files = (file for folder in (*_FOLDERS, *more_folders) for file in sorted(folder.glob("*.sql")))
+    run_date = settings.resolve_run_date()
     values = {
         "white_space": f"({' || '.join(f'chr({ord(space)})' for space in WHITE_SPACE)})",
-        "run_date": f"DATE '{settings.resolve_run_date()}'",
+        "run_date": f"DATE '{run_date}'",
+        "cutoff": f"DATE '{default_cutoff(run_date)}'",
         "salt": _quoted(settings.resolve_salt()),
         "next_salt": _quoted(settings.resolve_salt(variable=settings.NEXT_SALT_VARIABLE)),
     }

@@ -1,6 +1,6 @@
 """Jobs about how debt has moved: snapshots, daily changes, monthly movements and statements."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -14,27 +14,15 @@ from duebook.sinks.folder import OutputFolder
 from duebook.sinks.snapshots import Snapshots
 from duebook.storage import materialize
 
+BOOK_SNAPSHOTS = "snapshots_cartera"
 CHANGES = "cambios"
 PRIORITY_HISTORY = "historia_prioridad.parquet"
 
 
-class Backfill:
-    """Saves the contract report as it stood on past days. The sources are read once for all."""
-
-    def __init__(self, data: Inputs, snapshots: Snapshots, first_day: date, last_day: date):
-        self.snapshots = snapshots
-        self.sales, self.paid = run_together(
-            snapshots.spark,
-            lambda: materialize(data.sales),
-            lambda: materialize(history.paid_by_load_day(data.payments, first_day, last_day)),
-        )
-
-    def save(self, days: Iterable[date]) -> None:
-        """Save or replace the snapshots of days within the range."""
-        run_together(self.snapshots.spark, *(partial(self._save_day, day) for day in set(days)))
-
-    def _save_day(self, day: date) -> None:
-        self.snapshots.save(history.report_as_of(self.sales, self.paid, day), day)
+def _read_once(data: Inputs, owing: DataFrame, days: Sequence[date]) -> list[DataFrame]:
+    """Sales or contracts, and the payments by load day, stored so that all days can share them."""
+    paid = history.paid_by_load_day(data.payments, min(days), max(days))
+    return run_together(owing.sparkSession, lambda: materialize(owing), lambda: materialize(paid))
 
 
 def debt_snapshots(
@@ -55,9 +43,9 @@ def debt_snapshots(
     if rerun is None:
         rerun = [data.run_date - timedelta(days=1)]
     snapshots = Snapshots(spark, OutputFolder(spark, out_dir).path(SNAPSHOTS))
-    backfill = Backfill(data, snapshots, min([*recent, *rerun]), max([*recent, *rerun]))
-    backfill.save(recent)
-    backfill.save(rerun)
+    sales, paid = _read_once(data, data.sales, [*recent, *rerun])
+    for batch in (recent, rerun):
+        snapshots.save_days(batch, partial(history.report_as_of, sales, paid))
     return snapshots.read().selectExpr(
         "snapshot_date",
         "codigo_proforma",
@@ -77,17 +65,18 @@ def debt_changes_since_yesterday(
 ) -> DataFrame:
     """Write new debtors, payments, reversals and settled contracts since yesterday's snapshot.
 
-    Either day's snapshot is backfilled first if the daily job has not left one.
+    Saves today's snapshot of the contract book, and yesterday's unless an earlier run left one.
     """
     data, out = Inputs(spark, data_dir, run_date), OutputFolder(spark, out_dir)
-    both_days = (data.run_date - timedelta(days=1), data.run_date)
-    snapshots = Snapshots(spark, out.path(SNAPSHOTS))
-    if missing := set(both_days) - set(snapshots.days()):
-        Backfill(data, snapshots, *both_days).save(missing)
-    changes = history.debt_changes(*map(snapshots.read, both_days))
+    yesterday, today = data.run_date - timedelta(days=1), data.run_date
+    snapshots = Snapshots(spark, out.path(BOOK_SNAPSHOTS))
+    days = [today] if yesterday in snapshots.days() else [yesterday, today]
+    contracts, paid = _read_once(data, data.contracts, days)
+    snapshots.save_days(days, partial(history.book_as_of, contracts, paid))
+    changes = history.debt_changes(snapshots.read(yesterday), snapshots.read(today))
     change_lists = Snapshots(spark, out.path(CHANGES))
-    change_lists.save(changes, data.run_date)
-    return change_lists.read(data.run_date, changes.schema).drop("snapshot_date")
+    change_lists.save(changes, today)
+    return change_lists.read(today, changes.schema).drop("snapshot_date")
 
 
 def debt_rollforward(

@@ -54,9 +54,8 @@ def contract_debt_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the debt, fraction paid and collection priority of every sale."""
-    out = OutputFolder(spark, out_dir)
+    report, out = Inputs(spark, data_dir).report, OutputFolder(spark, out_dir)
     with out.audit.stage("transform") as metrics:
-        report = materialize(Inputs(spark, data_dir).report)
         metrics.update(stages.write_contract_report(out, report))
     return out.read(stages.CONTRACT_REPORT, report.schema)
 

@@ -51,9 +51,9 @@ def export_receivables(
     return stored
 
 
-def read_key_figures(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_key_figures(out: OutputFolder) -> DataFrame:
     """The one-row record that ``export_receivables`` publishes with the receivables."""
-    return OutputFolder(spark, out_dir).read(KEY_FIGURES, ddl(_KEY_FIGURE_COLUMNS))
+    return out.read(KEY_FIGURES, ddl(_KEY_FIGURE_COLUMNS))
 
 
 def anonymized_debt_report(

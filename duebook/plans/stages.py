@@ -84,7 +84,8 @@ def total_payments(payments: DataFrame) -> DataFrame:
 
 def write_contract_report(out: OutputFolder, report: DataFrame) -> dict[str, object]:
     """Write the contract report, and return its row count and debt figures."""
-    figures = out.write_measured(CONTRACT_REPORT, oldest_deed_first(report), *debt.debt_figures())
+    ordered = oldest_deed_first(report, across_partitions=False)
+    figures = out.write_measured(CONTRACT_REPORT, ordered, *debt.debt_figures())
     return {**figures, "path": out.path(CONTRACT_REPORT)}
 
 

@@ -12,6 +12,8 @@ from duebook import storage
 from duebook.concurrency import run_together
 from duebook.sinks.audit import AuditLog
 
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+
 # Standard CSV that loses nothing: quotes are doubled, outer spaces stay, null is an empty field
 # and empty text is a pair of quotes.
 _CSV = {
@@ -20,9 +22,9 @@ _CSV = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    **_EXACT_TIMES,
 }
-_WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False}, "parquet": {}}
+_WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False, **_EXACT_TIMES}, "parquet": {}}
 
 # Spark reads an empty field as the null marker, and then turns the marker into null. With the
 # default marker, which is empty, a quoted empty text would become null as well.

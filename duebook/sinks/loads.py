@@ -3,10 +3,11 @@
 A load is one Spark write into a folder of its own, and it counts from the moment Spark marks that
 folder complete. So a stop in mid-write leaves the table as it was, and a load whose name is
 already there is skipped. That is what makes replayed micro-batches harmless. A table takes one
-writer at a time.
+writer at a time, and nothing in it is ever deleted.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,22 +25,27 @@ _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 class _Load:
     """A load's folder. A full one holds the whole table and makes earlier ones unnecessary."""
 
-    number: int
-    is_full: bool
-    name: str
-
-    @classmethod
-    def from_folder(cls, folder: str) -> "_Load":
-        number, extent, name = folder.split("-", 2)
-        return cls(int(number), extent == "full", name)
+    folder: str
 
     @classmethod
     def after(cls, loads: Sequence["_Load"], name: str, *, is_full: bool) -> "_Load":
-        return cls(loads[-1].number + 1 if loads else 0, is_full, name)
+        """The next load. Each attempt gets a new folder, so a failed one is never written over."""
+        if not _LOAD_NAME.fullmatch(name):
+            raise ValueError(f"A load's name may hold only letters, digits and _.-: {name!r}")
+        number = loads[-1].number + 1 if loads else 0
+        return cls(f"{number:010d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex[:8]}-{name}")
+
+    @property
+    def number(self) -> int:
+        return int(self.folder.split("-")[0])
+
+    @property
+    def is_full(self) -> bool:
+        return self.folder.split("-")[1] == "full"
 
     @property
-    def folder(self) -> str:
-        return f"{self.number:010d}-{'full' if self.is_full else 'part'}-{self.name}"
+    def name(self) -> str:
+        return self.folder.split("-", 3)[3]
 
 
 class _LoadedTable:
@@ -53,14 +59,12 @@ class _LoadedTable:
         return [load.name for load in self._loads()]
 
     def _loads(self) -> list[_Load]:
-        return list(map(_Load.from_folder, storage.complete_children(self.spark, self.path)))
+        return list(map(_Load, storage.complete_children(self.spark, self.path)))
 
     def _write(self, rows: DataFrame, load: _Load) -> None:
-        if not _LOAD_NAME.fullmatch(load.name):
-            raise ValueError(f"A load's name may hold only letters, digits and _.-: {load.name!r}")
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
         numbered = rows.selectExpr(*typed, f"{load.number} AS _load")
-        numbered.write.mode("overwrite").parquet(f"{self.path}/{load.folder}")
+        numbered.write.parquet(f"{self.path}/{load.folder}")
 
     def _scan(self, loads: Sequence[_Load]) -> DataFrame:
         reader = self.spark.read.schema(ddl({**self.columns, "_load": "int"}))
@@ -136,7 +140,7 @@ class KeyedTable(_LoadedTable):
         loads = _since_last_full(self._loads())
         rows = self._scan(loads)
         if keys_of is not None:
-            wanted = keys_of.select(*self.keys)
+            wanted = keys_of.select(*self.keys).distinct()
             rows = lookup_join(rows, wanted, self.keys, "left_semi", nulls_match=True)
         if len(loads) > 1:
             values = ", ".join(name for name in self.columns if name not in self.keys)

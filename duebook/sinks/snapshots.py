@@ -1,12 +1,15 @@
 """A history with one full copy of a table per day."""
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from duebook import storage
+from duebook.concurrency import run_together
 from duebook.sinks.folder import IncompleteOutputError
 
 _PARTITION = "snapshot_date="
@@ -27,6 +30,14 @@ class Snapshots:
         """
         rows.write.mode("overwrite").parquet(self._folder(day))
 
+    def save_days(self, days: Iterable[date], rows_on: Callable[[date], DataFrame]) -> None:
+        """Replace several days side by side."""
+
+        def save_day(day: date) -> None:
+            self.save(rows_on(day), day)
+
+        run_together(self.spark, *(partial(save_day, day) for day in set(days)))
+
     def days(self) -> list[date]:
         """The days that are complete, oldest first."""
         names = storage.complete_children(self.spark, self.path)

@@ -70,33 +70,28 @@ def parse_installment_files(files: DataFrame) -> InstallmentFiles:
     A file without a required column is rejected, as is a record with more fields than its
     header. Empty and missing fields are null.
     """
-    headed = _with_header(spread(files))
-    records = (
-        headed.where("size(faltantes) = 0")
+    positions = (f"int(array_position(encabezado, '{name}')) AS {name}" for name in INSTALLMENT_EXPORT)
+    # A rejected file goes on as a single record 0, so one pass finds both kinds of reject.
+    lines = (
+        _with_header(spread(files))
+        .selectExpr("archivo_id", "archivo", "lineas", "falta", "size(encabezado) AS ancho", *positions)
         .selectExpr(
-            "archivo_id",
-            "archivo",
-            "lineas",
-            "size(encabezado) AS ancho",
-            *(f"int(array_position(encabezado, '{name}')) AS {name}" for name in INSTALLMENT_EXPORT),
+            "* EXCEPT (lineas)", "posexplode(if(falta = '', lineas, array(''))) AS (registro, linea)"
         )
-        .selectExpr("* EXCEPT (lineas)", "posexplode(lineas) AS (registro, linea)")
-        .where("registro > 0")
     )
-    records = _with_computed_once(records, "campos", _fields(F.col("linea")))
+    reason = """
+        CASE WHEN falta != '' THEN 'faltan_columnas: ' || falta
+             WHEN size(campos) > ancho THEN 'campos_de_mas' END
+    """
+    records = _with_computed_once(lines, "campos", _fields(F.col("linea")))
+    records = records.withColumn("motivo", F.expr(reason))
     cells = {name: _unquote(F.expr(f"get(campos, {name} - 1)")) for name in INSTALLMENT_EXPORT}
-    installments = conform(
-        records.where("size(campos) <= ancho").withColumns(cells), INSTALLMENT_EXPORT
-    )
-    bad_files = headed.where("size(faltantes) > 0").selectExpr(
-        "archivo_id", "archivo", "'faltan_columnas: ' || array_join(faltantes, ',') AS motivo"
-    )
-    bad_records = records.where("size(campos) > ancho").selectExpr(
-        "archivo_id", "archivo", "registro", "'campos_de_mas' AS motivo"
-    )
+    accepted = records.where("motivo IS NULL AND registro > 0").withColumns(cells)
     return InstallmentFiles(
-        installments.selectExpr("archivo_id", "registro", *INSTALLMENT_EXPORT),
-        bad_records.unionByName(bad_files, allowMissingColumns=True),
+        conform(accepted, INSTALLMENT_EXPORT).select("archivo_id", "registro", *INSTALLMENT_EXPORT),
+        records.where("motivo IS NOT NULL").selectExpr(
+            "archivo_id", "archivo", "nullif(registro, 0) AS registro", "motivo"
+        ),
     )
 
 
@@ -104,10 +99,8 @@ def _with_header(files: DataFrame) -> DataFrame:
     text = F.regexp_replace("contenido", _BYTE_ORDER_MARK, "")
     lines = _with_computed_once(files, "lineas", F.regexp_extract_all(text, F.lit(_RECORD), 0))
     header = F.transform(_fields(F.expr("coalesce(get(lineas, 0), '')")), _unquote)
-    required = F.lit(sorted(REQUIRED_EXPORT_COLUMNS))
-    return lines.withColumn("encabezado", header).withColumn(
-        "faltantes", F.array_except(required, "encabezado")
-    )
+    missing = F.array_except(F.lit(sorted(REQUIRED_EXPORT_COLUMNS)), "encabezado")
+    return lines.withColumn("encabezado", header).withColumn("falta", F.array_join(missing, ","))
 
 
 def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.operators.columns import missing_columns, normalize_headers
 from duebook.schemas import REQUIRED_PAYMENT_COLUMNS
 from duebook.sources.csv_files import read_csv
-from duebook.sources.workbooks import decode_workbooks, read_workbook_files
+from duebook.sources.workbooks import LACKS_COLUMNS, VALID, decode_workbooks, read_workbook_files
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class PaymentSource:
     @classmethod
     def _from_one_workbook(cls, spark: SparkSession, path: str) -> "PaymentSource":
         """The only source cannot be set aside: a run without it would show all sales unpaid."""
-        workbook = decode_workbooks(read_workbook_files(spark, path))
+        workbook = decode_workbooks(read_workbook_files(spark, path), (VALID, LACKS_COLUMNS))
         check = workbook.rejected.first()
         if check is None:
             return cls(workbook.payments, path, [])

@@ -27,7 +27,7 @@ from duebook.storage import materialize
 cloudpickle.register_pickle_by_value(xlsx)
 
 SHEET_NAME = "pagos"
-VALID = "valido"
+VALID, LACKS_COLUMNS = "valido", "faltan_columnas"
 WORKBOOK_FILES = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
 
 VERSION_COLUMNS = {"archivo": "string", "recibido_en": "timestamp", "libro_id": "bigint"}
@@ -125,12 +125,12 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
 
 def check_workbooks(files: DataFrame) -> DataFrame:
     """``CHECK_COLUMNS`` for each file: ``ilegible``, ``sin_hoja``, ``faltan_columnas`` or valid."""
-    return _decode(files, with_rows=False).select(*CHECK_COLUMNS)
+    return _decode(files, rows_of=()).select(*CHECK_COLUMNS)
 
 
-def decode_workbooks(files: DataFrame) -> Workbooks:
-    """Open each file once, for both its check and its payments."""
-    decoded = materialize(_decode(files, with_rows=True))
+def decode_workbooks(files: DataFrame, rows_of: tuple[str, ...] = (VALID,)) -> Workbooks:
+    """Open each file once, for its check and, if its verdict is in ``rows_of``, its payments."""
+    decoded = materialize(_decode(files, rows_of))
     payments = (
         decoded.where("estado IS NULL")
         .withColumn("dia", F.floor("fecha_pago_numero").try_cast("int"))
@@ -149,7 +149,7 @@ def decode_workbooks(files: DataFrame) -> Workbooks:
     return Workbooks(checks.selectExpr(*CHECK_COLUMNS), payments.selectExpr(*PAYMENT_COLUMNS))
 
 
-def _decode(files: DataFrame, *, with_rows: bool) -> DataFrame:
+def _decode(files: DataFrame, rows_of: tuple[str, ...]) -> DataFrame:
     def records_of(content: bytes) -> Iterator[dict]:
         try:
             sheet = xlsx.read_sheet(content, SHEET_NAME)
@@ -166,13 +166,14 @@ def _decode(files: DataFrame, *, with_rows: bool) -> DataFrame:
         titles = sorted(rows.pop(1, {}).items())
         headers = {column: xlsx.as_text(title).strip(WHITE_SPACE).lower() for column, title in titles}
         missing = sorted(set(REQUIRED_PAYMENT_COLUMNS) - set(headers.values()))
+        verdict = LACKS_COLUMNS if missing else VALID
         yield {
-            "estado": "faltan_columnas" if missing else VALID,
+            "estado": verdict,
             "n_filas": len(rows),
             "columnas": ",".join(filter(None, headers.values())),
             "columnas_faltantes": ",".join(missing),
         }
-        if with_rows and not missing:
+        if verdict in rows_of:
             yield from payments_in(rows, headers, from_1904)
 
     def payments_in(rows: dict, headers: dict[int, str], from_1904: bool) -> Iterator[dict]:

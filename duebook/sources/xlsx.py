@@ -27,6 +27,8 @@ def read_sheet(content: bytes, sheet_name: str) -> tuple[dict[int, Cells], bool]
     Returns ``None`` if the workbook has no such sheet, and raises if it cannot be read.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
+        if damaged := package.testzip():
+            raise zipfile.BadZipFile(f"{damaged} is damaged")
         workbook_path = _part_of_type(_relations(package, ""), "officeDocument")
         workbook = ElementTree.fromstring(package.read(workbook_path))
         space = workbook.tag.removesuffix("workbook")

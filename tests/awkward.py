@@ -13,7 +13,7 @@ _CONTRACTS = [f"C{n}" for n in range(24)] + ["C1 ", "c-2", "", " ", "Ñ", "😀"
 _BUSY_CONTRACTS = _CONTRACTS + ["C0"] * 16 + ["c3", "C-4", "X9"]
 _UNITS = [f"U{n}" for n in range(22)] + [" U1", "", None]
 _DOCUMENTS = [f"00{n}" for n in range(10, 50)] + ["10", " 0011\t", "x12", "X12", "000", "C1", "", None]
-_GIVEN_NAMES = ["Ana", "ANA", " ána ", "Ána", "Lu  Mi", "lu\xa0mi", 'Jo "x",\ny', "", None]
+_GIVEN_NAMES = ["Ana", "ANA", " ána ", "A\u0301na", "Lu  Mi", "lu\xa0mi", 'Jo "x",\ny', "", None]
 _SURNAMES = ["Ruiz", "Ruíz", "Ruis", "Rui", "Ruizz", "Riuz", "Luis", "R", "S", "z" * 90, "", None]
 _PRICES = [100, 5000, 5000.01, 10000, 20000, 20000.01, 33333.33, 90000, 0, -50, None]
 _AMOUNTS = [100, 100, 100, 200, 2500, 5000, 0.01, 250000, -100, -5000, 0, None]
@@ -23,7 +23,7 @@ _DAYS = [
     "2025-12-29", "2025-12-30", "2025-12-31", "2026-03-01", None,
 ]
 _DATE_TEXTS = _DAYS + [
-    "30/11/2025", " 2025-11-30 ", "2025-10-01T08:00", "2025-10-01 x\ny", "2025-02-29",
+    "30/11/2025", "\u20032025-11-30 ", "2025-10-01T08:00", "2025-10-01 x\ny", "2025-02-29",
     "31/04/2025", "00/00/0000", "2025-1-5", "20251130", "2025-11-301", "s/f", "",
 ]
 _LOAD_TIMES = [
@@ -32,7 +32,7 @@ _LOAD_TIMES = [
     "2025-12-30", "2025-12-30T22:00", "2025-12-31", "2026-01-01",
 ]
 _STATES = ["pendiente", "pendiente", "por_cobrar", "pagado", "anulado", "pendiente ", "Anulado", None]
-_KINDS = ["departamento", "estacionamiento", "deposito", " Depósito", "depósito", None]
+_KINDS = ["departamento", "estacionamiento", "deposito", " Depósito", "depo\u0301sito", None]
 _PROJECTS = ["P1", "P1", "P2", "P3", "P9", None]
 
 _CHOICES = {
@@ -50,7 +50,7 @@ _CHOICES = {
         "nombre": ["K1", "K2", " K1", " ", None],
         "tipo_unidad": [
             "departamento flat", "Estacionamiento Simple", "estacionamiento con depósito",
-            "DEPÓSITO", "deposito", "depósito", "estacionamiento doble ", None,
+            "DEPÓSITO", "deposito", "depo\u0301sito", "estacionamiento doble ", None,
         ],
         "tipo": _KINDS,
         "total_habitaciones": [1, 3, -1, None],

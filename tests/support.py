@@ -2,10 +2,11 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import duckdb
@@ -168,3 +169,18 @@ def sale(code: str | None, price: float | None = None, extras: str | None = None
 
 def payment(code: str | None, amount: float | None, day: str | None = "2025-05-20", **cells) -> dict:
     return {"codigo_proforma": code, "monto_pagado": amount, "fecha_pago": day, **cells}
+
+
+def read_date(text: str | None) -> date | None:
+    """Date text read in plain Python, to check Spark's reading against."""
+    match = re.fullmatch(r"(?as)(\d\d/\d\d/\d{4})|(\d{4}-\d\d-\d\d)([ T].*)?", (text or "").strip())
+    try:
+        return match and date.fromisoformat(match[2] or "-".join(reversed(match[1].split("/"))))
+    except ValueError:
+        return None
+
+
+def read_amount(text: str | None) -> Decimal | None:
+    """Amount text read in plain Python, to check Spark's reading against."""
+    match = re.fullmatch(r"(?a)-?0*\d{1,16}(\.\d+)?", (text or "").strip())
+    return match and Decimal(match[0]).quantize(Decimal("0.01"), ROUND_HALF_UP)
