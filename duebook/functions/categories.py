@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duebook.functions import ColumnOrName, as_column
 from duebook.functions.text import strip
 
-# Unit types, process steps and installment states, as the warehouse spells them.
+# Unit types, process steps and states, and installment states, as the warehouse spells them.
 APARTMENT_TYPES = ("departamento flat", "departamento duplex")
 PARKING_TYPES = (
     "estacionamiento simple",
@@ -17,6 +17,8 @@ PARKING_TYPES = (
 STORAGE_TYPES = ("depósito", "deposito")
 RESERVATION_STEPS = ("separación", "separacion")
 SALE_STEP = "venta"
+ACTIVE_STATE = "Activo"
+CALLED_OFF_STATES = ("Anulado", "Desistido")
 OPEN_STATES = ("pendiente", "por_cobrar")
 CANCELLED_STATE = "anulado"
 

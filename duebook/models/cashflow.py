@@ -56,7 +56,11 @@ def _monthly_cents(installments: DataFrame, units: DataFrame, payments: DataFram
 
 
 def examples(
-    contracts: DataFrame, installments: DataFrame, units: DataFrame, payments: DataFrame, cutoff: date
+    contracts: DataFrame,
+    installments: DataFrame,
+    units: DataFrame,
+    payments: DataFrame,
+    cutoff: date,
 ) -> Examples:
     """One row per project, cutoff and coming month. The cutoff must be a month's end."""
     cutoffs = [cutoff, *training_cutoffs(cutoff, 31 * MONTHS_AHEAD)]

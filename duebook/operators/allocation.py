@@ -23,17 +23,21 @@ _SCHEDULE_ORDER = ("fecha_vcto", "cuota_id")
 _BISECTIONS = 52
 
 
-def payment_schedule(installments: DataFrame, units: DataFrame) -> DataFrame:
-    """The installments that can be paid: positive, dated, not cancelled, and on a sold unit."""
+def payment_schedule(
+    installments: DataFrame, units: DataFrame, also: tuple[str, ...] = ()
+) -> DataFrame:
+    """The installments that can be paid: positive, dated, not cancelled, and on a sold unit.
+
+    ``also`` names further columns of the installments to keep.
+    """
     payable = installments.where("monto_programado > 0 AND fecha_vcto IS NOT NULL").where(
         ~is_cancelled("estado")
     )
     sold = units.dropna(subset=CONTRACT_KEY).selectExpr(
         "id AS unidad_id", "codigo_proforma", "codigo_proyecto"
     )
-    return payable.join(sold, "unidad_id").selectExpr(
-        "id AS cuota_id", "codigo_proforma", "codigo_proyecto", "fecha_vcto", "monto_programado"
-    )
+    described = ("codigo_proforma", "codigo_proyecto", "fecha_vcto", "monto_programado", *also)
+    return payable.join(sold, "unidad_id").selectExpr("id AS cuota_id", *described)
 
 
 def collections(payments: DataFrame, run_date: date) -> DataFrame:

@@ -72,7 +72,8 @@ def rolling_collections(contracts: DataFrame, payments: DataFrame, run_date: dat
     steps = (
         days.withColumn("sale", leaves)
         .selectExpr(
-            "proyecto", "stack(2, fecha_pago, monto, paga, sale, NULL, -paga) AS (fecha, monto, paso)"
+            "proyecto",
+            "stack(2, fecha_pago, monto, paga, sale, NULL, -paga) AS (fecha, monto, paso)",
         )
         .where(F.col("fecha") <= run_date)
         .groupBy("proyecto", "fecha")
@@ -141,7 +142,8 @@ def payers_between(sketches: DataFrame, first_month: date, last_month: date) ->
 def payers_by_period(sketches: DataFrame) -> DataFrame:
     """Estimated distinct payers per method for each month, each year and all time."""
     periods = "explode(array(date_format(mes, 'yyyy-MM'), date_format(mes, 'yyyy'), 'total'))"
-    return _estimate_payers(sketches.withColumn("periodo", F.expr(periods)), "metodo_pago", "periodo")
+    in_each_period = sketches.withColumn("periodo", F.expr(periods))
+    return _estimate_payers(in_each_period, "metodo_pago", "periodo")
 
 
 def monetary_unit_sample(raw_payments: DataFrame, interval: int = AUDIT_INTERVAL) -> DataFrame:

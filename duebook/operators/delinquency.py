@@ -44,7 +44,10 @@ def month_end_states(settlement: DataFrame, run_date: date) -> DataFrame:
         .withColumn("mes", F.explode(months_through("primero", "ultimo")))
         .select("codigo_proforma", "mes", state.alias("hacia"))
         .withColumns(
-            {"desde": F.lag("hacia").over(by_month), "ultima": F.lead("mes").over(by_month).isNull()}
+            {
+                "desde": F.lag("hacia").over(by_month),
+                "ultima": F.lead("mes").over(by_month).isNull(),
+            }
         )
     )
 

@@ -42,7 +42,8 @@ def report_as_of(sales: DataFrame, paid_by_day: DataFrame, day: date) -> DataFra
 
 def book_as_of(contracts: DataFrame, paid_by_day: DataFrame, day: date) -> DataFrame:
     """The same report with one row per contract, at the one price that the contract book has."""
-    return report_as_of(contracts.withColumnRenamed("precio", "precio_total_venta"), paid_by_day, day)
+    as_sales = contracts.withColumnRenamed("precio", "precio_total_venta")
+    return report_as_of(as_sales, paid_by_day, day)
 
 
 def debt_changes(yesterday: DataFrame, today: DataFrame) -> DataFrame:
@@ -87,7 +88,8 @@ def _debt_steps(contracts: DataFrame, payments: DataFrame, *, monthly: bool) ->
     )
     # Each load is booked in its own period and also marks the entry, which may have no load.
     bookings = entries.join(loads, "codigo_proforma", "left").selectExpr(
-        *entries.columns, "stack(2, entrada, NULL, greatest(periodo, entrada), monto) AS (dia, monto)"
+        *entries.columns,
+        "stack(2, entrada, NULL, greatest(periodo, entrada), monto) AS (dia, monto)",
     )
     so_far = Window.partitionBy(*CONTRACT_KEY).orderBy("dia")
     return (

@@ -40,7 +40,8 @@ def _with_patterns(spellings: DataFrame) -> DataFrame:
     edit exactly if they share a pattern. A long pattern is hashed, so that a very long surname
     costs no more per pattern than any other.
     """
-    pattern = "concat_ws('\\n', nombres, left(apellidos, corte), substr(apellidos, corte + omite + 1))"
+    parts = "nombres, left(apellidos, corte), substr(apellidos, corte + omite + 1)"
+    pattern = f"concat_ws('\\n', {parts})"
     return (
         fan_out(spellings)
         .withColumn("omite", F.expr("explode(array(0, 1))"))

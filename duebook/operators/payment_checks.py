@@ -33,9 +33,13 @@ def duplicate_entries(payments: DataFrame) -> DataFrame:
     entries = materialize(suspects.select("fila_id", "cargado_en", *PAYMENT_IDENTITY))
     repeated = (
         entries.groupBy(*PAYMENT_IDENTITY)
-        .agg(F.expr("min(struct(cargado_en, fila_id)) AS original"), F.expr("count(*) AS n_entradas"))
+        .agg(
+            F.min(F.struct("cargado_en", "fila_id")).alias("original"),
+            F.count("*").alias("n_entradas"),
+        )
         .where("n_entradas > 1")
     )
+    days_later = days_between(utc_day("original.cargado_en"), utc_day("cargado_en"))
     return (
         lookup_join(entries, repeated, PAYMENT_IDENTITY, "inner", nulls_match=True)
         .where("fila_id != original.fila_id")
@@ -44,7 +48,7 @@ def duplicate_entries(payments: DataFrame) -> DataFrame:
             F.col("original.fila_id").alias("original_id"),
             *PAYMENT_IDENTITY,
             "n_entradas",
-            days_between(utc_day("original.cargado_en"), utc_day("cargado_en")).alias("dias_despues"),
+            days_later.alias("dias_despues"),
         )
     )
 
@@ -107,7 +111,8 @@ def amount_outliers(raw_payments: DataFrame, factor: int = 50, min_payments: int
         ["monto_pagado"],
         sums={"menores": "veces"},
     )
-    medians = counted.where("2 * menores < n_pagos AND n_pagos <= 2 * (menores + veces)").selectExpr(
+    holds_the_middle = "2 * menores < n_pagos AND n_pagos <= 2 * (menores + veces)"
+    medians = counted.where(holds_the_middle).selectExpr(
         "codigo_proforma", "n_pagos", "monto_pagado AS mediana"
     )
     return (

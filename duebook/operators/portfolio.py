@@ -14,7 +14,10 @@ from duebook.operators.skew import WHOLE_TABLE, lookup_join, with_preceding
 from duebook.schemas import MONEY
 from duebook.storage import materialize
 
-PAYMENT_LEVELS = ("contrato", "item", "incompleto")
+# The contract book's column for each level of payment, and their sum.
+PAID_BY_LEVEL = {level: f"pagado_{level}" for level in ("contrato", "item", "incompleto")}
+PAID_IN_ALL = " + ".join(PAID_BY_LEVEL.values())
+
 QUIET_AFTER_DAYS = 30
 DEBT_PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -33,7 +36,8 @@ _PERCENTILE_ACCURACY = 2_000
 
 def contracts(sales: DataFrame) -> DataFrame:
     """One row per contract, with its highest price and earliest deed. Needs no payments."""
-    return sales.dropna(subset=CONTRACT_KEY).groupBy(*CONTRACT_KEY).agg(*map(F.expr, _CONTRACT_TERMS))
+    copies = sales.dropna(subset=CONTRACT_KEY).groupBy(*CONTRACT_KEY)
+    return copies.agg(*map(F.expr, _CONTRACT_TERMS))
 
 
 def contract_book(sales: DataFrame, payments: DataFrame) -> DataFrame:
@@ -42,11 +46,10 @@ def contract_book(sales: DataFrame, payments: DataFrame) -> DataFrame:
     ``deuda`` counts contract payments only, as the daily report does. ``deuda_neta`` counts all
     payments. ``deuda_repetida`` is what further copies of the sale add to the daily report.
     """
-    paid_columns = [f"pagado_{level}" for level in PAYMENT_LEVELS]
     paid = payments.groupBy(*CONTRACT_KEY).agg(
         *(
             F.expr(f"sum(monto_pagado) FILTER (WHERE nivel = '{level}') AS {column}")
-            for level, column in zip(PAYMENT_LEVELS, paid_columns)
+            for level, column in PAID_BY_LEVEL.items()
         )
     )
     copies = lookup_join(sales.dropna(subset=CONTRACT_KEY), paid, CONTRACT_KEY).withColumn(
@@ -55,13 +58,13 @@ def contract_book(sales: DataFrame, payments: DataFrame) -> DataFrame:
     book = copies.groupBy(*CONTRACT_KEY).agg(
         F.count("*").alias("n_filas"),
         *map(F.expr, _CONTRACT_TERMS),
-        *(or_zero(F.max(column)).alias(column) for column in paid_columns),
+        *(or_zero(F.max(column)).alias(column) for column in PAID_BY_LEVEL.values()),
         F.max("deuda").alias("deuda"),
         F.sum("deuda").alias("_reported"),
     )
     return book.withColumns(
         {
-            "deuda_neta": outstanding("precio", F.expr(" + ".join(paid_columns))),
+            "deuda_neta": outstanding("precio", F.expr(PAID_IN_ALL)),
             "deuda_repetida": outstanding("_reported", "deuda"),
         }
     ).drop("_reported")

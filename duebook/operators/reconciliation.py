@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.money import total
+from duebook.functions.categories import CALLED_OFF_STATES, SALE_STEP
+from duebook.functions.money import balance, outstanding, total
 from duebook.functions.text import loose_code, without_leading_zeros
 from duebook.operators.debt import sale_items
 from duebook.operators.payments import CONTRACT_KEY, ITEM_KEY
+from duebook.operators.portfolio import PAID_IN_ALL
+from duebook.operators.sales import is_active, is_reservation
 from duebook.operators.skew import lookup_join
 
 REPORTED = ("contrato", "item")
@@ -59,7 +62,7 @@ def suspense_payments(payments: DataFrame, destinations: DataFrame) -> DataFrame
 
 
 def _clues() -> Column:
-    """For each of ``MATCH_RULES``, its position (``orden``) and the value it compares (``pista``)."""
+    """For each of ``MATCH_RULES``, its position (``orden``) and what it compares (``pista``)."""
     values = F.array(
         loose_code("codigo_proforma"),
         loose_code("codigo_unidad"),
@@ -100,3 +103,60 @@ def propose_contracts(raw_payments: DataFrame, sales: DataFrame, processes: Data
         "coalesce(hallazgo.n, 0) AS n_candidatos",
         "if(hallazgo.n = 1, hallazgo.contrato, NULL) AS propuesta",
     )
+
+
+def corrected_debt(book: DataFrame, duplicates: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Contracts whose payments the controls would change, with their net debt before and after.
+
+    Repeated entries are taken back, and orphan payments are credited to the contract proposed
+    for them. An orphan that was entered twice is credited once.
+    """
+    taken_back = duplicates.selectExpr("codigo_proforma", "monto_pagado AS duplicado")
+    credited = proposals.join(duplicates, "fila_id", "left_anti").selectExpr(
+        "propuesta AS codigo_proforma", "monto_pagado AS reasignado"
+    )
+    corrections = (
+        taken_back.unionByName(credited, allowMissingColumns=True)
+        .groupBy(*CONTRACT_KEY)
+        .agg(total("duplicado").alias("duplicado"), total("reasignado").alias("reasignado"))
+        .where("duplicado != 0 OR reasignado != 0")
+    )
+    paid = F.expr(f"{PAID_IN_ALL} - duplicado + reasignado")
+    return book.join(corrections, "codigo_proforma").select(
+        "codigo_proforma",
+        "proyecto",
+        "deuda_neta",
+        "duplicado",
+        "reasignado",
+        outstanding("precio", paid).alias("deuda_corregida"),
+    )
+
+
+def refunds_due(contracts: DataFrame, payments: DataFrame, processes: DataFrame) -> DataFrame:
+    """Money held beyond a contract's price, or on a contract that was called off.
+
+    The debt reports show neither: they stop at a debt of 0 and leave inactive contracts out. A
+    contract is called off if some step of it is cancelled or withdrawn and no reservation or sale
+    is still active.
+    """
+    is_commitment = is_reservation() | (F.lower("nombre") == SALE_STEP)
+    called_off = (
+        processes.dropna(subset=CONTRACT_KEY)
+        .groupBy(*CONTRACT_KEY)
+        .agg(
+            F.count_if(F.col("estado").isin(*CALLED_OFF_STATES)).alias("n_anulados"),
+            F.count_if(is_commitment & is_active()).alias("n_activos"),
+        )
+        .where("n_anulados > 0 AND n_activos = 0")
+        .selectExpr("codigo_proforma", "'anulado' AS motivo", "0 AS precio")
+    )
+    standing = contracts.selectExpr("codigo_proforma", "'sobrepago' AS motivo", "precio")
+    paid = payments.groupBy(*CONTRACT_KEY).agg(total("monto_pagado").alias("pagado"))
+    # A price of 0 on a standing contract is a gap in the warehouse, not a gift.
+    return (
+        standing.where("precio > 0")
+        .unionByName(called_off)
+        .join(paid, "codigo_proforma")
+        .withColumn("por_devolver", balance("pagado", "precio"))
+        .where("por_devolver > 0")
+    )

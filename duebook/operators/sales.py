@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.categories import (
+    ACTIVE_STATE,
     APARTMENT_TYPES,
     PARKING,
     RESERVATION_STEPS,
@@ -59,7 +60,7 @@ def is_signed_sale() -> Column:
 
 def is_active() -> Column:
     """Whether a process row is neither cancelled nor withdrawn."""
-    return F.col("estado") == "Activo"
+    return F.col("estado") == ACTIVE_STATE
 
 
 def reservations(processes: DataFrame) -> DataFrame:

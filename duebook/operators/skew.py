@@ -181,7 +181,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def fan_out(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are about to multiply, before Spark packs them into a few tasks by size."""
+    """Deal out rows that are about to multiply; by their size, Spark would use too few tasks."""
     return rows.repartition(_shuffle_partitions(rows))
 
 

@@ -95,7 +95,7 @@ def installment_facts(
 
 
 def keys_in_use(facts: list[DataFrame]) -> DataFrame:
-    """Each distinct key (``valor``) of each key column (``columna``), from one scan of the facts."""
+    """The distinct keys (``valor``) in each key column (``columna``) of the facts."""
     columns = [*DIMENSION_KEYS.values(), "fecha_key"]
     as_text = [f"string({column}) AS {column}" for column in columns]
     keys = reduce(DataFrame.union, (fact.selectExpr(*as_text) for fact in facts))
@@ -103,7 +103,11 @@ def keys_in_use(facts: list[DataFrame]) -> DataFrame:
 
 
 def dimensions(
-    in_use: DataFrame, processes: DataFrame, clients: DataFrame, units: DataFrame, projects: DataFrame
+    in_use: DataFrame,
+    processes: DataFrame,
+    clients: DataFrame,
+    units: DataFrame,
+    projects: DataFrame,
 ) -> dict[str, DataFrame]:
     """All dimension tables by name. A code registered several times keeps its latest details."""
     masters = {

@@ -71,9 +71,9 @@ def relation_integrity(tables: dict[str, DataFrame]) -> DataFrame:
 
 def unpriced_extras(deeds: DataFrame, units: DataFrame) -> DataFrame:
     """Codes on a deed's list of extras that add nothing to its total price, with the reason."""
-    pieces = listed_codes("unidades_adicionales")
+    pieces = F.posexplode(listed_codes("unidades_adicionales")).alias("indice", "codigo")
     listed = (
-        deeds.select("proceso_id", "codigo_proforma", F.posexplode(pieces).alias("indice", "codigo"))
+        deeds.select("proceso_id", "codigo_proforma", pieces)
         .where("codigo != ''")
         .withColumn("posicion", F.col("indice") + 1)
     )
@@ -97,7 +97,9 @@ def unpriced_extras(deeds: DataFrame, units: DataFrame) -> DataFrame:
         .withColumn("primera_vez", F.min("posicion").over(same_code))
         .withColumn("motivo", F.expr(reason))
         .where("motivo IS NOT NULL")
-        .select("proceso_id", "posicion", "codigo_proforma", "codigo", "motivo", "unidad.precio_venta")
+        .select(
+            "proceso_id", "posicion", "codigo_proforma", "codigo", "motivo", "unidad.precio_venta"
+        )
     )
 
 
@@ -203,3 +205,14 @@ def schedule_coverage(contracts: DataFrame, installments: DataFrame, units: Data
         .withColumn("diferencia", balance("programado", "precio"))
         .withColumn("resultado", F.expr(verdict))
     )
+
+
+def state_mismatches(settlement: DataFrame) -> DataFrame:
+    """Settled installments, with their ``estado``, whose state the payments contradict."""
+    finding = (
+        F.when(F.expr("estado = 'pagado' AND cubierto = 0"), "pagada_sin_cobro")
+        .when(F.expr("estado = 'pagado' AND saldo > 0"), "pagada_en_parte")
+        .when(is_open("estado") & (F.col("saldo") == 0), "abierta_ya_cubierta")
+    )
+    columns = ("cuota_id", "codigo_proforma", "estado", "monto_programado", "saldo")
+    return settlement.select(*columns, finding.alias("hallazgo")).where("hallazgo IS NOT NULL")

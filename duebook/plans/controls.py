@@ -1,8 +1,11 @@
 """Jobs that show where the reports cannot be trusted, and why."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import cash, payment_checks, reconciliation, warehouse_checks
+from duebook.operators import allocation, cash, payment_checks, reconciliation, warehouse_checks
+from duebook.operators.portfolio import contract_book
 from duebook.operators.sales import active_deeds
 from duebook.plans.inputs import Inputs
 from duebook.sinks.folder import OutputFolder
@@ -35,6 +38,23 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_checks.duplicate_entries(Inputs(spark, data_dir).payments)
 
 
+def corrected_contract_debt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The debts that would change if duplicates were removed and orphan payments credited."""
+    data = Inputs(spark, data_dir)
+    sales = materialize(data.sales)
+    return reconciliation.corrected_debt(
+        contract_book(sales, data.payments),
+        payment_checks.duplicate_entries(data.payments),
+        reconciliation.propose_contracts(data["pagos"], sales, data["procesos"]),
+    )
+
+
+def refunds_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money that may have to go back: overpayments, and payments on contracts called off."""
+    data = Inputs(spark, data_dir)
+    return reconciliation.refunds_due(data.contracts, data.payments, data["procesos"])
+
+
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reversal with the one payment it cancels, or with none."""
     return payment_checks.match_reversals(Inputs(spark, data_dir).payments)
@@ -92,3 +112,13 @@ def schedule_vs_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each contract's installment schedule covers its sale price."""
     data = Inputs(spark, data_dir)
     return warehouse_checks.schedule_coverage(data.contracts, data["cuotas"], data["unidades"])
+
+
+def installment_state_mismatches(
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
+) -> DataFrame:
+    """Installments marked paid that no payment covers, and open ones that are paid already."""
+    data = Inputs(spark, data_dir, run_date)
+    schedule = allocation.payment_schedule(data["cuotas"], data["unidades"], also=("estado",))
+    settlement = allocation.settle(materialize(schedule), data.collections, data.run_date)
+    return warehouse_checks.state_mismatches(settlement)

@@ -15,7 +15,7 @@ from duebook.sinks.folder import OutputFolder
 from duebook.sinks.snapshots import Snapshots
 from duebook.sources.payments import PaymentSource
 from duebook.sources.tables import ParquetTables
-from duebook.sources.warehouse import Warehouse
+from duebook.sources.warehouse import DEFAULT_CONNECTIONS, Warehouse
 
 RUN_STATUS = "run_status.json"
 
@@ -133,6 +133,25 @@ def workbook_collections_run(
     return DailyRun(tables, source, out, resolve_run_date(run_date), snapshot=False).run()
 
 
+def warehouse_collections_run(
+    spark: SparkSession,
+    payments: str,
+    out_dir: str | None = None,
+    *,
+    sales_sql: str | None = None,
+    run_date: date | None = None,
+    snapshot: bool = True,
+    connections: int = DEFAULT_CONNECTIONS,
+) -> DataFrame:
+    """The daily job with sales straight from the warehouse that the environment names.
+
+    The warehouse itself answers ``sales_sql``, so the file is in that database's dialect.
+    """
+    warehouse = Warehouse.from_environment(spark, connections)
+    out = OutputFolder(spark, out_dir)
+    return DailyRun(warehouse, payments, out, resolve_run_date(run_date), sales_sql, snapshot).run()
+
+
 def stage_metrics(records: DataFrame) -> DataFrame:
     """Stage records of the daily job with their main metrics as typed columns, for querying."""
     parsed = records.withColumn("parsed", F.from_json("metrics", ddl(_AUDIT_METRICS)))

@@ -78,7 +78,7 @@ def payment_risk_model(
     run_date: date | None = None,
     cutoff: date | None = None,
 ) -> DataFrame:
-    """The risk that each contract in good standing falls over 30 days behind, and whether it did."""
+    """The risk that each contract in good standing falls over 30 days behind, and the outcome."""
     return _train(RISK, Inputs(spark, data_dir, run_date), OutputFolder(spark, out_dir), cutoff)
 
 

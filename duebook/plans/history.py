@@ -82,7 +82,7 @@ def debt_changes_since_yesterday(
 def debt_rollforward(
     spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
-    """Each project's opening debt, new sales, collections, overpayments and closing debt by month."""
+    """Per project and month: opening debt, new sales, collections, overpayments, closing debt."""
     data = Inputs(spark, data_dir, run_date)
     return history.debt_rollforward(data.contracts, data.payments, data.run_date)
 

@@ -12,9 +12,8 @@ shared_out AS (
     SELECT
         codigo_proforma, tipo_item, codigo_item, precio_item,
         total_pagado AS pagado_directo,
-        if(tipo_item = 'departamento', pagado_contrato - sum(parte) OVER (PARTITION BY venta), parte)
-            AS pagado_prorrateado
-    FROM shares
+        parte + if(tipo_item = 'departamento', resto, 0) AS pagado_prorrateado
+    FROM (SELECT *, pagado_contrato - sum(parte) OVER (PARTITION BY venta) AS resto FROM shares)
 )
 SELECT *, greatest(precio_item - pagado_directo - pagado_prorrateado, 0) AS deuda_item
 FROM shared_out

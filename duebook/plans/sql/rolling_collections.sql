@@ -8,7 +8,9 @@ WITH paid AS (
 entries AS (
     SELECT *, fecha_pago + edad AS dia FROM (SELECT *, unnest(range(30))::INT AS edad FROM paid)
     UNION ALL BY NAME
-    SELECT proyecto, unnest(generate_series(min(fecha_pago), $run_date, INTERVAL 1 DAY))::DATE AS dia
+    SELECT
+        proyecto,
+        unnest(generate_series(min(fecha_pago), $run_date, INTERVAL 1 DAY))::DATE AS dia
     FROM paid
     GROUP BY proyecto
 )

@@ -2,8 +2,8 @@
 WITH claims AS (
     SELECT
         codigo_proforma, fecha_fin,
-        trim(unnest(list_concat([codigo_unidad], string_split(codigo_unidades_asignadas, ','))), ' ')
-            AS codigo
+        list_concat([codigo_unidad], string_split(codigo_unidades_asignadas, ',')) AS codigos,
+        trim(unnest(codigos), ' ') AS codigo
     FROM procesos
     WHERE lower(nombre) = 'venta' AND estado = 'Activo'
         AND fecha_fin IS NOT NULL AND codigo_proforma IS NOT NULL

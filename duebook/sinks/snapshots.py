@@ -53,7 +53,7 @@ class Snapshots:
         else:
             days = [day] if storage.is_complete(self.spark, self._folder(day)) else []
         if not days:
-            raise IncompleteOutputError(f"No complete snapshot of {day or 'any day'} in {self.path}.")
+            raise IncompleteOutputError(f"{self.path} has no whole snapshot of {day or 'any day'}.")
         reader = self.spark.read.option("basePath", self.path)
         return reader.load([self._folder(each) for each in days], "parquet", schema)
 

@@ -70,13 +70,17 @@ def parse_installment_files(files: DataFrame) -> InstallmentFiles:
     A file without a required column is rejected, as is a record with more fields than its
     header. Empty and missing fields are null.
     """
-    positions = (f"int(array_position(encabezado, '{name}')) AS {name}" for name in INSTALLMENT_EXPORT)
+    layout = (
+        "size(encabezado) AS ancho",
+        *(f"int(array_position(encabezado, '{name}')) AS {name}" for name in INSTALLMENT_EXPORT),
+    )
     # A rejected file goes on as a single record 0, so one pass finds both kinds of reject.
     lines = (
         _with_header(spread(files))
-        .selectExpr("archivo_id", "archivo", "lineas", "falta", "size(encabezado) AS ancho", *positions)
+        .selectExpr("archivo_id", "archivo", "lineas", "falta", *layout)
         .selectExpr(
-            "* EXCEPT (lineas)", "posexplode(if(falta = '', lineas, array(''))) AS (registro, linea)"
+            "* EXCEPT (lineas)",
+            "posexplode(if(falta = '', lineas, array(''))) AS (registro, linea)",
         )
     )
     reason = """

@@ -164,7 +164,7 @@ def _decode(files: DataFrame, rows_of: tuple[str, ...]) -> DataFrame:
             return
         rows, from_1904 = sheet
         titles = sorted(rows.pop(1, {}).items())
-        headers = {column: xlsx.as_text(title).strip(WHITE_SPACE).lower() for column, title in titles}
+        headers = {n: xlsx.as_text(title).strip(WHITE_SPACE).lower() for n, title in titles}
         missing = sorted(set(REQUIRED_PAYMENT_COLUMNS) - set(headers.values()))
         verdict = LACKS_COLUMNS if missing else VALID
         yield {

@@ -25,7 +25,9 @@ class WorkbookLedger(StreamJob):
         spark, folder = self.spark, self.folder
         self.rows = AppendTable(spark, f"{folder}/filas", workbooks.PAYMENT_COLUMNS)
         self.quarantine = AppendTable(spark, f"{folder}/cuarentena", workbooks.CHECK_COLUMNS)
-        self.current = KeyedTable(spark, f"{folder}/vigentes", workbooks.VERSION_COLUMNS, ["archivo"])
+        self.current = KeyedTable(
+            spark, f"{folder}/vigentes", workbooks.VERSION_COLUMNS, keys=["archivo"]
+        )
 
     def apply(self, batch: DataFrame, load: str) -> None:
         arrived = workbooks.decode_workbooks(batch)

@@ -51,6 +51,6 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         if self.has_spark_state:
-            # State is saved as the batch is read, so all of it must be, even if its load is skipped.
+            # Spark saves state as the batch is read, so read it all even if its load is skipped.
             batch = materialize(batch)
         self.apply(batch, f"batch-{number}")

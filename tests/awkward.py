@@ -12,7 +12,8 @@ from tests.support import data_folder
 _CONTRACTS = [f"C{n}" for n in range(24)] + ["C1 ", "c-2", "", " ", "Ñ", "😀", "\ufffd", None]
 _BUSY_CONTRACTS = _CONTRACTS + ["C0"] * 16 + ["c3", "C-4", "X9"]
 _UNITS = [f"U{n}" for n in range(22)] + [" U1", "", None]
-_DOCUMENTS = [f"00{n}" for n in range(10, 50)] + ["10", " 0011\t", "x12", "X12", "000", "C1", "", None]
+_DOCUMENTS = [f"00{n}" for n in range(10, 50)]
+_DOCUMENTS += ["10", " 0011\t", "x12", "X12", "000", "C1", "", None]
 _GIVEN_NAMES = ["Ana", "ANA", " ána ", "A\u0301na", "Lu  Mi", "lu\xa0mi", 'Jo "x",\ny', "", None]
 _SURNAMES = ["Ruiz", "Ruíz", "Ruis", "Rui", "Ruizz", "Riuz", "Luis", "R", "S", "z" * 90, "", None]
 _PRICES = [100, 5000, 5000.01, 10000, 20000, 20000.01, 33333.33, 90000, 0, -50, None]
@@ -27,11 +28,12 @@ _DATE_TEXTS = _DAYS + [
     "31/04/2025", "00/00/0000", "2025-1-5", "20251130", "2025-11-301", "s/f", "",
 ]
 _LOAD_TIMES = [
-    "2021-06-01", "2025-06-30T23:59:59.999999", "2025-07-01", "2025-07-30T03:00", "2025-10-31T02:00",
+    "2021-06-01", "2025-06-30T23:59:59.999999", "2025-07-01", "2025-07-30T03:00",
+    "2025-10-31T02:00",
     "2025-12-01", "2025-12-24", "2025-12-27T23:59:59", "2025-12-28", "2025-12-29T23:59:59.999999",
     "2025-12-30", "2025-12-30T22:00", "2025-12-31", "2026-01-01",
 ]
-_STATES = ["pendiente", "pendiente", "por_cobrar", "pagado", "anulado", "pendiente ", "Anulado", None]
+_STATES = ["pendiente"] * 2 + ["por_cobrar", "pagado", "anulado", "pendiente ", "Anulado", None]
 _KINDS = ["departamento", "estacionamiento", "deposito", " Depósito", "depo\u0301sito", None]
 _PROJECTS = ["P1", "P1", "P2", "P3", "P9", None]
 
@@ -60,7 +62,7 @@ _CHOICES = {
         "codigo_proforma": _BUSY_CONTRACTS,
     },
     "procesos": {
-        "nombre": ["Venta", "Venta", "VENTA", "Separación", "separacion", "Venta ", "Entrega", None],
+        "nombre": ["Venta"] * 2 + ["VENTA", "Separación", "separacion", "Venta ", "Entrega", None],
         "codigo_proforma": _CONTRACTS,
         "documento_cliente": _DOCUMENTS,
         "codigo_unidad": _UNITS,
@@ -108,7 +110,8 @@ _CHOICES = {
         "estado": _STATES,
         "tipo": _KINDS,
         "monto_programado": [
-            "100", " 2.345", "-2.345", "0.004", "1,000", "1e3", ".5", "5.", "+1", "9" * 17, "", None,
+            "100", " 2.345", "-2.345", "0.004", "1,000", "1e3",
+            ".5", "5.", "+1", "9" * 17, "", None,
         ],
         "fecha_vcto": _DATE_TEXTS,
         "nombres_cliente": _GIVEN_NAMES,
@@ -130,11 +133,12 @@ _SIZES = {
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     draw = random.Random(seed).choice
     tables = {
-        name: [{column: draw(values) for column, values in columns.items()} for _ in range(_SIZES[name])]
+        name: [dict(zip(columns, map(draw, columns.values()))) for _ in range(_SIZES[name])]
         for name, columns in _CHOICES.items()
     }
     names = {"P1": "Torre Quelvandra", "P2": None, "P3": " Torre, \"C\" "}
-    return tables | {"proyectos": [{"codigo": code, "nombre": name} for code, name in names.items()]}
+    projects = [{"codigo": code, "nombre": name} for code, name in names.items()]
+    return tables | {"proyectos": projects}
 
 
 def awkward_folder(folder: Path, seed: int = 1) -> str:

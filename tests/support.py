@@ -112,7 +112,7 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """The same columns and rows, repeats included, in any order. Only floats may differ a little."""
+    """The same columns and rows, repeats included, in any order. Floats need only be close."""
     actual, expected = (
         rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)
     )
@@ -154,20 +154,29 @@ def stored_bytes(folder: str | Path) -> bytes:
     """Everything under a folder, with Parquet files decompressed, to search for leaks."""
     files = (file for file in Path(folder).rglob("*") if file.is_file())
     return b"".join(
-        str(pq.read_table(file).to_pylist()).encode() if file.suffix == ".parquet" else file.read_bytes()
+        str(pq.read_table(file).to_pylist()).encode()
+        if file.suffix == ".parquet"
+        else file.read_bytes()
         for file in files
     )
 
 
-def sale(code: str | None, price: float | None = None, extras: str | None = None, **deed) -> list[dict]:
+def sale(code: str, price: float | None = None, extras: str | None = None, **deed) -> list[dict]:
     """The process rows of an active signed sale: its deed and, given a price, its reservation."""
-    step = {"codigo_proforma": code, "tipo_unidad_principal": "departamento flat", "estado": "Activo"}
+    step = {
+        "codigo_proforma": code,
+        "tipo_unidad_principal": "departamento flat",
+        "estado": "Activo",
+    }
     signed = {"nombre": "Venta", "fecha_fin": "2024-01-15", "codigo_unidades_asignadas": extras}
     reserved = {"nombre": "Separación", "fecha_inicio": "2023-12-01", "precio_venta": price}
     return [step | signed | deed, *([] if price is None else [step | reserved])]
 
 
-def payment(code: str | None, amount: float | None, day: str | None = "2025-05-20", **cells) -> dict:
+def payment(
+    code: str | None, amount: float | None, day: str | None = "2025-05-20", **cells
+) -> dict:
+    """A raw row of the payment sheet."""
     return {"codigo_proforma": code, "monto_pagado": amount, "fecha_pago": day, **cells}
 
 

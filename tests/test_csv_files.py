@@ -20,11 +20,12 @@ def parse(spark, *contents):
 def read_with_python(files):
     expected = []
     for file_id, content in files:
-        text = io.StringIO(content.removeprefix("﻿"), newline="")
+        text = io.StringIO(content.removeprefix("\ufeff"), newline="")
         header, *records = filter(None, csv.reader(text))
         for number, record in enumerate(records, 1):
             if set(REQUIRED_EXPORT_COLUMNS) <= set(header) and len(record) <= len(header):
-                cells = {name: dict(zip(header, record)).get(name) or None for name in INSTALLMENT_EXPORT}
+                fields = dict(zip(header, record))
+                cells = {name: fields.get(name) or None for name in INSTALLMENT_EXPORT}
                 cells["monto_programado"] = read_amount(cells["monto_programado"])
                 cells["fecha_vcto"] = read_date(cells["fecha_vcto"])
                 expected.append({"archivo_id": file_id, "registro": number, **cells})
@@ -33,7 +34,8 @@ def read_with_python(files):
 
 def test_random_files_agree_with_the_python_reader(spark):
     rng = random.Random(4)
-    values = ["", " ", "a", '"', '""', 'a"b', ",", "x\ny", "x\r\n\r\ny", "\\", "ñ😀", "1.005", "01/02/2025"]
+    values = ["", " ", "a", '"', '""', 'a"b', ",", "x\ny", "x\r\n\r\ny", "\\", "ñ😀"]
+    values += ["1.005", "01/02/2025"]
     contents = []
     for _ in range(40):
         header = rng.sample([*INSTALLMENT_EXPORT, "otra"], rng.choice([8, 9]))
@@ -41,7 +43,8 @@ def test_random_files_agree_with_the_python_reader(spark):
         quoting = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         writer = csv.writer(file, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n"]))
         writer.writerows([header, *(rng.choices(values, k=rng.randrange(11)) for _ in range(12))])
-        contents.append(rng.choice(["", "﻿", "\n"]) + file.getvalue().rstrip(rng.choice(["", "\r\n"])))
+        text = file.getvalue().rstrip(rng.choice(["", "\r\n"]))
+        contents.append(rng.choice(["", "\N{BYTE ORDER MARK}", "\n"]) + text)
     assert_same_rows(parse(spark, *contents).installments, read_with_python(enumerate(contents, 1)))
 
 
@@ -64,7 +67,8 @@ def test_long_fields_and_stray_quotes_are_read_whole(spark):
 
 
 def test_rejects_are_listed_by_position_and_reason(spark):
-    parsed = parse(spark, f"{HEADER}\na,b,c,d,e,extra\n\nC1", "estado,TIPO,fecha_vcto\nx", "", HEADER)
+    files = (f"{HEADER}\na,b,c,d,e,extra\n\nC1", "estado,TIPO,fecha_vcto\nx", "", HEADER)
+    parsed = parse(spark, *files)
     assert rows_of(parsed.installments, "archivo_id", "registro", "estado") == [(1, 2, None)]
     assert rows_of(parsed.rejected, "archivo_id", "registro", "motivo") == [
         (1, 1, "campos_de_mas"),

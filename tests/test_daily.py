@@ -34,7 +34,8 @@ def folder(tmp_path_factory):
 def stored(out, name, column):
     """One column of a CSV output as a plain reader sees it, in file order."""
     parts = sorted(Path(out.path(name)).glob("part-*"))
-    return [row[column] for part in parts for row in csv.DictReader(part.read_text("utf-8").splitlines())]
+    readers = (csv.DictReader(part.read_text("utf-8").splitlines()) for part in parts)
+    return [row[column] for reader in readers for row in reader]
 
 
 def metrics_of(out, stage):
@@ -86,10 +87,12 @@ def test_changes_use_one_price_for_a_contract_that_is_signed_again_today(spark,
 
 @pytest.mark.parametrize(
     ("name", "content"),
-    [("pagos.csv", b"codigo_proforma\nB\n"), ("pagos.xlsx", workbook([["codigo_proforma"], ["B"]]))],
+    [("in.csv", b"codigo_proforma\nB\n"), ("in.xlsx", workbook([["codigo_proforma"], ["B"]]))],
     ids=["csv", "xlsx"],
 )
-def test_a_missing_column_stops_the_run_after_its_record(spark, folder, out, tmp_path, name, content):
+def test_a_missing_column_stops_the_run_after_its_record(
+    spark, folder, out, tmp_path, name, content
+):
     (tmp_path / name).write_bytes(content)
     with pytest.raises(MissingColumnsError, match="monto_pagado"):
         daily.daily_collections_run(spark, folder, out.location, payments=str(tmp_path / name))
@@ -114,7 +117,8 @@ def test_a_folder_of_workbooks_feeds_the_run_without_its_bad_files(spark, folder
 def test_a_run_that_stops_in_its_snapshot_can_be_started_again(spark, folder, out):
     class StopsInSnapshot(daily.DailyRun):
         def save_snapshot(self, report):
-            return super().save_snapshot(report.where("assert_true(n_pagos = 0, 'stopped') IS NULL"))
+            failing = report.where("assert_true(n_pagos = 0, 'stopped') IS NULL")
+            return super().save_snapshot(failing)
 
     tables = ParquetTables(spark, folder)
     with pytest.raises(Exception, match="stopped"):
@@ -129,7 +133,8 @@ def test_a_run_that_stops_in_its_snapshot_can_be_started_again(spark, folder, ou
 
 
 def test_without_sales_the_summary_has_zero_totals(spark, tmp_path, out):
-    daily.daily_collections_run(spark, data_folder(tmp_path / "empty"), out.location, snapshot=False)
+    empty = data_folder(tmp_path / "empty")
+    daily.daily_collections_run(spark, empty, out.location, snapshot=False)
     assert rows_of(spark.read.json(out.path(stages.SUMMARY_TOTALS))) == [("0.00", 0)]
     assert metrics_of(out, "transform")["top_deuda_max"] == 0
     assert not Path(out.path(stages.SNAPSHOTS)).exists()

@@ -28,7 +28,11 @@ def comparison_on(spark, data_dir, request):
     with ThreadPoolExecutor(6) as pool:
         names = [item.callspec.params["name"] for item in selected]
         results = {name: pool.submit(run, name) for name in names}
-    return lambda name: assert_same_rows(results[name].result(), run_sql(statements[name], data_dir))
+
+    def compare(name):
+        assert_same_rows(results[name].result(), run_sql(statements[name], data_dir))
+
+    return compare
 
 
 @pytest.fixture(scope="module")

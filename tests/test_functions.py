@@ -26,7 +26,7 @@ def check(spark):
 
 
 def test_strip_removes_unicode_white_space_at_the_ends_only(check):
-    cases = {" a b\t": "a b", "\xa0 ñ　\n": "ñ", "​a": "​a", "\t": "", None: None}
+    cases = {" a b\t": "a b", "\xa0\u2003ñ\u3000\n": "ñ", "\u200ba": "\u200ba", "\t": "", None: None}
     check(text.strip("a"), "string", cases)
 
 

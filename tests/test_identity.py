@@ -25,7 +25,7 @@ def test_registrations_are_linked_by_document_or_by_a_name_without_one(spark):
     registrations = [
         ("0042", "José  Luis", "Peña"),
         (" 42\t", None, None),
-        (None, "josé luis", "PENNA"),
+        (None, "jose\u0301 luis", "PENNA"),
         ("77", "Jose Luis", "Pennas"),
         ("88", "Jose Luis", "Pennasa"),
         ("91", "Eva", "Sol"),

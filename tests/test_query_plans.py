@@ -33,7 +33,7 @@ def data(spark, sample_dir):
         "schedule_implied_rate",
     ],
 )
-def test_large_inputs_need_no_broadcast_python_product_or_single_task(spark, sample_dir, data, name):
+def test_no_broadcast_python_product_or_single_task_is_needed(spark, sample_dir, data, name):
     plan = plan_of(JOBS[name](spark, sample_dir))
     assert not re.findall("Broadcast|Python|Arrow|Cartesian|SinglePartition", plan)
 

@@ -123,6 +123,24 @@ def test_lost_payments_go_to_the_suspense_table(spark, folder, out):
     ]
 
 
+def test_overpayments_and_money_on_cancelled_sales_are_due_back(spark, tmp_path):
+    cancelled = [step | {"estado": "Desistido"} for step in sale("GONE", 900)]
+    folder = data_folder(
+        tmp_path,
+        procesos=[*sale("OVER", 100), *sale("EXACT", 150), *sale("UNPRICED"), *cancelled],
+        pagos=[payment(code, 150) for code in ("OVER", "EXACT", "UNPRICED", "GONE", "UNKNOWN")],
+    )
+    refunds = rows_of(controls.refunds_due(spark, folder), "motivo", "por_devolver")
+    assert refunds == [("anulado", 150), ("sobrepago", 50)]
+
+
+def test_corrections_take_back_duplicates_and_credit_an_orphan_once(spark, tmp_path):
+    entries = [payment("C1", 100, referencia="r1"), payment("c-1", 30, referencia="r2")]
+    folder = data_folder(tmp_path, procesos=sale("C1", 1000), pagos=entries * 2)
+    corrected = controls.corrected_contract_debt(spark, folder).drop("proyecto")
+    assert rows_of(corrected) == [("C1", 800, 100, 30, 870)]
+
+
 def test_flagged_payments_are_copied_with_their_raw_cells(spark, folder, out):
     assert ingestion.typed_payments(spark, folder, out.location).count() == len(PAYMENTS)
     flagged = spark.read.parquet(out.path(ingestion.FLAGGED_PAYMENTS))
@@ -154,6 +172,7 @@ def test_a_custom_sales_source_may_lack_names_and_prices(spark, folder):
     sales = frame(spark, columns, [("C2", "6000"), ("C3", "unknown")])
     payments = Inputs(spark, folder).payments
     report = debt.contract_debt(sales, paid_per_contract(payments))
-    assert rows_of(debt.summary_lines(report), "cliente", "deuda") == [("", "0.00"), ("", "1,000.00")]
+    summary = debt.summary_lines(report)
+    assert rows_of(summary, "cliente", "deuda") == [("", "0.00"), ("", "1,000.00")]
     items = debt.item_debt(sales, paid_per_item(payments))
     assert set(rows_of(items, "tipo_item", "precio_item", "asesor")) == {("departamento", 0, "")}

@@ -25,7 +25,7 @@ from tests.support import (
 EXPORT = [
     dict(zip(INSTALLMENT_EXPORT, row))
     for row in [
-        ("C-001", "pendiente", "departamento", "100.005", "2026-01-31", "Zoila", "Vega", "00123456"),
+        ("C-001", "pendiente", "duplex", "100.005", "2026-01-31", "Zoila", "Vega", "00123456"),
         ("C-001", "por_cobrar", "Flat", "50", "01/02/2026", "ZOILA", None, " 00123456 "),
         ("C-001", "pendiente", "Depósito", "n/a", "soon", "Niño", "Ejemplo", " "),
         ("C-001", "pagado", "departamento", "900", "2025-01-01", "Zoila", "Vega", "99"),
@@ -88,14 +88,16 @@ def test_the_salt_is_in_no_query_plan(spark):
 
 
 def test_the_debt_report_uses_the_pseudonyms_of_the_receivables(spark, tmp_path, out):
-    folder = data_folder(tmp_path / "data", procesos=sale("C-001", 5, documento_cliente="00123456\t"))
+    processes = sale("C-001", 5, documento_cliente="00123456\t")
+    folder = data_folder(tmp_path / "data", procesos=processes)
     report = sharing.anonymized_debt_report(spark, folder, out.location)
     assert rows_of(report, "cliente_anon", "unidad_anon") == [(BY_DOCUMENT, CONTRACT)]
     assert leaks(out.location) == []
 
 
 def test_rotation_gives_the_rows_of_a_fresh_run_also_when_repeated(spark, tmp_path, out):
-    folder, private = data_folder(tmp_path / "data", cuotas_export=EXPORT), str(tmp_path / "private")
+    folder = data_folder(tmp_path / "data", cuotas_export=EXPORT)
+    private = str(tmp_path / "private")
     sharing.export_receivables(spark, write_export(tmp_path / "in.csv"), out.location)
     fresh = privacy.anonymize_receivables(raw_frame(spark, "cuotas_export", EXPORT), NEXT_SALT)
     for _ in range(2):

@@ -32,9 +32,11 @@ def failing(spark):
 
 @pytest.mark.parametrize("name", ["rows.csv", "rows.json", "rows.parquet"])
 def test_stored_values_come_back_unchanged(spark, out, name):
-    texts = [None, "", " 007 ", "ñ😀", 'a,"b"', "x\r\ny\rz\n", "\\", '\\"', "\\N", "#", "null", "\x00"]
-    columns = {"first": "string", "amount": MONEY, "at": "timestamp", "share": "double", "last": "string"}
-    rows = [(text, "9007199254740993.01", "2025-01-01T00:00:00.000001", 1 / 3, text) for text in texts]
+    texts = [None, "", " 007 ", "ñ😀", 'a,"b"', "x\r\ny\rz\n"]
+    texts += ["\\", '\\"', "\\N", "#", "null", "\x00"]
+    columns = {"a": "string", "amount": MONEY, "at": "timestamp", "share": "double", "z": "string"}
+    figures = ("9007199254740993.01", "2025-01-01T00:00:00.000001", 1 / 3)
+    rows = [(text, *figures, text) for text in texts]
     original = frame(spark, columns, [*rows, (None,) * 5])
     assert_same_rows(out.publish(name, original), original)
 
@@ -117,14 +119,18 @@ def test_merges_survive_stops_repeats_and_compaction(spark, out, pairs, failing)
     for load in ("second", "third", "first", "third"):
         table.merge(pairs(("a", 10), (None, 10), (load, 1)), load, add_up)
     assert table.applied_loads() == ["first", "second", "third"]
-    assert rows_of(table.read()) == [("a", 21), ("quiet", 1), ("second", 1), ("third", 1), (None, 21)]
+    expected = [("a", 21), ("quiet", 1), ("second", 1), ("third", 1), (None, 21)]
+    assert rows_of(table.read()) == expected
     assert all("third" in file for file in table.read().inputFiles())
 
 
 def session_like(master, checkpoint_dir):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
-    return SimpleNamespace(conf={"spark.checkpoint.dir": checkpoint_dir}, sparkContext=context), chosen
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": checkpoint_dir}, sparkContext=context)
+    return session, chosen
 
 
 def test_checkpoints_go_to_the_folder_that_the_cluster_names():

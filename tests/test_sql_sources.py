@@ -5,9 +5,10 @@ import uuid
 
 import pytest
 
-from duebook.plans import ingestion, reports
+from duebook.plans import daily, ingestion, reports
 from duebook.sources.warehouse import Warehouse
 from tests.support import data_folder, rows_of, sale, stored_bytes
+from tests.workbook_builder import HEADER, workbook
 
 # A made-up login for the tests.
 USER, PASSWORD = "app", "not-a-real-password"
@@ -36,8 +37,10 @@ def database_url(spark):
     return url
 
 
-@pytest.mark.parametrize(("connections", "split_on"), [(1, None), (4, "cuota_id"), (4, "cliente_id")])
-def test_rows_do_not_depend_on_how_connections_share_the_read(spark, database_url, connections, split_on):
+@pytest.mark.parametrize(
+    ("connections", "split_on"), [(1, None), (4, "cuota_id"), (4, "cliente_id")]
+)
+def test_rows_do_not_depend_on_how_the_read_is_shared(spark, database_url, connections, split_on):
     warehouse = Warehouse(spark, database_url, connections=connections)
     rows = warehouse.query(ingestion.OPEN_INSTALLMENTS_SQL, split_on)
     assert rows.rdd.getNumPartitions() == connections
@@ -68,6 +71,17 @@ def test_the_extract_is_recorded_without_the_password(spark, database_url, out,
     assert PASSWORD not in repr(Warehouse.from_environment(spark))
 
 
+def test_the_daily_job_can_take_its_sales_from_the_warehouse(
+    spark, database_url, tmp_path, monkeypatch
+):
+    monkeypatch.setenv("WAREHOUSE_JDBC_URL", database_url)
+    query, sheet = tmp_path / "sales.sql", tmp_path / "pagos.xlsx"
+    query.write_text("SELECT codigo_proforma, id * 100 AS precio_total_venta FROM unidades;")
+    sheet.write_bytes(workbook([HEADER, [" Ñ-1 ", 30]]))
+    report = daily.warehouse_collections_run(spark, str(sheet), sales_sql=str(query))
+    assert rows_of(report, "codigo_proforma", "deuda_pendiente") == [("", 200), (" Ñ-1 ", 70)]
+
+
 def test_connection_settings_come_from_the_environment(spark, monkeypatch):
     for name in ("WAREHOUSE_JDBC_URL", "REDSHIFT_HOST", "REDSHIFT_PORT"):
         monkeypatch.delenv(name, raising=False)

@@ -7,7 +7,7 @@ from tests.awkward import awkward_tables
 from tests.support import data_folder, payment, rows_of, sale
 
 
-def test_after_a_second_refresh_every_fact_is_there_once_and_has_its_dimensions(spark, tmp_path, out):
+def test_after_two_refreshes_every_fact_is_there_once_with_its_dimensions(spark, tmp_path, out):
     tables = awkward_tables()
     sheet = sorted(tables["pagos"], key=lambda row: row["cargado_en"])
     # The first day's sheet ends among rows with equal load times.

@@ -57,7 +57,7 @@ def test_contract_debt_follows_the_payments(out, deliver, contracts):
     job = ContractDebt(out, contracts)
     tagged = payment("B", 5, tipo_item="deposito", codigo_item="S1")
     catch_up_with_a_replay(job, deliver(payment("A", 100), payment("X", 1), tagged))
-    assert rows_of(job.read(), "codigo_proforma", "prioridad") == [("A", "sin_deuda"), ("B", "media")]
+    assert rows_of(job.read(), "deuda", "prioridad") == [(0, "sin_deuda"), (9000, "media")]
     catch_up(ContractDebt(out, contracts), deliver(payment("A", -30, "2021-01-01")))
     assert rows_of(job.read()) == [
         ("A", 100, 70, 2, "2025-05-20", 30, "baja"),
@@ -99,7 +99,8 @@ def test_a_payment_is_passed_on_once(out, deliver):
 def test_daily_cash_keeps_late_and_unusable_rows_apart(out, deliver):
     job = DailyCash(out)
     mistyped = payment("A", 1, "2052-05-20")
-    catch_up_with_a_replay(job, deliver(mistyped, payment("A", 2), payment("A", None), payment("A", 3, "?")))
+    unusable = (payment("A", None), payment("A", 3, "?"))
+    catch_up_with_a_replay(job, deliver(mistyped, payment("A", 2), *unusable))
     just_in_time = payment("A", 4, cargado_en="2025-06-19T23:59")
     catch_up(job, deliver(just_in_time, payment("A", 8, cargado_en="2025-06-20")))
     assert rows_of(job.read()) == [
@@ -116,7 +117,8 @@ def test_receipts_match_whichever_side_comes_first(out, deliver):
         return deliver(*rows, table="pagos_cliente")
 
     job = ReceiptMatches(out)
-    catch_up_with_a_replay(job, deliver(payment("A", 5), payment(None, 5)), receipts("B", *range(16, 25)))
+    early_receipts = receipts("B", *range(16, 25))
+    catch_up_with_a_replay(job, deliver(payment("A", 5), payment(None, 5)), early_receipts)
     catch_up(job, deliver(payment("B", 5), payment("B", 6)), receipts("A", 21, 21))
     expected = [("A", 1), ("A", 1), *(("B", days) for days in range(-3, 4))]
     assert rows_of(job.read(), "codigo_proforma", "dias") == expected
@@ -127,7 +129,8 @@ def test_a_late_payment_bridges_two_spells(out, deliver):
         return deliver(*(payment("A", 1, day) for day in days))
 
     job = PaymentSpells(out)
-    catch_up_with_a_replay(job, paid_on("2025-01-01", "2025-02-15", "2025-04-02", "2025-11-15", "2026-01-01"))
+    first = paid_on("2025-01-01", "2025-02-15", "2025-04-02", "2025-11-15", "2026-01-01")
+    catch_up_with_a_replay(job, first)
     assert job.read().count() == 3
     catch_up(job, paid_on("2025-01-01", "2025-01-02", "2025-03-30"))
     assert rows_of(job.read()) == [
@@ -147,14 +150,16 @@ def test_a_resent_workbook_replaces_its_rows(spark, out, tmp_path):
     job = WorkbookLedger(out)
     two_rows = workbook([HEADER, ["A", 1], ["B", 2]])
     catch_up(job, send("monday", fixed=two_rows, emptied=two_rows, broken=two_rows))
-    again = send("tuesday", fixed=workbook([HEADER, ["A", 9]]), emptied=workbook([HEADER]), broken=b"x")
+    one_row, no_rows = workbook([HEADER, ["A", 9]]), workbook([HEADER])
+    again = send("tuesday", fixed=one_row, emptied=no_rows, broken=b"not a workbook")
     catch_up_with_a_replay(job, again)
     assert rows_of(job.read(), "archivo", "monto_pagado") == [
         ("north/broken.xlsx", 1),
         ("north/broken.xlsx", 2),
         ("north/fixed.xlsx", 9),
     ]
-    assert rows_of(job.quarantine.read(), "archivo", "estado") == [("north/broken.xlsx", "ilegible")]
+    rejected = rows_of(job.quarantine.read(), "archivo", "estado")
+    assert rejected == [("north/broken.xlsx", "ilegible")]
 
 
 def test_an_older_workbook_that_arrives_late_changes_nothing(spark, out):
@@ -192,7 +197,11 @@ def test_the_receivables_stream_needs_a_salt(out):
 
 def test_a_repeated_load_does_not_change_the_item_ledger(spark, out):
     ledger = ItemLedger(out)
-    loads = {"monday": ("S1", "2025-05-20"), "tuesday": (" S1", "2025-01-01"), "friday": ("S2", None)}
+    loads = {
+        "monday": ("S1", "2025-05-20"),
+        "tuesday": (" S1", "2025-01-01"),
+        "friday": ("S2", None),
+    }
     for load in (*loads, "tuesday"):
         item, day = loads[load]
         rows = [payment("A", 5, day, tipo_item="Deposito", codigo_item=item), payment("A", 7)]

@@ -11,7 +11,15 @@ from duebook.plans import ingestion
 from duebook.plans.stages import REJECTED_WORKBOOKS
 from duebook.schemas import PAYMENT_SHEET
 from duebook.sources import workbooks
-from tests.support import arrow_table, assert_same_rows, raw_frame, read_amount, read_date, rows_of
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    data_folder,
+    raw_frame,
+    read_amount,
+    read_date,
+    rows_of,
+)
 from tests.workbook_builder import HEADER, Cell, workbook
 
 
@@ -25,7 +33,8 @@ def decode(spark):
 
 
 def test_each_file_gets_the_first_verdict_that_applies(decode):
-    good = workbook([[" Monto_Pagado ", None, " ", "Nota", "CODIGO_PROFORMA"], [1], [], [""], [" "]])
+    header = [" Monto_Pagado ", None, " ", "Nota", "CODIGO_PROFORMA"]
+    good = workbook([header, [1], [], [""], [" "]])
     # The damaged files are made up for the test.
     damaged = [good[:-30], b"", workbook([HEADER, [Cell("><v>1</x>")]])]
     decoded = decode(
@@ -103,6 +112,26 @@ def test_only_the_newest_valid_version_of_a_path_counts(spark):
     assert rows_of(decoded.current_payments, "codigo_proforma") == [("current",)]
 
 
+def test_a_revision_is_compared_with_the_valid_version_before_it(spark, tmp_path):
+    sheets = [
+        [["A", 1], ["B", 2], ["B", 2]],
+        [["B", 2], ["A", 1], ["B", 2]],
+        None,
+        [["A", 10], ["B", 2], ["C", None]],
+        [],
+        [],
+    ]
+    contents = (b"" if rows is None else workbook([HEADER, *rows]) for rows in sheets)
+    files = [{"archivo": "a", "contenido": content} for content in contents]
+    changes = ingestion.workbook_version_changes(spark, data_folder(tmp_path, libros_pagos=files))
+    assert rows_of(changes.drop("archivo")) == [
+        (2, 1, 0, 0, 0),
+        (4, 2, 2, 2, 7),
+        (5, 4, 0, 3, -12),
+        (6, 5, 0, 0, 0),
+    ]
+
+
 def test_a_folder_of_workbooks_is_ingested_and_bad_ones_are_listed(spark, tmp_path, out):
     inbox = tmp_path / "inbox"
     (inbox / "north").mkdir(parents=True)
@@ -122,7 +151,8 @@ def read_with_patterns(content):
     if not link:
         return
     target = re.search(rf'Id="{link[1]}"[^>]*Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"])
-    day_zero = date(1904, 1, 1) if 'date1904="1"' in parts["xl/workbook.xml"] else date(1899, 12, 30)
+    from_1904 = 'date1904="1"' in parts["xl/workbook.xml"]
+    day_zero = date(1904, 1, 1) if from_1904 else date(1899, 12, 30)
 
     def text(xml):
         return html.unescape(re.sub(r"<f>.*?</f>|<[^>]*>", "", xml))
