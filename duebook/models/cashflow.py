@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import month_of, months_apart
+from duebook.functions.dates import month_end, month_of, months_apart
 from duebook.functions.money import cents, from_cents
 from duebook.models.training import (
     WEIGHT,
@@ -42,58 +42,53 @@ _SMALL_PROJECT = 100_000
 def _monthly_cents(installments: DataFrame, units: DataFrame, payments: DataFrame) -> DataFrame:
     due = (
         installments.where("monto_programado > 0")
+        .groupBy("unidad_id", month_of("fecha_vcto").alias("mes"))
+        .agg(F.sum(cents("monto_programado")).alias("debido"))
         .join(units.selectExpr("id AS unidad_id", "codigo_proforma"), "unidad_id")
-        .selectExpr("codigo_proforma", "fecha_vcto AS dia", "monto_programado AS debido")
     )
-    paid = payments.where("monto_pagado > 0").selectExpr(
-        "codigo_proforma", "fecha_pago AS dia", "monto_pagado AS pagado"
+    paid = payments.where("monto_pagado > 0").select(
+        "codigo_proforma",
+        month_of("fecha_pago").alias("mes"),
+        cents("monto_pagado").alias("pagado"),
     )
     return (
         due.unionByName(paid, allowMissingColumns=True)
-        .groupBy("codigo_proforma", month_of("dia").alias("mes"))
-        .agg(*(F.zeroifnull(F.sum(cents(name))).alias(name) for name in ("debido", "pagado")))
+        .groupBy("codigo_proforma", "mes")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("debido", "pagado")))
     )
 
 
-def examples(
-    contracts: DataFrame,
-    installments: DataFrame,
-    units: DataFrame,
-    payments: DataFrame,
-    cutoff: date,
-) -> Examples:
-    """One row per project, cutoff and coming month. The cutoff must be a month's end."""
-    cutoffs = [cutoff, *training_cutoffs(cutoff, 31 * MONTHS_AHEAD)]
-    ledger = contracts.select("codigo_proforma", "proyecto", "fecha_minuta").join(
-        _monthly_cents(installments, units, payments), "codigo_proforma", "left"
-    )
+def _over_months(amount: str, distance: str) -> str:
+    """SQL for a sum over the months at some distance from the cutoff's own, which is month 0."""
+    return f"sum(if(distancia {distance}, {amount}, 0))"
 
-    def within(months: str, amount: str) -> str:
-        return f"sum(if(distancia {months}, {amount}, 0))"
 
-    paid_so_far = within("<= 0", "pagado")
-    coming_months = ", ".join(
-        f"""struct({ahead} AS adelanto,
-                   {within(f"= {ahead}", "debido")} AS programado,
-                   {within(f"<= {ahead}", "debido")} - {paid_so_far} AS pendiente,
-                   {within(f"= {ahead}", "pagado")} AS cobro_real)"""
-        for ahead in range(1, MONTHS_AHEAD + 1)
+def _positions(ledger: DataFrame, cutoffs: list[date]) -> DataFrame:
+    """Where each contract stood at each cutoff, with one row for each coming month."""
+    paid = _over_months("pagado", "<= 0")
+    last_three = ", ".join(_over_months("pagado", f"= {month}") for month in (-2, -1, 0))
+    coming = ", ".join(
+        f"""struct({month} AS adelanto,
+                   {_over_months("debido", f"= {month}")} AS programado,
+                   {_over_months("debido", f"<= {month}")} - {paid} AS pendiente,
+                   {_over_months("pagado", f"= {month}")} AS cobro_real)"""
+        for month in range(1, MONTHS_AHEAD + 1)
     )
-    last_months = ", ".join(within(f"= {month}", "pagado") for month in (-2, -1, 0))
-    positions = (
+    figures = {
+        "atrasado": _over_months("debido - pagado", "<= 0"),
+        "saldo": f"sum(debido) - {paid}",
+        "vencido_reciente": _over_months("debido", "IN (-1, 0)"),
+        "pagado_reciente": _over_months("pagado", "IN (-1, 0)"),
+        "cobro_al_corte": _over_months("pagado", "= 0"),
+        "ritmo_sostenido": f"least({last_three})",
+        "meses": f"array({coming})",
+    }
+    return (
         at_each_cutoff(ledger, cutoffs)
         .where("fecha_minuta <= corte")
         .withColumn("distancia", months_apart("corte", "mes"))
         .groupBy("codigo_proforma", "proyecto", "corte")
-        .agg(
-            F.expr(f"{within('<= 0', 'debido')} - {paid_so_far} AS atrasado"),
-            F.expr(f"sum(debido) - {paid_so_far} AS saldo"),
-            F.expr(f"{within('BETWEEN -1 AND 0', 'debido')} AS vencido_reciente"),
-            F.expr(f"{within('BETWEEN -1 AND 0', 'pagado')} AS pagado_reciente"),
-            F.expr(f"{within('= 0', 'pagado')} AS cobro_al_corte"),
-            F.expr(f"least({last_months}) AS ritmo_sostenido"),
-            F.expr(f"array({coming_months}) AS meses"),
-        )
+        .agg(*(F.expr(value).alias(name) for name, value in figures.items()))
         .selectExpr("* EXCEPT (meses)", "inline(meses)")
         .selectExpr(
             "*",
@@ -101,6 +96,22 @@ def examples(
             "least(greatest(pendiente, 0), programado) AS exigible",
         )
     )
+
+
+def examples(
+    contracts: DataFrame,
+    installments: DataFrame,
+    units: DataFrame,
+    payments: DataFrame,
+    cutoff: date,
+) -> Examples:
+    """One row per project, cutoff and coming month."""
+    if cutoff != month_end(cutoff):
+        raise ValueError(f"Cash is forecast by month, so the cutoff must end one: {cutoff}")
+    ledger = contracts.select("codigo_proforma", "proyecto", "fecha_minuta").join(
+        _monthly_cents(installments, units, payments), "codigo_proforma", "left"
+    )
+    positions = _positions(ledger, [cutoff, *training_cutoffs(cutoff, 31 * MONTHS_AHEAD)])
     projects = (
         with_features(positions, _FEATURES)
         .groupBy("proyecto", "corte", "adelanto")

@@ -15,7 +15,7 @@ from duebook.functions.categories import is_cancelled
 from duebook.functions.dates import days_between, days_overdue, month_of
 from duebook.functions.money import balance, cents, from_cents, share, total
 from duebook.operators.payments import CONTRACT_KEY, received_by
-from duebook.operators.skew import Grouping, find_hot_groups, with_preceding
+from duebook.operators.skew import Grouping, find_hot_groups, salted_join, with_preceding
 
 _SCHEDULE_ORDER = ("fecha_vcto", "cuota_id")
 
@@ -37,7 +37,9 @@ def payment_schedule(
         "id AS unidad_id", "codigo_proforma", "codigo_proyecto"
     )
     described = ("codigo_proforma", "codigo_proyecto", "fecha_vcto", "monto_programado", *also)
-    return payable.join(sold, "unidad_id").selectExpr("id AS cuota_id", *described)
+    by_unit = find_hot_groups(installments, "unidad_id")
+    scheduled = salted_join(payable, sold, by_unit, "inner", row_id="id")
+    return scheduled.selectExpr("id AS cuota_id", *described)
 
 
 def collections(payments: DataFrame, run_date: date) -> DataFrame:

@@ -20,7 +20,7 @@ from duebook.operators.payments import (
     contract_payments,
     paid_totals,
 )
-from duebook.operators.skew import find_hot_groups, lookup_join, with_preceding
+from duebook.operators.skew import find_hot_groups, salted_join, with_preceding
 from duebook.schemas import MONEY
 
 
@@ -158,16 +158,17 @@ def account_statements(contracts: DataFrame, payments: DataFrame) -> DataFrame:
     """Every contract payment in date order, with the total paid and the debt after it."""
     entries = contract_payments(payments).dropna(subset=["codigo_proforma", "monto_pagado"])
     entries = entries.select("fila_id", "codigo_proforma", "fecha_pago", "monto_pagado")
+    by_contract = find_hot_groups(payments, *CONTRACT_KEY)
     running = with_preceding(
         entries,
-        find_hot_groups(payments, *CONTRACT_KEY),
+        by_contract,
         [F.asc_nulls_last("fecha_pago"), "fila_id"],
         sums={"pagos_antes": F.lit(1), "pagado_antes": "monto_pagado"},
         maxima={"fecha_anterior": "fecha_pago"},
     )
     paid = F.expr(f"CAST(pagado_antes + monto_pagado AS {MONEY})")
     prices = contracts.select("codigo_proforma", "precio")
-    return lookup_join(running, prices, CONTRACT_KEY, "inner").select(
+    return salted_join(running, prices, by_contract, "inner").select(
         "fila_id",
         "codigo_proforma",
         F.expr("pagos_antes + 1 AS orden"),

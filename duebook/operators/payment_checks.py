@@ -11,7 +11,7 @@ from duebook.functions.dates import days_between, utc_day
 from duebook.functions.money import share
 from duebook.functions.text import is_blank, strip
 from duebook.operators.payments import CONTRACT_KEY
-from duebook.operators.skew import find_hot_groups, lookup_join, with_preceding
+from duebook.operators.skew import find_hot_groups, lookup_join, salted_join, with_preceding
 from duebook.schemas import PAYMENT_SHEET
 from duebook.storage import materialize
 
@@ -27,10 +27,12 @@ def duplicate_entries(payments: DataFrame) -> DataFrame:
 
     Few payments repeat, so a count of fingerprints first narrows the rows to compare in full.
     """
-    marked = payments.dropna(subset=PAYMENT_MARKS).withColumn("huella", F.xxhash64(*PAYMENT_MARKS))
+    printed = payments.withColumn("huella", F.xxhash64(*PAYMENT_MARKS))
+    marked = printed.dropna(subset=PAYMENT_MARKS)
     seen_twice = marked.groupBy("huella").count().where("count > 1")
-    suspects = lookup_join(marked, seen_twice, ["huella"], "left_semi")
+    suspects = salted_join(marked, seen_twice, find_hot_groups(printed, "huella"), "left_semi")
     entries = materialize(suspects.select("fila_id", "cargado_en", *PAYMENT_IDENTITY))
+    copies = find_hot_groups(entries, *PAYMENT_IDENTITY)
     repeated = (
         entries.groupBy(*PAYMENT_IDENTITY)
         .agg(
@@ -41,7 +43,7 @@ def duplicate_entries(payments: DataFrame) -> DataFrame:
     )
     days_later = days_between(utc_day("original.cargado_en"), utc_day("cargado_en"))
     return (
-        lookup_join(entries, repeated, PAYMENT_IDENTITY, "inner", nulls_match=True)
+        salted_join(entries, repeated, copies, "inner", nulls_match=True)
         .where("fila_id != original.fila_id")
         .select(
             "fila_id",
@@ -65,7 +67,8 @@ def match_reversals(payments: DataFrame) -> DataFrame:
     )
     reversals = entries.where("monto_pagado < 0")
     reversed_keys = reversals.select(*keys).distinct()
-    candidates = lookup_join(entries.where("monto_pagado > 0"), reversed_keys, keys, "left_semi")
+    groups = find_hot_groups(entries, *keys)
+    candidates = salted_join(entries.where("monto_pagado > 0"), reversed_keys, groups, "left_semi")
     involved = materialize(
         reversals.unionByName(candidates).withColumn("anula", F.expr("monto_pagado < 0"))
     )
@@ -105,9 +108,10 @@ def amount_outliers(raw_payments: DataFrame, factor: int = 50, min_payments: int
         )
         .where(F.col("dispar") & (F.col("n_pagos") >= min_payments))
     )
+    contracts = find_hot_groups(raw_payments, *CONTRACT_KEY)
     counted = with_preceding(
-        lookup_join(amounts, suspects, CONTRACT_KEY, "inner"),
-        find_hot_groups(amounts, *CONTRACT_KEY),
+        salted_join(amounts, suspects, contracts, "inner", row_id="monto_pagado"),
+        contracts,
         ["monto_pagado"],
         sums={"menores": "veces"},
     )
@@ -116,7 +120,7 @@ def amount_outliers(raw_payments: DataFrame, factor: int = 50, min_payments: int
         "codigo_proforma", "n_pagos", "monto_pagado AS mediana"
     )
     return (
-        lookup_join(positive, medians, CONTRACT_KEY, "inner")
+        salted_join(positive, medians, contracts, "inner")
         .where(F.col("monto_pagado") >= F.col("mediana") * factor)
         .select("fila_id", "codigo_proforma", "monto_pagado", "n_pagos", "mediana")
         .withColumn("veces", share("monto_pagado", "mediana"))

@@ -10,7 +10,7 @@ from duebook.operators.debt import sale_items
 from duebook.operators.payments import CONTRACT_KEY, ITEM_KEY
 from duebook.operators.portfolio import PAID_IN_ALL
 from duebook.operators.sales import is_active, is_reservation
-from duebook.operators.skew import lookup_join
+from duebook.operators.skew import find_hot_groups, lookup_join, salted_join
 
 REPORTED = ("contrato", "item")
 
@@ -58,7 +58,7 @@ def suspense_payments(payments: DataFrame, destinations: DataFrame) -> DataFrame
     """The payments that reach neither debt report, each with the reason in ``destino``."""
     keys = [*ITEM_KEY, "moneda"]
     lost = destinations.where(~F.col("destino").isin(*REPORTED)).select(*keys, "destino")
-    return lookup_join(payments, lost, keys, "inner", nulls_match=True)
+    return salted_join(payments, lost, find_hot_groups(payments, *keys), "inner", nulls_match=True)
 
 
 def _clues() -> Column:
@@ -78,7 +78,8 @@ def propose_contracts(raw_payments: DataFrame, sales: DataFrame, processes: Data
     clue before the join, so a buyer of many contracts multiplies nothing.
     """
     known = processes.select(*CONTRACT_KEY).distinct()
-    orphans = lookup_join(raw_payments, known, CONTRACT_KEY, "left_anti")
+    by_code = find_hot_groups(raw_payments, *CONTRACT_KEY)
+    orphans = salted_join(raw_payments, known, by_code, "left_anti")
     candidates = (
         sales.dropna(subset=CONTRACT_KEY)
         .select("codigo_proforma", _clues())

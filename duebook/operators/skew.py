@@ -5,10 +5,12 @@ windows over per-day or per-month totals, whose groups cannot outgrow the calend
 else that meets a possibly hot key goes through this module.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duebook.functions import ColumnOrName
@@ -24,6 +26,9 @@ MAX_HOT_KEYS = 10_000
 # A key is hot once the probe has met it this often.
 _SIGHTINGS = 128
 
+# Salts land in partitions at random, so it takes several for each to even out the load.
+_SALTS_PER_PARTITION = 4
+
 
 def lookup_join(
     rows: DataFrame,
@@ -49,10 +54,17 @@ def lookup_join(
 
 @dataclass(frozen=True)
 class Grouping:
-    """Key columns, and a test for the rows of groups too large for one task (if there are any)."""
+    """Key columns, and what is known of groups that are too large for one task.
+
+    Attributes:
+        keys: the columns that make a group.
+        is_hot: a SQL condition for the rows of hot groups, or ``None`` if there are none.
+        salts: a SQL expression for the number of parts that a row's group should be dealt into.
+    """
 
     keys: tuple[str, ...]
     is_hot: str | None = None
+    salts: str = "1"
 
 
 WHOLE_TABLE = Grouping(keys=(), is_hot="true")
@@ -66,7 +78,10 @@ def find_hot_groups(rows: DataFrame, *keys: str) -> Grouping:
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sightings = min(_SIGHTINGS, hot_rows)
-    fingerprint = f"xxhash64({', '.join(keys)})"
+    # Hashes depend on the type, and the test must agree on every table that it is applied to.
+    types = dict(rows.dtypes)
+    typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
+    fingerprint = f"xxhash64({typed_keys})"
     busiest = (
         rows.sample(sightings / hot_rows, seed=0)
         .selectExpr(f"{fingerprint} AS fingerprint")
@@ -78,7 +93,41 @@ def find_hot_groups(rows: DataFrame, *keys: str) -> Grouping:
     )
     if not busiest:
         return Grouping(keys)
-    return Grouping(keys, f"{fingerprint} IN ({', '.join(f'{row[0]}L' for row in busiest)})")
+
+    def is_among(groups: Iterable[Row]) -> str:
+        listed = ", ".join(f"{group.fingerprint}L" for group in groups)
+        return f"{fingerprint} IN ({listed})"
+
+    most_salts = _shuffle_partitions(rows) * _SALTS_PER_PARTITION
+
+    def salts_for(group: Row) -> int:
+        """In proportion to the group's size, in steps of four to keep the expression short."""
+        return min(4 ** (1 + math.ceil(math.log(group["count"] / sightings, 4))), most_salts)
+
+    cases = (f"WHEN {is_among(groups)} THEN {n}" for n, groups in groupby(busiest, salts_for))
+    return Grouping(keys, is_among(busiest), f"CASE {' '.join(cases)} ELSE 1 END")
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    grouping: Grouping,
+    how: str = "left",
+    *,
+    row_id: str = "fila_id",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """A ``lookup_join`` on the grouping's keys that deals each hot group out over all tasks.
+
+    Only the lookup rows of hot keys are copied. This is for single payments and installments:
+    Spark judges skew by compressed size, and so can overlook very many rows that are alike.
+    """
+    if grouping.is_hot is None:
+        return lookup_join(rows, lookup, grouping.keys, how, nulls_match=nulls_match)
+    dealt = rows.withColumn("_salt", F.expr(f"pmod(hash({row_id}), {grouping.salts})"))
+    copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {grouping.salts} - 1))"))
+    keys = [*grouping.keys, "_salt"]
+    return lookup_join(dealt, copied, keys, how, nulls_match=nulls_match).drop("_salt")
 
 
 def with_preceding(

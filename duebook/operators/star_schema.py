@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.skew import lookup_join
+from duebook.operators.skew import find_hot_groups, lookup_join, salted_join
 
 UNKNOWN = "?"
 DIMENSION_KEYS = {
@@ -49,14 +49,14 @@ def debt_facts(report: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def _with_owner(rows: DataFrame, contracts: DataFrame) -> DataFrame:
-    owners = contracts.select("codigo_proforma", "proyecto", "asesor")
-    return lookup_join(rows, owners, ["codigo_proforma"])
+def _owners(contracts: DataFrame) -> DataFrame:
+    return contracts.select("codigo_proforma", "proyecto", "asesor")
 
 
 def payment_facts(payments: DataFrame, contracts: DataFrame) -> DataFrame:
     """One row per payment, by payer and payment date, with its contract's project and agent."""
-    return _with_owner(payments, contracts).selectExpr(
+    by_contract = find_hot_groups(payments, "codigo_proforma")
+    return salted_join(payments, _owners(contracts), by_contract).selectExpr(
         _date_key("fecha_pago"),
         _key("cliente", "documento_cliente"),
         _key("unidad", "codigo_unidad"),
@@ -77,11 +77,14 @@ def installment_facts(
 ) -> DataFrame:
     """One row per installment, by due date, with its contract's project and agent."""
     unit_codes = units.selectExpr("id AS unidad_id", "codigo", "codigo_proforma")
-    documents = clients.selectExpr("id AS cliente_id", "documento")
-    described = installments.join(unit_codes, "unidad_id", "left").join(
-        documents, "cliente_id", "left"
-    )
-    return _with_owner(described, contracts).selectExpr(
+    lookups = {
+        "unidad_id": lookup_join(unit_codes, _owners(contracts), ["codigo_proforma"]),
+        "cliente_id": clients.selectExpr("id AS cliente_id", "documento"),
+    }
+    described = installments
+    for key, lookup in lookups.items():
+        described = salted_join(described, lookup, find_hot_groups(installments, key), row_id="id")
+    return described.selectExpr(
         _date_key("fecha_vcto"),
         _key("cliente", "documento", "cliente_id"),
         _key("unidad", "codigo", "unidad_id"),

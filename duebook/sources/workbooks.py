@@ -6,7 +6,6 @@ receipt and the bytes. A path that comes again is a new version of that file.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from decimal import Decimal
 from itertools import batched
 
 import pyarrow as pa
@@ -17,13 +16,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from duebook.functions.dates import parse_date
 from duebook.functions.money import parse_amount
-from duebook.functions.text import WHITE_SPACE
+from duebook.functions.text import strip
 from duebook.operators.payments import ITEM_TAGS
 from duebook.operators.skew import lookup_join, spread
 from duebook.schemas import MONEY, PAYMENT_SHEET, REQUIRED_PAYMENT_COLUMNS
 from duebook.sources import xlsx
 from duebook.storage import materialize
 
+# The decoder travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 SHEET_NAME = "pagos"
@@ -46,31 +46,22 @@ PAYMENT_COLUMNS = {
     "fecha_pago": "date",
 }
 
-# One record per file, which has an ``estado``, and then one per row of its sheet.
 _DECODED = pa.schema(
     {
         "archivo": pa.string(),
-        "libro_id": pa.int64(),
         "recibido_en": pa.timestamp("us", "UTC"),
-        "estado": pa.string(),
-        "n_filas": pa.int64(),
-        "columnas": pa.string(),
-        "columnas_faltantes": pa.string(),
-        "fila": pa.int32(),
-        "desde_1904": pa.bool_(),
-        "fecha_pago_numero": pa.float64(),
-        "monto_pagado_numero": pa.float64(),
-        **dict.fromkeys(PAYMENT_SHEET, pa.string()),
+        "libro_id": pa.int64(),
+        **xlsx.PIECE,
     }
 )
-_RECORDS_PER_BATCH = 5_000
+_PIECES_PER_BATCH = 50
 
 # Day numbers of the two Excel date systems, up to 9999-12-31. The 1900 system has a day 60,
 # 29 February 1900, that never was.
 _SERIAL_DATE = """
-    CASE WHEN desde_1904 THEN if(dia BETWEEN 0 AND 2957003, DATE '1904-01-01' + dia, NULL)
-         WHEN dia BETWEEN 61 AND 2958465 THEN DATE '1899-12-30' + dia
-         WHEN dia BETWEEN 1 AND 59 THEN DATE '1899-12-31' + dia END
+    CASE WHEN desde_1904 THEN if(dia BETWEEN 0 AND 2957003, DATE '1904-01-01' + int(dia), NULL)
+         WHEN dia BETWEEN 61 AND 2958465 THEN DATE '1899-12-30' + int(dia)
+         WHEN dia BETWEEN 1 AND 59 THEN DATE '1899-12-31' + int(dia) END
 """
 
 
@@ -125,83 +116,74 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
 
 def check_workbooks(files: DataFrame) -> DataFrame:
     """``CHECK_COLUMNS`` for each file: ``ilegible``, ``sin_hoja``, ``faltan_columnas`` or valid."""
-    return _decode(files, rows_of=()).select(*CHECK_COLUMNS)
+    return _checks(_judge(_open(files)))
 
 
 def decode_workbooks(files: DataFrame, rows_of: tuple[str, ...] = (VALID,)) -> Workbooks:
     """Open each file once, for its check and, if its verdict is in ``rows_of``, its payments."""
-    decoded = materialize(_decode(files, rows_of))
-    payments = (
-        decoded.where("estado IS NULL")
-        .withColumn("dia", F.floor("fecha_pago_numero").try_cast("int"))
-        .withColumns(
-            {
-                "fecha_pago": F.nvl2(
-                    "fecha_pago_numero", F.expr(_SERIAL_DATE), parse_date("fecha_pago")
-                ),
-                "monto_pagado": F.ifnull(
-                    F.col("monto_pagado_numero").try_cast(MONEY), parse_amount("monto_pagado")
-                ),
-            }
+    pieces = materialize(_judge(_open(files)))
+    return Workbooks(_checks(pieces), _payments(pieces.where(F.col("estado").isin(*rows_of))))
+
+
+def _open(files: DataFrame) -> DataFrame:
+    """Each file's payment sheet in pieces, so that no record grows with the size of a file."""
+
+    def open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (
+            file | piece
+            for batch in batches
+            for file in batch.to_pylist()
+            for piece in xlsx.sheet_pieces(file["contenido"], SHEET_NAME)
         )
+        for some in batched(pieces, _PIECES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, _DECODED)
+
+    contents = spread(files.select(*VERSION_COLUMNS, "contenido"))
+    return contents.mapInArrow(open_batches, from_arrow_schema(_DECODED))
+
+
+def _judge(pieces: DataFrame) -> DataFrame:
+    headed = pieces.withColumn("titulos", F.transform("titulos", lambda cell: F.lower(strip(cell))))
+    missing = F.array_except(F.lit(sorted(REQUIRED_PAYMENT_COLUMNS)), "titulos")
+    verdict = (
+        F.when(~F.col("legible"), "ilegible")
+        .when(F.isnull("titulos"), "sin_hoja")
+        .when(F.size(missing) > 0, LACKS_COLUMNS)
+        .otherwise(VALID)
     )
-    checks = decoded.where("estado IS NOT NULL")
-    return Workbooks(checks.selectExpr(*CHECK_COLUMNS), payments.selectExpr(*PAYMENT_COLUMNS))
-
-
-def _decode(files: DataFrame, rows_of: tuple[str, ...]) -> DataFrame:
-    def records_of(content: bytes) -> Iterator[dict]:
-        try:
-            sheet = xlsx.read_sheet(content, SHEET_NAME)
-        except MemoryError:
-            raise
-        except Exception:
-            # Damage surfaces as almost any error of the zip, zlib and XML layers.
-            yield {"estado": "ilegible"}
-            return
-        if sheet is None:
-            yield {"estado": "sin_hoja"}
-            return
-        rows, from_1904 = sheet
-        titles = sorted(rows.pop(1, {}).items())
-        headers = {n: xlsx.as_text(title).strip(WHITE_SPACE).lower() for n, title in titles}
-        missing = sorted(set(REQUIRED_PAYMENT_COLUMNS) - set(headers.values()))
-        verdict = LACKS_COLUMNS if missing else VALID
-        yield {
+    return headed.withColumns(
+        {
             "estado": verdict,
-            "n_filas": len(rows),
-            "columnas": ",".join(filter(None, headers.values())),
-            "columnas_faltantes": ",".join(missing),
-        }
-        if verdict in rows_of:
-            yield from payments_in(rows, headers, from_1904)
-
-    def payments_in(rows: dict, headers: dict[int, str], from_1904: bool) -> Iterator[dict]:
-        ignored = () if set(ITEM_TAGS) <= set(headers.values()) else ITEM_TAGS
-        # Read from the right, so that the first of repeated headers wins.
-        columns = {
-            name: column
-            for column, name in reversed(headers.items())
-            if name in PAYMENT_SHEET and name not in ignored
+            "columnas": F.array_join(F.array_remove("titulos", ""), ","),
+            "columnas_faltantes": F.array_join(missing, ","),
         }
-        for number, cells in rows.items():
-            record = {name: xlsx.as_text(cells.get(column)) for name, column in columns.items()}
-            for name in ("fecha_pago", "monto_pagado"):
-                if isinstance(value := cells.get(columns.get(name)), Decimal):
-                    record[f"{name}_numero"] = float(value)
-            yield {"fila": number, "desde_1904": from_1904, **record}
-
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one_by_one = (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
-        records = (
-            file | record
-            for single in one_by_one
-            for file in single.to_pylist()
-            for record in records_of(file.pop("contenido"))
-        )
-        for chunk in batched(records, _RECORDS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(chunk, _DECODED)
+    )
 
-    return spread(files.select(*VERSION_COLUMNS, "contenido")).mapInArrow(
-        decode_batches, from_arrow_schema(_DECODED)
+
+def _checks(pieces: DataFrame) -> DataFrame:
+    return pieces.where("pieza = 0").selectExpr(*CHECK_COLUMNS)
+
+
+def _payments(pieces: DataFrame) -> DataFrame:
+    """One typed row per sheet row. A column is found by the first header that names it."""
+    index = {name: f"int(array_position(titulos, '{name}')) - 1" for name in PAYMENT_SHEET}
+    has_both_tags = " AND ".join(f"array_contains(titulos, '{tag}')" for tag in ITEM_TAGS)
+    index |= {tag: f"if({has_both_tags}, {index[tag]}, NULL)" for tag in ITEM_TAGS}
+    cells = (
+        pieces.withColumns({name: F.expr(position) for name, position in index.items()})
+        .selectExpr("archivo", "libro_id", "desde_1904", *index, "inline(filas)")
+        .selectExpr(
+            "archivo",
+            "libro_id",
+            "desde_1904",
+            "fila",
+            "floor(get(numeros, fecha_pago)) AS dia",
+            f"try_cast(get(numeros, monto_pagado) AS {MONEY}) AS importe",
+            *(f"get(textos, {name}) AS {name}" for name in index),
+        )
     )
+    typed = {
+        "fecha_pago": F.nvl2("dia", F.expr(_SERIAL_DATE), parse_date("fecha_pago")),
+        "monto_pagado": F.ifnull("importe", parse_amount("monto_pagado")),
+    }
+    return cells.withColumns(typed).selectExpr(*PAYMENT_COLUMNS)

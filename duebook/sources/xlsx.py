@@ -1,8 +1,7 @@
 """Get the cells of one sheet out of ``.xlsx`` bytes. Runs inside Spark tasks.
 
 Spark has no Excel source, and a zip of XML cannot be opened with column functions. This module
-does only that; ``workbooks`` types and checks the cells. It is sent to executors by value, so it
-must not import the rest of the package.
+does only that; ``workbooks`` checks the headers and types the cells, in Spark.
 """
 
 import io
@@ -12,20 +11,63 @@ import re
 import zipfile
 from collections.abc import Iterator
 from decimal import Decimal
+from itertools import batched
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+import pyarrow as pa
+
 Cells = dict[int, str | Decimal]
 
+# A piece of a sheet. Each row has its cells under the titles of row 1, as text and as numbers.
+_ROW = {"fila": pa.int32(), "textos": pa.list_(pa.string()), "numeros": pa.list_(pa.float64())}
+PIECE = {
+    "pieza": pa.int32(),
+    "legible": pa.bool_(),
+    "titulos": pa.list_(pa.string()),
+    "n_filas": pa.int64(),
+    "desde_1904": pa.bool_(),
+    "filas": pa.list_(pa.struct(_ROW)),
+}
+_ROWS_PER_PIECE = 500
+
 # How a workbook stores characters that XML cannot hold, such as a carriage return.
 _ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
-def read_sheet(content: bytes, sheet_name: str) -> tuple[dict[int, Cells], bool] | None:
-    """A sheet's non-empty cells by row and column number, and whether dates count from 1904.
+def sheet_pieces(content: bytes, sheet_name: str) -> Iterator[dict]:
+    """A sheet as one or more ``PIECE`` records. Without such a sheet, there are no titles."""
+    try:
+        sheet = _read_sheet(content, sheet_name)
+    except MemoryError:
+        raise
+    except Exception:
+        # Damage surfaces as almost any error of the zip, zlib and XML layers.
+        yield {"pieza": 0, "legible": False}
+        return
+    if sheet is None:
+        yield {"pieza": 0, "legible": True}
+        return
+    rows, from_1904 = sheet
+    header = rows.pop(1, {})
+    columns = sorted(header)
+    titles = [_as_text(header[column]) for column in columns]
+    facts = {"legible": True, "titulos": titles, "n_filas": len(rows), "desde_1904": from_1904}
+    for piece, numbers in enumerate(batched(rows, _ROWS_PER_PIECE) if rows else [()]):
+        yield {"pieza": piece, "filas": [_row(n, rows[n], columns) for n in numbers], **facts}
+
+
+def _row(number: int, cells: Cells, columns: list[int]) -> dict:
+    values = [cells.get(column) for column in columns]
+    return {
+        "fila": number,
+        "textos": [_as_text(value) for value in values],
+        "numeros": [float(value) if isinstance(value, Decimal) else None for value in values],
+    }
+
 
-    Returns ``None`` if the workbook has no such sheet, and raises if it cannot be read.
-    """
+def _read_sheet(content: bytes, sheet_name: str) -> tuple[dict[int, Cells], bool] | None:
+    """A sheet's non-empty cells by row and column number, and whether dates count from 1904."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         if damaged := package.testzip():
             raise zipfile.BadZipFile(f"{damaged} is damaged")
@@ -49,7 +91,7 @@ def read_sheet(content: bytes, sheet_name: str) -> tuple[dict[int, Cells], bool]
         return rows, bool({"1", "true"}.intersection(flags))
 
 
-def as_text(value: str | Decimal | None) -> str | None:
+def _as_text(value: str | Decimal | None) -> str | None:
     """A cell as text. A whole number becomes plain digits, without point or exponent."""
     if isinstance(value, Decimal):
         return str(int(value)) if value == int(value) else repr(float(value))

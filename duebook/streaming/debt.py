@@ -13,7 +13,7 @@ from duebook.operators.payments import (
     paid_per_contract,
     type_payments,
 )
-from duebook.operators.skew import find_hot_groups, lookup_join, with_preceding
+from duebook.operators.skew import find_hot_groups, salted_join, with_preceding
 from duebook.schemas import MONEY
 from duebook.sinks.folder import OutputFolder
 from duebook.sinks.loads import AppendTable, KeyedTable
@@ -104,16 +104,14 @@ class PaidOffAlerts(StreamJob):
         return self.alerts.read()
 
     def _crossings(self, batch: DataFrame) -> DataFrame:
+        by_contract = find_hot_groups(batch, *CONTRACT_KEY)
         running = with_preceding(
-            batch,
-            find_hot_groups(batch, *CONTRACT_KEY),
-            ["cargado_en", "fila_id"],
-            sums={"en_el_lote": "monto_pagado"},
+            batch, by_contract, ["cargado_en", "fila_id"], sums={"en_el_lote": "monto_pagado"}
         )
         opening = self.totals.read(keys_of=batch).withColumnRenamed("monto_pagado", "anterior")
         standing = self.prices.join(opening, "codigo_proforma", "left")
         return (
-            lookup_join(running, standing, CONTRACT_KEY, "inner")
+            salted_join(running, standing, by_contract, "inner")
             .withColumn("antes", F.expr("coalesce(anterior, 0) + en_el_lote"))
             .withColumn("acumulado", F.expr("antes + monto_pagado"))
             .where("(antes >= precio) != (acumulado >= precio)")

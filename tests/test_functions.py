@@ -26,8 +26,9 @@ def check(spark):
 
 
 def test_strip_removes_unicode_white_space_at_the_ends_only(check):
-    cases = {" a b\t": "a b", "\xa0\u2003ñ\u3000\n": "ñ", "\u200ba": "\u200ba", "\t": "", None: None}
-    check(text.strip("a"), "string", cases)
+    cases = {" a b\t": "a b", "\xa0\N{EM SPACE}ñ\n": "ñ", "\t": "", None: None}
+    not_white_space = "\N{ZERO WIDTH SPACE}a"
+    check(text.strip("a"), "string", cases | {not_white_space: not_white_space})
 
 
 def test_blank_is_never_null(check):

@@ -8,6 +8,7 @@ from duebook.operators.skew import (
     WHOLE_TABLE,
     find_hot_groups,
     lookup_join,
+    salted_join,
     with_preceding,
 )
 from tests.support import configured, frame, plan_of, rows_of
@@ -75,6 +76,31 @@ def test_a_join_with_an_aggregate_splits_its_hot_key(spark):
         assert largest_share_of_a_task(lookup_join(rows, totals, ["key"])) < 0.1
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark):
+    rows = spark.range(150_000).selectExpr("id", "if(id % 3 = 0, -1, id DIV 20) AS key")
+    unaided = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.shuffle.partitions": 32,
+    }
+    with configured(spark, unaided):
+        grouping = find_hot_groups(rows, "key")
+        joined = salted_join(rows, rows.groupBy("key").count(), grouping, row_id="id")
+        assert largest_share_of_a_task(joined) < 0.1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row_even_if_the_key_types_differ(spark, entries, how):
+    rows = frame(spark, ENTRY, entries)
+    found = [(1, "one"), (1, "again"), (None, "null"), (2**40, "too large")]
+    lookup = frame(spark, {"value": "bigint", "found": "string"}, found)
+    with configured(spark, {HOT_KEY_ROWS_SETTING: 1}):
+        grouping = find_hot_groups(rows, "value")
+    assert rows_of(salted_join(rows, lookup, grouping, how, row_id="id")) == rows_of(
+        lookup_join(rows, lookup, ["value"], how)
+    )
+
+
 def test_null_keys_match_only_on_request(spark):
     rows = frame(spark, {"key": "string"}, [("a",), ("",), (None,)])
     lookup = frame(spark, {"key": "string", "found": "int"}, [("a", 1), (None, 2)])

@@ -98,6 +98,12 @@ def test_columns_are_found_by_their_first_header(decode):
     assert rows_of(decoded.payments, *columns) == [("C1", 1, None, None)]
 
 
+def test_a_long_sheet_is_read_whole_and_checked_once(decode):
+    decoded = decode(workbook([HEADER, *(["C", number] for number in range(2, 1203))]))
+    assert rows_of(decoded.checks, "n_filas") == [(1201,)]
+    assert rows_of(decoded.payments, "fila", "monto_pagado") == [(n, n) for n in range(2, 1203)]
+
+
 def test_only_the_newest_valid_version_of_a_path_counts(spark):
     versions = [
         ("a", "2025-01-02", workbook([HEADER, ["tied, lower id", 1]])),
