@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators import allocation, cash, payment_checks, reconciliation, warehouse_checks
+from duebook.operators import allocation, cash, payment_controls, reconciliation, warehouse_controls
 from duebook.operators.portfolio import contract_book
 from duebook.operators.sales import active_deeds
 from duebook.plans.inputs import Inputs
@@ -35,7 +35,7 @@ def orphan_payment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments entered more than once, which understate debt."""
-    return payment_checks.duplicate_entries(Inputs(spark, data_dir).payments)
+    return payment_controls.duplicate_entries(Inputs(spark, data_dir).payments)
 
 
 def corrected_contract_debt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def corrected_contract_debt(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = materialize(data.sales)
     return reconciliation.corrected_debt(
         contract_book(sales, data.payments),
-        payment_checks.duplicate_entries(data.payments),
+        payment_controls.duplicate_entries(data.payments),
         reconciliation.propose_contracts(data["pagos"], sales, data["procesos"]),
     )
 
@@ -57,22 +57,22 @@ def refunds_due(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reversal with the one payment it cancels, or with none."""
-    return payment_checks.match_reversals(Inputs(spark, data_dir).payments)
+    return payment_controls.match_reversals(Inputs(spark, data_dir).payments)
 
 
 def payment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts far above their contract's usual payment, which could wipe out its debt."""
-    return payment_checks.amount_outliers(Inputs(spark, data_dir)["pagos"])
+    return payment_controls.amount_outliers(Inputs(spark, data_dir)["pagos"])
 
 
 def payment_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding and distinct values of every column of the payment sheet."""
-    return payment_checks.column_profile(Inputs(spark, data_dir)["pagos"])
+    return payment_controls.column_profile(Inputs(spark, data_dir)["pagos"])
 
 
 def frequent_payment_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch-all contract codes, bulk payers and placeholders that dominate the payment sheet."""
-    return payment_checks.frequent_values(Inputs(spark, data_dir)["pagos"])
+    return payment_controls.frequent_values(Inputs(spark, data_dir)["pagos"])
 
 
 def payment_audit_sample(
@@ -85,33 +85,33 @@ def payment_audit_sample(
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the links between tables that would drop or multiply rows in the reports."""
     data = Inputs(spark, data_dir)
-    tables = {name: data[name] for name in warehouse_checks.RELATED_TABLES}
-    return warehouse_checks.relation_integrity(tables)
+    tables = {name: data[name] for name in warehouse_controls.RELATED_TABLES}
+    return warehouse_controls.relation_integrity(tables)
 
 
 def unpriced_extra_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assigned parking spaces and storage rooms that a sale's total price leaves out."""
     data = Inputs(spark, data_dir)
-    return warehouse_checks.unpriced_extras(active_deeds(data["procesos"]), data["unidades"])
+    return warehouse_controls.unpriced_extras(active_deeds(data["procesos"]), data["unidades"])
 
 
 def units_sold_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units that several active signed contracts claim."""
     data = Inputs(spark, data_dir)
-    return warehouse_checks.contested_units(data["procesos"], data["unidades"])
+    return warehouse_controls.contested_units(data["procesos"], data["unidades"])
 
 
 def export_vs_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts whose open installments differ between the CSV export and the warehouse."""
     data = Inputs(spark, data_dir)
     export = data["cuotas_export"]
-    return warehouse_checks.export_differences(export, data["cuotas"], data["unidades"])
+    return warehouse_controls.export_differences(export, data["cuotas"], data["unidades"])
 
 
 def schedule_vs_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each contract's installment schedule covers its sale price."""
     data = Inputs(spark, data_dir)
-    return warehouse_checks.schedule_coverage(data.contracts, data["cuotas"], data["unidades"])
+    return warehouse_controls.schedule_coverage(data.contracts, data["cuotas"], data["unidades"])
 
 
 def installment_state_mismatches(
@@ -121,4 +121,4 @@ def installment_state_mismatches(
     data = Inputs(spark, data_dir, run_date)
     schedule = allocation.payment_schedule(data["cuotas"], data["unidades"], also=("estado",))
     settlement = allocation.settle(materialize(schedule), data.collections, data.run_date)
-    return warehouse_checks.state_mismatches(settlement)
+    return warehouse_controls.state_mismatches(settlement)

@@ -116,13 +116,13 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
 
 def check_workbooks(files: DataFrame) -> DataFrame:
     """``CHECK_COLUMNS`` for each file: ``ilegible``, ``sin_hoja``, ``faltan_columnas`` or valid."""
-    return _checks(_judge(_open(files)))
+    return _verdicts(_judge(_open(files)))
 
 
 def decode_workbooks(files: DataFrame, rows_of: tuple[str, ...] = (VALID,)) -> Workbooks:
     """Open each file once, for its check and, if its verdict is in ``rows_of``, its payments."""
     pieces = materialize(_judge(_open(files)))
-    return Workbooks(_checks(pieces), _payments(pieces.where(F.col("estado").isin(*rows_of))))
+    return Workbooks(_verdicts(pieces), _payments(pieces.where(F.col("estado").isin(*rows_of))))
 
 
 def _open(files: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def _judge(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _checks(pieces: DataFrame) -> DataFrame:
+def _verdicts(pieces: DataFrame) -> DataFrame:
     return pieces.where("pieza = 0").selectExpr(*CHECK_COLUMNS)
 
 

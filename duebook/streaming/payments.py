@@ -9,7 +9,7 @@ from duebook.concurrency import run_together
 from duebook.functions.dates import days_between, utc_day
 from duebook.functions.money import total
 from duebook.functions.text import is_blank
-from duebook.operators.payment_checks import PAYMENT_IDENTITY, PAYMENT_MARKS
+from duebook.operators.payment_controls import PAYMENT_IDENTITY, PAYMENT_MARKS
 from duebook.operators.payments import CONTRACT_KEY, TYPED_COLUMNS, received_by, type_payments
 from duebook.schemas import MONEY
 from duebook.settings import resolve_run_date

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date
 
-from duebook.operators import cash, payment_checks
+from duebook.operators import cash, payment_controls
 from duebook.plans import portfolio, recovery
 from duebook.plans.definitions import definitions
 from tests.support import configured, raw_frame, rows_of, run_sql
@@ -50,7 +50,7 @@ def test_frequent_values_are_found_whether_bunched_or_scattered(spark):
     values = [*scattered, *["bunched"] * 121, *["too rare"] * 59]
     sheet = raw_frame(spark, "pagos", [{"referencia": value} for value in values])
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2_500}):
-        found = rows_of(payment_checks.frequent_values(sheet))
+        found = rows_of(payment_controls.frequent_values(sheet))
     assert [value for _, value, _, _ in found] == ["", "bunched", "common"]
     exact = Counter(values)
     for field, value, estimate, total in found:
