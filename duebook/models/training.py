@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_end
+from duebook.operators.skew import shuffle_partitions
 from duebook.storage import materialize
 
 SEED = 7
@@ -18,6 +19,7 @@ WEIGHT = "peso"
 # Training looks at every second month's end of the two years before the latest usable one.
 _TRAINING_MONTHS_BACK = range(0, 24, 2)
 _FALLBACK_WEIGHT = 1e-3
+_MIN_EXAMPLES_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,13 @@ class Examples:
 
 
 def in_fixed_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Store examples as one sorted partition per core.
+    """Store examples in sorted partitions that depend only on the examples.
 
     Seeded algorithms draw by position, so only then do the same examples give the same model.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return materialize(rows.repartition(cores, *keys).sortWithinPartitions(*keys))
+    rows = materialize(rows)
+    partitions = min(1 + rows.count() // _MIN_EXAMPLES_PER_TASK, shuffle_partitions(rows))
+    return materialize(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 
 def default_cutoff(run_date: date) -> date:

@@ -1,18 +1,40 @@
 """How contracts fall behind and catch up, from the settled installments of ``allocation``."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.categories import ARREARS_BANDS, WORST_BAND, arrears_band
 from duebook.functions.dates import last_month_end, month_of, month_start, months_through
+from duebook.functions.money import total
 from duebook.operators.payments import CONTRACT_KEY
 
 PAID_OFF = "pagado"
 STATES = (*ARREARS_BANDS, WORST_BAND, PAID_OFF)
 
 
+def amounts_to_request(settlement: DataFrame, run_date: date, days_ahead: int) -> DataFrame:
+    """Per contract, what is overdue and what falls due within some days, less what is paid on it.
+
+    The debt report has the whole unpaid price, most of which cannot be asked for yet.
+    """
+    overdue = F.col("dias_mora") > 0
+    return (
+        settlement.where("saldo > 0")
+        .where(F.col("fecha_vcto") <= run_date + timedelta(days=days_ahead))
+        .groupBy(*CONTRACT_KEY)
+        .agg(
+            F.count_if(overdue).alias("n_vencidas"),
+            total("saldo", overdue).alias("vencido"),
+            F.max("dias_mora").alias("dias_mora"),
+            total("saldo", ~overdue).alias("por_vencer"),
+            F.min(F.when(~overdue, F.col("fecha_vcto"))).alias("proximo_vcto"),
+        )
+        .withColumn("tramo", arrears_band(F.col("dias_mora")))
+    )
+
+
 def month_end_states(settlement: DataFrame, run_date: date) -> DataFrame:
     """Each contract's state (``hacia``) and previous state (``desde``) at every month's end.
 

@@ -1,10 +1,13 @@
 """Account for every payment, and find a home for those that reach no report."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.categories import CALLED_OFF_STATES, SALE_STEP
-from duebook.functions.money import balance, outstanding, total
+from duebook.functions.dates import days_between
+from duebook.functions.money import balance, outstanding, share, total
 from duebook.functions.text import loose_code, without_leading_zeros
 from duebook.operators.debt import sale_items
 from duebook.operators.payments import CONTRACT_KEY, ITEM_KEY
@@ -13,6 +16,8 @@ from duebook.operators.sales import is_active, is_reservation
 from duebook.operators.skew import find_hot_groups, lookup_join, salted_join
 
 REPORTED = ("contrato", "item")
+LOCAL_CURRENCY = "PEN"
+RECEIPT_TOLERANCE_DAYS = 3
 
 # Ways to find an orphan payment's contract, most trusted first.
 MATCH_RULES = ("codigo", "unidad", "documento")
@@ -161,3 +166,40 @@ def refunds_due(contracts: DataFrame, payments: DataFrame, processes: DataFrame)
         .withColumn("por_devolver", balance("pagado", "precio"))
         .where("por_devolver > 0")
     )
+
+
+def unmatched_receipts(receipts: DataFrame, payments: DataFrame, run_date: date) -> DataFrame:
+    """The cash desk's receipts that are not on the payment sheet, and so reduce no debt.
+
+    A receipt is on the sheet if a payment has its contract and amount, and a date at most
+    ``RECEIPT_TOLERANCE_DAYS`` away. Identical receipts are one row, counted in ``n_recibos``.
+    """
+    keys = ["unidad", "monto", "fecha_pago"]
+    offsets = F.sequence(F.lit(-RECEIPT_TOLERANCE_DAYS), F.lit(RECEIPT_TOLERANCE_DAYS))
+    nearby_days = (
+        receipts.select(*keys)
+        .distinct()
+        .withColumn("desfase", F.explode(offsets))
+        .withColumn("dia", F.date_add("fecha_pago", "desfase"))
+    )
+    entered = payments.select("codigo_proforma", "monto_pagado", "fecha_pago").distinct()
+    same_entry = ["unidad", "monto", "dia"]
+    matched = nearby_days.join(entered.toDF(*same_entry), same_entry, "left_semi")
+    distinct_receipts = receipts.groupBy("cliente", *keys).agg(F.count("*").alias("n_recibos"))
+    return lookup_join(distinct_receipts, matched, keys, "left_anti").withColumn(
+        "dias_en_espera", days_between("fecha_pago", F.lit(run_date))
+    )
+
+
+def foreign_currency_payments(contracts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per contract and foreign currency, the amounts that the reports add as if they were local."""
+    foreign = (
+        payments.where(F.col("moneda") != LOCAL_CURRENCY)
+        .dropna(subset=["monto_pagado"])
+        .groupBy(*CONTRACT_KEY, "moneda")
+        .agg(F.count("*").alias("n_pagos"), total("monto_pagado").alias("monto"))
+    )
+    priced = contracts.select("codigo_proforma", "proyecto", "precio")
+    return priced.join(foreign, "codigo_proforma").withColumn(
+        "parte_del_precio", share("monto", "precio")
+    )

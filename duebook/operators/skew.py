@@ -98,7 +98,7 @@ def find_hot_groups(rows: DataFrame, *keys: str) -> Grouping:
         listed = ", ".join(f"{group.fingerprint}L" for group in groups)
         return f"{fingerprint} IN ({listed})"
 
-    most_salts = _shuffle_partitions(rows) * _SALTS_PER_PARTITION
+    most_salts = shuffle_partitions(rows) * _SALTS_PER_PARTITION
 
     def salts_for(group: Row) -> int:
         """In proportion to the group's size, in steps of four to keep the expression short."""
@@ -193,7 +193,7 @@ def _in_one_window(
 def _in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: list[_Measure]
 ) -> DataFrame:
-    slice_count = _shuffle_partitions(rows)
+    slice_count = shuffle_partitions(rows)
     slice_keys = [*keys, "_slice"]
     # Range bounds differ between evaluations, so the slices are fixed before they are used twice.
     sliced = materialize(
@@ -231,8 +231,9 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def fan_out(rows: DataFrame) -> DataFrame:
     """Deal out rows that are about to multiply; by their size, Spark would use too few tasks."""
-    return rows.repartition(_shuffle_partitions(rows))
+    return rows.repartition(shuffle_partitions(rows))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -55,6 +55,20 @@ def refunds_due(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.refunds_due(data.contracts, data.payments, data["procesos"])
 
 
+def unmatched_receipts(
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None
+) -> DataFrame:
+    """Receipts of the cash desk that never reached the payment sheet, and how long they wait."""
+    data = Inputs(spark, data_dir, run_date)
+    return reconciliation.unmatched_receipts(data["pagos_cliente"], data.payments, data.run_date)
+
+
+def foreign_currency_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts whose debt is misstated because payments in another currency are not converted."""
+    data = Inputs(spark, data_dir)
+    return reconciliation.foreign_currency_payments(data.contracts, data.payments)
+
+
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reversal with the one payment it cancels, or with none."""
     return payment_controls.match_reversals(Inputs(spark, data_dir).payments)

@@ -1,7 +1,9 @@
 """The daily collections job, from the warehouse and the payments to the morning's reports."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,7 @@ class DailyRun:
 
     Attributes:
         tables: where the sales tables are.
-        payments: a source, or a path that ``PaymentSource.from_path`` understands.
+        payments: a path for ``PaymentSource.from_path``, or a function that opens a source.
         out: the output folder.
         run_date: the day under which the snapshot is saved.
         sales_sql: a file whose query replaces the built-in sales query.
@@ -48,7 +50,7 @@ class DailyRun:
     """
 
     tables: ParquetTables | Warehouse
-    payments: PaymentSource | str
+    payments: str | Callable[[], PaymentSource]
     out: OutputFolder
     run_date: date
     sales_sql: str | Path | None = None
@@ -126,8 +128,8 @@ def workbook_collections_run(
     Workbooks come from ``workbook_dir``, or else from the data folder's ``libros_pagos`` table.
     """
     tables = ParquetTables(spark, data_dir)
-    source = workbook_dir or PaymentSource.from_workbooks(
-        tables.table("libros_pagos"), tables.path("libros_pagos")
+    source = workbook_dir or partial(
+        PaymentSource.from_workbooks, tables.table("libros_pagos"), tables.path("libros_pagos")
     )
     out = OutputFolder(spark, out_dir)
     return DailyRun(tables, source, out, resolve_run_date(run_date), snapshot=False).run()

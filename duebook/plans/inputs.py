@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators import allocation, portfolio
 from duebook.operators.debt import contract_debt
-from duebook.operators.payments import paid_per_contract, type_payments
+from duebook.operators.payments import paid_per_contract
 from duebook.operators.sales import assemble_sales
 from duebook.schemas import SALES_TABLES
 from duebook.settings import resolve_run_date
+from duebook.sources.payments import PaymentSource
 from duebook.sources.tables import ParquetTables
 from duebook.storage import materialize
 
@@ -32,8 +33,8 @@ class Inputs:
 
     @cached_property
     def payments(self) -> DataFrame:
-        """The typed rows of the payment sheet."""
-        return type_payments(self["pagos"])
+        """The typed rows of the payment sheet. It is kept by hand, so its columns are checked."""
+        return PaymentSource.from_path(self.tables.spark, self.tables.path("pagos")).typed()
 
     @cached_property
     def report(self) -> DataFrame:

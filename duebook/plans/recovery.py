@@ -26,6 +26,14 @@ def installment_settlement(
     return Inputs(spark, data_dir, run_date).settlement
 
 
+def payment_reminders(
+    spark: SparkSession, data_dir: str, *, run_date: date | None = None, days_ahead: int = 7
+) -> DataFrame:
+    """What to ask of each contract today: its overdue amount, and what falls due this week."""
+    data = Inputs(spark, data_dir, run_date)
+    return delinquency.amounts_to_request(data.settlement, data.run_date, days_ahead)
+
+
 def collection_efficiency(
     spark: SparkSession, data_dir: str, *, run_date: date | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The stages of the daily job. Each stores its outputs and leaves a record in the audit table."""
 
+from collections.abc import Callable
 from datetime import date
 from pathlib import Path
 
@@ -8,14 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.concurrency import run_together
 from duebook.operators import debt
-from duebook.operators.columns import MissingColumnsError
-from duebook.operators.payments import (
-    ITEM_KEY,
-    contract_payments,
-    item_payments,
-    paid_figures,
-    type_payments,
-)
+from duebook.operators.payments import ITEM_KEY, contract_payments, item_payments, paid_figures
 from duebook.operators.sales import FIRST_DEED_DATE, assemble_sales, oldest_deed_first
 from duebook.schemas import SALES_TABLES
 from duebook.sinks.folder import OutputFolder
@@ -56,24 +50,21 @@ def extract_sales(
     return sales
 
 
-def extract_payments(out: OutputFolder, source: PaymentSource | str) -> DataFrame:
+def extract_payments(out: OutputFolder, payments: str | Callable[[], PaymentSource]) -> DataFrame:
     """Write the payment extract and return its rows, typed.
 
     A source that lacks a required column stops the run only after the extract is written, so
     that there is something to look at.
     """
     with out.audit.stage("extract_pagos") as metrics:
-        if isinstance(source, str):
-            source = PaymentSource.from_path(out.spark, source)
+        source = payments() if callable(payments) else PaymentSource.from_path(out.spark, payments)
         metrics.update(source=source.location, missing_required_columns=source.missing)
         metrics.update(out.write_measured(PAYMENT_EXTRACT, source.rows))
         metrics.update(path=out.path(PAYMENT_EXTRACT))
         if source.rejected_files is not None:
             rejected = out.write_measured(REJECTED_WORKBOOKS, source.rejected_files)
             metrics.update(rejected_files=rejected["n_rows"])
-        if source.missing:
-            raise MissingColumnsError(source.location, source.missing)
-    return type_payments(source.rows)
+        return source.typed()
 
 
 def total_payments(payments: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class AuditLog:
 
     def all_runs(self) -> DataFrame:
         """Every stored record."""
-        return self.spark.read.json(self.path, ddl(_COLUMNS), recursiveFileLookup=True)
+        return self.spark.read.json(self.path, ddl(_COLUMNS)).select(*_COLUMNS)
 
     def this_run(self) -> DataFrame:
         """The stored records of this run."""
@@ -50,11 +50,9 @@ class AuditLog:
         finished = max(started, datetime.now(UTC))
         values = F.struct(*(F.lit(value).alias(key) for key, value in metrics.items()))
         record = self.spark.range(0, 1, 1, 1).select(
-            F.lit(self.run_id).alias("run_id"),
-            F.lit(name).alias("name"),
             show_utc(F.lit(started)).alias("started_at"),
             show_utc(F.lit(finished)).alias("finished_at"),
             F.to_json(values, {"ignoreNullFields": "false"}).alias("metrics"),
         )
-        # Stages can end at the same time, and Spark cannot append to one folder twice at once.
-        record.write.mode("append").json(f"{self.path}/{self.run_id}/{name}")
+        # Each record goes straight to its own partition, because stages can end at the same time.
+        record.write.mode("append").json(f"{self.path}/run_id={self.run_id}/name={name}")

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators.columns import missing_columns, normalize_headers
+from duebook.operators.columns import MissingColumnsError, missing_columns, normalize_headers
+from duebook.operators.payments import type_payments
 from duebook.schemas import REQUIRED_PAYMENT_COLUMNS
 from duebook.sources.csv_files import read_csv
 from duebook.sources.workbooks import LACKS_COLUMNS, VALID, decode_workbooks, read_workbook_files
@@ -19,6 +20,12 @@ class PaymentSource:
     missing: list[str]
     rejected_files: DataFrame | None = None
 
+    def typed(self) -> DataFrame:
+        """The payments, cleaned and classified. Raises if a required column is absent."""
+        if self.missing:
+            raise MissingColumnsError(self.location, self.missing)
+        return type_payments(self.rows)
+
     @classmethod
     def from_rows(cls, rows: DataFrame, location: str) -> "PaymentSource":
         """Any table of payments. Case and padding of its headers do not matter."""
@@ -34,6 +41,7 @@ class PaymentSource:
     @classmethod
     def from_path(cls, spark: SparkSession, path: str) -> "PaymentSource":
         """A ``.parquet`` table, a ``.csv`` export, one ``.xlsx`` file or a folder of workbooks."""
+        path = str(path)
         name = path.rstrip("/").lower()
         if name.endswith(".parquet"):
             return cls.from_rows(spark.read.parquet(path), path)

@@ -1,6 +1,7 @@
 """The SQL warehouse, read over JDBC by many connections at once."""
 
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
@@ -29,14 +30,17 @@ class Warehouse:
 
     @classmethod
     def from_environment(
-        cls, spark: SparkSession, connections: int = DEFAULT_CONNECTIONS
+        cls,
+        spark: SparkSession,
+        connections: int = DEFAULT_CONNECTIONS,
+        environment: Mapping[str, str] = os.environ,
     ) -> "Warehouse":
         """Connect with ``REDSHIFT_HOST``, ``_PORT``, ``_DB``, ``_USER`` and ``_PASSWORD``.
 
         For any other database, ``WAREHOUSE_JDBC_URL`` takes the place of the first three.
         """
-        url = os.environ.get("WAREHOUSE_JDBC_URL") or _redshift_url()
-        login = (os.environ.get("REDSHIFT_USER"), os.environ.get("REDSHIFT_PASSWORD"))
+        url = environment.get("WAREHOUSE_JDBC_URL") or _redshift_url(environment)
+        login = (environment.get("REDSHIFT_USER"), environment.get("REDSHIFT_PASSWORD"))
         return cls(spark, url, *login, connections)
 
     @property
@@ -85,10 +89,10 @@ class Warehouse:
         )
 
 
-def _redshift_url() -> str:
-    if missing := [name for name in ("REDSHIFT_HOST", "REDSHIFT_DB") if not os.environ.get(name)]:
+def _redshift_url(environment: Mapping[str, str]) -> str:
+    if missing := [name for name in ("REDSHIFT_HOST", "REDSHIFT_DB") if not environment.get(name)]:
         raise ValueError(f"Set {' and '.join(missing)}, or WAREHOUSE_JDBC_URL.")
-    port = os.environ.get("REDSHIFT_PORT", "").strip() or str(DEFAULT_PORT)
+    port = environment.get("REDSHIFT_PORT", "").strip() or str(DEFAULT_PORT)
     if not port.isdigit():
         raise ValueError(f"REDSHIFT_PORT is not a port number: {port!r}")
-    return f"jdbc:redshift://{os.environ['REDSHIFT_HOST']}:{port}/{os.environ['REDSHIFT_DB']}"
+    return f"jdbc:redshift://{environment['REDSHIFT_HOST']}:{port}/{environment['REDSHIFT_DB']}"

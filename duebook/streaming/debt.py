@@ -39,7 +39,7 @@ _TOTAL_COLUMNS = {"codigo_proforma": "string", "monto_pagado": MONEY}
 
 
 class ContractDebt(StreamJob):
-    """Every contract's debt and priority, for a fixed set of contracts. Feed: ``pagos``.
+    """Every contract's debt and priority, for a fixed set of contracts.
 
     Spark keeps one row of totals per contract, and a batch upserts only the contracts it touches.
     """
@@ -76,7 +76,7 @@ class ContractDebt(StreamJob):
 
 
 class PaidOffAlerts(StreamJob):
-    """An alert when a payment settles a contract, and when a reversal reopens it. Feed: ``pagos``.
+    """An alert when a payment settles a contract, and when a reversal reopens it.
 
     Files must arrive in order of load time. Each batch continues from the stored totals with a
     running sum, so even a contract with most of the batch's rows is spread over many tasks.

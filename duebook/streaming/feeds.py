@@ -39,3 +39,15 @@ def workbook_feed(spark: SparkSession, inbox: str, files_per_batch: int | None =
     reader = _reader(spark, _BINARY_FILE, files_per_batch).options(**WORKBOOK_FILES)
     files = as_workbook_files(reader.load(inbox, "binaryFile"))
     return files.selectExpr("* EXCEPT (archivo)", "substring_index(archivo, '/', -2) AS archivo")
+
+
+def inbox_feed(
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The inbox's folder for a table, read in the format in which that data is delivered."""
+    folder = f"{inbox}/{table}"
+    if table == "libros_pagos":
+        return workbook_feed(spark, folder, files_per_batch)
+    if table == "archivos_cuotas":
+        return installment_file_feed(spark, folder, files_per_batch)
+    return table_feed(spark, folder, table, files_per_batch)

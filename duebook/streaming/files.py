@@ -11,7 +11,7 @@ from duebook.streaming.job import StreamJob
 
 
 class WorkbookLedger(StreamJob):
-    """The payments of each workbook's newest valid version. Feed: ``libros_pagos``.
+    """The payments of each workbook's newest valid version.
 
     Rows are stored under the version they came in, and a small table says which version of each
     path is current. Replacing a file of any size is therefore an update of one row, and versions
@@ -19,6 +19,7 @@ class WorkbookLedger(StreamJob):
     """
 
     name = "libro_de_pagos"
+    feeds = ("libros_pagos",)
 
     def __init__(self, out: OutputFolder):
         super().__init__(out)
@@ -41,13 +42,14 @@ class WorkbookLedger(StreamJob):
 
 
 class SharedReceivables(StreamJob):
-    """Pseudonymized receivables over all installment files so far. Feed: ``archivos_cuotas``.
+    """Pseudonymized receivables over all installment files so far.
 
     Identities are hashed within the batch. Neither they nor the salt reach the stored totals, the
     list of ``rejected`` files and records, or Spark's checkpoint.
     """
 
     name = "cuentas_por_cobrar_anon"
+    feeds = ("archivos_cuotas",)
 
     def __init__(self, out: OutputFolder, salt: str | None = None):
         super().__init__(out)

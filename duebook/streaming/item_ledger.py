@@ -15,7 +15,7 @@ from duebook.streaming.job import StreamJob
 
 
 class ItemLedger(StreamJob):
-    """What was paid on each apartment, parking space and storage room. Feed: ``pagos``.
+    """What was paid on each apartment, parking space and storage room.
 
     It needs no stream: a daily job can call ``apply`` with the day's raw rows and the day as the
     load's name. Earlier payments are never read again, and a load that comes twice counts once.

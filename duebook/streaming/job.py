@@ -15,9 +15,16 @@ class StreamJob(ABC):
     A load is named after its batch, and the tables apply a name only once. Together with Spark's
     checkpoint, which lies beside them in the output folder, a stopped job resumes without losing
     or repeating a row.
+
+    Attributes:
+        name: the job's folder within the output folder.
+        feeds: the raw tables whose streams ``start`` takes, in order.
+        output_mode: Spark's output mode for ``transform``.
+        has_spark_state: whether ``transform`` aggregates or joins streams.
     """
 
     name: str
+    feeds: tuple[str, ...] = ("pagos",)
     output_mode = "append"
     has_spark_state = False
 

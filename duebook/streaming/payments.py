@@ -11,6 +11,7 @@ from duebook.functions.money import total
 from duebook.functions.text import is_blank
 from duebook.operators.payment_controls import PAYMENT_IDENTITY, PAYMENT_MARKS
 from duebook.operators.payments import CONTRACT_KEY, TYPED_COLUMNS, received_by, type_payments
+from duebook.operators.reconciliation import RECEIPT_TOLERANCE_DAYS
 from duebook.schemas import MONEY
 from duebook.settings import resolve_run_date
 from duebook.sinks.folder import OutputFolder
@@ -19,7 +20,6 @@ from duebook.storage import materialize
 from duebook.streaming.job import StreamJob
 
 LATE_AFTER_DAYS = 30
-RECEIPT_TOLERANCE_DAYS = 3
 SPELL_GAP_DAYS = 45
 
 _DAY_KEY = ("fecha_pago", "metodo_pago", "moneda")
@@ -44,7 +44,7 @@ def _typed(*names: str) -> dict[str, str]:
 
 
 class UniquePayments(StreamJob):
-    """A ledger that holds each payment once, however late it is entered again. Feed: ``pagos``.
+    """A ledger that holds each payment once, however late it is entered again.
 
     A row without contract, bank reference or amount cannot be recognized and is always kept.
     The state is an aggregate and not ``dropDuplicates``, because an aggregate merges copies in
@@ -80,7 +80,7 @@ class UniquePayments(StreamJob):
 
 
 class DailyCash(StreamJob):
-    """Cash per day, method and currency, with late entries counted apart. Feed: ``pagos``.
+    """Cash per day, method and currency, with late entries counted apart.
 
     A row is late if it was loaded more than ``LATE_AFTER_DAYS`` after its date. That depends on
     the row alone, so one mistyped future date cannot make others late. Late rows are also copied
@@ -127,7 +127,7 @@ def _sum_per_day(figures: DataFrame) -> DataFrame:
 
 
 class ReceiptMatches(StreamJob):
-    """Payments paired with the cash desk's receipts. Feeds: ``pagos``, then ``pagos_cliente``.
+    """Payments paired with the cash desk's receipts.
 
     A pair has the same contract and amount, and dates at most ``RECEIPT_TOLERANCE_DAYS`` apart.
     The week is part of the join key: it spreads a contract that always pays the same amount, and
@@ -135,6 +135,7 @@ class ReceiptMatches(StreamJob):
     """
 
     name = "recibos_conciliados"
+    feeds = ("pagos", "pagos_cliente")
     has_spark_state = True
 
     def __init__(self, out: OutputFolder):
@@ -171,7 +172,7 @@ class ReceiptMatches(StreamJob):
 
 
 class PaymentSpells(StreamJob):
-    """Each contract's runs of payments with no gap over ``SPELL_GAP_DAYS``. Feed: ``pagos``.
+    """Each contract's runs of payments with no gap over ``SPELL_GAP_DAYS``.
 
     A contract's spells are one stored row, at most eight for each year of history. A batch
     replaces that row, so a late payment that bridges two spells leaves no trace of either.

@@ -2,13 +2,15 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from duebook.operators import debt
+from duebook.operators.columns import MissingColumnsError
 from duebook.operators.payments import paid_per_contract, paid_per_item, type_payments
 from duebook.plans import controls, ingestion, portfolio, reports
 from duebook.plans.inputs import Inputs
-from tests.support import data_folder, frame, payment, rows_of, sale
+from tests.support import data_folder, frame, payment, raw_table, rows_of, sale
 
 UNITS = [
     {"codigo": code, "nombre": name, "tipo_unidad": kind, "precio_venta": price}
@@ -167,6 +169,17 @@ def test_without_both_tag_columns_every_payment_is_on_the_contract(spark, folder
     assert paid_per_item(payments).isEmpty()
 
 
+def test_the_report_sees_which_columns_the_stored_sheet_has(spark, tmp_path):
+    folder = data_folder(tmp_path, procesos=PROCESSES)
+    sheet = raw_table("pagos", PAYMENTS)
+    pq.write_table(sheet.drop_columns("codigo_item"), tmp_path / "pagos.parquet")
+    report = reports.contract_debt_report(spark, folder)
+    assert ("C2", 7200) in rows_of(report, "codigo_proforma", "total_pagado")
+    pq.write_table(sheet.drop_columns("monto_pagado"), tmp_path / "pagos.parquet")
+    with pytest.raises(MissingColumnsError, match="monto_pagado"):
+        reports.contract_debt_report(spark, folder)
+
+
 def test_a_custom_sales_source_may_lack_names_and_prices(spark, folder):
     columns = {"codigo_proforma": "string", "precio_total_venta": "string"}
     sales = frame(spark, columns, [("C2", "6000"), ("C3", "unknown")])

@@ -7,13 +7,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from duebook.plans.live import follow_inbox
 from duebook.schemas import MONEY
 from duebook.streaming.debt import ContractDebt, PaidOffAlerts
-from duebook.streaming.feeds import installment_file_feed, table_feed, workbook_feed
+from duebook.streaming.feeds import inbox_feed
 from duebook.streaming.files import SharedReceivables, WorkbookLedger
 from duebook.streaming.item_ledger import ItemLedger
 from duebook.streaming.payments import DailyCash, PaymentSpells, ReceiptMatches, UniquePayments
-from tests.support import SALT, frame, payment, raw_frame, raw_table, rows_of, stored_bytes
+from tests.support import (
+    SALT,
+    data_folder,
+    frame,
+    payment,
+    raw_frame,
+    raw_table,
+    rows_of,
+    sale,
+    stored_bytes,
+)
 from tests.workbook_builder import HEADER, workbook
 
 
@@ -25,7 +36,7 @@ def deliver(spark, tmp_path):
         inbox = tmp_path / table
         inbox.mkdir(exist_ok=True)
         pq.write_table(raw_table(table, rows), inbox / f"{uuid.uuid4().hex}.parquet")
-        return table_feed(spark, str(inbox), table, files_per_batch=1)
+        return inbox_feed(spark, str(tmp_path), table, files_per_batch=1)
 
     return run
 
@@ -141,11 +152,11 @@ def test_a_late_payment_bridges_two_spells(out, deliver):
 
 def test_a_resent_workbook_replaces_its_rows(spark, out, tmp_path):
     def send(delivery, **files):
-        folder = tmp_path / "inbox" / delivery / "north"
+        folder = tmp_path / "libros_pagos" / delivery / "north"
         folder.mkdir(parents=True)
         for name, content in files.items():
             (folder / f"{name}.xlsx").write_bytes(content)
-        return workbook_feed(spark, str(tmp_path / "inbox"))
+        return inbox_feed(spark, str(tmp_path), "libros_pagos")
 
     job = WorkbookLedger(out)
     two_rows = workbook([HEADER, ["A", 1], ["B", 2]])
@@ -177,18 +188,29 @@ def test_installment_files_add_up_without_leaving_identities(spark, out, tmp_pat
         "codigo_proforma,estado,tipo,monto_programado,fecha_vcto,nombres_cliente\n"
         "C-001,pendiente,x,10,{},Zoila\nC-001,pendiente,x,10,,Zoila,extra\n"
     )
-    inbox = tmp_path / "inbox"
+    inbox = tmp_path / "archivos_cuotas"
     inbox.mkdir()
     job = SharedReceivables(out)
     for run, due in ((catch_up_with_a_replay, "2026-02-01"), (catch_up, "2026-01-01")):
         (inbox / f"{due}.csv").write_text(content.format(due))
-        run(job, installment_file_feed(spark, str(inbox)))
+        run(job, inbox_feed(spark, str(tmp_path), "archivos_cuotas"))
     assert rows_of(job.read(), "total_por_cobrar", "fecha_vencimiento") == [(20, "2026-02-01")]
     assert rows_of(job.rejected.read(), "registro", "motivo") == [(2, "campos_de_mas")] * 2
     kept = stored_bytes(out.location)
     assert not any(secret.encode() in kept for secret in (SALT, "Zoila", "C-001"))
 
 
+def test_a_stream_is_run_by_name_on_an_inbox(spark, out, deliver, tmp_path):
+    deliver(payment("A", 40))
+    inbox, sales = str(tmp_path), data_folder(tmp_path / "data", procesos=sale("A", 100))
+    debts = follow_inbox(spark, "contract_debt", inbox, out.location, sales_dir=sales)
+    assert rows_of(debts, "codigo_proforma", "deuda") == [("A", 60)]
+    with pytest.raises(ValueError, match="sales_dir"):
+        follow_inbox(spark, "contract_debt", inbox, out.location)
+    with pytest.raises(ValueError, match="daily_cash"):
+        follow_inbox(spark, "no such stream", inbox, out.location)
+
+
 def test_the_receivables_stream_needs_a_salt(out):
     with pytest.raises(ValueError, match="salt"):
         SharedReceivables(out, salt="")
