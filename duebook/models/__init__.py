@@ -1,7 +1,7 @@
 """Spark ML models of payment behavior and of unit prices.
 
 The three predictive models are backtests around a cutoff. They learn from earlier month ends
-whose outcomes were known by the cutoff, predict from what was known on it, and are judged against
+whose outcomes were known by the cutoff, predict from what was known on it, and are scored against
 what came after. Each module offers the same steps: build examples, ``fit``, ``predict`` and
 measure ``quality``.
 """

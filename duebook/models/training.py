@@ -24,7 +24,7 @@ _MIN_EXAMPLES_PER_TASK = 5_000
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows to learn from, and the rows at the cutoff, whose outcomes are only for judging."""
+    """Rows to learn from, and the rows at the cutoff, whose outcomes only measure quality."""
 
     training: DataFrame
     current: DataFrame

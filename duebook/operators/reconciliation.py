@@ -14,6 +14,7 @@ from duebook.operators.payments import CONTRACT_KEY, ITEM_KEY
 from duebook.operators.portfolio import PAID_IN_ALL
 from duebook.operators.sales import is_active, is_reservation
 from duebook.operators.skew import find_hot_groups, lookup_join, salted_join
+from duebook.storage import materialize
 
 REPORTED = ("contrato", "item")
 LOCAL_CURRENCY = "PEN"
@@ -84,7 +85,9 @@ def propose_contracts(raw_payments: DataFrame, sales: DataFrame, processes: Data
     """
     known = processes.select(*CONTRACT_KEY).distinct()
     by_code = find_hot_groups(raw_payments, *CONTRACT_KEY)
+    payment = ("fila_id", "codigo_proforma", "monto_pagado")
     orphans = salted_join(raw_payments, known, by_code, "left_anti")
+    clues = materialize(orphans.select(*payment, _clues()))
     candidates = (
         sales.dropna(subset=CONTRACT_KEY)
         .select("codigo_proforma", _clues())
@@ -96,9 +99,8 @@ def propose_contracts(raw_payments: DataFrame, sales: DataFrame, processes: Data
             )
         )
     )
-    payment = ("fila_id", "codigo_proforma", "monto_pagado")
     best = (
-        lookup_join(orphans.select(*payment, _clues()), candidates, ["orden", "pista"])
+        salted_join(clues, candidates, find_hot_groups(clues, "orden", "pista"))
         .groupBy(*payment)
         .agg(F.min("hallazgo").alias("hallazgo"))
     )

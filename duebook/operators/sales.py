@@ -178,6 +178,7 @@ def assemble_sales(
     """Active signed apartment sales with their extras and total price, optionally of one project.
 
     No side is broadcast by hint: clients and units grow with the sales, so Spark decides by size.
+    Each join has a shuffle on both sides, so adaptive execution splits a buyer of many contracts.
     """
     sales = with_main_unit(active_deeds(processes, since), units)
     sales = with_project(sales, projects)

@@ -46,7 +46,10 @@ def lookup_join(
     partitioned differently from any grouping, which gives both sides a shuffle of their own.
     """
     if not nulls_match:
-        lookup = lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        lookup = lookup.where(has_keys)
+        if how in ("inner", "left_semi"):
+            rows = rows.where(has_keys)
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
@@ -120,7 +123,7 @@ def salted_join(
     """A ``lookup_join`` on the grouping's keys that deals each hot group out over all tasks.
 
     Only the lookup rows of hot keys are copied. This is for single payments and installments:
-    Spark judges skew by compressed size, and so can overlook very many rows that are alike.
+    Spark measures skew by compressed size, and so can overlook very many rows that are alike.
     """
     if grouping.is_hot is None:
         return lookup_join(rows, lookup, grouping.keys, how, nulls_match=nulls_match)

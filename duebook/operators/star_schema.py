@@ -49,14 +49,31 @@ def debt_facts(report: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def _owners(contracts: DataFrame) -> DataFrame:
-    return contracts.select("codigo_proforma", "proyecto", "asesor")
+def contract_owners(sales: DataFrame, processes: DataFrame, projects: DataFrame) -> DataFrame:
+    """The project and agent of every contract: its sale's or, without one, its other steps'.
+
+    Payments start before the deed is signed, and go on for contracts outside the debt report.
+    """
+    named = projects.selectExpr("codigo AS codigo_proyecto", "nombre AS proyecto")
+    steps = processes.join(named, "codigo_proyecto", "left").selectExpr(
+        "codigo_proforma", "proyecto", "usuario_separacion AS asesor", "false AS vendido"
+    )
+    preferred = (
+        f"coalesce(min({name}) FILTER (WHERE vendido), min({name})) AS {name}"
+        for name in ("proyecto", "asesor")
+    )
+    return (
+        sales.selectExpr("codigo_proforma", "proyecto", "asesor", "true AS vendido")
+        .union(steps)
+        .groupBy("codigo_proforma")
+        .agg(*map(F.expr, preferred))
+    )
 
 
-def payment_facts(payments: DataFrame, contracts: DataFrame) -> DataFrame:
+def payment_facts(payments: DataFrame, owners: DataFrame) -> DataFrame:
     """One row per payment, by payer and payment date, with its contract's project and agent."""
     by_contract = find_hot_groups(payments, "codigo_proforma")
-    return salted_join(payments, _owners(contracts), by_contract).selectExpr(
+    return salted_join(payments, owners, by_contract).selectExpr(
         _date_key("fecha_pago"),
         _key("cliente", "documento_cliente"),
         _key("unidad", "codigo_unidad"),
@@ -73,12 +90,12 @@ def payment_facts(payments: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def installment_facts(
-    installments: DataFrame, units: DataFrame, clients: DataFrame, contracts: DataFrame
+    installments: DataFrame, units: DataFrame, clients: DataFrame, owners: DataFrame
 ) -> DataFrame:
     """One row per installment, by due date, with its contract's project and agent."""
     unit_codes = units.selectExpr("id AS unidad_id", "codigo", "codigo_proforma")
     lookups = {
-        "unidad_id": lookup_join(unit_codes, _owners(contracts), ["codigo_proforma"]),
+        "unidad_id": lookup_join(unit_codes, owners, ["codigo_proforma"]),
         "cliente_id": clients.selectExpr("id AS cliente_id", "documento"),
     }
     described = installments

@@ -1,4 +1,8 @@
-"""Jobs that publish tables for dashboards."""
+"""Jobs that publish tables for dashboards.
+
+With ``database``, each table also gets a view of its name in that database of Spark's catalog. A
+view moves to the new data only once that is complete, so it is the name to give a BI tool.
+"""
 
 import uuid
 from datetime import date
@@ -15,12 +19,14 @@ from duebook.operators.skew import lookup_join
 from duebook.plans.inputs import Inputs
 from duebook.schemas import SALES_TABLES
 from duebook.sinks.folder import OutputFolder
-from duebook.sinks.loads import AppendTable, VersionedTable
+from duebook.sinks.loads import RowTable
 from duebook.sinks.snapshots import Snapshots
 from duebook.storage import materialize
 
 DEBT_ROLLUP = "deuda_resumen"
 
+Published = RowTable | Snapshots
+
 # For each fact table, its amount and what the overview calls the sum.
 _FACT_AMOUNTS = {
     "fact_deuda": ("deuda_pendiente", "deuda"),
@@ -29,67 +35,90 @@ _FACT_AMOUNTS = {
 }
 
 
-def _replace(out: OutputFolder, name: str, rows: DataFrame, day: date) -> DataFrame:
-    table = VersionedTable(out.spark, out.path(name), dict(rows.dtypes))
+def _replace(out: OutputFolder, name: str, rows: DataFrame, day: date) -> RowTable:
+    table = RowTable(out.spark, out.path(name), dict(rows.dtypes))
     table.replace(rows, day.isoformat())
-    return table.read()
+    return table
+
+
+def _point_views(database: str, tables: dict[str, Published]) -> None:
+    for name, table in tables.items():
+        pattern = table.path + "/{" + ",".join(table.folders()) + "}"
+        view = f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{pattern}`"
+        table.spark.sql(view)
 
 
 def gold_debt_rollup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Publish debt by project, agent and deed month with subtotals, as one new version."""
     data, out = Inputs(spark, data_dir, run_date), OutputFolder(spark, out_dir)
-    return _replace(out, DEBT_ROLLUP, portfolio.debt_rollup(data.report), data.run_date)
+    table = _replace(out, DEBT_ROLLUP, portfolio.debt_rollup(data.report), data.run_date)
+    if database:
+        _point_views(database, {DEBT_ROLLUP: table})
+    return table.read()
 
 
-def _add_debt_snapshot(out: OutputFolder, facts: DataFrame, day: date) -> DataFrame:
+def _add_debt_snapshot(out: OutputFolder, facts: DataFrame, day: date) -> Snapshots:
     history = Snapshots(out.spark, out.path("fact_deuda"))
     history.save(facts, day)
-    return history.read(schema=facts.schema)
+    return history
 
 
-def _add_new_payments(out: OutputFolder, facts: DataFrame, day: date) -> DataFrame:
+def _add_new_rows(out: OutputFolder, name: str, facts: DataFrame, day: date) -> RowTable:
     """Append the payments loaded since the last refresh; earlier ones are not written again."""
-    table = AppendTable(out.spark, out.path("fact_pagos"), dict(facts.dtypes))
-    if table.applied_loads():
-        stored = table.read()
-        latest = stored.agg(F.unix_micros(F.max("cargado_en"))).first()[0]
-        if latest is not None:
-            # Load times tie, so rows of the latest instant may or may not be there already.
-            recent = f"cargado_en >= timestamp_micros({latest})"
-            facts = facts.where(recent).join(stored.where(recent), "fila_id", "left_anti")
+    table = RowTable(out.spark, out.path(name), dict(facts.dtypes))
+    stored = table.read()
+    latest = stored.agg(F.unix_micros(F.max("cargado_en"))).first()[0]
+    if latest is not None:
+        # Load times tie, so rows of the latest instant may or may not be there already.
+        recent = f"cargado_en >= timestamp_micros({latest})"
+        facts = facts.where(recent).join(stored.where(recent), "fila_id", "left_anti")
     table.append(facts, f"{day}-{uuid.uuid4().hex}")
-    return table.read()
+    return table
 
 
-def refresh_star_schema(data: Inputs, out: OutputFolder) -> dict[str, DataFrame]:
-    """Bring all facts and dimensions up to date, and return them by name, as stored.
+def refresh_star_schema(
+    data: Inputs, out: OutputFolder, *, restate: bool = False
+) -> dict[str, Published]:
+    """Bring all facts and dimensions up to date, and return them by name.
 
-    Debt gains a snapshot for the day, payments gain the new rows, and installments and dimensions
-    get a new version. Dimensions cover the keys of all stored facts, earlier days included.
+    Debt gains a snapshot for the day, and installments and dimensions get a new version. Payments
+    gain the new rows; ``restate`` writes them all again, for when contracts have changed project
+    or agent. Dimensions cover the keys of all stored facts, earlier days included.
     """
     day = data.run_date
     report = materialize(data.report)
-    contracts = materialize(portfolio.contracts(report))
-    payments = type_payments(data["pagos"], also=("codigo_unidad",))
+    owners = materialize(star_schema.contract_owners(report, data["procesos"], data["proyectos"]))
+    payments = star_schema.payment_facts(type_payments(data["pagos"], ("codigo_unidad",)), owners)
     installments = star_schema.installment_facts(
-        data["cuotas"], data["unidades"], data["clientes"], contracts
+        data["cuotas"], data["unidades"], data["clientes"], owners
     )
     facts = run_together(
         out.spark,
-        lambda: _add_debt_snapshot(out, star_schema.debt_facts(report, day), day),
-        lambda: _add_new_payments(out, star_schema.payment_facts(payments, contracts), day),
-        lambda: _replace(out, "fact_cuotas", installments, day),
+        partial(_add_debt_snapshot, out, star_schema.debt_facts(report, day), day),
+        partial(_replace if restate else _add_new_rows, out, "fact_pagos", payments, day),
+        partial(_replace, out, "fact_cuotas", installments, day),
     )
-    in_use = materialize(star_schema.keys_in_use(facts))
+    in_use = materialize(star_schema.keys_in_use([fact.read() for fact in facts]))
     dimensions = star_schema.dimensions(in_use, *map(data.tables.table, SALES_TABLES))
     publish = (partial(_replace, out, name, rows, day) for name, rows in dimensions.items())
     return dict(zip([*_FACT_AMOUNTS, *dimensions], [*facts, *run_together(out.spark, *publish)]))
 
 
 def gold_star_schema(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date | None = None,
+    database: str | None = None,
+    restate: bool = False,
 ) -> DataFrame:
     """Refresh the star schema, and return its three facts side by side, by project and month.
 
@@ -97,17 +126,20 @@ def gold_star_schema(
     would read it. Debt is the run date's, and so stands in that month.
     """
     data = Inputs(spark, data_dir, run_date)
-    star = refresh_star_schema(data, OutputFolder(spark, out_dir))
-    star["fact_deuda"] = star["fact_deuda"].where(F.col("snapshot_date") == data.run_date)
+    tables = refresh_star_schema(data, OutputFolder(spark, out_dir), restate=restate)
+    if database:
+        _point_views(database, tables)
+    facts = {name: tables[name].read() for name in _FACT_AMOUNTS}
+    facts["fact_deuda"] = facts["fact_deuda"].where(F.col("snapshot_date") == data.run_date)
     amounts = reduce(
         lambda one, other: one.unionByName(other, allowMissingColumns=True),
         (
-            star[fact].selectExpr("proyecto_key", "fecha_key", f"{amount} AS {name}")
+            facts[fact].selectExpr("proyecto_key", "fecha_key", f"{amount} AS {name}")
             for fact, (amount, name) in _FACT_AMOUNTS.items()
         ),
     )
     sums = [total(name).alias(name) for _, name in _FACT_AMOUNTS.values()]
     per_day = amounts.groupBy("proyecto_key", "fecha_key").agg(*sums)
-    dated = lookup_join(per_day, star["dim_fecha"], ["fecha_key"], "inner")
-    named = lookup_join(dated, star["dim_proyecto"], ["proyecto_key"], "inner")
+    dated = lookup_join(per_day, tables["dim_fecha"].read(), ["fecha_key"], "inner")
+    named = lookup_join(dated, tables["dim_proyecto"].read(), ["proyecto_key"], "inner")
     return named.groupBy(F.col("etiqueta").alias("proyecto"), "mes").agg(*sums)

@@ -32,7 +32,7 @@ def debt_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_debt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of debt per project and overall, to judge the priority limits."""
+    """Approximate percentiles of debt per project and overall, to assess the priority limits."""
     return portfolio.debt_percentiles(Inputs(spark, data_dir).report)
 
 

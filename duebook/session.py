@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per month or project have a few hundred groups; by default, 128 force a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Let Spark drop a checkpoint once no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, these timestamps carry statistics, so load-time filters prune.

@@ -61,18 +61,17 @@ class _LoadedTable:
     def _loads(self) -> list[_Load]:
         return list(map(_Load, storage.complete_children(self.spark, self.path)))
 
-    def _write(self, rows: DataFrame, load: _Load) -> None:
+    def _write(self, rows: DataFrame, load: _Load, *more_columns: str) -> None:
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        numbered = rows.selectExpr(*typed, f"{load.number} AS _load")
-        numbered.write.parquet(f"{self.path}/{load.folder}")
+        rows.selectExpr(*typed, *more_columns).write.parquet(f"{self.path}/{load.folder}")
 
-    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**self.columns, "_load": "int"}))
-        return reader.parquet(*(f"{self.path}/{load.folder}" for load in loads))
+    def _scan(self, loads: Sequence[_Load], columns: Mapping[str, str]) -> DataFrame:
+        folders = (f"{self.path}/{load.folder}" for load in loads)
+        return self.spark.read.schema(ddl(columns)).parquet(*folders)
 
 
-class AppendTable(_LoadedTable):
-    """A table to which each load adds rows."""
+class RowTable(_LoadedTable):
+    """A table without keys, to which a load adds rows or which it replaces."""
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add rows, unless this load was applied before."""
@@ -80,21 +79,17 @@ class AppendTable(_LoadedTable):
         if load not in (each.name for each in loads):
             self._write(rows, _Load.after(loads, load, is_full=False))
 
-    def read(self) -> DataFrame:
-        """The rows of all applied loads."""
-        return self._scan(self._loads()).drop("_load")
-
-
-class VersionedTable(_LoadedTable):
-    """A table that each load replaces. Readers see the old version until the new one is whole."""
-
     def replace(self, rows: DataFrame, load: str) -> None:
-        """Store a new version. Its name may repeat, as when a day is published again."""
+        """Store a new version; readers see the old one until it is whole. Its name may repeat."""
         self._write(rows, _Load.after(self._loads(), load, is_full=True))
 
     def read(self) -> DataFrame:
-        """The latest complete version."""
-        return self._scan(self._loads()[-1:]).drop("_load")
+        """The current rows."""
+        return self._scan(_since_last_full(self._loads()), self.columns)
+
+    def folders(self) -> list[str]:
+        """The folders under ``path`` that hold the current rows."""
+        return [load.folder for load in _since_last_full(self._loads())]
 
 
 class KeyedTable(_LoadedTable):
@@ -127,7 +122,8 @@ class KeyedTable(_LoadedTable):
             rows = storage.materialize(rows.select(*self.columns))
             others = lookup_join(self.read(), rows, self.keys, "left_anti", nulls_match=True)
             rows = rows.unionByName(others)
-        self._write(rows, _Load.after(loads, load, is_full=compact or not loads))
+        new = _Load.after(loads, load, is_full=compact or not loads)
+        self._write(rows, new, f"{new.number} AS _load")
 
     def merge(self, rows: DataFrame, load: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``combine`` of the new rows together with the stored rows of the same keys."""
@@ -138,7 +134,7 @@ class KeyedTable(_LoadedTable):
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only those whose keys occur in ``keys_of``."""
         loads = _since_last_full(self._loads())
-        rows = self._scan(loads)
+        rows = self._scan(loads, {**self.columns, "_load": "int"})
         if keys_of is not None:
             wanted = keys_of.select(*self.keys).distinct()
             rows = lookup_join(rows, wanted, self.keys, "left_semi", nulls_match=True)

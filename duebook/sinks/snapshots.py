@@ -38,10 +38,13 @@ class Snapshots:
 
         run_together(self.spark, *(partial(save_day, day) for day in set(days)))
 
+    def folders(self) -> list[str]:
+        """The folders under ``path`` that hold complete days."""
+        return storage.complete_children(self.spark, self.path)
+
     def days(self) -> list[date]:
         """The days that are complete, oldest first."""
-        names = storage.complete_children(self.spark, self.path)
-        return [date.fromisoformat(name.removeprefix(_PARTITION)) for name in names]
+        return [date.fromisoformat(name.removeprefix(_PARTITION)) for name in self.folders()]
 
     def read(self, day: date | None = None, schema: StructType | None = None) -> DataFrame:
         """One day, without opening any other, or else the whole history.

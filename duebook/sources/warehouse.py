@@ -59,16 +59,22 @@ class Warehouse:
         rows = self.query(f"SELECT * FROM {name}", split_on="id" if "id" in columns else None)
         return materialize(conform(rows, columns).select(*columns))
 
-    def query(self, sql: str, split_on: str | None = None) -> DataFrame:
+    def query(
+        self, sql: str, split_on: str | None = None, range_of: str | None = None
+    ) -> DataFrame:
         """Have the database answer a query.
 
         ``split_on`` names a whole-number or date column of the result. Each connection then reads
         one range of it. The outer ranges are open and the first also takes the nulls, so every
         row arrives once. Without it, a single connection reads everything.
+
+        Finding the ranges runs the query once more, unless ``range_of`` names a ``table.column``
+        with about the same values.
         """
         reader = self._reader(sql)
         if split_on and self.connections > 1:
-            extent = f"SELECT MIN({split_on}) AS lo, MAX({split_on}) AS hi FROM (\n{sql}\n) extent"
+            source, column = range_of.rsplit(".", 1) if range_of else (f"(\n{sql}\n) q", split_on)
+            extent = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {source}"
             lowest, highest = self._reader(extent).load().first()
             if lowest is not None:
                 reader = reader.options(

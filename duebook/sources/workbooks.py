@@ -116,13 +116,13 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
 
 def check_workbooks(files: DataFrame) -> DataFrame:
     """``CHECK_COLUMNS`` for each file: ``ilegible``, ``sin_hoja``, ``faltan_columnas`` or valid."""
-    return _verdicts(_judge(_open(files)))
+    return _one_per_file(_with_verdict(_open(files)))
 
 
 def decode_workbooks(files: DataFrame, rows_of: tuple[str, ...] = (VALID,)) -> Workbooks:
     """Open each file once, for its check and, if its verdict is in ``rows_of``, its payments."""
-    pieces = materialize(_judge(_open(files)))
-    return Workbooks(_verdicts(pieces), _payments(pieces.where(F.col("estado").isin(*rows_of))))
+    pieces = materialize(_with_verdict(_open(files)))
+    return Workbooks(_one_per_file(pieces), _payments(pieces.where(F.col("estado").isin(*rows_of))))
 
 
 def _open(files: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def _open(files: DataFrame) -> DataFrame:
     return contents.mapInArrow(open_batches, from_arrow_schema(_DECODED))
 
 
-def _judge(pieces: DataFrame) -> DataFrame:
+def _with_verdict(pieces: DataFrame) -> DataFrame:
     headed = pieces.withColumn("titulos", F.transform("titulos", lambda cell: F.lower(strip(cell))))
     missing = F.array_except(F.lit(sorted(REQUIRED_PAYMENT_COLUMNS)), "titulos")
     verdict = (
@@ -160,7 +160,7 @@ def _judge(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(pieces: DataFrame) -> DataFrame:
+def _one_per_file(pieces: DataFrame) -> DataFrame:
     return pieces.where("pieza = 0").selectExpr(*CHECK_COLUMNS)
 
 

@@ -16,7 +16,7 @@ from duebook.operators.payments import (
 from duebook.operators.skew import find_hot_groups, salted_join, with_preceding
 from duebook.schemas import MONEY
 from duebook.sinks.folder import OutputFolder
-from duebook.sinks.loads import AppendTable, KeyedTable
+from duebook.sinks.loads import KeyedTable, RowTable
 from duebook.storage import materialize
 from duebook.streaming.job import StreamJob
 
@@ -87,7 +87,7 @@ class PaidOffAlerts(StreamJob):
     def __init__(self, out: OutputFolder, contracts: DataFrame):
         super().__init__(out)
         self.prices = materialize(contracts.where("precio > 0").select("codigo_proforma", "precio"))
-        self.alerts = AppendTable(self.spark, f"{self.folder}/alertas", _ALERT_COLUMNS)
+        self.alerts = RowTable(self.spark, f"{self.folder}/alertas", _ALERT_COLUMNS)
         self.totals = KeyedTable(self.spark, f"{self.folder}/totales", _TOTAL_COLUMNS, CONTRACT_KEY)
 
     def transform(self, feed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from duebook.operators import privacy
 from duebook.settings import resolve_salt
 from duebook.sinks.folder import OutputFolder
-from duebook.sinks.loads import AppendTable, KeyedTable
+from duebook.sinks.loads import KeyedTable, RowTable
 from duebook.sources import csv_files, workbooks
 from duebook.streaming.job import StreamJob
 
@@ -24,8 +24,8 @@ class WorkbookLedger(StreamJob):
     def __init__(self, out: OutputFolder):
         super().__init__(out)
         spark, folder = self.spark, self.folder
-        self.rows = AppendTable(spark, f"{folder}/filas", workbooks.PAYMENT_COLUMNS)
-        self.quarantine = AppendTable(spark, f"{folder}/cuarentena", workbooks.CHECK_COLUMNS)
+        self.rows = RowTable(spark, f"{folder}/filas", workbooks.PAYMENT_COLUMNS)
+        self.quarantine = RowTable(spark, f"{folder}/cuarentena", workbooks.CHECK_COLUMNS)
         self.current = KeyedTable(
             spark, f"{folder}/vigentes", workbooks.VERSION_COLUMNS, keys=["archivo"]
         )
@@ -54,7 +54,7 @@ class SharedReceivables(StreamJob):
     def __init__(self, out: OutputFolder, salt: str | None = None):
         super().__init__(out)
         self._salt = resolve_salt(salt)
-        self.rejected = AppendTable(self.spark, f"{self.folder}/rechazos", csv_files.REJECT_COLUMNS)
+        self.rejected = RowTable(self.spark, f"{self.folder}/rechazos", csv_files.REJECT_COLUMNS)
         self.totals = KeyedTable(
             self.spark, f"{self.folder}/totales", privacy.RECEIVABLE_COLUMNS, privacy.RECEIVABLE_KEY
         )

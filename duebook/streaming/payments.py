@@ -15,7 +15,7 @@ from duebook.operators.reconciliation import RECEIPT_TOLERANCE_DAYS
 from duebook.schemas import MONEY
 from duebook.settings import resolve_run_date
 from duebook.sinks.folder import OutputFolder
-from duebook.sinks.loads import AppendTable, KeyedTable
+from duebook.sinks.loads import KeyedTable, RowTable
 from duebook.storage import materialize
 from duebook.streaming.job import StreamJob
 
@@ -57,7 +57,7 @@ class UniquePayments(StreamJob):
 
     def __init__(self, out: OutputFolder):
         super().__init__(out)
-        self.ledger = AppendTable(self.spark, f"{self.folder}/pagos", _typed(*PAYMENT_IDENTITY))
+        self.ledger = RowTable(self.spark, f"{self.folder}/pagos", _typed(*PAYMENT_IDENTITY))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         payments = type_payments(feed).select(*PAYMENT_IDENTITY)
@@ -93,8 +93,8 @@ class DailyCash(StreamJob):
         super().__init__(out)
         columns = {**_typed(*_DAY_KEY), **_DAY_FIGURES}
         self.totals = KeyedTable(self.spark, f"{self.folder}/totales", columns, _DAY_KEY)
-        self.late = AppendTable(self.spark, f"{self.folder}/tardios", TYPED_COLUMNS)
-        self.quarantine = AppendTable(self.spark, f"{self.folder}/cuarentena", TYPED_COLUMNS)
+        self.late = RowTable(self.spark, f"{self.folder}/tardios", TYPED_COLUMNS)
+        self.quarantine = RowTable(self.spark, f"{self.folder}/cuarentena", TYPED_COLUMNS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         delay = days_between("fecha_pago", utc_day("cargado_en"))
@@ -140,7 +140,7 @@ class ReceiptMatches(StreamJob):
 
     def __init__(self, out: OutputFolder):
         super().__init__(out)
-        self.matches = AppendTable(self.spark, f"{self.folder}/pares", _MATCH_COLUMNS)
+        self.matches = RowTable(self.spark, f"{self.folder}/pares", _MATCH_COLUMNS)
 
     def transform(self, payment_feed: DataFrame, receipt_feed: DataFrame) -> DataFrame:
         reach = RECEIPT_TOLERANCE_DAYS

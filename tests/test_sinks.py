@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook import storage
 from duebook.schemas import MONEY
 from duebook.sinks.folder import IncompleteOutputError, OutputFolder
-from duebook.sinks.loads import AppendTable, KeyedTable, VersionedTable
+from duebook.sinks.loads import KeyedTable, RowTable
 from duebook.sinks.snapshots import Snapshots
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -88,7 +88,7 @@ def test_stages_are_recorded_also_when_they_fail(spark, out):
 
 
 def test_a_load_is_appended_once(spark, out, pairs):
-    table = AppendTable(spark, out.path("table"), PAIR)
+    table = RowTable(spark, out.path("table"), PAIR)
     assert rows_of(table.read()) == []
     for load in ("2025-12-29", "2025-12-30", "2025-12-29"):
         table.append(pairs((load, 1)), load)
@@ -98,7 +98,7 @@ def test_a_load_is_appended_once(spark, out, pairs):
 
 
 def test_the_old_version_stays_until_the_new_one_is_whole(spark, out, pairs, failing):
-    table = VersionedTable(spark, out.path("table"), PAIR)
+    table = RowTable(spark, out.path("table"), PAIR)
     table.replace(pairs(("old", 1)), "today")
     with pytest.raises(Exception, match="stopped"):
         table.replace(failing, "today")

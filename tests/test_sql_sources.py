@@ -51,6 +51,15 @@ def test_rows_do_not_depend_on_how_the_read_is_shared(spark, database_url, conne
     ]
 
 
+def test_a_query_from_a_file_is_split_by_date(spark, database_url, tmp_path):
+    query = tmp_path / "due.sql"
+    query.write_text("SELECT id, fecha_vcto FROM cuotas; -- every installment")
+    extract = ingestion.extract_from_warehouse(
+        spark, sql_file=str(query), split_on="fecha_vcto", warehouse=Warehouse(spark, database_url)
+    )
+    assert rows_of(extract, "id") == [(-7,), (3,), (4,), (5,), (6,), (9000000000,)]
+
+
 def test_an_empty_answer_needs_no_ranges(spark, database_url):
     assert Warehouse(spark, database_url).query("SELECT id FROM cuotas WHERE 1 = 0", "id").isEmpty()
 

@@ -14,7 +14,7 @@ def test_after_two_refreshes_every_fact_is_there_once_with_its_dimensions(spark,
     for day, payments in ((29, sheet[:310]), (30, sheet)):
         folder = data_folder(tmp_path / str(day), **tables | {"pagos": payments})
         star = gold.refresh_star_schema(Inputs(spark, folder, date(2025, 12, day)), out)
-    star = {name: rows.toArrow().to_pydict() for name, rows in star.items()}
+    star = {name: table.read().toArrow().to_pydict() for name, table in star.items()}
 
     assert sorted(star["fact_pagos"]["fila_id"]) == list(range(1, len(sheet) + 1))
     assert len(star["fact_cuotas"]["cuota_id"]) == len(tables["cuotas"])
@@ -39,3 +39,23 @@ def test_the_overview_sets_the_three_facts_side_by_side(spark, tmp_path):
         ("?", None, 0, 7, 0),
         ("Torre", "2025-12-01", 600, 400, 250),
     ]
+
+
+def test_views_follow_each_refresh_and_a_restatement_moves_old_payments(spark, tmp_path, out):
+    projects = [{"codigo": "P1", "nombre": "Norte"}, {"codigo": "P2", "nombre": "Sur"}]
+
+    def refresh(day, project, **options):
+        reserved = {"nombre": "Separación", "codigo_proforma": "A", "codigo_proyecto": project}
+        processes = [reserved, *sale("B", day)]
+        tables = {"proyectos": projects, "procesos": processes, "pagos": [payment("A", 5)]}
+        folder = data_folder(tmp_path / str(day), **tables)
+        published = {"run_date": date(2025, 12, day), "database": "default"}
+        gold.gold_star_schema(spark, folder, out.location, **published, **options)
+        gold.gold_debt_rollup(spark, folder, out.location, **published)
+
+    refresh(29, "P1")
+    assert rows_of(spark.table("fact_pagos"), "proyecto_key") == [("c:Norte",)]
+    refresh(30, "P2", restate=True)
+    assert rows_of(spark.table("fact_pagos"), "proyecto_key") == [("c:Sur",)]
+    assert rows_of(spark.table("fact_deuda"), "fecha_key") == [(20251229,), (20251230,)]
+    assert rows_of(spark.table(gold.DEBT_ROLLUP).where("nivel = 0"), "deuda_total") == [(30,)]
