@@ -2,7 +2,7 @@
 
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import strip
@@ -27,7 +27,7 @@ _MEASURES = {
 
 
 def _describe(units: DataFrame) -> DataFrame:
-    def letters(name: str):
+    def letters(name: str) -> Column:
         unaccented = F.translate(F.lower(name), "áéíóú", "aeiou")
         return F.regexp_replace(unaccented, "[^a-z]+", "")
 
@@ -60,6 +60,7 @@ def estimate_prices(units: DataFrame) -> DataFrame:
 
     Units fall into ``FOLDS`` folds, and each is estimated by a model of the other folds. No
     estimate has seen its own price, so the errors on priced units tell how good the others are.
+    With no price to learn from, the estimate is one cent.
     """
     described = materialize(_describe(units))
     categories = CountVectorizer(

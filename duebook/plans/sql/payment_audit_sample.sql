@@ -5,11 +5,10 @@ WITH running AS (
     FROM pagos
     WHERE monto_pagado > 0
 ),
-points AS (
-    SELECT unnest(generate_series(250000, floor(max(acumulado))::BIGINT, 500000)) AS punto
+passed AS (
+    SELECT *, if(acumulado < 250000, 0, 1 + floor(acumulado - 250000)::BIGINT // 500000) AS puntos
     FROM running
 )
-SELECT running.*, count(*) AS n_puntos
-FROM points
-ASOF JOIN running ON punto <= acumulado
-GROUP BY ALL
+SELECT * EXCLUDE (puntos), puntos - lag(puntos, 1, 0) OVER (ORDER BY fila_id) AS n_puntos
+FROM passed
+QUALIFY n_puntos > 0

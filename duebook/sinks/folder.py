@@ -61,7 +61,8 @@ class OutputFolder:
     def write(self, name: str, rows: DataFrame) -> None:
         """Store rows in place of an earlier output of that name."""
         kind = _format_of(name)
-        rows.write.mode("overwrite").options(**_WRITE_OPTIONS[kind]).save(self.path(name), kind)
+        writer = storage.marking_writer(rows).options(**_WRITE_OPTIONS[kind])
+        writer.mode("overwrite").save(self.path(name), kind)
 
     def write_all(self, outputs: Mapping[str, DataFrame]) -> None:
         """Store several outputs that do not depend on each other, side by side."""

@@ -63,7 +63,8 @@ class _LoadedTable:
 
     def _write(self, rows: DataFrame, load: _Load, *more_columns: str) -> None:
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        rows.selectExpr(*typed, *more_columns).write.parquet(f"{self.path}/{load.folder}")
+        writer = storage.marking_writer(rows.selectExpr(*typed, *more_columns))
+        writer.parquet(f"{self.path}/{load.folder}")
 
     def _scan(self, loads: Sequence[_Load], columns: Mapping[str, str]) -> DataFrame:
         folders = (f"{self.path}/{load.folder}" for load in loads)

@@ -28,7 +28,7 @@ class Snapshots:
         The day's own folder is overwritten. Spark's dynamic partition overwrite would keep the
         old rows when the new report has none.
         """
-        rows.write.mode("overwrite").parquet(self._folder(day))
+        storage.marking_writer(rows).mode("overwrite").parquet(self._folder(day))
 
     def save_days(self, days: Iterable[date], rows_on: Callable[[date], DataFrame]) -> None:
         """Replace several days side by side."""

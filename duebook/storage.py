@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -41,6 +41,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder complete, also on clusters where markers are switched off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
     return exists(spark, f"{path}/{SUCCESS_MARKER}")

@@ -12,7 +12,7 @@ from duebook.schemas import MONEY
 from duebook.sinks.folder import IncompleteOutputError, OutputFolder
 from duebook.sinks.loads import KeyedTable, RowTable
 from duebook.sinks.snapshots import Snapshots
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, configured, frame, rows_of
 
 PAIR = {"key": "string", "value": "bigint"}
 MONDAY, TUESDAY = date(2025, 12, 29), date(2025, 12, 30)
@@ -47,6 +47,13 @@ def test_json_keeps_null_fields(out, pairs):
     assert json.loads(text) == {"key": "ñ", "value": None}
 
 
+def test_outputs_are_marked_complete_whatever_the_cluster_default(spark, out, pairs):
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}):
+        pairs(("a", 1)).write.parquet(out.path("unmarked.parquet"))
+        out.write("marked.parquet", pairs(("a", 1)))
+    assert out.has("marked.parquet") and not out.has("unmarked.parquet")
+
+
 def test_a_half_written_output_is_refused(out, failing):
     with pytest.raises(Exception, match="stopped"):
         out.write("rows.csv", failing)
