@@ -34,6 +34,9 @@ _TIE_BREAKERS = (
     "tipo_compra",
 )
 
+# The columns of the contract report that the summary is made from.
+SUMMARY_COLUMNS = (*_TIE_BREAKERS, "total_pagado", "deuda_pendiente")
+
 
 def with_sale_defaults(sales: DataFrame) -> DataFrame:
     """Complete a custom sales source: absent names and codes are empty, absent prices 0."""

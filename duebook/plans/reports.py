@@ -78,7 +78,7 @@ def item_debt_prorated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def debt_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the morning summary: total debt, indebted sales and the ten largest debts."""
-    report = materialize(Inputs(spark, data_dir).report)
+    report = materialize(Inputs(spark, data_dir).report.select(*debt.SUMMARY_COLUMNS))
     return stages.summarize(OutputFolder(spark, out_dir), report)
 
 

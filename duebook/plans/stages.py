@@ -11,12 +11,13 @@ from duebook.concurrency import run_together
 from duebook.operators import debt
 from duebook.operators.payments import ITEM_KEY, contract_payments, item_payments, paid_figures
 from duebook.operators.sales import FIRST_DEED_DATE, assemble_sales, oldest_deed_first
-from duebook.schemas import SALES_TABLES
+from duebook.schemas import SALES_TABLES, ddl
 from duebook.sinks.folder import OutputFolder
 from duebook.sources.payments import PaymentSource
 from duebook.sources.sql_file import read_sql_file
 from duebook.sources.tables import ParquetTables
 from duebook.sources.warehouse import Warehouse
+from duebook.sources.workbooks import CHECK_COLUMNS
 from duebook.storage import materialize
 
 SALES_EXTRACT = "extract_ventas.csv"
@@ -61,7 +62,9 @@ def extract_payments(out: OutputFolder, payments: str | Callable[[], PaymentSour
         metrics.update(source=source.location, missing_required_columns=source.missing)
         metrics.update(out.write_measured(PAYMENT_EXTRACT, source.rows))
         metrics.update(path=out.path(PAYMENT_EXTRACT))
-        if source.rejected_files is not None:
+        if source.rejected_files is None:
+            out.retract(REJECTED_WORKBOOKS, ddl(CHECK_COLUMNS))
+        else:
             rejected = out.write_measured(REJECTED_WORKBOOKS, source.rejected_files)
             metrics.update(rejected_files=rejected["n_rows"])
         return source.typed()
@@ -86,7 +89,7 @@ def write_item_report(out: OutputFolder, items: DataFrame, totals: DataFrame) ->
     if "item" in rows_by_level:
         out.write(ITEM_REPORT, items)
     else:
-        out.retract(ITEM_REPORT, like=items)
+        out.retract(ITEM_REPORT, items.schema)
     return {
         "half_tagged_payments": rows_by_level.get("incompleto", 0),
         "item_report_generated": "item" in rows_by_level,

@@ -86,10 +86,10 @@ class OutputFolder:
         self.write(name, rows)
         return self.read(name, rows.schema)
 
-    def retract(self, name: str, like: DataFrame) -> None:
+    def retract(self, name: str, schema: StructType | str) -> None:
         """If an earlier run left this output, replace it with one that has no rows."""
         if storage.exists(self.spark, self.path(name)):
-            self.write(name, like.where("false"))
+            self.write(name, self.spark.createDataFrame([], schema))
 
 
 def _format_of(name: str) -> str:

@@ -113,6 +113,9 @@ def test_a_folder_of_workbooks_feeds_the_run_without_its_bad_files(spark, folder
     assert metrics_of(out, "extract_pagos")["rejected_files"] == 1
     assert not Path(out.path(stages.ITEM_REPORT)).exists()
 
+    stages.extract_payments(out, ParquetTables(spark, folder).path("pagos"))
+    assert spark.read.parquet(out.path(stages.REJECTED_WORKBOOKS)).isEmpty()
+
 
 def test_a_run_that_stops_in_its_snapshot_can_be_started_again(spark, folder, out):
     class StopsInSnapshot(daily.DailyRun):
