@@ -19,6 +19,9 @@ from duebook.storage import materialize
 HOT_KEY_ROWS_SETTING = "spark.duebook.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 32_768
 
+BROADCAST_BYTES_SETTING = "spark.duebook.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
+
 # Only the busiest keys are split. Any other then holds about 1/10,000 of the rows at most, and
 # goes through an ordinary window with the same result.
 MAX_HOT_KEYS = 10_000
@@ -30,6 +33,17 @@ _SIGHTINGS = 128
 _SALTS_PER_PARTITION = 4
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a materialized table for broadcast if its rows, written as JSON, fit the limit.
+
+    Spark does not know the size of a checkpoint, and would shuffle the other side of a join before
+    finding out. Beyond ``spark.duebook.broadcastBytes`` the table is left to a shuffled join.
+    """
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = lookup.select(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+    return F.broadcast(lookup) if size <= limit else lookup
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

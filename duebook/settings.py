@@ -1,25 +1,39 @@
 """Settings that a job takes from its arguments or, failing that, from the environment."""
 
 import os
+from collections.abc import Mapping
 from datetime import UTC, date, datetime
 
 RUN_DATE_VARIABLE = "DUEBOOK_RUN_DATE"
+SHARED_FOLDER_VARIABLE = "DUEBOOK_SHARED_DIR"
 SALT_VARIABLE = "ANON_SALT"
 NEXT_SALT_VARIABLE = "ANON_SALT_NEXT"
 
+_fallbacks: dict[str, str] = {}
+
+
+def set_fallbacks(values: Mapping[str, str]) -> None:
+    """Give values, by variable name, for settings that the environment leaves open."""
+    _fallbacks.update(values)
+
+
+def configured(variable: str) -> str | None:
+    """A setting from the environment, else its fallback."""
+    return os.environ.get(variable, _fallbacks.get(variable))
+
 
 def resolve_run_date(run_date: date | None = None) -> date:
     """The day a job reports on: the argument, else ``DUEBOOK_RUN_DATE``, else today in UTC."""
     if run_date is not None:
         return run_date
-    configured = os.environ.get(RUN_DATE_VARIABLE)
-    return date.fromisoformat(configured) if configured else datetime.now(UTC).date()
+    day = configured(RUN_DATE_VARIABLE)
+    return date.fromisoformat(day) if day else datetime.now(UTC).date()
 
 
 def resolve_salt(salt: str | None = None, variable: str = SALT_VARIABLE) -> str:
     """The secret behind pseudonyms. It has no default: unsalted hashes are easy to reverse."""
     if salt is None:
-        salt = os.environ.get(variable)
+        salt = configured(variable)
     if not salt:
         raise ValueError(f"A non-empty salt is required: set {variable} or pass one.")
     return salt

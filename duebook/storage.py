@@ -1,24 +1,31 @@
 """The folder that all executors share: checkpoints, default outputs and completion markers."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from duebook import settings
+
 SUCCESS_MARKER = "_SUCCESS"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may do without one; it gets a temporary folder.
+    Only a single-machine session may do without one. It uses ``DUEBOOK_SHARED_DIR``, or else a
+    folder in its warehouse directory.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="duebook-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = settings.configured(settings.SHARED_FOLDER_VARIABLE) or f"{warehouse}/duebook-work"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -35,6 +42,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, as Parquet, for wide results whose readers each need a few columns.
+
+    The new folder that holds them goes when the application ends.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark)
+    rows.write.parquet(path, compression="zstd")
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     file_system, location = _locate(spark, path)
