@@ -86,10 +86,10 @@ class OutputFolder:
         self.write(name, rows)
         return self.read(name, rows.schema)
 
-    def retract(self, name: str, schema: StructType | str) -> None:
-        """If an earlier run left this output, replace it with one that has no rows."""
+    def retract(self, name: str) -> None:
+        """If an earlier run left this output, put an empty, unmarked folder in its place."""
         if storage.exists(self.spark, self.path(name)):
-            self.write(name, self.spark.createDataFrame([], schema))
+            storage.write_nothing(self.spark, self.path(name))
 
 
 def _format_of(name: str) -> str:

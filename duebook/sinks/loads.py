@@ -8,10 +8,10 @@ writer at a time, and nothing in it is ever deleted.
 
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook import storage
@@ -20,6 +20,9 @@ from duebook.schemas import ddl
 
 _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 
+# After so many loads, the next holds the whole table. That bounds the folders that a reader opens.
+MAX_LIVE_LOADS = 500
+
 
 @dataclass(frozen=True)
 class _Load:
@@ -30,10 +33,13 @@ class _Load:
     @classmethod
     def after(cls, loads: Sequence["_Load"], name: str, *, is_full: bool) -> "_Load":
         """The next load. Each attempt gets a new folder, so a failed one is never written over."""
-        if not _LOAD_NAME.fullmatch(name):
-            raise ValueError(f"A load's name may hold only letters, digits and _.-: {name!r}")
-        number = loads[-1].number + 1 if loads else 0
-        return cls(f"{number:010d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex[:8]}-{name}")
+        number, kind = loads[-1].number + 1 if loads else 0, "full" if is_full else "part"
+        return cls(f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{_checked(name)}")
+
+    @staticmethod
+    def pattern(name: str = "*", kind: str = "????") -> str:
+        """A glob for the folders of loads with a name, or of a kind."""
+        return f"{'?' * 10}-{kind}-{'?' * 8}-{name}"
 
     @property
     def number(self) -> int:
@@ -48,6 +54,12 @@ class _Load:
         return self.folder.split("-", 3)[3]
 
 
+def _checked(name: str) -> str:
+    if not _LOAD_NAME.fullmatch(name):
+        raise ValueError(f"A load's name may hold only letters, digits and _.-: {name!r}")
+    return name
+
+
 class _LoadedTable:
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
         self.spark = spark
@@ -56,19 +68,24 @@ class _LoadedTable:
 
     def applied_loads(self) -> list[str]:
         """The names of the loads in the table, in the order they were applied."""
-        return [load.name for load in self._loads()]
+        return [load.name for load in self._loads("*")]
 
-    def _loads(self) -> list[_Load]:
-        return list(map(_Load, storage.complete_children(self.spark, self.path)))
+    def has(self, load: str) -> bool:
+        """Whether a load of this name was applied."""
+        return bool(self._loads(_Load.pattern(_checked(load))))
 
-    def _write(self, rows: DataFrame, load: _Load, *more_columns: str) -> None:
-        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        writer = storage.marking_writer(rows.selectExpr(*typed, *more_columns))
-        writer.parquet(f"{self.path}/{load.folder}")
+    def _loads(self, pattern: str) -> list[_Load]:
+        markers = storage.matching(self.spark, f"{self.path}/{pattern}/{storage.SUCCESS_MARKER}")
+        return [_Load(marker.split("/")[-2]) for marker in markers]
+
+    def _live_loads(self) -> list[_Load]:
+        """The last full load and those after it, whose numbers are in its thousand or the next."""
+        first = max((load.number for load in self._loads(_Load.pattern(kind="full"))), default=0)
+        thousands = ",".join(f"{first // 1000 + later:07d}" for later in (0, 1))
+        return [load for load in self._loads(f"{{{thousands}}}*") if load.number >= first]
 
-    def _scan(self, loads: Sequence[_Load], columns: Mapping[str, str]) -> DataFrame:
-        folders = (f"{self.path}/{load.folder}" for load in loads)
-        return self.spark.read.schema(ddl(columns)).parquet(*folders)
+    def _typed(self, rows: DataFrame, names: Iterable[str]) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({name} AS {self.columns[name]}) {name}" for name in names))
 
 
 class RowTable(_LoadedTable):
@@ -76,29 +93,38 @@ class RowTable(_LoadedTable):
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add rows, unless this load was applied before."""
-        loads = self._loads()
-        if load not in (each.name for each in loads):
-            self._write(rows, _Load.after(loads, load, is_full=False))
+        if self.has(load):
+            return
+        loads = self._live_loads()
+        if compact := len(loads) >= MAX_LIVE_LOADS:
+            rows = self._typed(rows, self.columns).union(self.read())
+        self._write(rows, _Load.after(loads, load, is_full=compact))
 
     def replace(self, rows: DataFrame, load: str) -> None:
         """Store a new version; readers see the old one until it is whole. Its name may repeat."""
-        self._write(rows, _Load.after(self._loads(), load, is_full=True))
+        self._write(rows, _Load.after(self._live_loads(), load, is_full=True))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._scan(_since_last_full(self._loads()), self.columns)
+        folders = (f"{self.path}/{folder}" for folder in self.folders())
+        return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
 
     def folders(self) -> list[str]:
         """The folders under ``path`` that hold the current rows."""
-        return [load.folder for load in _since_last_full(self._loads())]
+        return [load.folder for load in self._live_loads()]
+
+    def _write(self, rows: DataFrame, load: _Load) -> None:
+        writer = storage.marking_writer(self._typed(rows, self.columns))
+        writer.parquet(f"{self.path}/{load.folder}")
 
 
 class KeyedTable(_LoadedTable):
     """A table with one row per key, in which each load inserts and replaces rows.
 
-    A load writes only the rows it changes, and readers take each key's latest. Every
-    ``compact_every`` loads the whole table is written instead, which bounds the work of reading.
-    Null is a key like any other.
+    Keys are hashed into partitions: as many as the session shuffled into when the first row was
+    stored. A load writes only the rows it changes, and readers take each key's latest from just
+    the partitions they need. A partition that has been changed ``compact_every`` times is written
+    whole when it is next touched. Null is a key like any other.
     """
 
     def __init__(
@@ -115,37 +141,61 @@ class KeyedTable(_LoadedTable):
 
     def upsert(self, rows: DataFrame, load: str) -> None:
         """Insert or replace rows, which must have distinct keys, unless this load was applied."""
-        loads = self._loads()
-        if load in (each.name for each in loads):
+        if self.has(load):
             return
-        compact = len(_since_last_full(loads)) >= self.compact_every
-        if compact:
-            rows = storage.materialize(rows.select(*self.columns))
-            others = lookup_join(self.read(), rows, self.keys, "left_anti", nulls_match=True)
-            rows = rows.unionByName(others)
-        new = _Load.after(loads, load, is_full=compact or not loads)
-        self._write(rows, new, f"{new.number} AS _load")
+        loads, rows = self._live_loads(), self._typed(rows, self.columns)
+        count, folders = self._partitions(loads)
+        new = _Load.after(loads, load, is_full=not 0 < len(loads) < MAX_LIVE_LOADS)
+        due = {part for part in folders if new.is_full or len(folders[part]) >= self.compact_every}
+        if due:
+            rows = storage.materialize(rows)
+            due = due if new.is_full else due & self._touched(rows, count)
+            stored = self._latest([folders[part] for part in due])
+            rows = rows.union(lookup_join(stored, rows, self.keys, "left_anti", nulls_match=True))
+        part = self._partition(count)
+        label = F.concat_ws("-", part, F.lit(f"of-{count}"), F.when(part.isin(due), "whole"))
+        placed = rows.withColumns({"_load": F.lit(new.number), "part": label}).repartition("part")
+        writer = storage.marking_writer(placed.sortWithinPartitions("part", *self.keys))
+        writer.partitionBy("part").parquet(f"{self.path}/{new.folder}")
 
     def merge(self, rows: DataFrame, load: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``combine`` of the new rows together with the stored rows of the same keys."""
-        if load not in self.applied_loads():
+        if not self.has(load):
             rows = storage.materialize(rows)
             self.upsert(combine(rows.unionByName(self.read(keys_of=rows))), load)
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only those whose keys occur in ``keys_of``."""
-        loads = _since_last_full(self._loads())
-        rows = self._scan(loads, {**self.columns, "_load": "int"})
-        if keys_of is not None:
-            wanted = keys_of.select(*self.keys).distinct()
+        count, folders = self._partitions(self._live_loads())
+        if keys_of is None or not folders:
+            return self._latest(list(folders.values()))
+        wanted = self._typed(keys_of, self.keys)
+        touched = self._touched(wanted, count) & folders.keys()
+        return self._latest([folders[part] for part in touched], wanted.distinct())
+
+    def _partition(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(count))
+
+    def _touched(self, rows: DataFrame, count: int) -> set[int]:
+        return {part for (part,) in rows.select(self._partition(count)).distinct().collect()}
+
+    def _partitions(self, loads: Sequence[_Load]) -> tuple[int, dict[int, list[str]]]:
+        """The number of partitions, and the folders of each since it was last written whole."""
+        count, folders = int(self.spark.conf.get("spark.sql.shuffle.partitions")), {}
+        for load in loads:
+            for folder in storage.matching(self.spark, f"{self.path}/{load.folder}/part=*"):
+                part, _, total, *whole = folder.rpartition("=")[2].split("-")
+                earlier = [] if whole else folders.get(int(part), [])
+                count, folders[int(part)] = int(total), [*earlier, folder]
+        return count, folders
+
+    def _latest(self, partitions: list[list[str]], wanted: DataFrame | None = None) -> DataFrame:
+        reader = self.spark.read.schema(ddl({**self.columns, "_load": "int"}))
+        rows = reader.parquet(*(folder for folders in partitions for folder in folders))
+        if wanted is not None:
             rows = lookup_join(rows, wanted, self.keys, "left_semi", nulls_match=True)
-        if len(loads) > 1:
+        if any(len(folders) > 1 for folders in partitions):
             values = ", ".join(name for name in self.columns if name not in self.keys)
             latest = F.expr(f"max_by(struct({values}), _load) AS latest")
             rows = rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
         return rows.selectExpr(*self.columns)
-
-
-def _since_last_full(loads: list[_Load]) -> list[_Load]:
-    start = max((position for position, load in enumerate(loads) if load.is_full), default=0)
-    return loads[start:]

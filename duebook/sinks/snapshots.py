@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,12 +23,8 @@ class Snapshots:
     path: str
 
     def save(self, rows: DataFrame, day: date) -> None:
-        """Replace one day and leave the others alone.
-
-        The day's own folder is overwritten. Spark's dynamic partition overwrite would keep the
-        old rows when the new report has none.
-        """
-        storage.marking_writer(rows).mode("overwrite").parquet(self._folder(day))
+        """Replace one day, even with no rows. The old rows stay until the new are all written."""
+        storage.replace_whole(rows, self._folder(day))
 
     def save_days(self, days: Iterable[date], rows_on: Callable[[date], DataFrame]) -> None:
         """Replace several days side by side."""
@@ -40,11 +36,13 @@ class Snapshots:
 
     def folders(self) -> list[str]:
         """The folders under ``path`` that hold complete days."""
-        return storage.complete_children(self.spark, self.path)
+        in_place = storage.complete_children(self.spark, self.path)
+        waiting = storage.complete_children(self.spark, f"{self.path}/{storage.STANDBY}")
+        return in_place + [f"{storage.STANDBY}/{name}" for name in waiting if name not in in_place]
 
     def days(self) -> list[date]:
         """The days that are complete, oldest first."""
-        return [date.fromisoformat(name.removeprefix(_PARTITION)) for name in self.folders()]
+        return sorted(date.fromisoformat(name.partition(_PARTITION)[2]) for name in self.folders())
 
     def read(self, day: date | None = None, schema: StructType | None = None) -> DataFrame:
         """One day, without opening any other, or else the whole history.
@@ -52,13 +50,19 @@ class Snapshots:
         Passing the saved rows' ``schema`` spares the job that looks it up.
         """
         if day is None:
-            days = self.days()
+            folders = [f"{self.path}/{name}" for name in self.folders()]
         else:
-            days = [day] if storage.is_complete(self.spark, self._folder(day)) else []
-        if not days:
+            folders = [storage.whole_version(self.spark, self._folder(day))]
+        by_parent: dict[str, list[str]] = {}
+        for folder in filter(None, folders):
+            by_parent.setdefault(folder.rpartition("/")[0], []).append(folder)
+        if not by_parent:
             raise IncompleteOutputError(f"{self.path} has no whole snapshot of {day or 'any day'}.")
-        reader = self.spark.read.option("basePath", self.path)
-        return reader.load([self._folder(each) for each in days], "parquet", schema)
+        scans = (
+            self.spark.read.option("basePath", parent).load(days, "parquet", schema)
+            for parent, days in by_parent.items()
+        )
+        return reduce(DataFrame.unionByName, scans)
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{_PARTITION}{day.isoformat()}"

@@ -2,14 +2,17 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from duebook import settings
 
 SUCCESS_MARKER = "_SUCCESS"
+STANDBY = "_standby"
 
+_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -56,14 +59,22 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Hold a setting at a value for the actions of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free each action's shuffle files when it ends, not at some later collection."""
+    return session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -74,7 +85,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder complete, also on clusters where markers are switched off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    return rows.write.option(_MARKER_OPTION, True)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -84,9 +95,74 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def complete_children(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the folders directly under ``path`` whose write ran to its end."""
-    file_system, markers = _locate(spark, f"{path}/*/{SUCCESS_MARKER}")
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+    return [marker.split("/")[-2] for marker in matching(spark, f"{path}/*/{SUCCESS_MARKER}")]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that a glob pattern matches."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(each.getPath().toString() for each in file_system.globStatus(location) or [])
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark reports it: absolute, and with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+class ListedFile(NamedTuple):
+    """A file, with its size in bytes and its modification time in milliseconds."""
+
+    path: str
+    length: int
+    modified: int
+
+
+def files_under(spark: SparkSession, path: str) -> Iterator[ListedFile]:
+    """Every file at or below a path, also those that Spark's readers pass over."""
+    file_system, location = _locate(spark, path)
+    for entry in file_system.listStatus(location):
+        found = entry.getPath().toString()
+        if entry.isDirectory():
+            yield from files_under(spark, found)
+        else:
+            yield ListedFile(found, entry.getLen(), entry.getModificationTime())
+
+
+def write_nothing(spark: SparkSession, path: str) -> None:
+    """Overwrite an output with no files and no marker, so that it no longer counts as written."""
+    writer = spark.range(0).selectExpr("id", "id AS part").write.option(_MARKER_OPTION, False)
+    writer.partitionBy("part").mode("overwrite").parquet(path)
+
+
+def replace_whole(rows: DataFrame, path: str) -> None:
+    """Overwrite a Parquet table so that ``whole_version`` finds one at every moment.
+
+    Where there is an old table, the rows are first written in full to a standby folder beside it.
+    They may therefore be computed from that table.
+    """
+    spark, standby = rows.sparkSession, _standby(path)
+
+    def overwrite(table: DataFrame, target: str) -> None:
+        marking_writer(table).mode("overwrite").parquet(target)
+
+    current = whole_version(spark, path)
+    if current == path:
+        overwrite(rows, standby)
+        rows = spark.read.schema(rows.schema).parquet(standby)
+    overwrite(rows, path)
+    if current:
+        write_nothing(spark, standby)
+
+
+def whole_version(spark: SparkSession, path: str) -> str | None:
+    """Where a table of ``replace_whole`` can be read: at its path or, after a stop, in standby."""
+    return next((each for each in (path, _standby(path)) if is_complete(spark, each)), None)
+
+
+def _standby(path: str) -> str:
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/{STANDBY}/{name}"
 
 
 def _locate(spark: SparkSession, path: str):

@@ -7,13 +7,16 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook import storage
 from duebook.schemas import MONEY, TABLES
 
 RUN_DATE = date(2025, 12, 30)
@@ -144,6 +147,19 @@ def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[No
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_write(number: int) -> Iterator[None]:
+    """Make the write with this number, counted from 1, stop at its first row."""
+    writes, real_writer = count(1), storage.marking_writer
+
+    def writer(rows: DataFrame):
+        stop = f"assert_true(xxhash64({rows.columns[0]}) = 0, 'stopped') IS NULL"
+        return real_writer(rows.checkpoint().where(stop) if next(writes) == number else rows)
+
+    with patch.object(storage, "marking_writer", writer):
+        yield
+
+
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from duebook import storage
 from duebook.schemas import MONEY
+from duebook.sinks import loads
 from duebook.sinks.folder import IncompleteOutputError, OutputFolder
 from duebook.sinks.loads import KeyedTable, RowTable
 from duebook.sinks.snapshots import Snapshots
-from tests.support import assert_same_rows, configured, frame, rows_of
+from tests.support import assert_same_rows, configured, failing_write, frame, rows_of
 
 PAIR = {"key": "string", "value": "bigint"}
 MONDAY, TUESDAY = date(2025, 12, 29), date(2025, 12, 30)
@@ -80,6 +81,25 @@ def test_a_half_written_snapshot_is_not_in_the_history(spark, out, pairs, failin
         history.read(TUESDAY)
 
 
+def test_a_failed_rerun_leaves_the_days_snapshot(spark, out, pairs, failing):
+    history = Snapshots(spark, out.path("history"))
+    history.save(pairs(("good", 1)), MONDAY)
+    with pytest.raises(Exception, match="stopped"):
+        history.save(failing, MONDAY)
+    assert rows_of(history.read(MONDAY)) == [("good", 1, "2025-12-29")]
+    history.save(pairs(("better", 2)), MONDAY)
+    assert rows_of(spark.read.parquet(history.path)) == [("better", 2, "2025-12-29")]
+
+
+def test_a_stop_while_a_day_is_switched_leaves_its_new_rows(spark, out, pairs):
+    history = Snapshots(spark, out.path("history"))
+    history.save_days([MONDAY, TUESDAY], lambda day: pairs(("old", 1)))
+    with failing_write(2), pytest.raises(Exception, match="stopped"):
+        history.save(pairs(("new", 2)), MONDAY)
+    assert history.days() == [MONDAY, TUESDAY]
+    assert rows_of(history.read()) == [("new", 2, "2025-12-29"), ("old", 1, "2025-12-30")]
+
+
 def test_stages_are_recorded_also_when_they_fail(spark, out):
     with out.audit.stage("good") as metrics:
         metrics.update(total=Decimal("9007199254740993.01"), missing=[], path=None)
@@ -128,7 +148,31 @@ def test_merges_survive_stops_repeats_and_compaction(spark, out, pairs, failing)
     assert table.applied_loads() == ["first", "second", "third"]
     expected = [("a", 21), ("quiet", 1), ("second", 1), ("third", 1), (None, 21)]
     assert rows_of(table.read()) == expected
-    assert all("third" in file for file in table.read().inputFiles())
+    (compacted,) = table.read(keys_of=pairs(("a", 0))).inputFiles()
+    assert "third" in compacted
+
+
+def test_a_merge_of_one_key_reads_and_compacts_one_partition(spark, out, pairs):
+    table = KeyedTable(spark, out.path("table"), PAIR, ["key"], compact_every=1)
+    table.upsert(pairs(*((str(n), n) for n in range(200))), "opening")
+    with configured(spark, {"spark.sql.shuffle.partitions": 3}):
+        assert len(table.read(keys_of=pairs(("7", 0))).inputFiles()) == 1
+        table.upsert(pairs(("7", -1)), "change")
+    files = table.read().inputFiles()
+    assert len(files) == 8 and sum("change" in file for file in files) == 1
+    assert dict(rows_of(table.read())) == {str(n): -1 if n == 7 else n for n in range(200)}
+
+
+def test_the_folders_that_a_reader_opens_stay_few(spark, out, pairs, monkeypatch):
+    monkeypatch.setattr(loads, "MAX_LIVE_LOADS", 2)
+    plain = RowTable(spark, out.path("plain"), PAIR)
+    keyed = KeyedTable(spark, out.path("keyed"), PAIR, ["key"])
+    for load in "abcda":
+        plain.append(pairs((load, 1)), load)
+        keyed.upsert(pairs((load, 1)), load)
+    assert rows_of(plain.read()) == rows_of(keyed.read()) == [(load, 1) for load in "abcd"]
+    assert len(plain.folders()) == 2
+    assert len({Path(file).parents[1] for file in keyed.read().inputFiles()}) == 2
 
 
 def session_like(master, checkpoint_dir):
