@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_end, month_of, months_apart
 from duebook.functions.money import cents, from_cents
-from duebook.models.training import (
-    WEIGHT,
-    Examples,
-    at_each_cutoff,
-    fit_pipeline,
-    training_cutoffs,
-    with_features,
-)
+from duebook.models.training import WEIGHT, Examples, fit_pipeline, with_features
 
 MONTHS_AHEAD = 5
 
@@ -58,37 +51,47 @@ def _monthly_cents(installments: DataFrame, units: DataFrame, payments: DataFram
     )
 
 
-def _over_months(amount: str, distance: str) -> str:
-    """SQL for a sum over the months at some distance from the cutoff's own, which is month 0."""
-    return f"sum(if(distancia {distance}, {amount}, 0))"
+def _over_months(amount: str, first: int | None, last: int) -> str:
+    """SQL for a sum over a contract's months, counted from the row's own. None is its first."""
+    start = "UNBOUNDED PRECEDING" if first is None else f"{-first} PRECEDING"
+    months = f"ORDER BY numero NULLS LAST RANGE BETWEEN {start} AND {last} FOLLOWING"
+    return f"coalesce(sum({amount}) OVER (PARTITION BY codigo_proforma {months}), 0)"
 
 
-def _positions(ledger: DataFrame, cutoffs: list[date]) -> DataFrame:
-    """Where each contract stood at each cutoff, with one row for each coming month."""
-    paid = _over_months("pagado", "<= 0")
-    last_three = ", ".join(_over_months("pagado", f"= {month}") for month in (-2, -1, 0))
+def _ledger(contracts: DataFrame, amounts: DataFrame, cutoff: date) -> DataFrame:
+    """A contract's months with amounts, and all from its deed to the cutoff's, which is 0."""
+    signed = contracts.where(F.col("fecha_minuta") <= cutoff)
+    since_signing = F.sequence(months_apart(F.lit(cutoff), "fecha_minuta"), F.lit(0))
+    observed = signed.select(
+        "codigo_proforma", "proyecto", F.explode(since_signing).alias("numero")
+    ).withColumn("corte", F.last_day(F.add_months(F.lit(cutoff), "numero")))
+    numbered = amounts.withColumn("numero", months_apart(F.lit(cutoff), "mes"))
+    return observed.join(numbered, ["codigo_proforma", "numero"], "full")
+
+
+def _positions(ledger: DataFrame) -> DataFrame:
+    """Where each contract stood at each month's end, with one row for each coming month."""
+    paid = _over_months("pagado", None, 0)
+    last_three = ", ".join(_over_months("pagado", month, month) for month in (-2, -1, 0))
     coming = ", ".join(
         f"""struct({month} AS adelanto,
-                   {_over_months("debido", f"= {month}")} AS programado,
-                   {_over_months("debido", f"<= {month}")} - {paid} AS pendiente,
-                   {_over_months("pagado", f"= {month}")} AS cobro_real)"""
+                   {_over_months("debido", month, month)} AS programado,
+                   {_over_months("debido", None, month)} - {paid} AS pendiente,
+                   {_over_months("pagado", month, month)} AS cobro_real)"""
         for month in range(1, MONTHS_AHEAD + 1)
     )
     figures = {
-        "atrasado": _over_months("debido - pagado", "<= 0"),
-        "saldo": f"sum(debido) - {paid}",
-        "vencido_reciente": _over_months("debido", "IN (-1, 0)"),
-        "pagado_reciente": _over_months("pagado", "IN (-1, 0)"),
-        "cobro_al_corte": _over_months("pagado", "= 0"),
+        "atrasado": _over_months("debido - pagado", None, 0),
+        "saldo": f"sum(debido) OVER (PARTITION BY codigo_proforma) - {paid}",
+        "vencido_reciente": _over_months("debido", -1, 0),
+        "pagado_reciente": _over_months("pagado", -1, 0),
+        "cobro_al_corte": _over_months("pagado", 0, 0),
         "ritmo_sostenido": f"least({last_three})",
         "meses": f"array({coming})",
     }
     return (
-        at_each_cutoff(ledger, cutoffs)
-        .where("fecha_minuta <= corte")
-        .withColumn("distancia", months_apart("corte", "mes"))
-        .groupBy("codigo_proforma", "proyecto", "corte")
-        .agg(*(F.expr(value).alias(name) for name, value in figures.items()))
+        ledger.withColumns({name: F.expr(value) for name, value in figures.items()})
+        .where("corte IS NOT NULL")
         .selectExpr("* EXCEPT (meses)", "inline(meses)")
         .selectExpr(
             "*",
@@ -105,22 +108,19 @@ def examples(
     payments: DataFrame,
     cutoff: date,
 ) -> Examples:
-    """One row per project, cutoff and coming month."""
+    """One row per project, month's end up to the cutoff, and coming month."""
     if cutoff != month_end(cutoff):
         raise ValueError(f"Cash is forecast by month, so the cutoff must end one: {cutoff}")
-    ledger = contracts.select("codigo_proforma", "proyecto", "fecha_minuta").join(
-        _monthly_cents(installments, units, payments), "codigo_proforma", "left"
-    )
-    positions = _positions(ledger, [cutoff, *training_cutoffs(cutoff, 31 * MONTHS_AHEAD)])
+    ledger = _ledger(contracts, _monthly_cents(installments, units, payments), cutoff)
     projects = (
-        with_features(positions, _FEATURES)
+        with_features(_positions(ledger), _FEATURES)
         .groupBy("proyecto", "corte", "adelanto")
         .agg(
             *(from_cents(F.sum(name)).alias(name) for name in ("cobro_real", "cobro_al_corte")),
             *((F.sum(name) / 100).alias(name) for name in _FEATURES),
         )
     )
-    return Examples.split(projects, ["proyecto", "adelanto"], cutoff)
+    return Examples.split(projects, cutoff, 31 * MONTHS_AHEAD)
 
 
 def fit(training: DataFrame) -> PipelineModel:

@@ -1,24 +1,30 @@
 """Estimates for the list prices that units lack, which the sales total counts as 0."""
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from itertools import product
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import strip
 from duebook.models.training import with_features
+from duebook.operators.skew import lookup_join
 from duebook.storage import materialize
 
 FOLDS = 4
 
-# The most common projects and types get a price level of their own; rarer ones share the base.
-_MAX_CATEGORIES = 1_000
+# Every value of these gets a price level of its own, from the coarsest to the finest.
+_CATEGORIES = ("tipo", "detalle", "proyecto")
+_CELL = ["pliegue", *_CATEGORIES]
+
+# A level is shrunk toward 0 as if it had so many more units at the base price.
+_PRIOR_UNITS = 1
+_RIDGE = 1e-3
 _SMALLEST_PRICE = 0.01
 
 _MEASURES = {
     "x_techada": "log1p(techada)",
     "x_sin_techada": "techada IS NULL",
-    "x_vivienda": "vivienda",
     "x_vivienda_techada": "if(vivienda, log1p(techada), 0)",
     "x_vivienda_sin_techada": "vivienda AND techada IS NULL",
     "x_libre": "least(coalesce(libre / techada, 0), 2)",
@@ -44,9 +50,9 @@ def _describe(units: DataFrame) -> DataFrame:
         "ln(precio_venta) AS label",
         # Relistings of a unit share a fold, or one would give away the other's price.
         f"pmod(xxhash64(coalesce(codigo, string(id))), {FOLDS}) AS pliegue",
-        """array(concat_ws(':', 'proyecto', codigo_proyecto),
-                 concat_ws(':', 'tipo', tipo),
-                 concat_ws(':', 'detalle', coalesce(tipo_unidad, tipo))) AS categorias""",
+        "tipo",
+        "coalesce(tipo_unidad, tipo) AS detalle",
+        "codigo_proyecto AS proyecto",
         "coalesce(tipo, tipo_unidad) LIKE 'departamento%' AS vivienda",
         "if(area_techada BETWEEN 1 AND 1e6, area_techada, NULL) AS techada",
         "if(area_libre BETWEEN 0 AND 1e6, area_libre, NULL) AS libre",
@@ -63,22 +69,43 @@ def estimate_prices(units: DataFrame) -> DataFrame:
     With no price to learn from, the estimate is one cent.
     """
     described = materialize(_describe(units))
-    categories = CountVectorizer(
-        inputCol="categorias", outputCol="x_categorias", vocabSize=_MAX_CATEGORIES, binary=True
-    )
-    assembler = VectorAssembler(inputCols=["x_categorias", *_MEASURES], outputCol="features")
-    scored = assembler.transform(categories.fit(described).transform(described))
-    priced = scored.where("precio_venta > 0")
-    priced_folds = {row.pliegue for row in priced.select("pliegue").distinct().collect()}
-    estimates = []
-    for fold in range(FOLDS):
-        if priced_folds - {fold}:
-            regression = GeneralizedLinearRegression(regParam=1e-4, predictionCol=f"log_{fold}")
-            scored = regression.fit(priced.where(f"pliegue != {fold}")).transform(scored)
-            estimates.append(F.when(F.col("pliegue") == fold, F.exp(f"log_{fold}")))
-    return scored.select(
+    other_folds = F.expr(f"explode(array_remove(sequence(0L, {FOLDS - 1}), pliegue))")
+    training = described.where("precio_venta > 0").withColumn("pliegue", other_folds)
+    by_size = _size_effect(training)
+    levels = _price_levels(training.withColumn("resto", F.col("label") - by_size), described)
+    estimate = F.greatest(F.exp(F.col("nivel") + by_size), F.lit(_SMALLEST_PRICE))
+    return lookup_join(described, levels, _CELL, nulls_match=True).select(
         "unidad_id",
         "precio_venta",
         F.expr("coalesce(precio_venta, 0) <= 0 AS sin_precio"),
-        F.coalesce(*estimates, F.lit(_SMALLEST_PRICE)).alias("precio_estimado"),
+        estimate.alias("precio_estimado"),
+    )
+
+
+def _size_effect(training: DataFrame) -> Column:
+    """Each fold's regression on the measures, among units of the same project and type."""
+    pairs = product(_MEASURES, [*_MEASURES, "label"])
+    sums = {f"suma_{n}": F.covar_pop(*pair) * F.count("*") for n, pair in enumerate(pairs)}
+    within = training.groupBy(_CELL).agg(*(value.alias(name) for name, value in sums.items()))
+    effects = []
+    for fold, *scatter in within.groupBy("pliegue").sum(*sums).collect():
+        matrix = np.reshape(scatter, (len(_MEASURES), -1))
+        slopes = np.linalg.solve(matrix[:, :-1] + _RIDGE * np.eye(len(matrix)), matrix[:, -1])
+        effect = sum(F.col(name) * slope for name, slope in zip(_MEASURES, slopes.tolist()))
+        effects.append(F.when(F.col("pliegue") == fold, effect))
+    return F.coalesce(*effects, F.lit(0.0))
+
+
+def _price_levels(training: DataFrame, described: DataFrame) -> DataFrame:
+    """For every cell that has units: its fold's base plus the effect of each of its categories."""
+    both = training.select(*_CELL, "resto").union(described.selectExpr(*_CELL, "NULL"))
+    cells = materialize(
+        both.groupBy(_CELL).agg(F.count("resto").alias("n"), F.sum("resto").alias("resto"))
     )
+    base = cells.groupBy("pliegue").agg(F.expr("try_divide(sum(resto), sum(n)) AS nivel"))
+    cells = lookup_join(cells, base, ["pliegue"])
+    effect = F.expr(f"coalesce(sum(resto - n * nivel) / (sum(n) + {_PRIOR_UNITS}), 0) AS efecto")
+    for keys in (["pliegue", category] for category in _CATEGORIES):
+        cells = lookup_join(cells, cells.groupBy(keys).agg(effect), keys, nulls_match=True)
+        cells = materialize(cells.withColumn("nivel", F.expr("nivel + efecto")).drop("efecto"))
+    return cells.select(*_CELL, "nivel")

@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from duebook.models.standing import ARREARS_DAYS, HORIZON_DAYS, standing_at
-from duebook.models.training import Examples, fit_pipeline, training_cutoffs, with_features
+from duebook.models.training import Examples, fit_pipeline, with_features
 
 _FEATURES = {
     "x_antiguedad": "log1p(n_vencidas)",
@@ -26,11 +26,11 @@ _FEATURES = {
 
 def examples(settlement: DataFrame, cutoff: date) -> Examples:
     """Contracts with a past and a coming installment that are at most 30 days behind."""
-    cutoffs = [cutoff, *training_cutoffs(cutoff, HORIZON_DAYS + ARREARS_DAYS + 1)]
-    in_good_standing = standing_at(settlement, cutoffs).where(
+    in_good_standing = standing_at(settlement, cutoff).where(
         f"n_vencidas > 0 AND coalesce(plazo_impaga, 0) >= -{ARREARS_DAYS}"
     )
-    return Examples.split(with_features(in_good_standing, _FEATURES), ["codigo_proforma"], cutoff)
+    outcome_days = HORIZON_DAYS + ARREARS_DAYS + 1
+    return Examples.split(with_features(in_good_standing, _FEATURES), cutoff, outcome_days)
 
 
 def fit(training: DataFrame) -> PipelineModel:

@@ -1,22 +1,26 @@
 """Four segments of payment behavior, from the most punctual (1) to the furthest behind (4)."""
 
 from datetime import date
-from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.concurrency import run_together
-from duebook.models.training import SEED, Examples, in_fixed_order
+from duebook.models.training import SEED, Examples
+from duebook.storage import materialize
 
 SEGMENTS = 4
 TRAITS = ("mora_media", "puntualidad", "cobertura")
 
+# A contract's coordinates, each with the grid cells per unit. The calendar keeps the first below
+# 16 and the others are shares, so there are at most 420,000 cells however many contracts.
+_CELLS_PER_UNIT = {"log_mora": 10, "puntualidad": 50, "cobertura": 50}
+
 # K-means can settle in a poor grouping, so the best of several starts is kept.
-_STARTS = 3
+_STARTS = 8
+_MAX_STEPS = 200
 
 
 def examples(settlement: DataFrame, run_date: date) -> Examples:
@@ -31,29 +35,57 @@ def examples(settlement: DataFrame, run_date: date) -> Examples:
             F.expr("count(fecha_cubierta) / count(*) AS cobertura"),
         )
     )
-    traits = in_fixed_order(traits, ["codigo_proforma"])
+    traits = materialize(traits)
     return Examples(training=traits, current=traits)
 
 
 def fit(training: DataFrame) -> PipelineModel:
-    """K-means on standardized traits. The model holds the scaling, centers and numbering."""
-    if training.isEmpty():
+    """K-means on standardized traits. The model holds the scaling, centers and numbering.
+
+    One pass sums all contracts into a fine grid, and its cells are clustered by their weights and
+    means. Starts are drawn from the sorted cells, so partitioning has no bearing on the model.
+    """
+    grid = [F.floor(F.col(name) * cells) for name, cells in _CELLS_PER_UNIT.items()]
+    means = [F.round(F.avg(name), 9) for name in (*_CELLS_PER_UNIT, "mora_media")]
+    summary = training.groupBy(grid).agg(F.count("*"), *means).collect()
+    if not summary:
         return PipelineModel([SQLTransformer(statement="SELECT *, 1 AS segmento FROM __THIS__")])
-    scaling = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=["log_mora", "puntualidad", "cobertura"], outputCol="rasgos"),
-            StandardScaler(inputCol="rasgos", outputCol="features", withMean=True),
-        ]
-    ).fit(training)
-    points = scaling.transform(training)
-    starts = (KMeans(k=SEGMENTS, maxIter=100, tol=2e-3, seed=SEED + n) for n in range(_STARTS))
-    fits = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    arrears = dict(best.transform(points).groupBy("prediction").avg("mora_media").collect())
-    ranking = sorted(range(SEGMENTS), key=lambda cluster: arrears.get(cluster, float("inf")))
-    number = f"int(array_position(array({', '.join(map(str, ranking))}), prediction))"
-    numbering = SQLTransformer(statement=f"SELECT *, {number} AS segmento FROM __THIS__")
-    return PipelineModel([*scaling.stages, best, numbering])
+    sizes, *coordinates, arrears = np.array(sorted(summary), float).T[len(grid) :]
+    spreads = training.select([F.round(F.stddev_pop(name), 9) for name in _CELLS_PER_UNIT]).first()
+    scales = np.array([spread or 1.0 for spread in spreads])
+    points, random = np.column_stack(coordinates) / scales, np.random.default_rng(SEED)
+    fits = (_k_means(points, sizes, random) for _ in range(_STARTS))
+    _, centers, members = min(fits, key=lambda fitted: fitted[0])
+
+    def distance(center: np.ndarray) -> str:
+        terms = zip(_CELLS_PER_UNIT, scales, center)
+        return " + ".join(f"pow({name} / {scale}D - {at}D, 2)" for name, scale, at in terms)
+
+    ranking = np.argsort(members @ arrears / members.sum(axis=1))
+    distances = f"array({', '.join(map(distance, centers[ranking]))})"
+    nearest = f"int(array_position({distances}, array_min({distances}))) AS segmento"
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {nearest} FROM __THIS__")])
+
+
+def _k_means(
+    points: np.ndarray, sizes: np.ndarray, random: np.random.Generator
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """From a k-means++ start: the cost, the centers, and each point's weight in each cluster."""
+
+    def squared_distances(centers: np.ndarray) -> np.ndarray:
+        return ((centers[:, None] - points) ** 2).sum(axis=2)
+
+    centers, pull = points[:0], sizes
+    while len(centers) < SEGMENTS and pull.any():
+        centers = np.vstack([centers, random.choice(points, p=pull / pull.sum())])
+        pull = sizes * squared_distances(centers).min(axis=0)
+    for _ in range(_MAX_STEPS):
+        nearest = squared_distances(centers).argmin(axis=0)
+        members = (np.unique(nearest)[:, None] == nearest) * sizes
+        previous, centers = centers, members @ points / members.sum(axis=1, keepdims=True)
+        if np.array_equal(previous, centers):
+            break
+    return sizes @ squared_distances(centers).min(axis=0), centers, members
 
 
 def predict(model: PipelineModel, current: DataFrame) -> DataFrame:

@@ -1,53 +1,92 @@
-"""A contract's record of paying, as it looked on given days."""
+"""A contract's record of paying, as it looked at every month's end up to a cutoff."""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.models.training import at_each_cutoff
+from duebook.models.training import at_cutoffs_near, next_cutoff
 
 HORIZON_DAYS = 90
 ARREARS_DAYS = 30
+RECENT_DAYS = 180
 
-_DUE = "plazo <= 0"
-_RECENT = "plazo BETWEEN -180 AND 0"
-_COMING = f"plazo BETWEEN 1 AND {HORIZON_DAYS}"
-
-# ``plazo`` is the days from the cutoff to the due date. ``demora`` is the days from the due date
-# to completion and is null if that came after the cutoff, so nothing here sees the future.
-_STANDING = {
-    "n_vencidas": f"count_if({_DUE})",
-    "n_impagas": f"count_if({_DUE} AND demora IS NULL)",
-    "n_proximas": f"count_if({_COMING})",
-    "n_proximas_abiertas": f"count_if({_COMING} AND demora IS NULL)",
-    "plazo_impaga": "min(plazo) FILTER (WHERE demora IS NULL)",
+_KEY = ["codigo_proforma", "corte"]
+
+# Over recent and coming installments. ``plazo`` is the days from the cutoff to the due date.
+# ``demora`` is the days from the due date to completion, and null if that came after the cutoff.
+_NEARBY = {
+    "n_proximas": "count_if(plazo > 0)",
+    "n_proximas_abiertas": "count_if(plazo > 0 AND demora IS NULL)",
     "plazo_proxima": "min(plazo) FILTER (WHERE plazo > 0)",
-    "mora_media": f"avg(mora) FILTER (WHERE {_DUE})",
-    "mora_reciente": f"avg(mora) FILTER (WHERE {_RECENT})",
-    "mora_maxima": f"max(mora) FILTER (WHERE {_RECENT})",
-    "parte_en_mora": f"avg(int(mora > {ARREARS_DAYS})) FILTER (WHERE {_DUE})",
-    "demora_reciente": "avg(demora) FILTER (WHERE plazo >= -180)",
+    "mora_reciente": "avg(mora) FILTER (WHERE plazo <= 0)",
+    "mora_maxima": "max(mora) FILTER (WHERE plazo <= 0)",
+    "demora_reciente": "avg(demora)",
+    "cae_en_mora": f"max(plazo > 0 AND dias_mora > {ARREARS_DAYS})",
 }
 
+# The three days on which an installment changes its contract's running totals. While it is unpaid,
+# ``dias`` holds minus its due date, and once it is completed, the days that it was late.
+_EVENTS = f"""stack(3,
+    fecha_vcto, 1, tardia, -tardia * unix_date(fecha_vcto), 0, NULL,
+    fecha_cubierta, 0, -tardia, tardia * unix_date(fecha_cubierta), 0, fecha_vcto,
+    fecha_vcto + {ARREARS_DAYS + 1}, 0, 0, 0, morosa, NULL
+) AS (dia, vencidas, impagas, dias, morosas, cubre)"""
+_TOTALS = ("vencidas", "impagas", "dias", "morosas")
+
 
-def standing_at(settlement: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """One row per cutoff and contract that has an installment due in the ``HORIZON_DAYS`` after.
+def standing_at(settlement: DataFrame, cutoff: date) -> DataFrame:
+    """One row per contract and day (``corte``) with an installment due ``HORIZON_DAYS`` after.
 
-    Collections fill installments in date order, so hiding the completions after a cutoff gives
-    exactly the settlement as it stood then. Only the outcome ``cae_en_mora`` looks further: it
-    says whether one of those coming installments went more than ``ARREARS_DAYS`` unpaid.
+    The days are the cutoff and all month ends before it. Collections fill installments in date
+    order, so hiding later completions gives exactly the settlement as it stood then. Only the
+    outcome ``cae_en_mora`` looks further: it says whether one of those coming installments went
+    more than ``ARREARS_DAYS`` unpaid.
     """
-    seen = at_each_cutoff(settlement, cutoffs).selectExpr(
-        "codigo_proforma",
-        "corte",
-        "dias_mora",
-        "datediff(fecha_vcto, corte) AS plazo",
-        "if(fecha_cubierta <= corte, datediff(fecha_cubierta, fecha_vcto), NULL) AS demora",
-        "greatest(datediff(least(fecha_cubierta, corte), fecha_vcto), 0) AS mora",
+    nearby = (
+        at_cutoffs_near(settlement, "fecha_vcto", HORIZON_DAYS, RECENT_DAYS, cutoff)
+        .selectExpr(
+            *_KEY,
+            "dias_mora",
+            "datediff(fecha_vcto, corte) AS plazo",
+            "if(fecha_cubierta <= corte, datediff(fecha_cubierta, fecha_vcto), NULL) AS demora",
+            "greatest(datediff(least(fecha_cubierta, corte), fecha_vcto), 0) AS mora",
+        )
+        .unionByName(_events(settlement, cutoff), allowMissingColumns=True)
+        .groupBy(_KEY)
+        .agg(
+            *(F.expr(value).alias(name) for name, value in _NEARBY.items()),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in _TOTALS),
+            F.min("cubre").alias("cubre"),
+        )
+    )
+    in_order = Window.partitionBy("codigo_proforma").orderBy(F.asc_nulls_last("corte"))
+    later = in_order.rowsBetween(1, Window.unboundedFollowing)
+    running = {name: F.sum(name).over(in_order) for name in _TOTALS}
+    return (
+        nearby.withColumns({**running, "cubre": F.min("cubre").over(later)})
+        .where("n_proximas > 0")
+        .selectExpr(
+            *_KEY,
+            *_NEARBY,
+            "vencidas AS n_vencidas",
+            "impagas AS n_impagas",
+            "datediff(cubre, corte) AS plazo_impaga",
+            "try_divide(dias + impagas * unix_date(corte), vencidas) AS mora_media",
+            "try_divide(morosas, vencidas) AS parte_en_mora",
+        )
+    )
+
+
+def _events(settlement: DataFrame, cutoff: date) -> DataFrame:
+    """Changes by the first ``corte`` that sees them; null if they come later or never."""
+    delay = "datediff(fecha_cubierta, fecha_vcto)"
+    return (
+        settlement.selectExpr(
+            "*",
+            f"int(coalesce({delay} > 0, true)) AS tardia",
+            f"int(coalesce({delay} > {ARREARS_DAYS}, true)) AS morosa",
+        )
+        .selectExpr("codigo_proforma", _EVENTS)
+        .withColumn("corte", next_cutoff(F.col("dia"), cutoff))
     )
-    outcome = f"max({_COMING} AND dias_mora > {ARREARS_DAYS}) AS cae_en_mora"
-    figures = (f"{value} AS {name}" for name, value in _STANDING.items())
-    standing = seen.groupBy("codigo_proforma", "corte").agg(*map(F.expr, (*figures, outcome)))
-    return standing.where("n_proximas > 0")

@@ -1,5 +1,6 @@
 """How many days will pass until an active contract's next payment."""
 
+import math
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -8,14 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.models.standing import HORIZON_DAYS, standing_at
-from duebook.models.training import (
-    SEED,
-    Examples,
-    at_each_cutoff,
-    fit_pipeline,
-    training_cutoffs,
-    with_features,
-)
+from duebook.models.training import SEED, Examples, at_cutoffs_near, fit_pipeline, with_features
 
 _FEATURES = {
     "x_plazo_proxima": "plazo_proxima",
@@ -29,15 +23,17 @@ _FEATURES = {
     "x_dias_con_pago": "n_dias_con_pago",
 }
 
+# Bins for days and counts, on both sides of 0. They widen where a day matters less.
+_STEPS = (1, 2, 3, 4, 6, 9, 12, 15, 18, 21, 24, 27, 30, 35, 40, 50, 60, 75, 90, 120, math.inf)
+_BIN_EDGES = sorted([0, *_STEPS, *(-step for step in _STEPS)])
+
 
 def examples(settlement: DataFrame, collections: DataFrame, cutoff: date) -> Examples:
     """Contracts that paid in the last 90 days and have an installment due in the next 90."""
-    cutoffs = [cutoff, *training_cutoffs(cutoff, HORIZON_DAYS)]
     paying_days = collections.select("codigo_proforma", "fecha_pago").distinct()
     rhythm = (
-        at_each_cutoff(paying_days, cutoffs)
+        at_cutoffs_near(paying_days, "fecha_pago", HORIZON_DAYS, HORIZON_DAYS - 1, cutoff)
         .withColumn("dia", F.datediff("fecha_pago", "corte"))
-        .where(F.col("dia").between(1 - HORIZON_DAYS, HORIZON_DAYS))
         .groupBy("codigo_proforma", "corte")
         .agg(
             F.expr("count_if(dia <= 0) AS n_dias_con_pago"),
@@ -46,22 +42,28 @@ def examples(settlement: DataFrame, collections: DataFrame, cutoff: date) -> Exa
         )
         .where("n_dias_con_pago > 0")
     )
-    standing = standing_at(settlement, cutoffs).drop("cae_en_mora")
+    standing = standing_at(settlement, cutoff).drop("cae_en_mora")
     active = standing.join(rhythm, ["codigo_proforma", "corte"])
-    return Examples.split(with_features(active, _FEATURES), ["codigo_proforma"], cutoff)
+    return Examples.split(with_features(active, _FEATURES), cutoff, HORIZON_DAYS)
 
 
 def fit(training: DataFrame) -> PipelineModel:
-    """A random forest: whether the next due date or an old one matters depends on the payer."""
+    """A forest: whether the next due date or an old one matters depends on the payer.
+
+    Its trees differ by the features they may try. Every tree sees all rows, in fixed bins, so
+    nothing is drawn by position and the model is the same under any partitioning.
+    """
     estimator = RandomForestRegressor(
         labelCol="dias_reales",
         numTrees=20,
         maxDepth=7,
-        minInstancesPerNode=5,
-        featureSubsetStrategy="0.6",
+        maxBins=len(_BIN_EDGES),
+        minInstancesPerNode=10,
+        featureSubsetStrategy="0.4",
+        bootstrap=False,
         seed=SEED,
     )
-    return fit_pipeline(estimator, training, list(_FEATURES), fallback=HORIZON_DAYS / 3)
+    return fit_pipeline(estimator, training, list(_FEATURES), HORIZON_DAYS / 3, _BIN_EDGES)
 
 
 def predict(model: PipelineModel, current: DataFrame) -> DataFrame:

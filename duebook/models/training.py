@@ -5,21 +5,18 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import month_end
-from duebook.operators.skew import shuffle_partitions
-from duebook.storage import materialize
+from duebook.functions.dates import month_end, months_apart
+from duebook.storage import store
 
 SEED = 7
 WEIGHT = "peso"
 
-# Training looks at every second month's end of the two years before the latest usable one.
-_TRAINING_MONTHS_BACK = range(0, 24, 2)
-_FALLBACK_WEIGHT = 1e-3
-_MIN_EXAMPLES_PER_TASK = 5_000
+# A power of two, so that sums of whole outcomes stay exact in any order.
+_FALLBACK_WEIGHT = 2.0**-10
 
 
 @dataclass(frozen=True)
@@ -30,20 +27,14 @@ class Examples:
     current: DataFrame
 
     @classmethod
-    def split(cls, rows: DataFrame, keys: Sequence[str], cutoff: date) -> "Examples":
-        """Compute the rows of all cutoffs (``corte``) once, and divide them."""
-        rows = in_fixed_order(rows, [*keys, "corte"])
-        return cls(rows.where(F.col("corte") < cutoff), rows.where(F.col("corte") == cutoff))
+    def split(cls, rows: DataFrame, cutoff: date, outcome_days: int) -> "Examples":
+        """Compute the rows of all days (``corte``) once, and divide them.
 
-
-def in_fixed_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Store examples in sorted partitions that depend only on the examples.
-
-    Seeded algorithms draw by position, so only then do the same examples give the same model.
-    """
-    rows = materialize(rows)
-    partitions = min(1 + rows.count() // _MIN_EXAMPLES_PER_TASK, shuffle_partitions(rows))
-    return materialize(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
+        Every day is learned from whose outcome, ``outcome_days`` later, was known by the cutoff.
+        """
+        rows, day = store(rows), F.col("corte")
+        known = day <= cutoff - timedelta(days=outcome_days)
+        return cls(rows.where(known), rows.where(day == cutoff))
 
 
 def default_cutoff(run_date: date) -> date:
@@ -51,16 +42,21 @@ def default_cutoff(run_date: date) -> date:
     return month_end(run_date, -6)
 
 
-def training_cutoffs(cutoff: date, outcome_days: int) -> list[date]:
-    """Earlier month ends whose outcomes, ``outcome_days`` later, were known by the cutoff."""
-    latest = month_end(cutoff - timedelta(days=outcome_days - 1), -1)
-    return [month_end(latest, -back) for back in _TRAINING_MONTHS_BACK]
+def next_cutoff(day: Column, cutoff: date) -> Column:
+    """The first day of examples on or after ``day``: an earlier month's end, the cutoff or null."""
+    return F.when(day <= cutoff, F.least(F.last_day(day), F.lit(cutoff)))
 
 
-def at_each_cutoff(rows: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """Repeat rows with each cutoff in ``corte``. Aggregate next, before anything is shuffled."""
-    listed = ", ".join(f"DATE '{cutoff}'" for cutoff in cutoffs)
-    return rows.selectExpr("*", f"explode(array({listed})) AS corte")
+def at_cutoffs_near(rows: DataFrame, day: str, before: int, after: int, cutoff: date) -> DataFrame:
+    """Repeat each row, in ``corte``, with the days of examples in a span of days around its own.
+
+    The span bounds the copies, however long the history. Aggregate next, before any shuffle.
+    """
+    first, last = F.date_sub(day, before), F.least(F.date_add(day, after), F.lit(cutoff))
+    months = F.sequence(F.lit(0), months_apart(first, last))
+    days = F.transform(months, lambda n: F.least(F.last_day(F.add_months(first, n)), F.lit(cutoff)))
+    repeated = rows.where(first <= last).withColumn("corte", F.explode(days))
+    return repeated.where(F.col("corte") <= last)
 
 
 def with_features(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
@@ -70,12 +66,17 @@ def with_features(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
 
 
 def fit_pipeline(
-    estimator: Estimator, rows: DataFrame, features: Sequence[str], fallback: float
+    estimator: Estimator,
+    rows: DataFrame,
+    features: Sequence[str],
+    fallback: float,
+    bin_edges: Sequence[float] = (),
 ) -> PipelineModel:
     """Fit an estimator on feature columns, with the weights in ``WEIGHT`` if there are any.
 
     One almost weightless row with the outcome ``fallback`` joins the examples. A portfolio too
     young to have any then gets a model that predicts that value, instead of a failed job.
+    With ``bin_edges``, the estimator sees each feature as the category of its bin.
     """
     label = estimator.getLabelCol()
     weight = WEIGHT if WEIGHT in rows.columns else f"1D AS {WEIGHT}"
@@ -83,5 +84,9 @@ def fit_pipeline(
     neutral = rows.sparkSession.range(0, 1, 1, 1).selectExpr(
         *("0D" for _ in features), f"double({fallback})", f"double({_FALLBACK_WEIGHT})"
     )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, estimator.setWeightCol(WEIGHT)]).fit(examples.union(neutral))
+    stages, inputs = [], list(features)
+    if bin_edges:
+        inputs, splits = [f"{name}_tramo" for name in features], [bin_edges] * len(features)
+        stages.append(Bucketizer(inputCols=list(features), outputCols=inputs, splitsArray=splits))
+    stages += [VectorAssembler(inputCols=inputs, outputCol="features")]
+    return Pipeline(stages=[*stages, estimator.setWeightCol(WEIGHT)]).fit(examples.union(neutral))

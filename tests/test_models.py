@@ -1,19 +1,31 @@
 """The models on held-out outcomes. Who is scored, and the outcomes, are checked against SQL."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
+from itertools import product
+from operator import itemgetter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from duebook.functions.dates import month_end
 from duebook.models import cashflow, prices, risk, timing, training
+from duebook.models.standing import standing_at
 from duebook.plans import forecasts
 from duebook.plans.definitions import definitions
 from duebook.plans.inputs import Inputs
 from tests.awkward import awkward_folder
-from tests.support import assert_same_rows, data_folder, raw_frame, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    configured,
+    data_folder,
+    frame,
+    raw_frame,
+    rows_of,
+    run_sql,
+)
 
 CUTOFF = date(2025, 6, 30)
 
@@ -87,9 +99,53 @@ def test_payments_after_the_cutoff_change_nothing_but_its_outcomes(spark, sample
 
 
 @pytest.mark.parametrize("outcome_days", [90, 91, 92, 121, 155])
-def test_training_outcomes_end_by_the_cutoff(outcome_days):
-    waited = (CUTOFF - max(training.training_cutoffs(CUTOFF, outcome_days))).days
-    assert outcome_days <= waited < outcome_days + 31
+def test_training_outcomes_end_by_the_cutoff(spark, outcome_days):
+    days = spark.range(40).selectExpr(f"last_day(add_months('{CUTOFF}', -id)) AS corte")
+    used = training.Examples.split(days, CUTOFF, outcome_days).training
+    first, last = used.selectExpr("min(corte)", "max(corte)").first()
+    assert outcome_days <= (CUTOFF - last).days < outcome_days + 31
+    assert first == date(2022, 3, 31)
+
+
+@pytest.mark.parametrize("cutoff", [CUTOFF, date(2025, 6, 12)])
+def test_running_totals_equal_each_days_own_view(spark, cutoff):
+    draw, rows = random.Random(1), []
+    for _ in range(90):
+        due = date(2021, 1, 1) + timedelta(draw.randrange(1900))
+        covered = draw.choice([None, *(due + timedelta(n) for n in (-400, 0, 1, 30, 31, 200))])
+        rows.append((draw.choice("ABC"), due, covered, 0))
+    columns = {"codigo_proforma": "string", "fecha_vcto": "date", "fecha_cubierta": "date"}
+    found = standing_at(frame(spark, columns | {"dias_mora": "bigint"}, rows), cutoff).collect()
+
+    expected = {}
+    for code, day in product("ABC", [cutoff, *(month_end(cutoff, -n) for n in range(1, 70))]):
+        own = [(due, on if on and on <= day else None) for c, due, on, _ in rows if c == code]
+        late = [max(((on or day) - due).days, 0) for due, on in own if due <= day]
+        if coming := sum(0 < (due - day).days <= 90 for due, _ in own):
+            unpaid = min(((due - day).days for due, on in own if not on), default=None)
+            means = (np.mean(late), np.mean(np.greater(late, 30))) if late else (None, None)
+            expected[code, day] = pytest.approx((coming, len(late), unpaid, *means))
+    figures = itemgetter("n_proximas", "n_vencidas", "plazo_impaga", "mora_media", "parte_en_mora")
+    assert {(row.codigo_proforma, row.corte): figures(row) for row in found} == expected
+
+
+@pytest.mark.parametrize("job", [forecasts.days_to_payment_model, forecasts.payer_segments])
+def test_predictions_do_not_depend_on_partitioning(spark, sample_dir, job):
+    def predictions(partitions):
+        unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+        with configured(spark, {"spark.sql.shuffle.partitions": partitions, **unmerged}):
+            return job(spark, sample_dir).toArrow()
+
+    assert_same_rows(predictions(2), predictions(16))
+
+
+def test_each_of_very_many_projects_gets_its_own_price_level(spark):
+    units = [
+        {"codigo_proyecto": f"P{n // 16}", "precio_venta": 100_000 + 50_000 * (n // 16 % 2)}
+        for n in range(1500 * 16)
+    ]
+    estimates = prices.estimate_prices(raw_frame(spark, "unidades", units))
+    assert estimates.where("abs(precio_estimado / precio_venta - 1) > 0.08").isEmpty()
 
 
 def test_saved_models_score_as_they_did_when_trained(spark, sample_dir, out, monkeypatch):
