@@ -27,10 +27,10 @@ extras AS (
         codigo,
         CASE WHEN is_parking THEN nombre END AS parking_name,
         CASE WHEN is_parking THEN precio_venta END AS parking_price,
-        CASE WHEN is_parking THEN ' + estacionamiento' END AS parking_label,
+        is_parking,
         CASE WHEN is_storage THEN nombre END AS storage_name,
         CASE WHEN is_storage THEN precio_venta END AS storage_price,
-        CASE WHEN is_storage THEN ' + deposito' END AS storage_label
+        is_storage
     FROM kinds
 ),
 
@@ -54,14 +54,13 @@ sales AS (
         coalesce(slot1.parking_price, slot2.parking_price) AS precio_estacionamiento_proforma,
         coalesce(slot1.storage_name, slot2.storage_name) AS codigo_deposito_proforma,
         coalesce(slot1.storage_price, slot2.storage_price) AS precio_deposito_proforma,
-        coalesce(
-            'depa' || nullif(
-                coalesce(slot1.parking_label, slot2.parking_label, '')
-                || coalesce(slot1.storage_label, slot2.storage_label, ''),
-                ''
-            ),
-            'departamento solo'
-        ) AS tipo_compra
+        CASE
+            WHEN (slot1.is_parking OR slot2.is_parking) AND (slot1.is_storage OR slot2.is_storage)
+                THEN 'depa + estacionamiento + deposito'
+            WHEN (slot1.is_parking OR slot2.is_parking) THEN 'depa + estacionamiento'
+            WHEN (slot1.is_storage OR slot2.is_storage) THEN 'depa + deposito'
+            ELSE 'departamento solo'
+        END AS tipo_compra
     FROM apartment_steps AS deed
     LEFT JOIN unidades AS apartment ON apartment.codigo = deed.codigo_unidad
     LEFT JOIN proyectos AS project ON project.codigo = deed.codigo_proyecto

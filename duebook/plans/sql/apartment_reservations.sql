@@ -1,5 +1,5 @@
 -- Reservations of apartments, in any state.
 SELECT *
 FROM procesos
-WHERE regexp_full_match(lower(nombre), 'separaci[oó]n')
-    AND regexp_full_match(tipo_unidad_principal, 'departamento (flat|duplex)')
+WHERE lower(nombre) IN ('separación', 'separacion')
+    AND tipo_unidad_principal IN ('departamento flat', 'departamento duplex')

@@ -3,7 +3,7 @@ WITH called_off AS (
     SELECT codigo_proforma FROM procesos WHERE estado IN ('Anulado', 'Desistido')
     EXCEPT
     SELECT codigo_proforma FROM procesos
-    WHERE estado = 'Activo' AND regexp_full_match(lower(nombre), 'venta|separaci[oó]n')
+    WHERE estado = 'Activo' AND lower(nombre) IN ('separación', 'separacion', 'venta')
 ),
 candidates AS (
     SELECT codigo_proforma, 'sobrepago' AS motivo, precio FROM contract_book WHERE precio > 0

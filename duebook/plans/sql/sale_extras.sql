@@ -16,7 +16,11 @@ SELECT
     coalesce(parking[1].precio_venta, parking[2].precio_venta) AS precio_estacionamiento_proforma,
     coalesce(storage[1].nombre, storage[2].nombre) AS codigo_deposito_proforma,
     coalesce(storage[1].precio_venta, storage[2].precio_venta) AS precio_deposito_proforma,
-    if(len(parking || storage) = 0, 'departamento solo', 'depa')
-        || if(len(parking) > 0, ' + estacionamiento', '')
-        || if(len(storage) > 0, ' + deposito', '') AS tipo_compra
+    CASE
+        WHEN len(parking) > 0 AND len(storage) > 0
+            THEN 'depa + estacionamiento + deposito'
+        WHEN len(parking) > 0 THEN 'depa + estacionamiento'
+        WHEN len(storage) > 0 THEN 'depa + deposito'
+        ELSE 'departamento solo'
+    END AS tipo_compra
 FROM matched

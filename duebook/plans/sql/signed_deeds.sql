@@ -6,5 +6,5 @@ SELECT
     estado = 'Activo' AND year(fecha_fin) >= 2022 AS en_cartera
 FROM procesos
 WHERE lower(nombre) = 'venta'
-    AND regexp_full_match(tipo_unidad_principal, 'departamento (flat|duplex)')
+    AND tipo_unidad_principal IN ('departamento flat', 'departamento duplex')
     AND fecha_fin IS NOT NULL

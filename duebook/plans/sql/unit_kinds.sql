@@ -2,8 +2,12 @@
 SELECT
     *,
     CASE
-        WHEN regexp_full_match(lower(tipo_unidad), 'estacionamiento (simple|doble|con dep[oó]sito)')
-            THEN 'estacionamiento'
-        WHEN regexp_full_match(lower(tipo_unidad), 'dep[oó]sito') THEN 'deposito'
+        WHEN lower(tipo_unidad) IN (
+            'estacionamiento simple',
+            'estacionamiento doble',
+            'estacionamiento con depósito',
+            'estacionamiento con deposito'
+        ) THEN 'estacionamiento'
+        WHEN lower(tipo_unidad) IN ('depósito', 'deposito') THEN 'deposito'
     END AS clase
 FROM unidades

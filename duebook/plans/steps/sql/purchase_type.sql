@@ -1,8 +1,10 @@
 SELECT
     proceso_id, codigo_proforma, clase_1, clase_2,
-    if(
-        coalesce(clase_1, clase_2) IS NULL,
-        'departamento solo',
-        'depa + ' || array_to_string(list_reverse_sort(list_distinct([clase_1, clase_2])), ' + ')
-    ) AS tipo_compra
+    CASE
+        WHEN 'estacionamiento' IN (clase_1, clase_2) AND 'deposito' IN (clase_1, clase_2)
+            THEN 'depa + estacionamiento + deposito'
+        WHEN 'estacionamiento' IN (clase_1, clase_2) THEN 'depa + estacionamiento'
+        WHEN 'deposito' IN (clase_1, clase_2) THEN 'depa + deposito'
+        ELSE 'departamento solo'
+    END AS tipo_compra
 FROM join_extra_units
