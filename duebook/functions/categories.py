@@ -28,6 +28,7 @@ APARTMENT, PARKING, STORAGE = "departamento", "estacionamiento", "deposito"
 # The largest debts that still have low and medium collection priority.
 LOW_PRIORITY_LIMIT = 5_000
 MEDIUM_PRIORITY_LIMIT = 20_000
+PRIORITY_LIMITS = (LOW_PRIORITY_LIMIT, MEDIUM_PRIORITY_LIMIT)
 
 # Arrears bands with their last day overdue, and the band beyond them.
 ARREARS_BANDS = {"vigente": 0, "1-30": 30, "31-60": 60, "61-90": 90}

@@ -1,6 +1,6 @@
 """Bring a source whose headers and types drift into the shape that the reports expect."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,12 +34,15 @@ def missing_columns(rows: DataFrame, required: Iterable[str]) -> list[str]:
 
 
 def conform(
-    rows: DataFrame, types: Mapping[str, str], defaults: Mapping[str, object] | None = None
+    rows: DataFrame,
+    types: Mapping[str, str],
+    defaults: Mapping[str, object] | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Give the named columns their types, and leave the others alone.
 
     An absent column is added with its default, or as null. A value that cannot be read in its
-    type becomes null.
+    type becomes null. ``date_formats`` are patterns to try after the usual two.
     """
     present = dict(rows.dtypes)
     changes = {}
@@ -47,13 +50,13 @@ def conform(
         if name not in present:
             changes[name] = F.lit((defaults or {}).get(name)).cast(wanted)
         elif present[name] != wanted:
-            changes[name] = _convert(F.col(name), present[name], wanted)
+            changes[name] = _convert(F.col(name), present[name], wanted, date_formats)
     return rows.withColumns(changes) if changes else rows
 
 
-def _convert(value: Column, actual: str, wanted: str) -> Column:
+def _convert(value: Column, actual: str, wanted: str, date_formats: Sequence[str]) -> Column:
     if actual == "string" and wanted == "date":
-        return parse_date(value)
+        return parse_date(value, date_formats)
     if actual == "string" and wanted == MONEY:
         return parse_amount(value)
     return value.try_cast(wanted)

@@ -5,10 +5,12 @@ way. ``prorated_item_debt`` is the bridge between them. All functions take payme
 key, so a contract with very many payments is one row by the time it reaches a join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.categories import APARTMENT, PARKING, STORAGE, priority
+from duebook.functions.categories import APARTMENT, PARKING, PRIORITY_LIMITS, STORAGE, priority
 from duebook.functions.display import show_money, show_percent
 from duebook.functions.money import balance, or_zero, outstanding, progress, prorate, total
 from duebook.functions.text import is_blank
@@ -49,7 +51,9 @@ def with_sale_defaults(sales: DataFrame) -> DataFrame:
     )
 
 
-def contract_debt(sales: DataFrame, paid: DataFrame) -> DataFrame:
+def contract_debt(
+    sales: DataFrame, paid: DataFrame, priority_limits: Sequence[int] = PRIORITY_LIMITS
+) -> DataFrame:
     """Add to each sale what was paid, the debt, the fraction paid and the priority.
 
     Every copy of a repeated sale is credited with all of its contract's payments.
@@ -61,7 +65,7 @@ def contract_debt(sales: DataFrame, paid: DataFrame) -> DataFrame:
         {
             "deuda_pendiente": debt,
             "avance_pct": progress("total_pagado", "precio_total_venta"),
-            "prioridad": priority(debt),
+            "prioridad": priority(debt, *priority_limits),
         }
     )
 

@@ -46,6 +46,15 @@ def book_as_of(contracts: DataFrame, paid_by_day: DataFrame, day: date) -> DataF
     return report_as_of(as_sales, paid_by_day, day)
 
 
+def _kind_of_change(paid_before: str, debt_before: str) -> str:
+    """SQL for what a new contract, or a different paid total, means to a collector."""
+    return f"""CASE WHEN deuda_hoy > 0 AND coalesce({debt_before}, 0) = 0 THEN 'nuevo_deudor'
+                    WHEN {debt_before} IS NULL THEN 'nuevo_sin_deuda'
+                    WHEN {debt_before} > 0 AND deuda_hoy = 0 THEN 'saldado'
+                    WHEN pagado_hoy > {paid_before} THEN 'pago_recibido'
+                    ELSE 'reversion' END"""
+
+
 def debt_changes(yesterday: DataFrame, today: DataFrame) -> DataFrame:
     """Contracts that are new or whose paid total moved between two days of ``book_as_of``."""
     before = yesterday.selectExpr(
@@ -59,11 +68,7 @@ def debt_changes(yesterday: DataFrame, today: DataFrame) -> DataFrame:
             "codigo_proforma",
             "proyecto",
             "asesor",
-            """CASE WHEN deuda_hoy > 0 AND coalesce(deuda_ayer, 0) = 0 THEN 'nuevo_deudor'
-                    WHEN deuda_ayer IS NULL THEN 'nuevo_sin_deuda'
-                    WHEN deuda_ayer > 0 AND deuda_hoy = 0 THEN 'saldado'
-                    WHEN pagado_hoy > pagado_ayer THEN 'pago_recibido'
-                    ELSE 'reversion' END AS cambio""",
+            f"{_kind_of_change('pagado_ayer', 'deuda_ayer')} AS cambio",
             "pagado_ayer",
             "pagado_hoy",
             "deuda_ayer",
@@ -72,6 +77,35 @@ def debt_changes(yesterday: DataFrame, today: DataFrame) -> DataFrame:
     )
 
 
+def report_changes(earlier: DataFrame, today: DataFrame, earlier_day: date) -> DataFrame:
+    """Every contract of two contract reports, with both days' figures and what happened between.
+
+    Of the copies of a repeated sale, the one with the greatest debt speaks for the contract.
+    """
+
+    def figures(report: DataFrame, suffix: str) -> DataFrame:
+        worst = F.expr("max(struct(deuda_pendiente, total_pagado, prioridad)) AS fila")
+        by_contract = report.dropna(subset=CONTRACT_KEY).groupBy(*CONTRACT_KEY).agg(worst)
+        names = (f"{name}_{suffix}" for name in ("deuda", "pagado", "prioridad"))
+        return by_contract.select(*CONTRACT_KEY, "fila.*").toDF(*CONTRACT_KEY, *names)
+
+    both = figures(earlier, "antes").join(figures(today, "hoy"), "codigo_proforma", "full")
+    return both.selectExpr(
+        "codigo_proforma",
+        f"DATE '{earlier_day}' AS fecha_anterior",
+        f"""CASE WHEN deuda_hoy IS NULL THEN 'retirado'
+                 WHEN pagado_hoy = pagado_antes AND deuda_hoy = deuda_antes THEN 'sin_cambio'
+                 WHEN pagado_hoy = pagado_antes THEN 'ajuste'
+                 ELSE {_kind_of_change("pagado_antes", "deuda_antes")} END AS cambio""",
+        "pagado_antes",
+        "pagado_hoy",
+        "deuda_antes",
+        "deuda_hoy",
+        "prioridad_antes",
+        "prioridad_hoy",
+    )
+
+
 def _debt_steps(contracts: DataFrame, payments: DataFrame, *, monthly: bool) -> DataFrame:
     """A contract's debt at the end of its first day or month, and of each later one with loads.
 

@@ -4,6 +4,7 @@ A payment's ``nivel`` says what it pays for: the whole contract (``contrato``: n
 is filled), one item (``item``: both are) or nothing that can be told (``incompleto``).
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cache
 
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from duebook.functions.money import or_zero, total
 from duebook.functions.text import is_blank, strip, strip_to_null
 from duebook.operators.columns import conform
-from duebook.operators.skew import lookup_join
 from duebook.schemas import MONEY, TABLES
 
 CONTRACT_KEY = ("codigo_proforma",)
@@ -45,14 +45,16 @@ NO_BANK_REFERENCE = "S/N"
 LEVELS = ("item", "incompleto", "contrato")
 
 
-def type_payments(raw: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+def type_payments(
+    raw: DataFrame, also: tuple[str, ...] = (), date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Clean and classify every raw row, and name its first defect. No row is dropped.
 
     The contract code is left as typed, so a padded code matches no sale. Optional columns may
     be absent; without both item tags, every payment is on the whole contract. ``also`` names
-    further raw columns to keep.
+    further raw columns to keep, and ``date_formats`` further patterns for dates.
     """
-    return _with_typed_values(raw).selectExpr(*TYPED_COLUMNS, *also)
+    return _with_typed_values(raw, date_formats).selectExpr(*TYPED_COLUMNS, *also)
 
 
 def flagged_payments(raw: DataFrame) -> DataFrame:
@@ -61,11 +63,11 @@ def flagged_payments(raw: DataFrame) -> DataFrame:
     return typed.where("defecto IS NOT NULL").selectExpr("_entered.*", "defecto")
 
 
-def _with_typed_values(raw: DataFrame) -> DataFrame:
+def _with_typed_values(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     if not set(ITEM_TAGS) <= set(raw.columns):
         raw = raw.drop(*ITEM_TAGS)
-    values = conform(raw, {**TABLES["pagos"], "fecha_pago": "date"}).withColumns(_cleaned_text())
-    return values.withColumn("defecto", _first_defect())
+    values = conform(raw, {**TABLES["pagos"], "fecha_pago": "date"}, date_formats=date_formats)
+    return values.withColumns(_cleaned_text()).withColumn("defecto", _first_defect())
 
 
 @cache
@@ -103,9 +105,14 @@ def item_payments(payments: DataFrame) -> DataFrame:
     return payments.where("nivel = 'item'")
 
 
+def is_received_by(day: date) -> Column:
+    """Whether a payment is money that had come in by a day: a positive amount of any level."""
+    return F.expr(f"monto_pagado > 0 AND fecha_pago <= DATE '{day}'")
+
+
 def received_by(payments: DataFrame, day: date) -> DataFrame:
-    """Money that had come in by a day: positive amounts of any level, without reversals."""
-    return payments.where(f"monto_pagado > 0 AND fecha_pago <= DATE '{day}'")
+    """Money that had come in by a day, without reversals."""
+    return payments.where(is_received_by(day))
 
 
 def paid_figures() -> list[Column]:
@@ -142,7 +149,11 @@ def paid_per_item(payments: DataFrame) -> DataFrame:
 
 
 def with_paid(rows: DataFrame, totals: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Add ``PAID_COLUMNS`` from per-key totals. Rows without payments get 0, 0 and no date."""
-    return lookup_join(rows, totals.selectExpr(*keys, *PAID_COLUMNS), keys).withColumns(
+    """Add ``PAID_COLUMNS`` from per-key totals. Rows without payments get 0, 0 and no date.
+
+    Sales come partitioned by contract and totals by their keys, so a plain join can reuse both.
+    """
+    joined = rows.join(totals.selectExpr(*keys, *PAID_COLUMNS), list(keys), "left")
+    return joined.select(*(f"`{name}`" for name in rows.columns), *PAID_COLUMNS).withColumns(
         {"total_pagado": or_zero("total_pagado"), "n_pagos": F.zeroifnull("n_pagos")}
     )

@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import days_between, month_of
 from duebook.functions.money import or_zero, outstanding, progress, share, total
 from duebook.functions.text import is_blank
-from duebook.operators.payments import CONTRACT_KEY, received_by
+from duebook.operators.payments import CONTRACT_KEY, is_received_by
 from duebook.operators.sales import is_active, is_apartment_step, is_reservation, is_signed_sale
-from duebook.operators.skew import WHOLE_TABLE, lookup_join, with_preceding
+from duebook.operators.skew import WHOLE_TABLE, with_preceding
 from duebook.schemas import MONEY
 from duebook.storage import materialize
 
@@ -40,27 +40,34 @@ def contracts(sales: DataFrame) -> DataFrame:
     return copies.agg(*map(F.expr, _CONTRACT_TERMS))
 
 
-def contract_book(sales: DataFrame, payments: DataFrame) -> DataFrame:
+def contract_book(sales: DataFrame, payments: DataFrame, **figures: Column) -> DataFrame:
     """One row per contract, with what was paid at each level and three views of its debt.
 
     ``deuda`` counts contract payments only, as the daily report does. ``deuda_neta`` counts all
     payments. ``deuda_repetida`` is what further copies of the sale add to the daily report.
+    ``figures`` are further aggregates of a contract's payments, taken in the same pass.
     """
     paid = payments.groupBy(*CONTRACT_KEY).agg(
         *(
             F.expr(f"sum(monto_pagado) FILTER (WHERE nivel = '{level}') AS {column}")
             for level, column in PAID_BY_LEVEL.items()
-        )
+        ),
+        *(figure.alias(name) for name, figure in figures.items()),
     )
-    copies = lookup_join(sales.dropna(subset=CONTRACT_KEY), paid, CONTRACT_KEY).withColumn(
-        "deuda", outstanding("precio_total_venta", or_zero("pagado_contrato"))
+    by_price = (
+        sales.dropna(subset=CONTRACT_KEY)
+        .groupBy(*CONTRACT_KEY, "precio_total_venta")
+        .agg(F.count("*").alias("n_filas"), *map(F.expr, _CONTRACT_TERMS))
+        .join(paid, "codigo_proforma", "left")
+        .withColumn("deuda", outstanding("precio", or_zero("pagado_contrato")))
     )
-    book = copies.groupBy(*CONTRACT_KEY).agg(
-        F.count("*").alias("n_filas"),
+    book = by_price.groupBy(*CONTRACT_KEY).agg(
+        F.sum("n_filas").alias("n_filas"),
         *map(F.expr, _CONTRACT_TERMS),
         *(or_zero(F.max(column)).alias(column) for column in PAID_BY_LEVEL.values()),
+        *(F.max(name).alias(name) for name in figures),
         F.max("deuda").alias("deuda"),
-        F.sum("deuda").alias("_reported"),
+        F.sum(F.expr("CAST(deuda * n_filas AS decimal(26,2))")).alias("_reported"),
     )
     return book.withColumns(
         {
@@ -70,6 +77,11 @@ def contract_book(sales: DataFrame, payments: DataFrame) -> DataFrame:
     ).drop("_reported")
 
 
+def last_payment(run_date: date) -> Column:
+    """The figure ``ultimo_pago`` for the contract book: the last day on which money came in."""
+    return F.max(F.when(is_received_by(run_date), F.col("fecha_pago")))
+
+
 def top_debtors(book: DataFrame, size: int = 10) -> DataFrame:
     """The clients who owe the most over all their contracts, with their share of all debt."""
     debtors = materialize(
@@ -92,24 +104,16 @@ def top_debtors(book: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
-def agent_worklists(
-    book: DataFrame, payments: DataFrame, run_date: date, size: int = 10
-) -> DataFrame:
+def agent_worklists(book: DataFrame, run_date: date, size: int = 10) -> DataFrame:
     """Each agent's largest debts among contracts with no payment in ``QUIET_AFTER_DAYS``.
 
-    Spark applies the rank filter in each task before the shuffle, so a busy agent costs no more
-    than any other.
+    The book must have the figure of ``last_payment``. Spark applies the rank filter in each task
+    before the shuffle, so a busy agent costs no more than any other.
     """
-    last_paid = (
-        received_by(payments, run_date)
-        .groupBy(*CONTRACT_KEY)
-        .agg(F.max("fecha_pago").alias("ultimo_pago"))
-    )
     silence = days_between(F.ifnull("ultimo_pago", "fecha_minuta"), F.lit(run_date))
     by_debt = Window.partitionBy("asesor").orderBy(F.desc("deuda_neta"), "codigo_proforma")
     return (
         book.where("deuda_neta > 0")
-        .join(last_paid, "codigo_proforma", "left")
         .withColumn("dias_sin_pago", silence)
         .where(f"dias_sin_pago > {QUIET_AFTER_DAYS}")
         .withColumn("puesto", F.row_number().over(by_debt))

@@ -60,7 +60,12 @@ def anonymize_receivables(export: DataFrame, salt: str) -> DataFrame:
 
     Identities are hashed before the shuffle, so no name or document reaches a shuffle file.
     """
-    rows = open_installments(with_pseudonyms(export, salt)).selectExpr(
+    return sum_open_installments(with_pseudonyms(export, salt))
+
+
+def sum_open_installments(pseudonymized: DataFrame) -> DataFrame:
+    """The receivables of installments that already have ``RECEIVABLE_KEY``."""
+    rows = open_installments(pseudonymized).selectExpr(
         *RECEIVABLE_KEY, "monto_programado AS total_por_cobrar", "fecha_vcto AS fecha_vencimiento"
     )
     return combine_receivables(rows)

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from duebook.operators import history
-from duebook.plans.catalog import JOBS
+from duebook.operators.skew import HOT_KEY_ROWS_SETTING
+from duebook.plans.catalog import JOBS, STEPS
 from duebook.plans.inputs import Inputs
 from tests.support import RUN_DATE, configured, plan_of
 
@@ -16,6 +17,24 @@ def data(spark, sample_dir):
         yield Inputs(spark, sample_dir)
 
 
+@pytest.fixture
+def all_plans(spark, sample_dir, data, monkeypatch):
+    """The plans of everything that a job checkpoints, and then that of its result."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recording_checkpoint(rows):
+        plans.append(plan_of(rows, "simple"))
+        return checkpoint(rows)
+
+    def of(name):
+        last = plan_of(JOBS[name](spark, sample_dir), "simple")
+        return "".join([*plans, last])
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording_checkpoint)
+    return of
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -33,9 +52,33 @@ def data(spark, sample_dir):
         "schedule_implied_rate",
     ],
 )
-def test_no_broadcast_python_product_or_single_task_is_needed(spark, sample_dir, data, name):
-    plan = plan_of(JOBS[name](spark, sample_dir))
-    assert not re.findall("Broadcast|Python|Arrow|Cartesian|SinglePartition", plan)
+def test_no_broadcast_python_product_or_single_task_is_needed(all_plans, name):
+    assert not re.findall("Broadcast|Python|Arrow|Cartesian|SinglePartition", all_plans(name))
+
+
+@pytest.mark.parametrize("name", ["contract_statement", "installment_allocation"])
+def test_a_hot_contract_is_cut_into_ranges(spark, all_plans, name):
+    with configured(spark, {HOT_KEY_ROWS_SETTING: 500}):
+        plans = all_plans(name)
+    assert "rangepartitioning" in plans
+    assert not re.findall("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plans)
+
+
+def test_the_report_and_the_book_reuse_the_partitioning_by_contract(data):
+    for rows in (data.report, data.book):
+        assert plan_of(rows, "simple").count("Exchange ") <= 13
+
+
+def test_worklists_read_the_payments_once(all_plans):
+    scans = re.findall(r"FileScan parquet \[[^\]]*monto_pagado", all_plans("agent_worklist"))
+    assert len(scans) == 1
+
+
+def test_sorted_sales_are_in_order_across_partitions(spark, sample_dir):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        sales = STEPS["sort_sales"](spark, sample_dir).collect()
+    order = [(s.fecha_minuta, s.codigo_proforma is None, s.codigo_proforma or "") for s in sales]
+    assert order == sorted(order)
 
 
 def test_the_contract_report_reads_five_payment_columns_and_sums_before_it_shuffles(data):
