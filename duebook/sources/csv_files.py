@@ -1,7 +1,8 @@
 """CSV sources: exports that share one header, and installment files that each have their own.
 
-Spark's CSV reader takes one header for all files. Files whose columns differ are therefore cut
-into records and fields with column expressions, which also keeps each record's position.
+Every column is read as text. Types are never guessed, which would take the leading zeros off
+identity numbers. Empty and missing fields are null. A record with more fields than its header is
+rejected: an unquoted ``1,250.00`` would otherwise pass as 1.
 """
 
 from dataclasses import dataclass
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from duebook.operators.columns import conform
 from duebook.operators.skew import spread
 from duebook.schemas import INSTALLMENT_EXPORT, REQUIRED_EXPORT_COLUMNS
+from duebook.sources.csv_records import fields, read_records, records_in, unquote
+from duebook.sources.folders import HIDDEN_NAME, read_files
 
-CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
 REJECT_COLUMNS = {
     "archivo_id": "bigint",
     "archivo": "string",
@@ -21,21 +23,34 @@ REJECT_COLUMNS = {
     "motivo": "string",
 }
 
-# A field is an optional quoted part and then anything up to a comma or the end of the line. All
-# repetition is possessive, so matching takes no stack however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
+@dataclass(frozen=True)
+class CsvExport:
+    """The rows of an export, and the ``archivo`` and ``texto`` of each rejected record."""
 
-def read_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """A CSV file, or a folder of files with the same header, with every column as text.
+    rows: DataFrame
+    rejected: DataFrame
 
-    Types are never guessed, which would take the leading zeros off identity numbers. Spark can
-    split one large file among tasks only if no field holds a line break; say so with
-    ``multiline=False``.
-    """
-    return spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+
+def read_csv(spark: SparkSession, path: str) -> CsvExport:
+    """A CSV file of any size, or a folder of files that must have the same header."""
+    records = read_records(spark, path)
+    first_lines = records.where("block = 0").groupBy("file").agg(F.min_by("text", "position"))
+    titles = F.transform(fields(F.col("text")), unquote)
+    headers = first_lines.toDF("file", "text").select(titles).distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError(f"The files in {path} have different headers.")
+    header = headers[0][0] if headers else [None]
+
+    cells = [unquote(F.get("fields", position)) for position in range(len(header))]
+    names = [title or f"_c{position}" for position, title in enumerate(header)]
+    split = _with_computed_once(records, "fields", fields(F.col("text")))
+    fits = F.size("fields") <= len(header)
+    is_header = cells[0].eqNullSafe(header[0]) & (F.array(cells) == F.lit(header))
+    return CsvExport(
+        split.where(fits & ~is_header).select(cells).toDF(*names),
+        split.where(~fits).selectExpr("file AS archivo", "text AS texto"),
+    )
 
 
 def as_installment_files(binary_files: DataFrame) -> DataFrame:
@@ -49,26 +64,38 @@ def as_installment_files(binary_files: DataFrame) -> DataFrame:
 
 def read_installment_files(spark: SparkSession, folder: str) -> DataFrame:
     """All CSV files anywhere under a folder, one row each."""
-    return as_installment_files(spark.read.format("binaryFile").options(**CSV_FILES).load(folder))
+    return as_installment_files(read_files(spark, folder, "csv"))
 
 
 @dataclass(frozen=True)
 class InstallmentFiles:
-    """Typed installments, and ``REJECT_COLUMNS`` for what was set aside.
+    """Parsed ``records``, accepted or not. Store them once if both kinds are needed."""
 
-    Rejects give a position and a reason but no content, which could hold a client's identity.
-    A whole file that is rejected has no ``registro``.
-    """
+    records: DataFrame
 
-    installments: DataFrame
-    rejected: DataFrame
+    @property
+    def accepted(self) -> DataFrame:
+        """The records that are installments, with all their columns."""
+        return self.records.where("motivo IS NULL")
+
+    @property
+    def installments(self) -> DataFrame:
+        """The typed installments, each with its file and position."""
+        return self.accepted.select("archivo_id", "registro", *INSTALLMENT_EXPORT)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """A position and a reason but no content, which could hold a client's identity.
+
+        A whole file that is rejected has no ``registro``.
+        """
+        return self.records.where("motivo IS NOT NULL").select(*REJECT_COLUMNS)
 
 
 def parse_installment_files(files: DataFrame) -> InstallmentFiles:
     """Read each file by its own header. ``registro`` numbers a file's records from 1.
 
-    A file without a required column is rejected, as is a record with more fields than its
-    header. Empty and missing fields are null.
+    A file without a required column is rejected, as is one whose content could not be read.
     """
     layout = (
         "size(encabezado) AS ancho",
@@ -77,32 +104,31 @@ def parse_installment_files(files: DataFrame) -> InstallmentFiles:
     # A rejected file goes on as a single record 0, so one pass finds both kinds of reject.
     lines = (
         _with_header(spread(files))
-        .selectExpr("archivo_id", "archivo", "lineas", "falta", *layout)
+        .selectExpr("archivo_id", "archivo", "lineas", "lineas IS NULL AS oculto", "falta", *layout)
         .selectExpr(
             "* EXCEPT (lineas)",
             "posexplode(if(falta = '', lineas, array(''))) AS (registro, linea)",
         )
     )
-    reason = """
-        CASE WHEN falta != '' THEN 'faltan_columnas: ' || falta
+    reason = f"""
+        CASE WHEN oculto THEN '{HIDDEN_NAME}'
+             WHEN falta != '' THEN 'faltan_columnas: ' || falta
              WHEN size(campos) > ancho THEN 'campos_de_mas' END
     """
-    records = _with_computed_once(lines, "campos", _fields(F.col("linea")))
-    records = records.withColumn("motivo", F.expr(reason))
-    cells = {name: _unquote(F.expr(f"get(campos, {name} - 1)")) for name in INSTALLMENT_EXPORT}
-    accepted = records.where("motivo IS NULL AND registro > 0").withColumns(cells)
-    return InstallmentFiles(
-        conform(accepted, INSTALLMENT_EXPORT).select("archivo_id", "registro", *INSTALLMENT_EXPORT),
-        records.where("motivo IS NOT NULL").selectExpr(
-            "archivo_id", "archivo", "nullif(registro, 0) AS registro", "motivo"
-        ),
+    cells = {name: unquote(F.expr(f"get(campos, {name} - 1)")) for name in INSTALLMENT_EXPORT}
+    records = (
+        _with_computed_once(lines, "campos", fields(F.col("linea")))
+        .withColumn("motivo", F.expr(reason))
+        .where("registro > 0 OR motivo IS NOT NULL")
+        .withColumns({**cells, "registro": F.expr("nullif(registro, 0)")})
+        .select(*REJECT_COLUMNS, *INSTALLMENT_EXPORT)
     )
+    return InstallmentFiles(conform(records, INSTALLMENT_EXPORT))
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace("contenido", _BYTE_ORDER_MARK, "")
-    lines = _with_computed_once(files, "lineas", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-    header = F.transform(_fields(F.expr("coalesce(get(lineas, 0), '')")), _unquote)
+    lines = _with_computed_once(files, "lineas", records_in(F.col("contenido")))
+    header = F.transform(fields(F.expr("coalesce(get(lineas, 0), '')")), unquote)
     missing = F.array_except(F.lit(sorted(REQUIRED_EXPORT_COLUMNS)), "encabezado")
     return lines.withColumn("encabezado", header).withColumn("falta", F.array_join(missing, ","))
 
@@ -110,12 +136,3 @@ def _with_header(files: DataFrame) -> DataFrame:
 def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. Spark would copy a plain one into every later filter that uses it."""
     return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-
-
-def _unquote(field: Column) -> Column:
-    unquoted = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
-    return F.nullif(F.when(field.startswith('"'), unquoted).otherwise(field), F.lit(""))

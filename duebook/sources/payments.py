@@ -1,63 +1,123 @@
-"""The daily job's payments, from whichever kind of file holds them."""
+"""The payments of a job, from whichever kind of file holds them."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook import storage
 from duebook.operators.columns import MissingColumnsError, missing_columns, normalize_headers
 from duebook.operators.payments import type_payments
 from duebook.schemas import REQUIRED_PAYMENT_COLUMNS
 from duebook.sources.csv_files import read_csv
 from duebook.sources.workbooks import LACKS_COLUMNS, VALID, decode_workbooks, read_workbook_files
 
+FORMATS = ("parquet", "csv", "xlsx")
+
+
+class UnreadableSourceError(ValueError):
+    """A source gave no payments because it could not be read. Going on would show all unpaid."""
+
 
 @dataclass(frozen=True)
 class PaymentSource:
-    """Raw payment rows, where they are from, the required columns they lack and files left out."""
+    """Raw payment rows, and what a stage record says of them.
+
+    Attributes:
+        rows: the payments as received.
+        location: where they are from.
+        missing: the required columns that they lack.
+        date_formats: Spark date patterns to try after the usual two.
+        rejected_files: the workbooks that were left out.
+        rejected_records: the CSV records that were left out.
+        is_readable: whether any file could be read.
+    """
 
     rows: DataFrame
     location: str
     missing: list[str]
+    date_formats: Sequence[str] = ()
     rejected_files: DataFrame | None = None
+    rejected_records: DataFrame | None = None
+    is_readable: bool = True
 
-    def typed(self) -> DataFrame:
-        """The payments, cleaned and classified. Raises if a required column is absent."""
+    def typed(self, also: tuple[str, ...] = ()) -> DataFrame:
+        """The payments, cleaned and classified. Raises if the source is not fit to report from."""
         if self.missing:
             raise MissingColumnsError(self.location, self.missing)
-        return type_payments(self.rows)
+        if not self.is_readable:
+            raise UnreadableSourceError(f"{self.location} has no valid workbook.")
+        return type_payments(self.rows, also, self.date_formats)
 
     @classmethod
-    def from_rows(cls, rows: DataFrame, location: str) -> "PaymentSource":
+    def from_rows(
+        cls, rows: DataFrame, location: str, date_formats: Sequence[str] = ()
+    ) -> "PaymentSource":
         """Any table of payments. Case and padding of its headers do not matter."""
         rows = normalize_headers(rows)
-        return cls(rows, location, missing_columns(rows, REQUIRED_PAYMENT_COLUMNS))
+        return cls(rows, location, missing_columns(rows, REQUIRED_PAYMENT_COLUMNS), date_formats)
 
     @classmethod
-    def from_workbooks(cls, files: DataFrame, location: str) -> "PaymentSource":
-        """The newest valid version of each workbook. Invalid ones are set aside, not fatal."""
-        workbooks = decode_workbooks(files)
-        return cls(workbooks.current_payments, location, [], workbooks.rejected)
+    def from_workbooks(
+        cls,
+        files: DataFrame,
+        location: str,
+        date_formats: Sequence[str] = (),
+        *,
+        required: bool = False,
+    ) -> "PaymentSource":
+        """The newest valid version of each workbook.
+
+        Invalid ones are set aside. That is fatal only if one is ``required`` and none is left.
+        """
+        books = decode_workbooks(files, date_formats=date_formats)
+        readable = not (required and books.versions.isEmpty())
+        return cls(books.current_payments, location, [], (), books.rejected, is_readable=readable)
 
     @classmethod
-    def from_path(cls, spark: SparkSession, path: str) -> "PaymentSource":
-        """A ``.parquet`` table, a ``.csv`` export, one ``.xlsx`` file or a folder of workbooks."""
+    def from_path(
+        cls, spark: SparkSession, path: str, date_formats: Sequence[str] = ()
+    ) -> "PaymentSource":
+        """A Parquet table, a CSV export, one workbook or a folder of workbooks.
+
+        The format is the path's suffix or else that of the files under it, which must agree.
+        """
         path = str(path)
-        name = path.rstrip("/").lower()
-        if name.endswith(".parquet"):
-            return cls.from_rows(spark.read.parquet(path), path)
-        if name.endswith(".csv"):
-            return cls.from_rows(read_csv(spark, path), path)
-        if name.endswith(".xlsx"):
-            return cls._from_one_workbook(spark, path)
-        return cls.from_workbooks(read_workbook_files(spark, path), path)
+        match _format_of(spark, path):
+            case "parquet":
+                return cls.from_rows(spark.read.parquet(path), path, date_formats)
+            case "csv":
+                export = read_csv(spark, path)
+                source = cls.from_rows(export.rows, path, date_formats)
+                return replace(source, rejected_records=export.rejected)
+            case _ if _suffix(path) == "xlsx":
+                return cls._from_one_workbook(spark, path, date_formats)
+        files = read_workbook_files(spark, path)
+        return cls.from_workbooks(files, path, date_formats, required=True)
 
     @classmethod
-    def _from_one_workbook(cls, spark: SparkSession, path: str) -> "PaymentSource":
-        """The only source cannot be set aside: a run without it would show all sales unpaid."""
-        workbook = decode_workbooks(read_workbook_files(spark, path), (VALID, LACKS_COLUMNS))
+    def _from_one_workbook(
+        cls, spark: SparkSession, path: str, date_formats: Sequence[str]
+    ) -> "PaymentSource":
+        """The only source cannot be set aside, so its rows are kept even if a column is absent."""
+        file = read_workbook_files(spark, path)
+        workbook = decode_workbooks(file, (VALID, LACKS_COLUMNS), date_formats)
         check = workbook.rejected.first()
         if check is None:
             return cls(workbook.payments, path, [])
-        if check.columnas_faltantes is None:
-            raise ValueError(f"Cannot read payments from {path}: {check.estado}")
-        return cls(workbook.payments, path, check.columnas_faltantes.split(","), workbook.rejected)
+        missing = check.columnas_faltantes.split(",") if check.columnas_faltantes else []
+        return cls(workbook.payments, path, missing, (), workbook.rejected, is_readable=False)
+
+
+def _suffix(path: str) -> str:
+    return path.rstrip("/").rpartition(".")[2].lower()
+
+
+def _format_of(spark: SparkSession, path: str) -> str:
+    if _suffix(path) in FORMATS:
+        return _suffix(path)
+    found = {_suffix(file.path) for file in storage.files_under(spark, path)}.intersection(FORMATS)
+    if len(found) != 1:
+        kinds = ", ".join(sorted(found)) or "none"
+        raise UnreadableSourceError(f"{path} must hold files of one format, but has {kinds}.")
+    return found.pop()

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.schemas import SALES_TABLES, TABLES, ddl
+from duebook.sources.selections import Selection
+from duebook.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -22,8 +24,12 @@ class ParquetTables:
         """One of the raw tables."""
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
 
-    def query(self, sql: str) -> DataFrame:
-        """Evaluate a query that names the four sales tables.
+    def select(self, selection: Selection) -> DataFrame:
+        """A selection's table. Spark itself takes a job's columns and filters down to the files."""
+        return self.table(selection.table)
+
+    def query(self, sql: str, split_on: str | None = None) -> DataFrame:
+        """Evaluate a query that names the four sales tables. Files need no ``split_on``.
 
         They are bound inside the statement, so the session's own views are not touched.
         """
@@ -31,3 +37,6 @@ class ParquetTables:
         body = sql.replace("{", "{{").replace("}", "}}")
         tables = {name: self.table(name) for name in SALES_TABLES}
         return self.spark.sql(f"WITH {bindings} SELECT * FROM (\n{body}\n)", **tables)
+
+
+Tables = ParquetTables | Warehouse

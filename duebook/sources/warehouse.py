@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from duebook.operators.columns import conform, normalize_headers
 from duebook.schemas import TABLES
-from duebook.storage import materialize
+from duebook.sources.selections import Selection
+from duebook.storage import store
 
 DEFAULT_PORT = 5439
 DEFAULT_CONNECTIONS = 8
@@ -51,27 +52,37 @@ class Warehouse:
         return "jdbc:" + address._replace(netloc=host, query="", fragment="").geturl()
 
     def table(self, name: str) -> DataFrame:
-        """A copy of one of the raw tables, read once however often a job uses it.
+        """A copy of one of the raw tables."""
+        return self.select(Selection(name, list(TABLES[name])))
 
-        Filters then run in Spark, where a trailing space makes two texts differ.
+    def select(self, selection: Selection) -> DataFrame:
+        """A copy of part of a table, read once however often a job uses it.
+
+        Later filters run in Spark, where a trailing space makes two texts differ. A column that
+        the database lacks is null.
         """
-        columns = TABLES[name]
-        rows = self.query(f"SELECT * FROM {name}", split_on="id" if "id" in columns else None)
-        return materialize(conform(rows, columns).select(*columns))
+        name, wanted, condition = selection
+        present = normalize_headers(self._reader(f"SELECT * FROM {name}").load()).columns
+        listed = ", ".join(column for column in present if column in (*wanted, "id"))
+        split = ("id", f"{name}.id") if "id" in present else ()
+        rows = self.query(f"SELECT {listed} FROM {name} WHERE {condition}", *split)
+        return store(conform(rows, TABLES[name]).select(*wanted))
 
     def query(
         self, sql: str, split_on: str | None = None, range_of: str | None = None
     ) -> DataFrame:
         """Have the database answer a query.
 
-        ``split_on`` names a whole-number or date column of the result. Each connection then reads
-        one range of it. The outer ranges are open and the first also takes the nulls, so every
-        row arrives once. Without it, a single connection reads everything.
+        ``split_on`` names a whole-number or date column of the result; by default it is the first
+        date or else the first whole number. Each connection reads one range of it. The outer
+        ranges are open and the first also takes the nulls, so every row arrives once. A result
+        without such a column is read by a single connection.
 
         Finding the ranges runs the query once more, unless ``range_of`` names a ``table.column``
         with about the same values.
         """
         reader = self._reader(sql)
+        split_on = split_on or _splittable_column(reader.load())
         if split_on and self.connections > 1:
             source, column = range_of.rsplit(".", 1) if range_of else (f"(\n{sql}\n) q", split_on)
             extent = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {source}"
@@ -95,6 +106,11 @@ class Warehouse:
         )
 
 
+def _splittable_column(answer: DataFrame) -> str | None:
+    best_first = ("date", "bigint", "int")
+    return next((name for kind in best_first for name, own in answer.dtypes if own == kind), None)
+
+
 def _redshift_url(environment: Mapping[str, str]) -> str:
     if missing := [name for name in ("REDSHIFT_HOST", "REDSHIFT_DB") if not environment.get(name)]:
         raise ValueError(f"Set {' and '.join(missing)}, or WAREHOUSE_JDBC_URL.")

@@ -4,13 +4,13 @@ Every function takes files in the shape of the ``libros_pagos`` table: an id, a
 receipt and the bytes. A path that comes again is a new version of that file.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,6 +21,7 @@ from duebook.operators.payments import ITEM_TAGS
 from duebook.operators.skew import lookup_join, spread
 from duebook.schemas import MONEY, PAYMENT_SHEET, REQUIRED_PAYMENT_COLUMNS
 from duebook.sources import xlsx
+from duebook.sources.folders import HIDDEN_NAME, read_files
 from duebook.storage import materialize
 
 # The decoder travels with the tasks, so executors need not have this package installed.
@@ -28,7 +29,6 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 SHEET_NAME = "pagos"
 VALID, LACKS_COLUMNS = "valido", "faltan_columnas"
-WORKBOOK_FILES = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
 
 VERSION_COLUMNS = {"archivo": "string", "recibido_en": "timestamp", "libro_id": "bigint"}
 CHECK_COLUMNS = {
@@ -111,30 +111,45 @@ def as_workbook_files(binary_files: DataFrame) -> DataFrame:
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """One workbook, or all of them anywhere under a folder."""
-    return as_workbook_files(spark.read.format("binaryFile").options(**WORKBOOK_FILES).load(path))
+    return as_workbook_files(read_files(spark, path, "xlsx"))
 
 
 def check_workbooks(files: DataFrame) -> DataFrame:
-    """``CHECK_COLUMNS`` for each file: ``ilegible``, ``sin_hoja``, ``faltan_columnas`` or valid."""
+    """``CHECK_COLUMNS`` for each file.
+
+    It is valid, or ``nombre_oculto``, ``ilegible``, ``sin_hoja`` or ``faltan_columnas``.
+    """
     return _one_per_file(_with_verdict(_open(files)))
 
 
-def decode_workbooks(files: DataFrame, rows_of: tuple[str, ...] = (VALID,)) -> Workbooks:
-    """Open each file once, for its check and, if its verdict is in ``rows_of``, its payments."""
-    pieces = materialize(_with_verdict(_open(files)))
-    return Workbooks(_one_per_file(pieces), _payments(pieces.where(F.col("estado").isin(*rows_of))))
+def decode_workbooks(
+    files: DataFrame, rows_of: tuple[str, ...] = (VALID,), date_formats: Sequence[str] = ()
+) -> Workbooks:
+    """Open each file once, for its check and, if its verdict is in ``rows_of``, its payments.
+
+    ``date_formats`` are further patterns for dates that are typed as text.
+    """
+    damage = Observation()
+    found_late = F.expr("count_if(NOT legible AND pieza > 0) AS found_late")
+    pieces = materialize(_with_verdict(_open(files)).observe(damage, found_late))
+    usable = pieces.where(F.col("estado").isin(*rows_of))
+    if damage.get["found_late"]:
+        damaged = pieces.where("NOT legible")
+        usable = lookup_join(usable, damaged, ["archivo", "libro_id"], "left_anti")
+    return Workbooks(_one_per_file(pieces), _payments(usable, date_formats))
 
 
 def _open(files: DataFrame) -> DataFrame:
     """Each file's payment sheet in pieces, so that no record grows with the size of a file."""
 
+    def open_file(file: dict) -> Iterator[dict]:
+        content = file.pop("contenido")
+        pieces = [{"ultima": True}] if content is None else xlsx.sheet_pieces(content, SHEET_NAME)
+        return (file | piece for piece in pieces)
+
     def open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (
-            file | piece
-            for batch in batches
-            for file in batch.to_pylist()
-            for piece in xlsx.sheet_pieces(file["contenido"], SHEET_NAME)
-        )
+        one_by_one = (file.as_py() for batch in batches for file in batch.to_struct_array())
+        pieces = (piece for file in one_by_one for piece in open_file(file))
         for some in batched(pieces, _PIECES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, _DECODED)
 
@@ -146,7 +161,8 @@ def _with_verdict(pieces: DataFrame) -> DataFrame:
     headed = pieces.withColumn("titulos", F.transform("titulos", lambda cell: F.lower(strip(cell))))
     missing = F.array_except(F.lit(sorted(REQUIRED_PAYMENT_COLUMNS)), "titulos")
     verdict = (
-        F.when(~F.col("legible"), "ilegible")
+        F.when(F.isnull("legible"), HIDDEN_NAME)
+        .when(~F.col("legible"), "ilegible")
         .when(F.isnull("titulos"), "sin_hoja")
         .when(F.size(missing) > 0, LACKS_COLUMNS)
         .otherwise(VALID)
@@ -161,10 +177,10 @@ def _with_verdict(pieces: DataFrame) -> DataFrame:
 
 
 def _one_per_file(pieces: DataFrame) -> DataFrame:
-    return pieces.where("pieza = 0").selectExpr(*CHECK_COLUMNS)
+    return pieces.where("ultima").selectExpr(*CHECK_COLUMNS)
 
 
-def _payments(pieces: DataFrame) -> DataFrame:
+def _payments(pieces: DataFrame, date_formats: Sequence[str]) -> DataFrame:
     """One typed row per sheet row. A column is found by the first header that names it."""
     index = {name: f"int(array_position(titulos, '{name}')) - 1" for name in PAYMENT_SHEET}
     has_both_tags = " AND ".join(f"array_contains(titulos, '{tag}')" for tag in ITEM_TAGS)
@@ -183,7 +199,7 @@ def _payments(pieces: DataFrame) -> DataFrame:
         )
     )
     typed = {
-        "fecha_pago": F.nvl2("dia", F.expr(_SERIAL_DATE), parse_date("fecha_pago")),
+        "fecha_pago": F.nvl2("dia", F.expr(_SERIAL_DATE), parse_date("fecha_pago", date_formats)),
         "monto_pagado": F.ifnull("importe", parse_amount("monto_pagado")),
     }
     return cells.withColumns(typed).selectExpr(*PAYMENT_COLUMNS)

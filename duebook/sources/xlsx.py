@@ -11,7 +11,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from decimal import Decimal
-from itertools import batched
+from itertools import chain
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -20,9 +20,11 @@ import pyarrow as pa
 Cells = dict[int, str | Decimal]
 
 # A piece of a sheet. Each row has its cells under the titles of row 1, as text and as numbers.
+# The last piece alone has the number of rows, and says whether the sheet could be read to its end.
 _ROW = {"fila": pa.int32(), "textos": pa.list_(pa.string()), "numeros": pa.list_(pa.float64())}
 PIECE = {
     "pieza": pa.int32(),
+    "ultima": pa.bool_(),
     "legible": pa.bool_(),
     "titulos": pa.list_(pa.string()),
     "n_filas": pa.int64(),
@@ -36,25 +38,34 @@ _ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
 def sheet_pieces(content: bytes, sheet_name: str) -> Iterator[dict]:
-    """A sheet as one or more ``PIECE`` records. Without such a sheet, there are no titles."""
+    """Stream a sheet as one or more ``PIECE`` records. Without such a sheet, there are no titles."""
+    sent = 0
     try:
-        sheet = _read_sheet(content, sheet_name)
+        with zipfile.ZipFile(io.BytesIO(content)) as package:
+            sheet = _open_sheet(package, sheet_name)
+            for piece in _pieces(*sheet) if sheet else [{"ultima": True}]:
+                yield {"pieza": sent, "legible": True, **piece}
+                sent += 1
     except MemoryError:
         raise
     except Exception:
         # Damage surfaces as almost any error of the zip, zlib and XML layers.
-        yield {"pieza": 0, "legible": False}
-        return
-    if sheet is None:
-        yield {"pieza": 0, "legible": True}
-        return
-    rows, from_1904 = sheet
-    header = rows.pop(1, {})
+        yield {"pieza": sent, "legible": False, "ultima": True}
+
+
+def _pieces(rows: Iterator[tuple[int, Cells]], from_1904: bool) -> Iterator[dict]:
+    number, header = next(rows, (1, {}))
+    if number != 1:
+        rows, header = chain([(number, header)], rows), {}
     columns = sorted(header)
-    titles = [_as_text(header[column]) for column in columns]
-    facts = {"legible": True, "titulos": titles, "n_filas": len(rows), "desde_1904": from_1904}
-    for piece, numbers in enumerate(batched(rows, _ROWS_PER_PIECE) if rows else [()]):
-        yield {"pieza": piece, "filas": [_row(n, rows[n], columns) for n in numbers], **facts}
+    facts = {"titulos": [_as_text(header[column]) for column in columns], "desde_1904": from_1904}
+    held, count = [], 0
+    for count, (number, cells) in enumerate(rows, 1):
+        if len(held) == _ROWS_PER_PIECE:
+            yield {"filas": held, "ultima": False, **facts}
+            held = []
+        held.append(_row(number, cells, columns))
+    yield {"filas": held, "ultima": True, "n_filas": count, **facts}
 
 
 def _row(number: int, cells: Cells, columns: list[int]) -> dict:
@@ -66,29 +77,43 @@ def _row(number: int, cells: Cells, columns: list[int]) -> dict:
     }
 
 
-def _read_sheet(content: bytes, sheet_name: str) -> tuple[dict[int, Cells], bool] | None:
-    """A sheet's non-empty cells by row and column number, and whether dates count from 1904."""
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
-        if damaged := package.testzip():
-            raise zipfile.BadZipFile(f"{damaged} is damaged")
-        workbook_path = _part_of_type(_relations(package, ""), "officeDocument")
-        workbook = ElementTree.fromstring(package.read(workbook_path))
-        space = workbook.tag.removesuffix("workbook")
-        sheets = {sheet.get("name"): sheet for sheet in workbook.find(f"{space}sheets")}
-        if sheet_name not in sheets:
-            return None
-        parts = _relations(package, workbook_path)
-        strings_path = _part_of_type(parts, "sharedStrings")
-        items = _elements(package, strings_path, f"{space}si") if strings_path else ()
-        shared = [_text(item, space) for item in items]
-        (link,) = (value for name, value in sheets[sheet_name].items() if name.endswith("}id"))
-        rows, number = {}, 0
+def _open_sheet(
+    package: zipfile.ZipFile, sheet_name: str
+) -> tuple[Iterator[tuple[int, Cells]], bool] | None:
+    """A sheet's non-empty rows with their numbers, and whether dates count from 1904."""
+    workbook_path = _part_of_type(_relations(package, ""), "officeDocument")
+    workbook = ElementTree.fromstring(package.read(workbook_path))
+    space = workbook.tag.removesuffix("workbook")
+    sheets = {sheet.get("name"): sheet for sheet in workbook.find(f"{space}sheets")}
+    if sheet_name not in sheets:
+        _test_other_parts(package)
+        return None
+    parts = _relations(package, workbook_path)
+    strings_path = _part_of_type(parts, "sharedStrings")
+    items = _elements(package, strings_path, f"{space}si") if strings_path else ()
+    shared = [_text(item, space) for item in items]
+    (link,) = (value for name, value in sheets[sheet_name].items() if name.endswith("}id"))
+    _test_other_parts(package, workbook_path, strings_path, parts[link][1])
+
+    def rows() -> Iterator[tuple[int, Cells]]:
+        number = 0
         for row in _elements(package, parts[link][1], f"{space}row"):
-            number = int(row.get("r", number + 1))
+            previous, number = number, int(row.get("r", number + 1))
+            if number <= previous:
+                raise ValueError("The rows of a sheet must be in order.")
             if cells := _cells(row, space, shared):
-                rows[number] = cells
-        flags = [settings.get("date1904") for settings in workbook.iter(f"{space}workbookPr")]
-        return rows, bool({"1", "true"}.intersection(flags))
+                yield number, cells
+
+    flags = [settings.get("date1904") for settings in workbook.iter(f"{space}workbookPr")]
+    return rows(), bool({"1", "true"}.intersection(flags))
+
+
+def _test_other_parts(package: zipfile.ZipFile, *parsed: str | None) -> None:
+    """Reading a part to its end tests its checksum, so parsed parts need no second reading."""
+    for path in set(package.namelist()).difference(parsed):
+        with package.open(path) as part:
+            while part.read(1 << 20):
+                continue
 
 
 def _as_text(value: str | Decimal | None) -> str | None:

@@ -3,11 +3,21 @@ import io
 import random
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from duebook.plans import ingestion
 from duebook.schemas import INSTALLMENT_EXPORT, REQUIRED_EXPORT_COLUMNS
 from duebook.sources.csv_files import parse_installment_files, read_csv
-from tests.support import arrow_table, assert_same_rows, raw_frame, read_amount, read_date, rows_of
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    configured,
+    raw_frame,
+    read_amount,
+    read_date,
+    rows_of,
+)
 
 HEADER = "codigo_proforma,estado,tipo,monto_programado,fecha_vcto"
 
@@ -82,12 +92,46 @@ def test_a_folder_of_files_is_ingested(spark, tmp_path, out):
     inbox.mkdir()
     (inbox / "a.csv").write_text(f"{HEADER}\nÑ1,pendiente,x,5,2025-01-02\n", "utf-8-sig")
     (inbox / "b.csv").write_bytes(b"estado\n\xff")
+    (inbox / "_c.csv").write_text(HEADER)
+    (inbox / "d.csv").touch()
     installments = ingestion.ingest_installment_files(spark, "", out.location, csv_dir=str(inbox))
     assert rows_of(installments, "codigo_proforma", "monto_programado") == [("Ñ1", 5)]
-    assert spark.read.parquet(out.path(ingestion.REJECTED_INSTALLMENTS)).count() == 1
+    rejected = spark.read.parquet(out.path(ingestion.REJECTED_INSTALLMENTS))
+    reasons = [reason.partition(":")[0] for _, reason in rows_of(rejected, "archivo", "motivo")]
+    assert reasons == ["nombre_oculto", "faltan_columnas", "faltan_columnas"]
 
 
 def test_an_export_is_read_as_text(spark, tmp_path):
     export = tmp_path / "export.csv"
     export.write_text('documento,nombre\r\n007," a,""b""\nc"\r\n', "utf-8-sig", newline="")
-    assert rows_of(read_csv(spark, str(export)), "documento", "nombre") == [("007", ' a,"b"\nc')]
+    rows = read_csv(spark, str(export)).rows
+    assert rows_of(rows, "documento", "nombre") == [("007", ' a,"b"\nc')]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
+    rng = random.Random(5)
+    values = [None, "ñ", '"', ",", "x\ny", '",\n"', "\r\n\r\n", "a,b,c\n" * 3, "plain"]
+    rows = [(str(n), *rng.choices(values, k=2)) for n in range(600)]
+    rows.insert(300, ("long", "over, several\nranges" * 200, None))
+    file = io.StringIO()
+    writer = csv.writer(file, lineterminator=line_end)
+    file.write(f'a,b,c{line_end}stray,5" pipe,{line_end}{line_end}')
+    writer.writerows(rows)
+    (tmp_path / "export.csv").write_bytes(file.getvalue().encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 701}):
+        export = read_csv(spark, str(tmp_path / "export.csv"))
+    expected = [*rows, ("stray", '5" pipe', None)]
+    assert_same_rows(export.rows, arrow_table(dict.fromkeys("abc", "string"), expected))
+    assert export.rows.select(F.spark_partition_id()).distinct().count() > 10
+    assert export.rejected.isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("second", "reason"), [("b,a\n1,2\n", "different headers"), ('a,b\n1,"2\n3,4', "never closed")]
+)
+def test_files_that_would_be_misread_are_refused(spark, tmp_path, second, reason):
+    (tmp_path / "first.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "second.csv").write_text(second)
+    with pytest.raises(ValueError, match=reason):
+        read_csv(spark, str(tmp_path))

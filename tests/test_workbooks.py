@@ -149,6 +149,25 @@ def test_a_folder_of_workbooks_is_ingested_and_bad_ones_are_listed(spark, tmp_pa
     assert rows_of(spark.read.parquet(out.path(REJECTED_WORKBOOKS)), "estado") == [("sin_hoja",)]
 
 
+def test_every_workbook_in_a_folder_gets_a_record(spark, tmp_path):
+    inbox, valid = tmp_path / "in box", workbook([HEADER, ["C1", 5]])
+    (inbox / ".old").mkdir(parents=True)
+    files = {".old/a.xlsx": valid, "_b.xlsx": valid, "c #1 50%.xlsx": valid, "zero.xlsx": b""}
+    for name, content in files.items():
+        (inbox / name).write_bytes(content)
+    checks = ingestion.validate_payment_workbooks(spark, "", workbook_dir=str(inbox))
+    verdicts = ["nombre_oculto", "nombre_oculto", "valido", "ilegible"]
+    assert [verdict for _, verdict in rows_of(checks, "archivo", "estado")] == verdicts
+
+
+def test_damage_late_in_a_long_sheet_takes_back_its_rows(decode):
+    rows = [HEADER, *(["C1", n] for n in range(1200))]
+    # The damaged cell is made up for the test.
+    decoded = decode(workbook([*rows, [Cell("><v>1</x>")]]), workbook(rows))
+    assert rows_of(decoded.checks, "estado", "n_filas") == [("ilegible", None), ("valido", 1200)]
+    assert rows_of(decoded.payments.groupBy("archivo").count()) == [("f1", 1200)]
+
+
 def read_with_patterns(content):
     """A second, crude reader that shares nothing with the library's."""
     package = zipfile.ZipFile(io.BytesIO(content))
