@@ -34,6 +34,9 @@ _FACT_AMOUNTS = {
     "fact_cuotas": ("monto_programado", "programado"),
 }
 
+# What a payment takes from its contract. These stay as they were when it was first stored.
+_OWNER_KEYS = ("proyecto_key", "asesor_key")
+
 
 def _replace(out: OutputFolder, name: str, rows: DataFrame, day: date) -> RowTable:
     table = RowTable(out.spark, out.path(name), dict(rows.dtypes))
@@ -53,11 +56,12 @@ def gold_debt_rollup(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    payments: str | None = None,
     run_date: date | None = None,
     database: str | None = None,
 ) -> DataFrame:
     """Publish debt by project, agent and deed month with subtotals, as one new version."""
-    data, out = Inputs(spark, data_dir, run_date), OutputFolder(spark, out_dir)
+    data, out = Inputs(spark, data_dir, run_date, payments), OutputFolder(spark, out_dir)
     table = _replace(out, DEBT_ROLLUP, portfolio.debt_rollup(data.report), data.run_date)
     if database:
         _point_views(database, {DEBT_ROLLUP: table})
@@ -71,15 +75,18 @@ def _add_debt_snapshot(out: OutputFolder, facts: DataFrame, day: date) -> Snapsh
 
 
 def _add_new_rows(out: OutputFolder, name: str, facts: DataFrame, day: date) -> RowTable:
-    """Append the payments loaded since the last refresh; earlier ones are not written again."""
+    """Append the payments that are not stored yet, whatever their load times.
+
+    If a stored payment has since been changed or removed, the table is written anew.
+    """
     table = RowTable(out.spark, out.path(name), dict(facts.dtypes))
-    stored = table.read()
-    latest = stored.agg(F.unix_micros(F.max("cargado_en"))).first()[0]
-    if latest is not None:
-        # Load times tie, so rows of the latest instant may or may not be there already.
-        recent = f"cargado_en >= timestamp_micros({latest})"
-        facts = facts.where(recent).join(stored.where(recent), "fila_id", "left_anti")
-    table.append(facts, f"{day}-{uuid.uuid4().hex}")
+    own_values = F.to_json(F.struct(facts.drop(*_OWNER_KEYS).columns))
+    identity = ["fila_id", F.xxhash64(own_values).alias("huella")]
+    stored = table.read().select(identity)
+    if stored.join(facts.select(identity), stored.columns, "left_anti").isEmpty():
+        table.append(facts.join(stored, "fila_id", "left_anti"), f"{day}-{uuid.uuid4().hex}")
+    else:
+        table.replace(facts, day.isoformat())
     return table
 
 

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook import storage
+from duebook.concurrency import run_together
 from duebook.operators import privacy
 from duebook.plans.inputs import Inputs
 from duebook.schemas import MONEY, ddl
 from duebook.settings import NEXT_SALT_VARIABLE, resolve_salt
-from duebook.sinks.folder import OutputFolder
+from duebook.sinks.folder import IncompleteOutputError, OutputFolder
 from duebook.sources.csv_files import read_csv
-from duebook.storage import materialize
 
 RECEIVABLES_CSV = "cuentas_por_cobrar_anon.csv"
 RECEIVABLES_TABLE = "cuentas_por_cobrar_anon.parquet"
@@ -25,29 +26,39 @@ _KEY_FIGURE_COLUMNS = {
 
 
 def _publish_receivables(out: OutputFolder, receivables: DataFrame) -> DataFrame:
-    stored = out.publish(RECEIVABLES_TABLE, receivables)
+    storage.replace_whole(receivables, out.path(RECEIVABLES_TABLE))
+    stored = out.read(RECEIVABLES_TABLE, receivables.schema)
     out.write_all({RECEIVABLES_CSV: stored, KEY_FIGURES: privacy.receivable_figures(stored)})
     return stored
 
 
+def published_receivables(out: OutputFolder) -> DataFrame | None:
+    """The receivables last published in full; ``None`` if no publication was ever begun."""
+    path = out.path(RECEIVABLES_TABLE)
+    if whole := storage.whole_version(out.spark, path):
+        return out.spark.read.schema(ddl(privacy.RECEIVABLE_COLUMNS)).parquet(whole)
+    if storage.exists(out.spark, path):
+        raise IncompleteOutputError(f"{path} is incomplete. Run the export again first.")
+    return None
+
+
 def export_receivables(
-    spark: SparkSession,
-    csv_path: str,
-    out_dir: str | None = None,
-    *,
-    salt: str | None = None,
-    multiline: bool = True,
+    spark: SparkSession, csv_path: str, out_dir: str | None = None, *, salt: str | None = None
 ) -> DataFrame:
     """From an installment CSV export to pseudonymized receivables, key figures and a run record.
 
-    The receivables are written as CSV and as Parquet. ``multiline`` is as in ``read_csv``.
+    The receivables are written as CSV and as Parquet. Records with too many fields are left out,
+    and counted in the run record; they are not copied, as they hold identities.
     """
     salt = resolve_salt(salt)
     out = OutputFolder(spark, out_dir)
     with out.audit.stage("export_receivables") as metrics:
         metrics.update(input_csv=str(csv_path), output_dir=out.location)
-        export = read_csv(spark, str(csv_path), multiline=multiline)
-        stored = _publish_receivables(out, privacy.anonymize_receivables(export, salt))
+        export = read_csv(spark, str(csv_path))
+        receivables = privacy.anonymize_receivables(export.rows, salt)
+        stored, metrics["rejected_records"] = run_together(
+            spark, lambda: _publish_receivables(out, receivables), export.rejected.count
+        )
     return stored
 
 
@@ -84,18 +95,18 @@ def pseudonym_rotation(
     """Move the receivables published in ``out_dir`` to the next salt, and return the mapping.
 
     The mapping links old publications to new ones, so it is kept in a folder of its own. If
-    nothing is published yet, the data folder's export is what gets translated.
+    nothing is published yet, the data folder's export is what gets translated. After a stop at
+    any point, running it again finishes the move.
     """
     salt, next_salt = resolve_salt(salt), resolve_salt(next_salt, NEXT_SALT_VARIABLE)
     shared, private = OutputFolder(spark, out_dir), OutputFolder(spark, mapping_dir)
     if f"{private.location}/".startswith(f"{shared.location}/"):
         raise ValueError("The mapping must not be stored inside the shared folder.")
-    export = Inputs(spark, data_dir)["cuotas_export"]
+    export, published = Inputs(spark, data_dir)["cuotas_export"], published_receivables(shared)
     mapping = private.publish(ROTATION_MAPPING, privacy.rotation_mapping(export, salt, next_salt))
-    if not shared.has(RECEIVABLES_TABLE):
-        shared.write(RECEIVABLES_TABLE, privacy.anonymize_receivables(export, salt))
-    published = shared.read(RECEIVABLES_TABLE, ddl(privacy.RECEIVABLE_COLUMNS))
-    rotated = materialize(privacy.rotate_pseudonyms(published, mapping))
+    if published is None:
+        published = privacy.anonymize_receivables(export, salt)
+    rotated = storage.materialize(privacy.rotate_pseudonyms(published, mapping))
     if not rotated.where("cliente_anon IS NULL OR unidad_anon IS NULL").isEmpty():
         raise ValueError("Some published pseudonyms are not of this export and salt; none changed.")
     _publish_receivables(shared, rotated)

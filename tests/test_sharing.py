@@ -1,6 +1,7 @@
 """All names, identity numbers and salts here are made up for the tests."""
 
 import csv
+import json
 from pathlib import Path
 
 import pytest
@@ -10,11 +11,13 @@ from duebook.operators import privacy
 from duebook.operators.columns import MissingColumnsError
 from duebook.plans import sharing
 from duebook.schemas import INSTALLMENT_EXPORT
+from duebook.sinks.folder import IncompleteOutputError
 from tests.support import (
     NEXT_SALT,
     SALT,
     assert_same_rows,
     data_folder,
+    failing_write,
     plan_of,
     raw_frame,
     rows_of,
@@ -119,3 +122,33 @@ def test_an_unsafe_rotation_is_refused_and_changes_nothing(spark, tmp_path, out)
         with pytest.raises(ValueError, match=reason):
             sharing.pseudonym_rotation(spark, folder, out.location, **arguments)
     assert stored_bytes(out.location) == before
+
+
+@pytest.mark.parametrize("stopped_write", [2, 3], ids=["new version", "switch"])
+def test_a_stopped_rotation_keeps_the_published_amounts(spark, tmp_path, out, stopped_write):
+    sharing.export_receivables(spark, write_export(tmp_path / "in.csv"), out.location)
+    later_export = [row | {"monto_programado": "20"} for row in EXPORT]
+    folder = data_folder(tmp_path / "data", cuotas_export=later_export)
+    with failing_write(stopped_write), pytest.raises(Exception, match="stopped"):
+        sharing.pseudonym_rotation(spark, folder, out.location)
+    assert rows_of(sharing.published_receivables(out), "total_por_cobrar") == [(0,), (150.01,)]
+    sharing.pseudonym_rotation(spark, folder, out.location)
+    moved = privacy.anonymize_receivables(raw_frame(spark, "cuotas_export", EXPORT), NEXT_SALT)
+    assert_same_rows(spark.read.parquet(out.path(sharing.RECEIVABLES_TABLE)), moved)
+
+
+def test_an_incomplete_publication_is_not_rotated(spark, tmp_path, out):
+    with failing_write(1), pytest.raises(Exception, match="stopped"):
+        sharing.export_receivables(spark, write_export(tmp_path / "in.csv"), out.location)
+    folder = data_folder(tmp_path / "data", cuotas_export=EXPORT)
+    with pytest.raises(IncompleteOutputError):
+        sharing.pseudonym_rotation(spark, folder, out.location)
+
+
+def test_a_record_with_too_many_fields_is_counted_and_not_published(spark, tmp_path, out):
+    export = Path(write_export(tmp_path / "in.csv"))
+    export.write_bytes(export.read_bytes() + b"C-001,pendiente,x,1,250.00,2026-01-31,Zoila,V,9\n")
+    shared = sharing.export_receivables(spark, str(export), out.location)
+    assert rows_of(shared, "total_por_cobrar") == [(0,), (150.01,)]
+    assert json.loads(out.audit.all_runs().first().metrics)["rejected_records"] == 1
+    assert leaks(out.location) == []

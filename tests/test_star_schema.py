@@ -26,6 +26,18 @@ def test_after_two_refreshes_every_fact_is_there_once_with_its_dimensions(spark,
             assert set(star[fact][key]) <= set(members)
 
 
+def test_late_future_and_corrected_payments_all_reach_the_facts(spark, tmp_path, out):
+    first = [payment("A", 100, cargado_en="2025-12-28"), payment("A", 1, cargado_en="2030-01-01")]
+    second = [payment("A", 50, cargado_en="2025-12-27"), payment("A", 7, cargado_en="2025-12-29")]
+    corrected = [first[0] | {"monto_pagado": 10}, first[1], second[0]]
+    for day, sheet, loads in ((28, first, 1), (29, first + second, 2), (30, corrected, 1)):
+        folder = data_folder(tmp_path / str(day), procesos=sale("A", 1000), pagos=sheet)
+        star = gold.refresh_star_schema(Inputs(spark, folder, date(2025, 12, day)), out)
+        expected = list(enumerate((row["monto_pagado"] for row in sheet), 1))
+        assert rows_of(star["fact_pagos"].read(), "fila_id", "monto_pagado") == expected
+        assert len(star["fact_pagos"].folders()) == loads
+
+
 def test_the_overview_sets_the_three_facts_side_by_side(spark, tmp_path):
     folder = data_folder(
         tmp_path,
