@@ -1,16 +1,21 @@
 """Run any of the streaming jobs on inbox folders."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.plans.inputs import Inputs
 from duebook.sinks.folder import OutputFolder
 from duebook.streaming.debt import ContractDebt, PaidOffAlerts
-from duebook.streaming.feeds import inbox_feed
+from duebook.streaming.feeds import inbox_feed, unread_deliveries
 from duebook.streaming.files import SharedReceivables, WorkbookLedger
 from duebook.streaming.item_ledger import ItemLedger
 from duebook.streaming.job import StreamJob
 from duebook.streaming.payments import DailyCash, PaymentSpells, ReceiptMatches, UniquePayments
 
+UNREAD_FILES = "archivos_sin_leer.parquet"
+
+_SECONDS_BETWEEN_LISTINGS = 600
 _NEED_CONTRACTS = {"contract_debt": ContractDebt, "paid_off_alerts": PaidOffAlerts}
 STREAMS = {
     **_NEED_CONTRACTS,
@@ -49,8 +54,15 @@ def follow_inbox(
     The inbox has a folder for each feed that the job reads: ``pagos`` and ``pagos_cliente`` with
     Parquet files, ``libros_pagos`` with workbooks and ``archivos_cuotas`` with CSV files. With
     ``every``, such as ``"1 minute"``, the job keeps running until it is stopped.
+
+    Files that Spark passes over, being empty or having hidden names, are listed in
+    ``UNREAD_FILES`` in the job's folder.
     """
     job = _build(stream, OutputFolder(spark, out_dir), sales_dir)
     feeds = (inbox_feed(spark, inbox, table, files_per_batch) for table in job.feeds)
-    job.start(*feeds, every=every).awaitTermination()
+    running, ended = job.start(*feeds, every=every), False
+    while not ended:
+        ended = running.awaitTermination(_SECONDS_BETWEEN_LISTINGS)
+        unread = (unread_deliveries(spark, inbox, table) for table in job.feeds)
+        OutputFolder(spark, job.folder).write(UNREAD_FILES, reduce(DataFrame.union, unread))
     return job.read()

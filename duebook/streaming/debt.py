@@ -17,7 +17,7 @@ from duebook.operators.skew import find_hot_groups, salted_join, with_preceding
 from duebook.schemas import MONEY
 from duebook.sinks.folder import OutputFolder
 from duebook.sinks.loads import KeyedTable, RowTable
-from duebook.storage import materialize
+from duebook.storage import materialize, new_folder
 from duebook.streaming.job import StreamJob
 
 _DEBT_COLUMNS = {
@@ -38,6 +38,14 @@ _ALERT_COLUMNS = {
 _TOTAL_COLUMNS = {"codigo_proforma": "string", "monto_pagado": MONEY}
 
 
+def _price_table(contracts: DataFrame) -> KeyedTable:
+    """Prices stored by contract, so that a batch reads only the partitions of its own."""
+    spark, columns = contracts.sparkSession, {"codigo_proforma": "string", "precio": MONEY}
+    prices = KeyedTable(spark, new_folder(spark), columns, CONTRACT_KEY)
+    prices.upsert(contracts, "opening")
+    return prices
+
+
 class ContractDebt(StreamJob):
     """Every contract's debt and priority, for a fixed set of contracts.
 
@@ -50,12 +58,12 @@ class ContractDebt(StreamJob):
 
     def __init__(self, out: OutputFolder, contracts: DataFrame):
         super().__init__(out)
-        self.prices = materialize(contracts.select("codigo_proforma", "precio"))
+        self.prices = _price_table(contracts)
         self.debts = KeyedTable(self.spark, f"{self.folder}/deuda", _DEBT_COLUMNS, CONTRACT_KEY)
 
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """The first start also enters every contract as unpaid."""
-        unpaid = self.prices.selectExpr(
+        unpaid = self.prices.read().selectExpr(
             "*", "0 AS total_pagado", "0 AS n_pagos", "NULL AS fecha_ultimo_pago"
         )
         self._store(unpaid, "opening")
@@ -65,7 +73,7 @@ class ContractDebt(StreamJob):
         return paid_per_contract(type_payments(feed))
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self._store(batch.join(self.prices, "codigo_proforma"), load)
+        self._store(batch.join(self.prices.read(keys_of=batch), "codigo_proforma"), load)
 
     def read(self) -> DataFrame:
         return self.debts.read()
@@ -86,7 +94,7 @@ class PaidOffAlerts(StreamJob):
 
     def __init__(self, out: OutputFolder, contracts: DataFrame):
         super().__init__(out)
-        self.prices = materialize(contracts.where("precio > 0").select("codigo_proforma", "precio"))
+        self.prices = _price_table(contracts.where("precio > 0"))
         self.alerts = RowTable(self.spark, f"{self.folder}/alertas", _ALERT_COLUMNS)
         self.totals = KeyedTable(self.spark, f"{self.folder}/totales", _TOTAL_COLUMNS, CONTRACT_KEY)
 
@@ -109,7 +117,7 @@ class PaidOffAlerts(StreamJob):
             batch, by_contract, ["cargado_en", "fila_id"], sums={"en_el_lote": "monto_pagado"}
         )
         opening = self.totals.read(keys_of=batch).withColumnRenamed("monto_pagado", "anterior")
-        standing = self.prices.join(opening, "codigo_proforma", "left")
+        standing = self.prices.read(keys_of=batch).join(opening, "codigo_proforma", "left")
         return (
             salted_join(running, standing, by_contract, "inner")
             .withColumn("antes", F.expr("coalesce(anterior, 0) + en_el_lote"))

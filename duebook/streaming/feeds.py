@@ -1,12 +1,17 @@
 """Inbox folders as streams. ``files_per_batch`` bounds the work of one micro-batch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from duebook import storage
 from duebook.schemas import TABLES, ddl
-from duebook.sources.csv_files import CSV_FILES, as_installment_files
-from duebook.sources.workbooks import WORKBOOK_FILES, as_workbook_files
+from duebook.sources.csv_files import as_installment_files
+from duebook.sources.folders import HIDDEN_NAME, file_options, unread_files
+from duebook.sources.workbooks import as_workbook_files
 
+# The tables that are delivered as whole files, with their suffix. The others come as Parquet.
+_FILE_SUFFIXES = {"libros_pagos": "xlsx", "archivos_cuotas": "csv"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -26,7 +31,7 @@ def installment_file_feed(
     spark: SparkSession, inbox: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Arriving CSV files, in the shape of the ``archivos_cuotas`` table."""
-    reader = _reader(spark, _BINARY_FILE, files_per_batch).options(**CSV_FILES)
+    reader = _reader(spark, _BINARY_FILE, files_per_batch).options(**file_options("csv"))
     return as_installment_files(reader.load(inbox, "binaryFile"))
 
 
@@ -34,11 +39,14 @@ def workbook_feed(spark: SparkSession, inbox: str, files_per_batch: int | None =
     """Arriving workbooks, in the shape of the ``libros_pagos`` table.
 
     Spark reads a path only once, so each delivery needs a folder of its own:
-    ``inbox/DELIVERY/OFFICE/NAME.xlsx``. Files with the same office and name are versions.
+    ``inbox/DELIVERY/OFFICE/NAME.xlsx``. Files with the same whole path below their delivery's
+    folder are versions of each other. A file outside any delivery goes by its name.
     """
-    reader = _reader(spark, _BINARY_FILE, files_per_batch).options(**WORKBOOK_FILES)
+    reader = _reader(spark, _BINARY_FILE, files_per_batch).options(**file_options("xlsx"))
     files = as_workbook_files(reader.load(inbox, "binaryFile"))
-    return files.selectExpr("* EXCEPT (archivo)", "substring_index(archivo, '/', -2) AS archivo")
+    depth = storage.qualified(spark, inbox).rstrip("/").count("/") + 1
+    through_delivery = rf"\A(?:[^/]*/){{{depth},{depth + 1}}}"
+    return files.withColumn("archivo", F.regexp_replace("archivo", through_delivery, ""))
 
 
 def inbox_feed(
@@ -51,3 +59,10 @@ def inbox_feed(
     if table == "archivos_cuotas":
         return installment_file_feed(spark, folder, files_per_batch)
     return table_feed(spark, folder, table, files_per_batch)
+
+
+def unread_deliveries(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """The ``archivo`` and ``motivo`` of the files in a table's inbox that no stream will see."""
+    files = unread_files(spark, f"{inbox}/{table}", _FILE_SUFFIXES.get(table, "parquet"))
+    reason = f"if(length = 0, 'ilegible', '{HIDDEN_NAME}')"
+    return files.selectExpr("path AS archivo", f"{reason} AS motivo")

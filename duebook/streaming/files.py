@@ -7,8 +7,17 @@ from duebook.settings import resolve_salt
 from duebook.sinks.folder import OutputFolder
 from duebook.sinks.loads import KeyedTable, RowTable
 from duebook.sources import csv_files, workbooks
+from duebook.storage import materialize
 from duebook.streaming.job import StreamJob
 
+_WITHOUT_IDENTITIES = (
+    *csv_files.REJECT_COLUMNS,
+    *privacy.RECEIVABLE_KEY,
+    "estado",
+    "monto_programado",
+    "fecha_vcto",
+)
+
 
 class WorkbookLedger(StreamJob):
     """The payments of each workbook's newest valid version.
@@ -60,9 +69,11 @@ class SharedReceivables(StreamJob):
         )
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        parsed = csv_files.parse_installment_files(batch)
+        records = csv_files.parse_installment_files(batch).records
+        hashed = privacy.with_pseudonyms(records, self._salt).select(*_WITHOUT_IDENTITIES)
+        parsed = csv_files.InstallmentFiles(materialize(hashed))
         self.rejected.append(parsed.rejected, load)
-        added = privacy.anonymize_receivables(parsed.installments, self._salt)
+        added = privacy.sum_open_installments(parsed.accepted)
         self.totals.merge(added, load, privacy.combine_receivables)
 
     def read(self) -> DataFrame:

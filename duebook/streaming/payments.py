@@ -10,7 +10,7 @@ from duebook.functions.dates import days_between, utc_day
 from duebook.functions.money import total
 from duebook.functions.text import is_blank
 from duebook.operators.payment_controls import PAYMENT_IDENTITY, PAYMENT_MARKS
-from duebook.operators.payments import CONTRACT_KEY, TYPED_COLUMNS, received_by, type_payments
+from duebook.operators.payments import CONTRACT_KEY, TYPED_COLUMNS, type_payments
 from duebook.operators.reconciliation import RECEIPT_TOLERANCE_DAYS
 from duebook.schemas import MONEY
 from duebook.settings import resolve_run_date
@@ -22,6 +22,10 @@ from duebook.streaming.job import StreamJob
 LATE_AFTER_DAYS = 30
 SPELL_GAP_DAYS = 45
 
+# The state keys that the payments of one hot key are dealt over. Checkpoints depend on these.
+_ENTRY_SALTS = 64
+_MATCH_SALTS = 8
+
 _DAY_KEY = ("fecha_pago", "metodo_pago", "moneda")
 _DAY_FIGURES = {"n_pagos": "bigint", "monto": MONEY, "n_tardios": "bigint", "monto_tardio": MONEY}
 _MATCH_COLUMNS = {
@@ -47,12 +51,11 @@ class UniquePayments(StreamJob):
     """A ledger that holds each payment once, however late it is entered again.
 
     A row without contract, bank reference or amount cannot be recognized and is always kept.
-    The state is an aggregate and not ``dropDuplicates``, because an aggregate merges copies in
-    each task first: a payment entered a million times does not send a million rows to one task.
+    Entries are dealt over salts and thinned there first, so a payment entered a million times
+    does not send a million rows to one task.
     """
 
     name = "pagos_unicos"
-    output_mode = "update"
     has_spark_state = True
 
     def __init__(self, out: OutputFolder):
@@ -60,17 +63,16 @@ class UniquePayments(StreamJob):
         self.ledger = RowTable(self.spark, f"{self.folder}/pagos", _typed(*PAYMENT_IDENTITY))
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        payments = type_payments(feed).select(*PAYMENT_IDENTITY)
+        payments = type_payments(feed)
         recognizable = F.expr(" AND ".join(f"{mark} IS NOT NULL" for mark in PAYMENT_MARKS))
-        # In a stream, the current time is the batch's, and it is the same when a batch is replayed.
         first_seen = (
             payments.where(recognizable)
-            .withColumn("lote", F.current_timestamp())
-            .groupBy(*PAYMENT_IDENTITY)
-            .agg(F.expr("min(lote) = max(lote) AS nuevo"))
-            .where("nuevo")
+            .selectExpr(*PAYMENT_IDENTITY, f"pmod(hash(fila_id), {_ENTRY_SALTS}) AS sal")
+            .dropDuplicates()
+            .drop("sal")
+            .dropDuplicates()
         )
-        return first_seen.drop("nuevo").union(payments.where(~recognizable))
+        return first_seen.union(payments.where(~recognizable).select(*PAYMENT_IDENTITY))
 
     def apply(self, batch: DataFrame, load: str) -> None:
         self.ledger.append(batch, load)
@@ -130,8 +132,8 @@ class ReceiptMatches(StreamJob):
     """Payments paired with the cash desk's receipts.
 
     A pair has the same contract and amount, and dates at most ``RECEIPT_TOLERANCE_DAYS`` apart.
-    The week is part of the join key: it spreads a contract that always pays the same amount, and
-    a row is compared only with its neighbors in time.
+    The week is part of the join key, so a row is compared only with its neighbors in time. Spark
+    cannot split a hot key of a stream join, so payments are salted and receipts go to every salt.
     """
 
     name = "recibos_conciliados"
@@ -149,7 +151,12 @@ class ReceiptMatches(StreamJob):
             return f"floor((unix_date(fecha_pago) + {days_later}) / {2 * reach + 1})"
 
         payments = type_payments(payment_feed).selectExpr(
-            "fila_id", "codigo_proforma", "monto_pagado", "fecha_pago", f"{week(0)} AS semana"
+            "fila_id",
+            "codigo_proforma",
+            "monto_pagado",
+            "fecha_pago",
+            f"{week(0)} AS semana",
+            f"pmod(hash(fila_id), {_MATCH_SALTS}) AS sal",
         )
         receipts = receipt_feed.selectExpr(
             "cliente",
@@ -157,9 +164,9 @@ class ReceiptMatches(StreamJob):
             "monto AS monto_pagado",
             "fecha_pago AS fecha_recibo",
             f"explode(sequence({week(-reach)}, {week(reach)})) AS semana",
-        )
+        ).withColumn("sal", F.expr(f"explode(sequence(0, {_MATCH_SALTS - 1}))"))
         return (
-            payments.join(receipts, ["codigo_proforma", "monto_pagado", "semana"])
+            payments.join(receipts, ["codigo_proforma", "monto_pagado", "semana", "sal"])
             .withColumn("dias", days_between("fecha_pago", "fecha_recibo"))
             .where(F.abs("dias") <= reach)
         )
@@ -176,7 +183,7 @@ class PaymentSpells(StreamJob):
 
     A contract's spells are one stored row, at most eight for each year of history. A batch
     replaces that row, so a late payment that bridges two spells leaves no trace of either.
-    Payments dated after the run date are mistyped and do not count.
+    Payments dated after the run date wait in that row as single days, and count once theirs comes.
     """
 
     name = "rachas_de_pago"
@@ -191,29 +198,37 @@ class PaymentSpells(StreamJob):
         return payments.select("codigo_proforma", "fecha_pago", "monto_pagado")
 
     def apply(self, batch: DataFrame, load: str) -> None:
+        today = resolve_run_date(self.run_date)
         days = (
-            received_by(batch, resolve_run_date(self.run_date))
+            batch.where("monto_pagado > 0 AND fecha_pago IS NOT NULL")
             .groupBy(*CONTRACT_KEY, F.col("fecha_pago").alias("inicio"))
             .agg(F.count("*").alias("n_pagos"), total("monto_pagado").alias("monto"))
             .withColumn("fin", F.col("inicio"))
         )
-        self.spells.merge(_join_spells(days), load, lambda rows: _join_spells(_unpack(rows)))
+        added = _join_spells(days, today)
+        self.spells.merge(added, load, lambda rows: _join_spells(_unpack(rows), today))
 
     def read(self) -> DataFrame:
-        idle_days = days_between("fin", F.lit(resolve_run_date(self.run_date)))
-        return _unpack(self.spells.read()).withColumn("vigente", idle_days <= SPELL_GAP_DAYS)
+        today = resolve_run_date(self.run_date)
+        begun = _unpack(self.spells.read()).where(F.col("inicio") <= today)
+        is_current = days_between("fin", F.lit(today)) <= SPELL_GAP_DAYS
+        return _unpack(_join_spells(begun, today)).withColumn("vigente", is_current)
 
 
 def _unpack(stored: DataFrame) -> DataFrame:
     return stored.selectExpr("codigo_proforma", "inline(rachas)")
 
 
-def _join_spells(pieces: DataFrame) -> DataFrame:
-    """Merge date ranges that overlap or nearly touch, and pack each contract's into one row."""
+def _join_spells(pieces: DataFrame, today: date) -> DataFrame:
+    """Merge date ranges that overlap or nearly touch, and pack each contract's into one row.
+
+    A day after ``today`` merges only with itself.
+    """
     in_order = Window.partitionBy(*CONTRACT_KEY).orderBy("inicio")
     reached = F.max("fin").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    bridged = F.when(F.col("inicio") <= today, SPELL_GAP_DAYS).otherwise(0)
     return (
-        pieces.withColumn("tras_pausa", days_between(reached, "inicio") > SPELL_GAP_DAYS)
+        pieces.withColumn("tras_pausa", days_between(reached, "inicio") > bridged)
         .withColumn("numero", F.count_if("tras_pausa").over(in_order))
         .groupBy(*CONTRACT_KEY, "numero")
         .agg(

@@ -1,13 +1,14 @@
 """Each job is stopped after every delivery, and once between storing a batch and committing it."""
 
 import uuid
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from duebook.plans.live import follow_inbox
+from duebook.plans.live import UNREAD_FILES, follow_inbox
 from duebook.schemas import MONEY
 from duebook.streaming.debt import ContractDebt, PaidOffAlerts
 from duebook.streaming.feeds import inbox_feed
@@ -150,6 +151,36 @@ def test_a_late_payment_bridges_two_spells(out, deliver):
     ]
 
 
+def test_a_payment_that_arrives_before_its_date_counts_from_that_day(out, deliver):
+    feed = deliver(payment("A", 100, "2025-12-01"), payment("A", 10, "2025-12-30"))
+    yesterday, today = (PaymentSpells(out, date(2025, 12, day)) for day in (29, 30))
+    catch_up(yesterday, feed)
+    assert rows_of(yesterday.read(), "fin", "monto") == [("2025-12-01", 100)]
+    assert rows_of(today.read(), "fin", "monto") == [("2025-12-30", 110)]
+    catch_up(today, deliver(payment("A", 1, "2025-12-15")))
+    assert rows_of(today.read()) == [("A", "2025-12-01", "2025-12-30", 3, 111, True)]
+
+
+def test_a_hot_receipt_key_is_spread_over_state_partitions(spark, out, deliver):
+    job = ReceiptMatches(out)
+    receipt = {"unidad": "A", "monto": 5, "fecha_pago": "2025-05-21"}
+    catch_up(job, deliver(*[payment("A", 5)] * 400), deliver(receipt, table="pagos_cliente"))
+    assert rows_of(job.read(), "fila_id") == [(n,) for n in range(1, 401)]
+    assert job.read().select("_metadata.file_name").distinct().count() >= 4
+
+
+def test_every_delivered_workbook_counts_or_is_listed(spark, out, tmp_path):
+    paths = ["d1/lima/2025/pagos.xlsx", "d1/cusco/2025/pagos.xlsx", "pagos.xlsx", "d1/_draft.xlsx"]
+    for path in (tmp_path / "libros_pagos" / each for each in paths):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(workbook([HEADER, ["A", 1]]))
+    ledger = follow_inbox(spark, "workbook_ledger", str(tmp_path), out.location)
+    names = [name for (name,) in rows_of(ledger, "archivo")]
+    assert names == ["cusco/2025/pagos.xlsx", "lima/2025/pagos.xlsx", "pagos.xlsx"]
+    unread = spark.read.parquet(out.path(f"{WorkbookLedger.name}/{UNREAD_FILES}"))
+    assert rows_of(unread, "motivo") == [("nombre_oculto",)]
+
+
 def test_a_resent_workbook_replaces_its_rows(spark, out, tmp_path):
     def send(delivery, **files):
         folder = tmp_path / "libros_pagos" / delivery / "north"
