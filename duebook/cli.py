@@ -1,12 +1,14 @@
 """Run any batch job from the command line. A job's parameters are its options."""
 
 import argparse
+import dataclasses
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from duebook.plans.catalog import JOBS, STEPS, Job
+from duebook.plans.rules import ReportRules
 from duebook.session import build_session
 
 # Salts come from the environment only: a command line is visible to every user of the machine.
@@ -16,6 +18,8 @@ _OPTION_KINDS = {
     int: {"type": int},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[date]: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "nargs": "*"},
+    Sequence[int]: {"type": int, "nargs": "*"},
+    Sequence[str]: {"nargs": "*"},
     str: {},
 }
 
@@ -38,24 +42,33 @@ def _add_command(commands, name: str, job: Job) -> None:
     summary = description.splitlines()[0].replace("%", "%%")
     command = commands.add_parser(name, help=summary, description=description)
     command.set_defaults(job=job)
-    for parameter in inspect.signature(job).parameters.values():
-        accepted = typing.get_args(parameter.annotation) or (parameter.annotation,)
+    _add_options(command, job)
+    command.add_argument("--where", help="a SQL condition on the result's rows")
+    command.add_argument("--save", help="a new folder to write the result to, as Parquet")
+
+
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    for parameter in inspect.signature(function).parameters.values():
+        accepted = typing.get_args(parameter.annotation | None)
         kind = next((kind for kind in _OPTION_KINDS if kind in accepted), None)
-        if kind is not None and parameter.name not in _SECRETS:
+        if ReportRules in accepted:
+            _add_options(command, ReportRules)
+        elif kind is not None and parameter.name not in _SECRETS:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
                 **_OPTION_KINDS[kind],
             )
-    command.add_argument("--where", help="a SQL condition on the result's rows")
-    command.add_argument("--save", help="a new folder to write the result to, as Parquet")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the chosen job, and save its result or show its first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, condition, target = options.pop("job"), options.pop("where"), options.pop("save")
+    rules = [field.name for field in dataclasses.fields(ReportRules) if field.name in options]
+    if "rules" in inspect.signature(job).parameters:
+        options["rules"] = ReportRules(**{name: options.pop(name) for name in rules})
     result = job(build_session(f"duebook {job.__name__}"), **options)
     if condition:
         result = result.where(condition)

@@ -7,13 +7,16 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from duebook.plans import (
+    consolidated,
     controls,
     daily,
     forecasts,
     gold,
     history,
     ingestion,
+    live,
     portfolio,
+    receivables,
     recovery,
     reports,
     sharing,
@@ -36,7 +39,8 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS = _jobs_in(
-    daily, reports, ingestion, sharing, history, portfolio, recovery, controls, gold, forecasts
-)
+JOBS = {
+    **_jobs_in(daily, consolidated, receivables, reports, ingestion, sharing, history),
+    **_jobs_in(portfolio, recovery, controls, gold, forecasts, live),
+}
 STEPS = _jobs_in(sales, debt, receivables, files)

@@ -1,7 +1,7 @@
 """The daily collections job, from the warehouse and the payments to the morning's reports."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.concurrency import run_together
+from duebook.functions.dates import by_end_of
+from duebook.operators.history import report_changes
 from duebook.plans import stages
+from duebook.plans.rules import ReportRules
 from duebook.schemas import MONEY, ddl
 from duebook.settings import resolve_run_date
 from duebook.sinks.folder import OutputFolder
 from duebook.sinks.snapshots import Snapshots
 from duebook.sources.payments import PaymentSource
-from duebook.sources.tables import ParquetTables
+from duebook.sources.tables import ParquetTables, Tables
 from duebook.sources.warehouse import DEFAULT_CONNECTIONS, Warehouse
+from duebook.sources.workbooks import read_workbook_files
 
 RUN_STATUS = "run_status.json"
 
@@ -46,30 +50,37 @@ class DailyRun:
         out: the output folder.
         run_date: the day under which the snapshot is saved.
         sales_sql: a file whose query replaces the built-in sales query.
-        snapshot: whether to keep the day's contract report in the history.
+        snapshot: whether to keep the day's contract report in the history, and to list what
+            changed since the latest earlier one.
+        rules: the scope and thresholds of the reports.
+        split_on: the column by which a warehouse's connections share the answer to ``sales_sql``.
     """
 
-    tables: ParquetTables | Warehouse
+    tables: Tables
     payments: str | Callable[[], PaymentSource]
     out: OutputFolder
     run_date: date
     sales_sql: str | Path | None = None
     snapshot: bool = True
+    rules: ReportRules = ReportRules()
+    split_on: str | None = None
 
     def run(self) -> DataFrame:
         """Run all stages. Returns the stored snapshot or, without one, the stored report."""
         self._set_status(complete=False)
+        out, rules = self.out, self.rules
         sales, payments = run_together(
-            self.out.spark,
-            lambda: stages.extract_sales(self.out, self.tables, self.sales_sql),
-            lambda: stages.extract_payments(self.out, self.payments),
+            out.spark,
+            lambda: stages.extract_sales(out, self.tables, self.sales_sql, rules, self.split_on),
+            lambda: stages.extract_payments(out, self.payments, rules.date_formats),
         )
-        report = stages.transform(self.out, sales, payments)
-        stages.summarize(self.out, report)
+        report = stages.transform(out, sales, payments, rules)
+        stages.summarize(out, report)
         if self.snapshot:
             stored = self.save_snapshot(report)
+            stages.compare_snapshots(out, self.run_date)
         else:
-            stored = self.out.read(stages.CONTRACT_REPORT, report.schema)
+            stored = out.read(stages.CONTRACT_REPORT, report.schema)
         self._set_status(complete=True)
         return stored
 
@@ -103,16 +114,33 @@ def daily_collections_run(
     sales_sql: str | None = None,
     run_date: date | None = None,
     snapshot: bool = True,
+    rules: ReportRules = ReportRules(),
 ) -> DataFrame:
-    """Write the day's extracts, debt reports, summary, stage records and snapshot.
+    """Write the day's extracts, debt reports, summary, stage records, snapshot and changes.
 
     ``payments`` is a Parquet table, a CSV export, a workbook or a folder of workbooks; by default
     it is the data folder's payment sheet.
     """
-    tables = ParquetTables(spark, data_dir)
-    out = OutputFolder(spark, out_dir)
-    source = payments or tables.path("pagos")
-    return DailyRun(tables, source, out, resolve_run_date(run_date), sales_sql, snapshot).run()
+    tables, out = ParquetTables(spark, data_dir), OutputFolder(spark, out_dir)
+    source, day = payments or tables.path("pagos"), resolve_run_date(run_date)
+    return DailyRun(tables, source, out, day, sales_sql, snapshot, rules).run()
+
+
+def workbook_source(
+    tables: ParquetTables,
+    workbook_dir: str | None,
+    date_formats: Sequence[str] = (),
+    received_by: date | None = None,
+) -> PaymentSource:
+    """The workbooks of a folder, which must have a valid one, or else those of ``libros_pagos``."""
+    if workbook_dir:
+        files = read_workbook_files(tables.spark, workbook_dir)
+    else:
+        files = tables.table("libros_pagos")
+    if received_by:
+        files = files.where(by_end_of("recibido_en", received_by))
+    location = workbook_dir or tables.path("libros_pagos")
+    return PaymentSource.from_workbooks(files, location, date_formats, required=bool(workbook_dir))
 
 
 def workbook_collections_run(
@@ -122,17 +150,43 @@ def workbook_collections_run(
     *,
     workbook_dir: str | None = None,
     run_date: date | None = None,
+    rules: ReportRules = ReportRules(),
 ) -> DataFrame:
     """The daily job with payments from the branch offices' workbooks; returns the contract report.
 
     Workbooks come from ``workbook_dir``, or else from the data folder's ``libros_pagos`` table.
     """
-    tables = ParquetTables(spark, data_dir)
-    source = workbook_dir or partial(
-        PaymentSource.from_workbooks, tables.table("libros_pagos"), tables.path("libros_pagos")
-    )
-    out = OutputFolder(spark, out_dir)
-    return DailyRun(tables, source, out, resolve_run_date(run_date), snapshot=False).run()
+    tables, out = ParquetTables(spark, data_dir), OutputFolder(spark, out_dir)
+    source = partial(workbook_source, tables, workbook_dir, rules.date_formats)
+    day = resolve_run_date(run_date)
+    return DailyRun(tables, source, out, day, snapshot=False, rules=rules).run()
+
+
+def morning_changes_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    workbook_dir: str | None = None,
+    payments: str | None = None,
+    run_date: date | None = None,
+    rules: ReportRules = ReportRules(),
+) -> DataFrame:
+    """Run the daily job as of a day, and return what changed since the previous run's snapshot.
+
+    Only deeds signed and workbooks received by the run date count, so a past day can be run again
+    with the same result. A payment table in ``payments`` is taken whole, in place of the workbooks.
+    The first run in a folder has nothing to compare with, and returns no rows.
+    """
+    tables, out = ParquetTables(spark, data_dir), OutputFolder(spark, out_dir)
+    day = resolve_run_date(run_date)
+    source = payments or partial(workbook_source, tables, workbook_dir, rules.date_formats, day)
+    rules = replace(rules, until=min(rules.until or day, day))
+    report = DailyRun(tables, source, out, day, rules=rules).run()
+    lists = Snapshots(spark, out.path(stages.REPORT_CHANGES))
+    if day not in lists.days():
+        return report_changes(report, report, day).limit(0)
+    return lists.read(day).drop("snapshot_date")
 
 
 def warehouse_collections_run(
@@ -141,17 +195,20 @@ def warehouse_collections_run(
     out_dir: str | None = None,
     *,
     sales_sql: str | None = None,
+    split_on: str | None = None,
     run_date: date | None = None,
     snapshot: bool = True,
     connections: int = DEFAULT_CONNECTIONS,
+    rules: ReportRules = ReportRules(),
 ) -> DataFrame:
     """The daily job with sales straight from the warehouse that the environment names.
 
-    The warehouse itself answers ``sales_sql``, so the file is in that database's dialect.
+    The warehouse itself answers ``sales_sql``, so the file is in that database's dialect. The
+    connections share the answer by ``split_on``; by default, by its first date or whole number.
     """
-    warehouse = Warehouse.from_environment(spark, connections)
-    out = OutputFolder(spark, out_dir)
-    return DailyRun(warehouse, payments, out, resolve_run_date(run_date), sales_sql, snapshot).run()
+    warehouse, out = Warehouse.from_environment(spark, connections), OutputFolder(spark, out_dir)
+    day = resolve_run_date(run_date)
+    return DailyRun(warehouse, payments, out, day, sales_sql, snapshot, rules, split_on).run()
 
 
 def stage_metrics(records: DataFrame) -> DataFrame:

@@ -8,20 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.operators import allocation, portfolio
 from duebook.operators.debt import contract_debt
 from duebook.operators.payments import paid_per_contract
-from duebook.operators.sales import assemble_sales
-from duebook.schemas import SALES_TABLES
+from duebook.operators.sales import FIRST_DEED_DATE, assemble_sales
 from duebook.settings import resolve_run_date
+from duebook.sources import selections
 from duebook.sources.payments import PaymentSource
-from duebook.sources.tables import ParquetTables
+from duebook.sources.tables import ParquetTables, Tables
 from duebook.storage import materialize
 
 
 class Inputs:
-    """One job's view of a data folder. ``inputs["cuotas"]`` is a raw table."""
+    """One job's view of its data. ``inputs["cuotas"]`` is a raw table.
 
-    def __init__(self, spark: SparkSession, data_dir: str, run_date: date | None = None):
-        self.tables = ParquetTables(spark, str(data_dir))
+    ``tables`` is a data folder or a warehouse. ``payments`` is any path that ``PaymentSource``
+    opens; by default it is the data folder's payment sheet.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: str | Tables,
+        run_date: date | None = None,
+        payments: str | None = None,
+    ):
+        self.tables = tables if isinstance(tables, Tables) else ParquetTables(spark, str(tables))
         self.run_date = resolve_run_date(run_date)
+        self._payment_path = payments
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables.table(name)
@@ -29,12 +40,15 @@ class Inputs:
     @cached_property
     def sales(self) -> DataFrame:
         """Active signed sales, repeats included."""
-        return assemble_sales(*map(self.tables.table, SALES_TABLES))
+        return assemble_sales(*map(self.tables.select, selections.for_sales(FIRST_DEED_DATE)))
 
     @cached_property
     def payments(self) -> DataFrame:
-        """The typed rows of the payment sheet. It is kept by hand, so its columns are checked."""
-        return PaymentSource.from_path(self.tables.spark, self.tables.path("pagos")).typed()
+        """The typed payments. They are kept by hand, so their columns are checked."""
+        if not self._payment_path and not isinstance(self.tables, ParquetTables):
+            raise ValueError("The warehouse has no payment sheet: name a payment source.")
+        path = self._payment_path or self.tables.path("pagos")
+        return PaymentSource.from_path(self.tables.spark, path).typed()
 
     @cached_property
     def report(self) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs about the portfolio as a whole: who owes, how much, and whom to call."""
+"""Jobs about the portfolio as a whole: who owes, how much, and whom to call.
+
+``payments`` names a Parquet table, a CSV export or workbooks to use in place of the payment sheet.
+"""
 
 from datetime import date
 
@@ -8,27 +11,38 @@ from duebook.operators import identity, portfolio
 from duebook.plans.inputs import Inputs
 
 
-def contract_book(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_book(spark: SparkSession, data_dir: str, *, payments: str | None = None) -> DataFrame:
     """One row per contract, showing what repeated sales and item payments do to its debt."""
-    return Inputs(spark, data_dir).book
+    return Inputs(spark, data_dir, payments=payments).book
 
 
-def top_debtor_clients(spark: SparkSession, data_dir: str, *, size: int = 10) -> DataFrame:
+def top_debtor_clients(
+    spark: SparkSession, data_dir: str, *, payments: str | None = None, size: int = 10
+) -> DataFrame:
     """The clients who owe the most over all their contracts."""
-    return portfolio.top_debtors(Inputs(spark, data_dir).book, size)
+    return portfolio.top_debtors(Inputs(spark, data_dir, payments=payments).book, size)
 
 
 def agent_worklist(
-    spark: SparkSession, data_dir: str, *, run_date: date | None = None, size: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    payments: str | None = None,
+    run_date: date | None = None,
+    size: int = 10,
 ) -> DataFrame:
     """Each agent's call list: the largest debts on contracts that have gone quiet."""
-    data = Inputs(spark, data_dir, run_date)
-    return portfolio.agent_worklists(data.book, data.payments, data.run_date, size)
+    data = Inputs(spark, data_dir, run_date, payments)
+    last_paid = portfolio.last_payment(data.run_date)
+    book = portfolio.contract_book(data.sales, data.payments, ultimo_pago=last_paid)
+    return portfolio.agent_worklists(book, data.run_date, size)
 
 
-def debt_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_concentration(
+    spark: SparkSession, data_dir: str, *, payments: str | None = None
+) -> DataFrame:
     """All indebted contracts ranked, with cumulative shares, to see how few hold most debt."""
-    return portfolio.debt_concentration(Inputs(spark, data_dir).book)
+    return portfolio.debt_concentration(Inputs(spark, data_dir, payments=payments).book)
 
 
 def approx_debt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

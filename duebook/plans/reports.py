@@ -9,6 +9,7 @@ from duebook.operators import debt, receivables, sales
 from duebook.operators.payments import item_payments, paid_per_item
 from duebook.plans import stages
 from duebook.plans.inputs import Inputs
+from duebook.plans.rules import ReportRules
 from duebook.sinks.folder import OutputFolder
 from duebook.sources.tables import ParquetTables
 from duebook.storage import materialize
@@ -25,8 +26,8 @@ def sales_base(
     project: str | None = None,
 ) -> DataFrame:
     """Write the extract of active signed sales, with client, unit, extras and total price."""
-    out = OutputFolder(spark, out_dir)
-    extract = stages.extract_sales(out, ParquetTables(spark, data_dir), None, since, project)
+    out, rules = OutputFolder(spark, out_dir), ReportRules(since=since, project=project)
+    extract = stages.extract_sales(out, ParquetTables(spark, data_dir), rules=rules)
     return out.read(stages.SALES_EXTRACT, extract.schema)
 
 

@@ -1,7 +1,8 @@
 """The stages of the daily job. Each stores its outputs and leaves a record in the audit table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -9,67 +10,90 @@ from pyspark.sql import functions as F
 
 from duebook.concurrency import run_together
 from duebook.operators import debt
+from duebook.operators.history import report_changes
 from duebook.operators.payments import ITEM_KEY, contract_payments, item_payments, paid_figures
-from duebook.operators.sales import FIRST_DEED_DATE, assemble_sales, oldest_deed_first
-from duebook.schemas import SALES_TABLES, ddl
+from duebook.operators.sales import assemble_sales, oldest_deed_first
+from duebook.plans.rules import ReportRules
 from duebook.sinks.folder import OutputFolder
+from duebook.sinks.snapshots import Snapshots
+from duebook.sources import selections
 from duebook.sources.payments import PaymentSource
 from duebook.sources.sql_file import read_sql_file
-from duebook.sources.tables import ParquetTables
-from duebook.sources.warehouse import Warehouse
-from duebook.sources.workbooks import CHECK_COLUMNS
-from duebook.storage import materialize
+from duebook.sources.tables import Tables
+from duebook.storage import materialize, store
 
 SALES_EXTRACT = "extract_ventas.csv"
 PAYMENT_EXTRACT = "extract_pagos.csv"
 REJECTED_WORKBOOKS = "libros_rechazados.parquet"
+REJECTED_PAYMENTS = "pagos_rechazados.parquet"
 CONTRACT_REPORT = "cobranzas_report.csv"
 ITEM_REPORT = "cobranzas_items_report.csv"
 SUMMARY = "cobranzas_summary.csv"
 SUMMARY_TOTALS = "cobranzas_totals.json"
 SNAPSHOTS = "snapshots"
+REPORT_CHANGES = "cambios_del_reporte"
 
 
 def extract_sales(
     out: OutputFolder,
-    tables: ParquetTables | Warehouse,
+    tables: Tables,
     sales_sql: str | Path | None = None,
-    since: date = FIRST_DEED_DATE,
-    project: str | None = None,
+    rules: ReportRules = ReportRules(),
+    split_on: str | None = None,
 ) -> DataFrame:
-    """Write the sales extract, from a SQL file or else from the built-in sales query."""
+    """Write the sales extract, from a SQL file or else from the built-in sales query.
+
+    ``split_on`` is the column of the file's result by which a warehouse's connections share it.
+    """
     with out.audit.stage("extract_ventas") as metrics:
         metrics.update(source=tables.location, sql_path=sales_sql and str(sales_sql))
         if sales_sql:
-            sales = tables.query(read_sql_file(sales_sql))
+            sales = tables.query(read_sql_file(sales_sql), split_on)
         else:
-            sales = assemble_sales(*map(tables.table, SALES_TABLES), since, project)
+            needed = map(tables.select, selections.for_sales(rules.since))
+            sales = assemble_sales(*needed, rules.since, rules.project)
+            if rules.until:
+                sales = sales.where(F.col("fecha_minuta") <= rules.until)
         # The sort and the reports then all see the same sales, and the source is read once.
-        sales = materialize(sales)
+        sales = store(sales)
         metrics.update(out.write_measured(SALES_EXTRACT, oldest_deed_first(sales)))
         metrics.update(columns=sales.columns, path=out.path(SALES_EXTRACT))
     return sales
 
 
-def extract_payments(out: OutputFolder, payments: str | Callable[[], PaymentSource]) -> DataFrame:
+def extract_payments(
+    out: OutputFolder, payments: str | Callable[[], PaymentSource], date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Write the payment extract and return its rows, typed.
 
-    A source that lacks a required column stops the run only after the extract is written, so
+    A source that is not fit to report from stops the run only after the extract is written, so
     that there is something to look at.
     """
     with out.audit.stage("extract_pagos") as metrics:
-        source = payments() if callable(payments) else PaymentSource.from_path(out.spark, payments)
+        if callable(payments):
+            source = payments()
+        else:
+            source = PaymentSource.from_path(out.spark, payments, date_formats)
         metrics.update(source=source.location, missing_required_columns=source.missing)
         metrics.update(out.write_measured(PAYMENT_EXTRACT, source.rows))
-        metrics.update(path=out.path(PAYMENT_EXTRACT))
-        if source.rejected_files is None:
-            out.retract(REJECTED_WORKBOOKS, ddl(CHECK_COLUMNS))
-        else:
-            rejected = out.write_measured(REJECTED_WORKBOOKS, source.rejected_files)
-            metrics.update(rejected_files=rejected["n_rows"])
+        metrics.update(path=out.path(PAYMENT_EXTRACT), **set_aside(out, source))
         return source.typed()
 
 
+def set_aside(out: OutputFolder, *sources: PaymentSource) -> dict[str, int]:
+    """Write and count what payment sources rejected, in place of an earlier run's rejects."""
+    counts = {}
+    for metric, name, rejects in (
+        ("rejected_files", REJECTED_WORKBOOKS, [each.rejected_files for each in sources]),
+        ("rejected_records", REJECTED_PAYMENTS, [each.rejected_records for each in sources]),
+    ):
+        if tables := [rows for rows in rejects if rows is not None]:
+            counts[metric] = out.write_measured(name, reduce(DataFrame.union, tables))["n_rows"]
+        else:
+            out.retract(name)
+    return counts
+
+
 def total_payments(payments: DataFrame) -> DataFrame:
     """Totals per contract, item tags and level: one pass over the payments serves both reports."""
     grouped = payments.groupBy(*ITEM_KEY, "nivel")
@@ -84,33 +108,32 @@ def write_contract_report(out: OutputFolder, report: DataFrame) -> dict[str, obj
 
 
 def write_item_report(out: OutputFolder, items: DataFrame, totals: DataFrame) -> dict[str, object]:
-    """Write the item report if any payment is on an item; otherwise empty an earlier one."""
+    """Write the item report if any payment is on an item; otherwise retract an earlier one."""
     rows_by_level = dict(totals.groupBy("nivel").agg(F.sum("n_filas")).collect())
     if "item" in rows_by_level:
         out.write(ITEM_REPORT, items)
     else:
-        out.retract(ITEM_REPORT, items.schema)
+        out.retract(ITEM_REPORT)
     return {
         "half_tagged_payments": rows_by_level.get("incompleto", 0),
         "item_report_generated": "item" in rows_by_level,
     }
 
 
-def transform(out: OutputFolder, sales: DataFrame, payments: DataFrame) -> DataFrame:
-    """Write both debt reports, and return the contract report."""
+def transform(
+    out: OutputFolder, sales: DataFrame, payments: DataFrame, rules: ReportRules = ReportRules()
+) -> DataFrame:
+    """Write both debt reports, and return the contract report: one join of two stored tables."""
     with out.audit.stage("transform") as metrics:
         totals = total_payments(payments)
+        report = debt.contract_debt(sales, contract_payments(totals), rules.priority_limits)
         items = debt.item_debt(sales, item_payments(totals))
-
-        def contract_report() -> DataFrame:
-            report = materialize(debt.contract_debt(sales, contract_payments(totals)))
-            metrics.update(write_contract_report(out, report))
-            return report
-
-        report, item_metrics = run_together(
-            out.spark, contract_report, lambda: write_item_report(out, items, totals)
-        )
-        metrics.update(item_metrics)
+        for figures in run_together(
+            out.spark,
+            lambda: write_contract_report(out, report),
+            lambda: write_item_report(out, items, totals),
+        ):
+            metrics.update(figures)
     return report
 
 
@@ -127,3 +150,17 @@ def summarize(out: OutputFolder, report: DataFrame) -> DataFrame:
         summary = out.publish(SUMMARY, lines)
         metrics.update(summary_path=out.path(SUMMARY), totals_path=out.path(SUMMARY_TOTALS))
     return summary
+
+
+def compare_snapshots(out: OutputFolder, day: date) -> None:
+    """Write, under a day, how its snapshot differs from the latest earlier one, if there is one."""
+    history = Snapshots(out.spark, out.path(SNAPSHOTS))
+    earlier = max((each for each in history.days() if each < day), default=None)
+    if earlier is None:
+        return
+    with out.audit.stage("report_changes") as metrics:
+        changes = report_changes(history.read(earlier), history.read(day), earlier)
+        lists = Snapshots(out.spark, out.path(REPORT_CHANGES))
+        lists.save(changes, day)
+        kinds = lists.read(day, changes.schema).groupBy("cambio").count().collect()
+        metrics.update(sorted(kinds), compared_with=earlier, path=lists.path)

@@ -36,3 +36,12 @@ def test_a_step_can_be_filtered_and_saved(spark, tmp_path, monkeypatch):
     options = ["--data-dir", folder, "--where", "codigo_proforma = 'A'", "--save", target]
     cli.main(["trace", "outstanding_debt", *options])
     assert rows_of(spark.read.parquet(target)) == [("A", 10, 4, 6)]
+
+
+def test_the_rules_of_a_run_are_options_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    sales = [*sale("A", 10), *sale("B", 20, fecha_fin="2022-06-01")]
+    folder, target = data_folder(tmp_path / "data", procesos=sales), str(tmp_path / "result")
+    rules = "--since 2023-01-01 --priority-limits 1 2 --date-formats dd.MM.yyyy".split()
+    cli.main(["daily_collections_run", "--data-dir", folder, "--save", target, *rules])
+    assert rows_of(spark.read.parquet(target), "codigo_proforma", "prioridad") == [("A", "alta")]

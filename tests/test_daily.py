@@ -3,14 +3,17 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from duebook.operators.columns import MissingColumnsError
 from duebook.plans import daily, history, stages
+from duebook.plans.rules import ReportRules
 from duebook.sinks.snapshots import Snapshots
+from duebook.sources.payments import UnreadableSourceError
 from duebook.sources.tables import ParquetTables
-from tests.support import RUN_DATE, data_folder, payment, rows_of, sale
+from tests.support import RUN_DATE, data_folder, payment, raw_table, rows_of, sale
 from tests.workbook_builder import HEADER, workbook
 
 YESTERDAY = date(2025, 12, 29)
@@ -65,8 +68,12 @@ def test_the_next_day_replaces_the_reports_and_extends_the_history(spark, folder
     export.write_text(" Codigo_Proforma ,MONTO_PAGADO\nB,400\nA,500\nC,n/a\n")
     daily.daily_collections_run(spark, folder, out.location, payments=str(export))
     assert stored(out, stages.CONTRACT_REPORT, "deuda_pendiente") == ["300.00", "0.00", "600.00"]
-    assert stored(out, stages.ITEM_REPORT, "deuda_item") == []
-    assert out.audit.all_runs().count() == 8
+    assert not out.has(stages.ITEM_REPORT) and not any(Path(out.path(stages.ITEM_REPORT)).iterdir())
+    assert out.audit.all_runs().count() == 9
+    changes = Snapshots(spark, out.path(stages.REPORT_CHANGES)).read()
+    assert rows_of(changes.where("cambio != 'sin_cambio'")) == [
+        ("A", "2025-12-29", "saldado", 0, 500, 500, 0, "baja", "sin_deuda", "2025-12-30")
+    ]
     snapshots = Snapshots(spark, out.path(stages.SNAPSHOTS)).read().where("codigo_proforma = 'A'")
     assert rows_of(snapshots, "snapshot_date", "deuda_pendiente") == [
         ("2025-12-29", 500),
@@ -114,7 +121,7 @@ def test_a_folder_of_workbooks_feeds_the_run_without_its_bad_files(spark, folder
     assert not Path(out.path(stages.ITEM_REPORT)).exists()
 
     stages.extract_payments(out, ParquetTables(spark, folder).path("pagos"))
-    assert spark.read.parquet(out.path(stages.REJECTED_WORKBOOKS)).isEmpty()
+    assert not out.has(stages.REJECTED_WORKBOOKS)
 
 
 def test_a_run_that_stops_in_its_snapshot_can_be_started_again(spark, folder, out):
@@ -141,3 +148,75 @@ def test_without_sales_the_summary_has_zero_totals(spark, tmp_path, out):
     assert rows_of(spark.read.json(out.path(stages.SUMMARY_TOTALS))) == [("0.00", 0)]
     assert metrics_of(out, "transform")["top_deuda_max"] == 0
     assert not Path(out.path(stages.SNAPSHOTS)).exists()
+
+
+def test_a_folder_is_read_in_the_format_of_its_files(spark, out, tmp_path):
+    table = tmp_path / "pagos_tabla"
+    table.mkdir()
+    pq.write_table(raw_table("pagos", PAYMENTS[:1]), table / "part-0.parquet")
+    assert rows_of(stages.extract_payments(out, str(table)), "monto_pagado") == [(400,)]
+
+
+@pytest.mark.parametrize("names", [[], ["notes.txt"], ["a.csv", "b.xlsx"], ["broken.xlsx"]])
+def test_a_source_that_cannot_be_read_stops_the_run_after_its_record(out, tmp_path, names):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in names:
+        (inbox / name).write_text("made up for the test")
+    with pytest.raises(UnreadableSourceError):
+        stages.extract_payments(out, str(inbox))
+    assert metrics_of(out, "extract_pagos")["error"] == "UnreadableSourceError"
+
+
+def test_the_rules_set_scope_date_formats_and_priorities(spark, folder, out, tmp_path):
+    export = tmp_path / "pagos.csv"
+    export.write_text("codigo_proforma,monto_pagado,fecha_pago\nB,400,20.05.2025\nA,1,250.00,\n")
+    rules = ReportRules(date(2024, 1, 1), date_formats=["dd.MM.yyyy"], priority_limits=(100, 500))
+    report = daily.daily_collections_run(
+        spark, folder, out.location, payments=str(export), rules=rules
+    )
+    assert rows_of(report, "codigo_proforma", "total_pagado", "fecha_ultimo_pago", "prioridad") == [
+        ("A", 0, None, "media"),
+        ("B", 400, "2025-05-20", "alta"),
+    ]
+    assert metrics_of(out, "extract_pagos")["rejected_records"] == 1
+
+
+def test_the_morning_run_lists_what_changed_since_the_previous_one(spark, out, tmp_path):
+    def version(received, *rows):
+        return {"archivo": "a", "recibido_en": received, "contenido": workbook([HEADER, *rows])}
+
+    versions = [
+        version("2025-11-30T23:59:59", ["settled", 10], ["reopened", 100], ["reversed", 50]),
+        version("2025-12-01", ["settled", 100], ["paying", 5], ["reversed", 40], ["prepaid", 100]),
+        version("2025-12-31", ["quiet", 100]),
+    ]
+
+    def run(day, prices):
+        signed = dict.fromkeys(["settled", "reopened", "reversed", "paying", "quiet"], "2024-01-15")
+        signed |= {"new": "2025-12-01", "prepaid": "2025-12-30", "future": "2025-12-31"}
+        sales = [sale(code, 100, codigo_proyecto="P", fecha_fin=on) for code, on in signed.items()]
+        sales += [sale(code, price, codigo_proyecto="P") for code, price in prices.items()]
+        folder = data_folder(
+            tmp_path / str(day),
+            procesos=[step for steps in [*sales, sale("elsewhere", 100)] for step in steps],
+            proyectos=[{"codigo": "P", "nombre": "Torre"}],
+            libros_pagos=versions,
+        )
+        options = {"run_date": day, "rules": ReportRules(project="Torre")}
+        changes = daily.morning_changes_run(spark, folder, out.location, **options)
+        return rows_of(changes, "codigo_proforma", "cambio", "deuda_antes", "deuda_hoy")
+
+    assert run(date(2025, 11, 30), {"gone": 100, "repriced": 100}) == []
+    for _ in range(2):
+        assert run(RUN_DATE, {"repriced": 120}) == [
+            ("gone", "retirado", 100, None),
+            ("new", "nuevo_deudor", None, 100),
+            ("paying", "pago_recibido", 100, 95),
+            ("prepaid", "nuevo_sin_deuda", None, 0),
+            ("quiet", "sin_cambio", 100, 100),
+            ("reopened", "nuevo_deudor", 0, 100),
+            ("repriced", "ajuste", 100, 120),
+            ("reversed", "reversion", 50, 60),
+            ("settled", "saldado", 90, 0),
+        ]

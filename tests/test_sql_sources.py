@@ -2,12 +2,14 @@
 
 import json
 import uuid
+from datetime import date
 
 import pytest
 
-from duebook.plans import daily, ingestion, reports
+from duebook.plans import daily, ingestion, receivables, reports
+from duebook.sources import selections
 from duebook.sources.warehouse import Warehouse
-from tests.support import data_folder, rows_of, sale, stored_bytes
+from tests.support import assert_same_rows, data_folder, rows_of, sale, stored_bytes
 from tests.workbook_builder import HEADER, workbook
 
 # A made-up login for the tests.
@@ -15,6 +17,17 @@ USER, PASSWORD = "app", "not-a-real-password"
 
 _STATEMENTS = [
     "CREATE TABLE unidades (id BIGINT, codigo_proforma VARCHAR(20), tipo VARCHAR(20))",
+    "CREATE TABLE clientes (id BIGINT, nombres_cliente VARCHAR(20))",
+    "INSERT INTO clientes VALUES (5, 'Ana'), (900, 'Ana ')",
+    """CREATE TABLE procesos (id BIGINT, nombre VARCHAR(20), tipo_unidad_principal VARCHAR(20),
+                              estado VARCHAR(20), fecha_fin DATE)""",
+    """INSERT INTO procesos VALUES
+        (1, 'SEPARACIÓN', 'departamento flat', NULL, NULL),
+        (2, 'Venta', 'departamento duplex', 'Activo', '2024-01-01'),
+        (3, 'Venta', 'departamento flat', 'Activo', '2023-12-31'),
+        (4, 'Venta', 'departamento flat', 'Anulado', '2024-01-01'),
+        (5, 'Venta', 'oficina', 'Activo', '2024-01-01'),
+        (6, 'Entrega', 'departamento flat', 'Activo', '2024-01-01')""",
     "INSERT INTO unidades VALUES (1, ' Ñ-1 ', NULL), (2, '', 'depósito')",
     """CREATE TABLE cuotas (id BIGINT, unidad_id BIGINT, cliente_id BIGINT, estado VARCHAR(20),
                             monto_programado DECIMAL(18, 2), fecha_vcto DATE)""",
@@ -38,7 +51,7 @@ def database_url(spark):
 
 
 @pytest.mark.parametrize(
-    ("connections", "split_on"), [(1, None), (4, "cuota_id"), (4, "cliente_id")]
+    ("connections", "split_on"), [(1, None), (4, None), (4, "cuota_id"), (4, "cliente_id")]
 )
 def test_rows_do_not_depend_on_how_the_read_is_shared(spark, database_url, connections, split_on):
     warehouse = Warehouse(spark, database_url, connections=connections)
@@ -69,6 +82,32 @@ def test_a_warehouse_table_gets_its_declared_columns(spark, database_url):
     assert rows_of(units, "id", "tipo", "precio_venta") == [(1, None, None), (2, "depósito", None)]
 
 
+def test_the_database_sends_only_the_rows_and_columns_that_sales_need(spark, database_url):
+    processes, clients, *_ = selections.for_sales(date(2024, 1, 1))
+    warehouse = Warehouse(spark, database_url)
+    assert rows_of(warehouse.select(processes), "id") == [(1,), (2,)]
+    assert warehouse.select(clients).columns == clients.columns
+
+
+@pytest.mark.parametrize("connections", [1, 3])
+def test_receivables_come_from_the_warehouse(spark, database_url, tmp_path, out, connections):
+    receipts = [{"cliente": "Ana ", "unidad": " Ñ-1 ", "monto": 2, "fecha_pago": "2025-01-02"}]
+    folder = data_folder(tmp_path / "data", pagos_cliente=receipts)
+    warehouse = Warehouse(spark, database_url, USER, PASSWORD, connections)
+    found = receivables.warehouse_receivables_run(spark, folder, out.location, warehouse=warehouse)
+    assert rows_of(found) == [
+        ("Ana", " Ñ-1 ", "DEP", 0.01, "2025-03-30", 0, None, 0.01, 275, "2025-12-30"),
+        ("Ana ", " Ñ-1 ", "DEP", -5, "2029-01-01", 2, "2025-01-02", -7, 0, "2025-12-30"),
+    ]
+    assert out.has(receivables.AGING) and out.audit.all_runs().count() == 2
+    assert PASSWORD.encode() not in stored_bytes(out.location)
+
+
+def test_stored_tables_can_stand_in_for_the_warehouse(spark, sample_dir):
+    found = receivables.warehouse_receivables_run(spark, sample_dir, warehouse=False)
+    assert_same_rows(found.drop("fecha_corte"), reports.overdue_balances(spark, sample_dir))
+
+
 def test_the_extract_is_recorded_without_the_password(spark, database_url, out, monkeypatch):
     monkeypatch.setenv("WAREHOUSE_JDBC_URL", f"{database_url};password={PASSWORD}")
     monkeypatch.setenv("REDSHIFT_USER", USER)
