@@ -38,6 +38,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -75,7 +76,7 @@ class _TreeBuilder:
 
     def text(self, raw: str) -> None:
         if raw:
-            self._stack[-1].children.append(unescape(raw))
+            self._stack[-1].children.append(unescape(_ENDLESS_NUMBER.sub("\ufffd", raw)))
             self._stack[-1].chars += len(raw.strip())
 
     def open(self, tag: str, written: str) -> None:

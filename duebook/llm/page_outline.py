@@ -15,7 +15,7 @@ import xxhash
 from duebook.llm.dom import BLOCKS, PROSE, Element, parse
 
 # Kinds of node. Content nodes rank by how firmly the markup declares them part of the article.
-PRESENTATION, FURNITURE, PLAIN, IN_MAIN, IN_ARTICLE, ARTICLE_BODY = range(6)
+PRESENTATION, FURNITURE, PLAIN, IN_MAIN, IN_ARTICLE, TITLE, ARTICLE_BODY = range(7)
 
 # Tags, ARIA roles, and words in classes and ids, that declare something not to be the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -23,13 +23,16 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright footer form header masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply share sidebar social sponsor sponsored
-    subscribe topbar widget""".split()
+    """ad ads alert aside banner consent copyright discussion foot form header masthead menu modal
+    nav navbar navigation notice pager pagination popup promo related replies reply respond share
+    side social subscribe topbar widget""".split()
+)
+_FURNITURE_STEMS = re.compile(
+    "advert|breadcrumb|comment(?!ary)|cookie|footer|newsletter|sidebar|sponsor"
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile("[a-z]+")
+_LAYOUT_STATE = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 
 _MAX_LINK_SHARE = 2 / 3
 _MIN_DECLARED_SHARE = 1 / 3
@@ -111,7 +114,7 @@ def _kinds(blocks: list[_Block]) -> list[int]:
         if branch.zone == FURNITURE:
             return FURNITURE
         if is_title and (branch.zone >= region or not has_title):
-            return max(branch.zone, IN_ARTICLE)
+            return max(branch.zone, TITLE)
         if branch.zone != ARTICLE_BODY and branch.link_chars > _MAX_LINK_SHARE * branch.chars:
             return FURNITURE
         return branch.zone if branch.zone >= region else FURNITURE
@@ -174,9 +177,10 @@ class _PageWalk:
         words = {element.tag, *_names(element)}
         if around >= IN_MAIN or words & _ARTICLE_WORDS:
             words.discard("header")
-        # A wrapper of the whole article can have any name, such as "with-sidebar".
+        # A wrapper of the whole article can have any name, such as "content-sidebar-wrap".
         wraps_article = element.holds_title and 2 * element.chars > self._page_chars
-        if words & _FURNITURE_WORDS and not wraps_article:
+        is_named = words & _FURNITURE_WORDS or _FURNITURE_STEMS.search(" ".join(words))
+        if is_named and not wraps_article:
             return FURNITURE
         if "article" in (element.tag, role) or element.attributes.get("itemprop") == "articlebody":
             return ARTICLE_BODY
@@ -184,6 +188,6 @@ class _PageWalk:
 
 
 def _names(element: Element) -> list[str]:
-    """The words of its class and id. Numbers are left out, as they differ from page to page."""
-    attributes = element.attributes
-    return _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    """The words of its class and id, without numbers and states, which differ between pages."""
+    names = " ".join(element.attributes.get(name, "") for name in ("class", "id"))
+    return _NAME_WORD.findall(_LAYOUT_STATE.sub("", names))

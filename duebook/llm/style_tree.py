@@ -10,10 +10,18 @@ of any size is spread over all tasks. Pages of one layout then share one list of
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.llm.page_outline import ARTICLE_BODY, FURNITURE, IN_MAIN, PRESENTATION, outline
+from duebook.llm.page_outline import (
+    ARTICLE_BODY,
+    FURNITURE,
+    IN_MAIN,
+    PLAIN,
+    PRESENTATION,
+    TITLE,
+    outline,
+)
 from duebook.llm.texts import as_bytes, over_chunks
 from duebook.llm.urls import url_host
 from duebook.operators.skew import broadcast_if_small, lookup_join
@@ -153,20 +161,41 @@ def _noise_by_layout(outlines: DataFrame, tree: DataFrame, pruning: Pruning) ->
     anchor = f"""kind = {ARTICLE_BODY} OR node = site_main
         OR importance >= {pruning.min_content} AND (kind >= {IN_MAIN} OR mostly_leads)"""
     low = f"composite < if(kind = {PRESENTATION}, {pruning.min_branch}, {pruning.min_content})"
-    pruned = "filter(contents, path -> arrays_overlap(path, unimportant))"
-    return (
+    title = f"kind = {TITLE} AND importance >= {pruning.min_content}"
+    content = "struct(node, path, kind, chars * importance / pages AS weight)"
+    by_layout = (
         nodes.withColumn("anchor", F.expr(anchor))
         .groupBy("layout")
         .agg(
-            F.expr(f"collect_list(path) FILTER (WHERE kind != {PRESENTATION}) AS contents"),
+            F.expr(f"collect_list({content}) FILTER (WHERE kind != {PRESENTATION}) AS contents"),
             F.array_except(
                 F.expr(f"collect_list(node) FILTER (WHERE {low})"),
                 F.expr("flatten(collect_list(path) FILTER (WHERE anchor))"),
             ).alias("unimportant"),
+            F.array_intersect(
+                F.expr(f"max_by(path, information) FILTER (WHERE {title})"),
+                F.expr(f"max_by(path, information) FILTER (WHERE kind != {TITLE})"),
+            ).alias("article"),
         )
-        .where("size(unimportant) > 0")
-        .selectExpr("layout", f"transform({pruned}, path -> element_at(path, -1)) AS noise")
     )
+    pruned = F.expr("filter(contents, each -> arrays_overlap(each.path, unimportant)).node")
+    noise = F.array_union(pruned, _beside_the_article(F.col("contents"), F.col("article")))
+    return by_layout.select("layout", noise.alias("noise")).where("size(noise) > 0")
+
+
+def _beside_the_article(contents: Column, article: Column) -> Column:
+    """Undeclared nodes outside the smallest branch with the title and the leading node.
+
+    Comments and rotating adverts vary as much as an article, so only their place gives them away.
+    They stay if they outweigh that branch.
+    """
+    branch = F.try_element_at(article, F.lit(-1))
+    outside = F.filter(contents, lambda c: (c.kind == PLAIN) & ~F.array_contains(c.path, branch))
+
+    def weight(nodes: Column) -> Column:
+        return F.aggregate(F.sort_array(nodes.weight), F.lit(0.0), lambda total, w: total + w)
+
+    return F.when(2 * weight(outside) <= weight(contents), outside.node).otherwise(F.array())
 
 
 def _outlines(pages: pa.Array) -> pa.Array:

@@ -47,7 +47,9 @@ def declared_text(page: str) -> list[str]:
         ("<ul><li class=ad>a<li>b</ul><form>c</form><div id=comments><p>d</div>", ["b"]),
         ("<header>a</header><article><header><h1>b</h1></header>c<aside>d</aside>", ["b", "c"]),
         ("<h1>a</h1><div>b</div><article><p><a href=x>long link</a></article>", ["a", "long link"]),
-        ("<form><div class=has-sidebar><h1>a</h1><p>b</div></form>", ["a", "b"]),
+        ("<form><div class=text-sidebar-wrap><h1>a</h1><p>b</div></form>", ["a", "b"]),
+        ("<div class='commentary has-ads'>a</div><div class=userComments>b</div>", ["a"]),
+        pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="endless number"),
         ("<div><a href=/>Home</a> | <a href=/a>About</a></div><div>text</div>", ["text"]),
         ("<article>a</article><div>the real text</div>", ["a", "the real text"]),
         pytest.param("<div>" * 5000 + "deep", ["deep"], id="deep"),
@@ -76,6 +78,18 @@ def test_an_unmarked_template_is_learned_per_host(spark, broadcast_bytes):
     assert found == [*enumerate(map("\n".join, articles)), (99, "Welcome to our site")]
 
 
+def test_unmarked_comments_and_adverts_beside_the_article_go(spark):
+    articles = [[prose(n, 4), prose(n + 10, 60), prose(n + 20, 60)] for n in range(4)]
+    page = """<div class=k1>{}</div><div class=k2><div class=k3><h1>{}</h1></div>
+        <div class=k4><p>{}</div><div class=k5><p>{}</div></div><div class=k6><p>{}</div>"""
+    rows = [
+        (n, f"http://{n // 3}.example/", page.format(prose(n + 30, 9), *each, prose(n + 40, 50)))
+        for n, each in enumerate(articles)
+    ]
+    found = rows_of(extract_main_text(frame(spark, PAGES, rows)), "page_id", "text")
+    assert found == list(enumerate(map("\n".join, articles)))
+
+
 def test_importance_equals_its_recursive_definition(spark):
     pages = [templated(n, [prose(n, 9), prose(n // 3, 4)]) for n in range(6)]
     rows = frame(spark, PAGES, [(n, "http://a.example/", page) for n, page in enumerate(pages)])
