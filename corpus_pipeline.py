@@ -1,7 +1,12 @@
 """From raw documents to a training mix: ``python corpus_pipeline.py DATA_DIR OUT_DIR``.
 
-Each stage's result is written as Parquet and read again by the next, so it can be inspected and
-no executor's loss reaches back further than one stage.
+A stage takes the documents that the one before it kept, and the folder of the other tables. Its
+result is written as Parquet and read again, so it can be inspected and the loss of an executor
+reaches back no further than one stage.
+
+Null, empty and letterless texts go in the first stage, and repeated rows in the third. Texts are
+read whole. Null ids, languages and sources are fine, further columns pass through whatever their
+names (but for ``copy``, which the last stage sets), and an empty corpus gives an empty mix.
 """
 
 import argparse
@@ -10,15 +15,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook import storage
 from duebook.llm import recipe
+from duebook.llm.decontamination import Decontaminator
+from duebook.llm.language_id import fit_language_identifier
+from duebook.llm.quality import fit_quality_classifier
+from duebook.llm.recipe import read_table
+from duebook.llm.simhash import drop_near_duplicates
 from duebook.operators.skew import spread
 from duebook.session import build_session
 
+
+def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that are clearly in one of the languages the corpus is labelled with."""
+    return fit_language_identifier(docs).keep_identified(docs)
+
+
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that resemble those labelled as good."""
+    return fit_quality_classifier(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
+
+
+def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of exact and near copies."""
+    return drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.NEAR_COPIES)
+
+
+def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut out benchmark passages, and drop the documents that are mostly such."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return Decontaminator(benchmark, recipe.BENCHMARK_MATCHES).clean(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop and repeat documents until each source has its share of the words."""
+    return recipe.MIXTURE.mix(docs)
+
+
 STAGES = [
-    ("language_id", recipe.filter_language),
-    ("quality_classifier", recipe.filter_quality),
-    ("simhash_near_dedup", recipe.deduplicate),
-    ("benchmark_decontamination", recipe.decontaminate),
-    ("source_mixing", recipe.mix_sources),
+    ("language_id", filter_language),
+    ("quality_classifier", filter_quality),
+    ("simhash_near_dedup", deduplicate),
+    ("benchmark_decontamination", decontaminate),
+    ("source_mixing", mix_sources),
 ]
 
 
@@ -29,10 +66,10 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     ``out_dir``, which must not hold an earlier run; by default, in a new part of the shared folder.
     """
     out_dir = out_dir or storage.new_folder(spark)
-    docs = recipe.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, spread(docs), sf_dir).write.parquet(f"{out_dir}/{name}.parquet")
-        docs = recipe.read_table(spark, out_dir, name)
+        docs = read_table(spark, out_dir, name)
     return docs
 
 
