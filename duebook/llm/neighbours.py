@@ -34,7 +34,7 @@ _MARGIN = 1e-12
 
 @dataclass(frozen=True)
 class _Band:
-    """Vectors of similar length. Each table has ``cells`` cells, numbered from ``first_cell`` on."""
+    """Vectors of similar length. Each table has ``cells`` cells, numbered from ``first_cell``."""
 
     level: int
     longest: float

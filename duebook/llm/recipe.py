@@ -1,16 +1,10 @@
-"""The production settings of the corpus, and the stages that prepare it with them.
-
-A stage takes the documents that the one before it kept, and the folder of the other tables.
-"""
+"""The production settings of the corpus, shared by the pipeline and the operators' reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.llm.decontamination import Decontaminator, MatchLimits
-from duebook.llm.language_id import fit_language_identifier
+from duebook.llm.decontamination import MatchLimits
 from duebook.llm.mixing import Mixture
 from duebook.llm.pivot_search import PivotSearch
-from duebook.llm.quality import fit_quality_classifier
-from duebook.llm.simhash import drop_near_duplicates
 from duebook.llm.urls import ALLOW, BLOCK, UrlRule
 
 URL_RULES = (
@@ -28,28 +22,3 @@ MIXTURE = Mixture(weights=(3, 1, 2), scale=1.5, max_copies=2)
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a corpus folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def filter_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages the corpus is labelled with."""
-    return fit_language_identifier(docs).keep_identified(docs)
-
-
-def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that resemble those labelled as good."""
-    return fit_quality_classifier(docs, read_table(spark, data_dir, "labels")).keep_good(docs)
-
-
-def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
-    return drop_near_duplicates(docs, SHINGLE_WORDS, NEAR_COPIES)
-
-
-def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out benchmark passages, and drop the documents that are mostly such."""
-    return Decontaminator(read_table(spark, data_dir, "benchmark"), BENCHMARK_MATCHES).clean(docs)
-
-
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words."""
-    return MIXTURE.mix(docs)

@@ -83,7 +83,8 @@ def test_the_coverage_limit_catches_most_of_a_short_item(spark):
 
 def test_cleaning_cuts_spans_and_leaves_the_rest(spark):
     benchmark = Decontaminator(frame(spark, ITEMS, [(1, "red fox")]))
-    texts = ["Él vió: RED, fox! ayer", "red fox ran", "a b red red fox fox c", "a red hen", None, ""]
+    texts = ["Él vió: RED, fox! ayer", "red fox ran", "a b red red fox fox c", "a red hen"]
+    texts += [None, ""]
     extra = {"n_chars": F.lit(99), "n_hit": F.lit("x"), "_findings": F.lit("y")}
     docs = documents(spark, texts).withColumns(extra)
     assert rows_of(benchmark.clean(docs.union(docs.where("doc_id = 3")))) == [
