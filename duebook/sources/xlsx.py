@@ -38,7 +38,7 @@ _ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
 def sheet_pieces(content: bytes, sheet_name: str) -> Iterator[dict]:
-    """Stream a sheet as one or more ``PIECE`` records. Without such a sheet, there are no titles."""
+    """Stream a sheet as ``PIECE`` records. Without such a sheet, there are no titles."""
     sent = 0
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
