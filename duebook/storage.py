@@ -119,14 +119,16 @@ class ListedFile(NamedTuple):
 
 
 def files_under(spark: SparkSession, path: str) -> Iterator[ListedFile]:
-    """Every file at or below a path, also those that Spark's readers pass over."""
+    """Every file at or below a path or glob, also those that Spark's readers pass over."""
     file_system, location = _locate(spark, path)
-    for entry in file_system.listStatus(location):
-        found = entry.getPath().toString()
+    entries = list(file_system.globStatus(location) or [])
+    while entries:
+        entry = entries.pop()
+        found = entry.getPath()
         if entry.isDirectory():
-            yield from files_under(spark, found)
+            entries.extend(file_system.listStatus(found))
         else:
-            yield ListedFile(found, entry.getLen(), entry.getModificationTime())
+            yield ListedFile(found.toString(), entry.getLen(), entry.getModificationTime())
 
 
 def write_nothing(spark: SparkSession, path: str) -> None:

@@ -160,6 +160,10 @@ def test_every_workbook_in_a_folder_gets_a_record(spark, tmp_path):
     assert [verdict for _, verdict in rows_of(checks, "archivo", "estado")] == verdicts
 
 
+def test_no_files_give_no_payments(decode):
+    assert decode().current_payments.collect() == []
+
+
 def test_damage_late_in_a_long_sheet_takes_back_its_rows(decode):
     rows = [HEADER, *(["C1", n] for n in range(1200))]
     # The damaged cell is made up for the test.
