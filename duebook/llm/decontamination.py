@@ -33,6 +33,7 @@ _FINDINGS = pa.struct(
         "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         "item_ids": pa.list_(pa.string()),
         "clean_text": pa.string(),
+        "matches_again": pa.bool_(),
     }
 )
 _WORD = re.compile(rb"[^ ]+")
@@ -145,7 +146,8 @@ class Decontaminator:
         these names are replaced.
         """
         name = spare_name(docs, "_findings")
-        return with_fields(self._with_findings(docs, "text", name), F.col(name)).drop(name)
+        scanned = _with_findings(docs, "text", name, self._indexes)
+        return with_fields(scanned, F.col(name).dropFields("matches_again")).drop(name)
 
     def clean(self, docs: DataFrame, max_share: float = 0.5) -> DataFrame:
         """Cut the spans out of ``text``, and correct ``n_chars`` if there is such a column.
@@ -155,22 +157,26 @@ class Decontaminator:
         """
         first, second = spare_name(docs, "_findings"), spare_name(docs, "_after_cutting")
         found, remains = F.col(first), F.col(first).clean_text
-        cut = self._with_findings(docs, "text", first)
-        cut = cut.where(found.n_hit <= max_share * found.n_words)
-        cut = self._with_findings(cut, f"{first}.clean_text", second).where(f"{second}.n_hit = 0")
+        cut = _with_findings(docs, "text", first, self._indexes)
+        cut = cut.where((found.n_hit <= max_share * found.n_words) & ~found.matches_again)
+        # The last automaton has seen the cut text already, in the same Python worker.
+        if others := self._indexes[:-1]:
+            cut = _with_findings(materialize(cut), f"{first}.clean_text", second, others)
+            cut = cut.where(f"{second}.n_hit = 0")
         changes = {"text": F.coalesce(remains, "text")}
         if "n_chars" in docs.columns:
             length = F.length(remains).cast(docs.schema["n_chars"].dataType)
             changes["n_chars"] = F.coalesce(length, "n_chars")
         return cut.withColumns(changes).drop(first, second)
 
-    def _with_findings(self, docs: DataFrame, text: str, name: str) -> DataFrame:
-        first, *others = (partial(_scan, index) for index in self._indexes)
-        docs = docs.withColumn(name, over_chunks(first, _FINDINGS, F.col(text)))
-        for scan in others:
-            merged = over_chunks(scan, _FINDINGS, F.col(text), F.col(name))
-            docs = materialize(docs).withColumn(name, merged)
-        return docs
+
+def _with_findings(docs: DataFrame, text: str, name: str, indexes: list[Broadcast]) -> DataFrame:
+    first, *others = (partial(_scan, index) for index in indexes)
+    docs = docs.withColumn(name, over_chunks(first, _FINDINGS, F.col(text)))
+    for scan in others:
+        merged = over_chunks(scan, _FINDINGS, F.col(text), F.col(name))
+        docs = materialize(docs).withColumn(name, merged)
+    return docs
 
 
 def _scan(shared: Broadcast, texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
@@ -188,11 +194,13 @@ def _scan(shared: Broadcast, texts: pa.Array, earlier: pa.Array | None = None) -
             _append_span(spans[row], start, end)
         item_ids[row].update(found["item_ids"])
 
-    findings = [(length, 0, [], [], None) for length in lengths]
-    for row, hits in spans.items():
-        (text,) = as_bytes(texts[row : row + 1])
-        hit_words = sum(end - start for start, end in hits)
-        findings[row] = (lengths[row], hit_words, hits, sorted(item_ids[row]), _cut(text, hits))
+    remains = {row: _cut(*as_bytes(texts[row : row + 1]), hits) for row, hits in spans.items()}
+    remaining_words = Words.of(pa.array(remains.values(), pa.string()), LETTERS_AND_DIGITS)
+    rejoined = {place for place, *_ in index.occurrences(remaining_words)}
+    findings = [(length, 0, [], [], None, False) for length in lengths]
+    for place, (row, hits) in enumerate(spans.items()):
+        hit_words, items = sum(end - start for start, end in hits), sorted(item_ids[row])
+        findings[row] = (lengths[row], hit_words, hits, items, remains[row], place in rejoined)
     return pa.array(findings, _FINDINGS)
 
 
