@@ -1,5 +1,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import sample_rows
@@ -47,6 +49,21 @@ def test_each_stage_catches_its_cases_and_keeps_clean_documents(spark, sample_di
     assert abs(words[0] / words[1] - 1.5) < 0.01 and {row["copy"] for row in mix} == {1, 2}
 
 
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+def test_a_stage_takes_odd_rows_and_keeps_other_columns(spark, sample_dir, stage):
+    docs = sample_rows(sample_dir, "documents")[:150]
+    gaps = [docs[n] | {column: None} for n, column in enumerate(docs[0])]
+    long = {"doc_id": -1, "text": "\n".join(row["text"] for row in docs) * 3}
+    rows = [*docs, *docs[:5], *gaps, {}, {"doc_id": -2, "text": ""}, long]
+    names = "score size draw label quality fingerprint copies spans rate row a.b".split()
+    table = spark.createDataFrame(pa.Table.from_pylist(rows))
+    table = table.withColumns(dict.fromkeys(names, F.lit("mine")))
+    kept = stage(spark, table, sample_dir).drop("copy")
+    assert kept.dtypes == table.dtypes
+    found = kept.collect()
+    assert len(found) > 100 and {row[name] for row in found for name in names} == {"mine"}
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, sample_dir, tmp_path):
     nothing = pq.read_table(f"{sample_dir}/documents.parquet").slice(0, 0)
     mix = corpus_pipeline.run(spark, corpus_folder(tmp_path, sample_dir, nothing))
