@@ -4,9 +4,9 @@ A stage takes the documents that the one before it kept, and the folder of the o
 result is written as Parquet and read again, so it can be inspected and the loss of an executor
 reaches back no further than one stage.
 
-Null, empty and letterless texts go in the first stage, and repeated rows in the third. Texts are
-read whole. Null ids, languages and sources are fine, further columns pass through whatever their
-names (but for ``copy``, which the last stage sets), and an empty corpus gives an empty mix.
+Every stage reads whole texts, takes nulls in any column, and gives no rows for none. Repeated rows
+are treated alike until they are deduplicated. Further columns pass through whatever their names,
+but for ``copy``, which the last stage sets.
 """
 
 import argparse
@@ -25,28 +25,45 @@ from duebook.session import build_session
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages the corpus is labelled with."""
+    """Keep the documents that are clearly in one of the languages the corpus is labelled with.
+
+    Null, empty and letterless texts go, as do ties between languages. A null ``lang`` is no fault.
+    """
     return fit_language_identifier(docs).keep_identified(docs)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that resemble those labelled as good."""
+    """Keep the documents that resemble those labelled as good.
+
+    Null counts as empty, and both are scored like any text. A tie at 0.5 stays, so without labels
+    everything does.
+    """
     return fit_quality_classifier(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies.
+
+    It is the one with the smallest id, nulls last. Repeated rows are copies, and so are all texts
+    without words.
+    """
     return drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.NEAR_COPIES)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out benchmark passages, and drop the documents that are mostly such."""
+    """Cut out benchmark passages, and drop the documents that are mostly such.
+
+    Null and empty texts stay as they are, and an empty benchmark changes nothing.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return Decontaminator(benchmark, recipe.BENCHMARK_MATCHES).clean(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words."""
+    """Drop and repeat documents until each source has its share of the words.
+
+    Null is a source of its own, texts without words go, and repeated rows get equal copies.
+    """
     return recipe.MIXTURE.mix(docs)
 
 
