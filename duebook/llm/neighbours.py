@@ -6,7 +6,8 @@ only to the cells whose buckets it probes. There its candidates are scored exact
 of all tables are merged.
 
 A first, shallow pass gives each query a floor: a score that enough candidates reach. A better
-candidate must lie within a known angle, which tells the second pass how far to probe.
+candidate must lie within a known angle, which tells the second pass how far to probe, and only
+better candidates leave their task.
 """
 
 import math
@@ -24,8 +25,7 @@ from duebook.operators.skew import broadcast_if_small, fan_out, lookup_join
 from duebook.storage import materialize
 
 _BANDS_PER_DOUBLING = 2
-_SHALLOW_DEPTH = 2
-_SHALLOW_COSINE = 0.99
+_SHALLOW_COSINE = 0.9
 _TILE = ["cell", "member_part", "query_part"]
 
 # Matrix products round differently from place to place, so they only shortlist, with this margin.
@@ -41,6 +41,7 @@ class _Band:
     hashes: StableHashes
     first_cell: int
     cells: int
+    shallow_depth: int
 
     def cell_of(self, tables: np.ndarray, buckets: np.ndarray) -> np.ndarray:
         return self.first_cell + tables * self.cells + (buckets >> 16) % self.cells
@@ -93,7 +94,10 @@ class MultiprobeSearch:
             schema = f"{asking.schema.toDDL()}, cell long, buckets array<long>"
             plan = partial(_probe, bands, dimensions, shallow, self.success, self.max_depth)
             probes = materialize(fan_out(asking).mapInArrow(plan, schema))
-            return self._score_cells(index, cell_sizes, probes, dimensions, k)
+            # For a floor, about k candidates per table are enough, over all the cells it visits.
+            visited = max((min(band.cells, band.shallow_depth) for band in bands), default=1)
+            per_tile = math.ceil(k / visited) if shallow else k
+            return self._score_cells(index, cell_sizes, probes, dimensions, per_tile)
 
         no_floor = F.lit(-math.inf)
         first = materialize(_best(search(queries.withColumn("floor", no_floor), shallow=True), k))
@@ -109,7 +113,9 @@ class MultiprobeSearch:
             buckets = rows / self.bucket_rows
             hashes = StableHashes.draw(dimensions, self.tables, buckets, self.width, self.seed)
             cells = math.ceil(rows / self.cell_rows)
-            bands.append(_Band(level, longest, hashes, first_cell, cells))
+            # With more buckets, the shallow pass must go deeper for floors that are as tight.
+            depth = math.ceil(math.sqrt(buckets) / 2)
+            bands.append(_Band(level, longest, hashes, first_cell, cells, depth))
             first_cell += self.tables * cells
         return bands
 
@@ -201,10 +207,8 @@ def _probe(
         units = _matrix(batch, dimensions) / lengths[:, None]
         for band in bands:
             if shallow:
-                cosines = np.full(len(units), _SHALLOW_COSINE)
-                buckets, _ = band.hashes.likeliest(units, cosines, _SHALLOW_DEPTH)
-                queries, tables, _ = np.indices(buckets.shape).reshape(3, -1)
-                yield _by_cell(batch, band, queries, tables, buckets.ravel())
+                for visits in band.hashes.first_probes(units, _SHALLOW_COSINE, band.shallow_depth):
+                    yield _by_cell(batch, band, *visits)
                 continue
             cosines = batch["floor"].to_numpy() / lengths / band.longest
             unserved = cosines <= 1 + _MARGIN

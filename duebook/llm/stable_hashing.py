@@ -12,6 +12,9 @@ from typing import Self
 
 import numpy as np
 
+# For each probe: the query's position, the table and the bucket.
+Probes = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _STEPS = np.array([-1, 0, 1])
 _FIRST_DEPTH = 64
 _PROBES_AT_ONCE = 1 << 18
@@ -77,19 +80,25 @@ class StableHashes:
             buckets, chances = (np.take_along_axis(each, best, -1) for each in (buckets, chances))
         return buckets, chances
 
+    def first_probes(self, units: np.ndarray, cosine: float, depth: int) -> Iterator[Probes]:
+        """The ``depth`` best buckets of each table, for neighbours at an assumed cosine."""
+        for queries in self._in_chunks(np.arange(len(units)), depth):
+            buckets, _ = self.likeliest(units[queries], np.full(len(queries), cosine), depth)
+            rows, tables, _ = np.indices(buckets.shape).reshape(3, -1)
+            yield queries[rows], tables, buckets.ravel()
+
     def probes(
         self, units: np.ndarray, cosines: np.ndarray, success: float, max_depth: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Queries, tables and buckets: the fewest that find a neighbour with chance ``success``.
+    ) -> Iterator[Probes]:
+        """The fewest buckets that find a neighbour with chance ``success``.
 
         Each query takes buckets from all tables in order of their chances. A query that would have
         to go deeper than ``max_depth`` into its tables gets none.
         """
         waiting, depth = np.arange(len(units)), min(_FIRST_DEPTH, max_depth)
         while len(waiting) and 0 < depth <= max_depth:
-            size = max(_PROBES_AT_ONCE // (depth * len(self.offsets)), 1)
             unserved = []
-            for queries in np.split(waiting, range(size, len(waiting), size)):
+            for queries in self._in_chunks(waiting, depth):
                 buckets, chances = self.likeliest(units[queries], cosines[queries], depth)
                 visited = _best_until(chances, success)
                 unserved.append(queries[~visited.any(axis=(1, 2))])
@@ -97,6 +106,10 @@ class StableHashes:
                 yield queries[rows], tables, buckets[visited]
             waiting, depth = np.concatenate(unserved), depth * 4
 
+    def _in_chunks(self, queries: np.ndarray, depth: int) -> list[np.ndarray]:
+        size = max(_PROBES_AT_ONCE // (depth * len(self.offsets)), 1)
+        return np.split(queries, range(size, len(queries), size))
+
     def _project(self, units: np.ndarray) -> np.ndarray:
         return np.tensordot(units, self.directions, (1, 2))
 
