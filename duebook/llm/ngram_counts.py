@@ -3,8 +3,11 @@
 A row per token would be many times the size of the text. Documents are therefore kept in blocks
 of about a million tokens. A block sends each of its distinct n-grams once, with its local count,
 to the shard that owns that range of hashes, and the shard answers with the totals in the same
-order. However frequent an n-gram is, it reaches its shard once per block. No count is pruned, and
-none is collected or broadcast.
+order. No count is pruned, and none is collected or broadcast.
+
+With very many shards, a block's messages would be tiny and a shard would hear from every block.
+They then meet through relays, which merge the messages of a few thousand blocks. The counts are
+the same, and however frequent an n-gram is, no task sees it more than a few thousand times.
 """
 
 import math
@@ -26,8 +29,10 @@ from duebook.storage import materialize
 
 _BLOCK_BYTES = 6 << 20
 _SHARD_TOKENS = 1 << 20
+_MAX_FAN_OUT = 8192
 _BLOCK_SCHEMA = """doc_ids array<long>, trains array<boolean>, lengths array<long>,
     vocabulary binary, tokens binary, size long, training_size long, training_texts long"""
+_QUESTION_SCHEMA = "block long, shard int, hashes binary, counts binary"
 _ANSWER_SCHEMA = "block long, shard int, totals binary, types long"
 
 # The hashes that stand for the end of a text, and for the context of its first word.
@@ -125,12 +130,12 @@ def count_ngrams(docs: DataFrame, trains: Column, order: int) -> CountedCorpus:
     sums = (F.zeroifnull(F.sum(name)) for name in ("size", "training_size", "training_texts"))
     size, training_size, training_texts = blocks.select(*sums).first()
     shards = max(math.ceil(size / _SHARD_TOKENS), shuffle_partitions(docs))
+    splits = math.ceil(shards / _MAX_FAN_OUT)
+    ranges = math.ceil(shards / splits)
 
     def answers_for(n: int) -> DataFrame:
-        asked = blocks.mapInArrow(
-            partial(_ask, n, shards), "block long, shard int, hashes binary, counts binary"
-        )
-        answered = asked.groupBy("shard").applyInArrow(_answer, _ANSWER_SCHEMA)
+        asked = blocks.mapInArrow(partial(_ask, n, ranges), _QUESTION_SCHEMA)
+        answered = _answered(asked) if splits == 1 else _relayed(asked, ranges, splits)
         return materialize(answered.withColumn("n", F.lit(n)))
 
     answers = [answers_for(n) for n in range(1, order + 1)]
@@ -139,6 +144,27 @@ def count_ngrams(docs: DataFrame, trains: Column, order: int) -> CountedCorpus:
     return CountedCorpus(blocks, reduce(DataFrame.union, answers), totals)
 
 
+def _answered(asked: DataFrame) -> DataFrame:
+    return asked.groupBy("shard").applyInArrow(_answer, _ANSWER_SCHEMA)
+
+
+def _relayed(asked: DataFrame, ranges: int, splits: int) -> DataFrame:
+    """Each range of hashes gets ``splits`` relays and as many shards. A relay asks like a block."""
+    relay = F.expr(f"shard * {splits}L + pmod(xxhash64(block), {splits})")
+    relays = materialize(asked.withColumn("relay", relay)).groupBy("relay")
+
+    def forward(heard: pa.Table) -> pa.Table:
+        hashes, counts, _ = _merged(heard)
+        return pa.table(_questions(heard["relay"][0].as_py(), hashes, counts, ranges * splits))
+
+    def hand_back(heard: pa.Table, answers: pa.Table) -> pa.Table:
+        totals = np.concatenate(list(map(_unpack, as_bytes(answers.sort_by("shard")["totals"]))))
+        return _replies(heard, _merged(heard)[2], totals, answers["types"].to_numpy().sum())
+
+    answers = materialize(_answered(relays.applyInArrow(forward, _QUESTION_SCHEMA)))
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(hand_back, _ANSWER_SCHEMA)
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers byte plane by byte plane, at the width that they need."""
     narrow = values.astype(np.min_scalar_type(values.max()))
@@ -189,31 +215,44 @@ def _ask(n: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         hashes, counts = np.unique(ngrams, return_counts=True)
         uncounted, surplus = np.unique(ngrams[~block.trains], return_counts=True)
         counts[np.searchsorted(hashes, uncounted)] -= surplus
-        owners, sizes = np.unique((hashes >> 32) * np.uint64(shards) >> 32, return_counts=True)
-        cuts = np.cumsum(sizes)[:-1]
-        yield pa.record_batch(
-            {
-                "block": np.full(len(owners), row["block"]),
-                "shard": owners.astype(np.int32),
-                "hashes": [_pack_sorted(part) for part in np.split(hashes, cuts)],
-                "counts": [_pack(part) for part in np.split(counts, cuts)],
-            }
-        )
+        yield _questions(row["block"], hashes, counts, shards)
 
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """Total one shard. Its first answer also carries its number of distinct, counted n-grams."""
+def _questions(block: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    owners, sizes = np.unique((hashes >> 32) * np.uint64(shards) >> 32, return_counts=True)
+    cuts = np.cumsum(sizes)[:-1]
+    return pa.record_batch(
+        {
+            "block": np.full(len(owners), block),
+            "shard": owners.astype(np.int32),
+            "hashes": [_pack_sorted(part) for part in np.split(hashes, cuts)],
+            "counts": [_pack(part) for part in np.split(counts, cuts)],
+        }
+    )
+
+
+def _merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct hashes, their summed counts, and each question's places among them."""
     hashes = [_unpack_sorted(packed) for packed in as_bytes(asked["hashes"])]
     counts = np.concatenate([_unpack(packed) for packed in as_bytes(asked["counts"])])
-    places = np.unique(np.concatenate(hashes), return_inverse=True)[1]
-    totals = np.bincount(places, counts).astype(np.int64)
-    parts = np.split(totals[places], np.cumsum([len(part) for part in hashes])[:-1])
+    distinct, places = np.unique(np.concatenate(hashes), return_inverse=True)
+    cuts = np.cumsum([len(part) for part in hashes])[:-1]
+    return distinct, np.bincount(places, counts).astype(np.int64), np.split(places, cuts)
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    _, totals, places = _merged(asked)
+    return _replies(asked, places, totals, np.count_nonzero(totals))
+
+
+def _replies(asked: pa.Table, places: list[np.ndarray], totals: np.ndarray, types: int) -> pa.Table:
+    """A reply to each question. The first also carries the number of distinct, counted n-grams."""
     return pa.table(
         {
             "block": asked["block"],
             "shard": asked["shard"],
-            "totals": [_pack(part) for part in parts],
-            "types": [np.count_nonzero(totals), *[0] * (len(parts) - 1)],
+            "totals": [_pack(totals[own]) for own in places],
+            "types": [types, *[0] * (len(places) - 1)],
         }
     )
 

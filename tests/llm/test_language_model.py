@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from duebook.llm import ngram_counts
 from duebook.llm.language_model import expectation_maximisation, learn_weights, score_documents
 from duebook.llm.ngram_counts import count_ngrams
 from duebook.llm.queries import language_model_scores
@@ -95,6 +96,13 @@ def test_scores_do_not_depend_on_partitioning_or_other_columns(spark):
         assert_same_rows(score_documents(other, F.expr(TRAINS), order=4), expected)
 
 
+def test_relays_change_no_score(spark, monkeypatch):
+    docs = documents(spark, TEXTS).repartition(7)
+    direct = score_documents(docs, F.expr(TRAINS)).toArrow()
+    monkeypatch.setattr(ngram_counts, "_MAX_FAN_OUT", 3)
+    assert_same_rows(score_documents(docs, F.expr(TRAINS)), direct)
+
+
 def test_repeated_rows_count_and_null_ids_do_not_train(spark):
     docs = frame(spark, {"doc_id": "bigint", "text": "string"}, [(1, "a"), (1, "a"), (None, "a b")])
     found = score_documents(docs, F.expr(TRAINS), order=2)
