@@ -15,8 +15,10 @@ from duebook.storage import store
 SEED = 7
 WEIGHT = "peso"
 
-# A power of two, so that sums of whole outcomes stay exact in any order.
-_FALLBACK_WEIGHT = 2.0**-10
+# Spark's trees need at least as many rows as a feature has bins. The weight is a power of two, so
+# that sums of whole outcomes stay exact in any order.
+_FALLBACK_ROWS = 64
+_FALLBACK_WEIGHT = 2.0**-16
 
 
 @dataclass(frozen=True)
@@ -74,14 +76,14 @@ def fit_pipeline(
 ) -> PipelineModel:
     """Fit an estimator on feature columns, with the weights in ``WEIGHT`` if there are any.
 
-    One almost weightless row with the outcome ``fallback`` joins the examples. A portfolio too
+    A few almost weightless rows with the outcome ``fallback`` join the examples. A portfolio too
     young to have any then gets a model that predicts that value, instead of a failed job.
     With ``bin_edges``, the estimator sees each feature as the category of its bin.
     """
     label = estimator.getLabelCol()
     weight = WEIGHT if WEIGHT in rows.columns else f"1D AS {WEIGHT}"
     examples = rows.selectExpr(*features, f"double({label}) AS {label}", weight)
-    neutral = rows.sparkSession.range(0, 1, 1, 1).selectExpr(
+    neutral = rows.sparkSession.range(0, _FALLBACK_ROWS, 1, 1).selectExpr(
         *("0D" for _ in features), f"double({fallback})", f"double({_FALLBACK_WEIGHT})"
     )
     stages, inputs = [], list(features)
