@@ -107,8 +107,10 @@ class Warehouse:
 
 
 def _splittable_column(answer: DataFrame) -> str | None:
+    """A column whose name would need quotes is passed over, as databases quote differently."""
     best_first = ("date", "bigint", "int")
-    return next((name for kind in best_first for name, own in answer.dtypes if own == kind), None)
+    names = (name for kind in best_first for name, own in answer.dtypes if own == kind)
+    return next((n for n in names if n.isidentifier() and n in (n.lower(), n.upper())), None)
 
 
 def _redshift_url(environment: Mapping[str, str]) -> str:
