@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.columns import keep_where, with_fields
-from duebook.llm.texts import LETTERS, SPACE, Words, chunks, over_chunks, segment_sums
+from duebook.llm.texts import (
+    LETTERS,
+    SPACE,
+    Words,
+    chunks,
+    limit_batches,
+    over_chunks,
+    segment_sums,
+)
 
 UNDETERMINED = "und"
 
@@ -121,6 +129,7 @@ def fit_language_identifier(
         raise ValueError(f"The documents have more than {max_languages} language labels.")
     languages = tuple(examples)
 
+    limit_batches(docs.sparkSession)
     count = partial(_count_ngrams, ngrams, languages)
     totals = (
         labelled.mapInArrow(count, "row int, bucket int, n long")

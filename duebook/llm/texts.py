@@ -9,13 +9,15 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 SPACE = ord(" ")
 
 _CHUNK_BYTES = 1 << 19
+_BATCH_BYTES = 5 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _folding(in_word: Callable[[str], bool]) -> bytes:
@@ -29,6 +31,16 @@ LETTERS_AND_DIGITS = _folding(str.isalnum)
 LETTERS = _folding(str.isalpha)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give the session small Arrow batches, unless it has chosen a size. No result depends on it.
+
+    At Spark's default, a batch of documents is tens of megabytes, and each task holds several
+    copies of it outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
 def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts that hold at most ``size`` bytes besides their first text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1)
@@ -40,6 +52,7 @@ def over_chunks(
     function: Callable[..., pa.Array], returns: pa.DataType, text: Column, *others: Column
 ) -> Column:
     """Apply ``function`` to chunks of a text column, and to the same rows of other columns."""
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(from_arrow_type(returns))
     def per_text(*columns: pa.Array) -> pa.Array:
