@@ -26,9 +26,6 @@ from duebook.storage import materialize
 _CELL = ["source", "size"]
 _STEPS_PER_JOB = 6
 
-# The leading bits of their draws cut the documents of a cell into lots.
-_LOT_BITS = 16
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -93,8 +90,7 @@ class Mixture:
         cells = lookup_join(cells, targets, ["source"], nulls_match=True)
         rated = balanced_rates(cells, self.max_copies).withColumn("taken", F.lit(0).cast("long"))
         quotas = materialize(rated.groupBy("source").applyInPandas(_round_source, rated.schema))
-        cutoffs = _cutoffs(measured, quotas.selectExpr(*_CELL, "taken % documents AS odd"))
-        return materialize(lookup_join(quotas, cutoffs, _CELL, nulls_match=True))
+        return materialize(lookup_join(quotas, _cutoffs(measured, quotas), _CELL, nulls_match=True))
 
     def _weighted(self, sources: DataFrame) -> DataFrame:
         if isinstance(self.weights, Mapping):
@@ -213,13 +209,20 @@ def _round_source(cells: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cutoffs(measured: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Per cell, its ``odd``-th smallest draw. Only the one lot that holds it has to be sorted."""
+    """Per cell, the draw of the last document to get one of its odd copies.
+
+    The leading bits of the draws cut a cell into about as many lots as each has documents. The
+    lots are counted, and only the one that holds the cutoff is sorted.
+    """
     lot = [*_CELL, "lot"]
-    draws = measured.select(*_CELL, "draw", F.shiftright("draw", 64 - _LOT_BITS).alias("lot"))
+    uneven = quotas.selectExpr(*_CELL, "documents", "taken % documents AS odd").where("odd > 0")
+    draws = lookup_join(measured, broadcast_if_small(uneven), _CELL, "inner", nulls_match=True)
+    draws = draws.withColumn("lot", F.expr("shiftright(draw, 63 - int(log2(documents) / 2))"))
     before = F.sum("count").over(Window.partitionBy(_CELL).orderBy("lot")) - F.col("count")
-    lots = draws.groupBy(lot).count().withColumn("before", before)
     deciding = (
-        lookup_join(lots, quotas.where("odd > 0"), _CELL, "inner", nulls_match=True)
+        draws.groupBy(*lot, "odd")
+        .count()
+        .withColumn("before", before)
         .where("odd - before BETWEEN 1 AND count")
         .selectExpr(*lot, "odd - before AS place")
     )
