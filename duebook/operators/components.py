@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.skew import lookup_join
-from duebook.storage import materialize
+from duebook.storage import materialize, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = materialize(_as_edges(links))
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        # A checkpoint inherits its plan's size estimate, which each self-join squares until the
+        # planner can no longer multiply it. Parquet starts every pass from the true size.
+        edges = store(_small_star(materialize(_large_star(edges))))
     return edges.toDF("node", "root")
 
 

@@ -20,6 +20,12 @@ def test_components_of_a_long_chain_a_large_star_and_scattered_links(spark):
     assert rows_of(connected_components(frame(spark, {"a": "int", "b": "int"}, links))) == expected
 
 
+def test_the_size_estimate_does_not_compound_over_the_passes(spark):
+    roots = connected_components(spark.range(20).selectExpr("id", "id + 1"))
+    estimate = roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert estimate < 1 << 20
+
+
 def test_registrations_are_linked_by_document_or_by_a_name_without_one(spark):
     long_name = "ab" * 300
     registrations = [
