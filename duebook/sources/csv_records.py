@@ -8,12 +8,13 @@ the second joins the lines of each record.
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched, groupby
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from duebook.storage import materialize, session_setting
 
@@ -26,17 +27,7 @@ _ENDS_IN_QUOTES = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
-_RECORDS_PER_BATCH = 10_000
-_PIECE = pa.struct(
-    {
-        "file": pa.string(),
-        "block": pa.int64(),
-        "position": pa.int64(),
-        "text": pa.string(),
-        "begins": pa.bool_(),
-        "ends": pa.bool_(),
-    }
-)
+_PIECE = "file string, block long, position long, text string, begins boolean, ends boolean"
 
 
 def records_in(text: Column) -> Column:
@@ -110,30 +101,39 @@ def _quoting_turns(lines: DataFrame) -> dict[str, list[int]]:
 
 
 def _join_lines(lines: DataFrame, turns: dict[str, list[int]]) -> DataFrame:
-    """Each block's records. One that crosses into another block comes as several pieces."""
-
-    def pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (file, block), own in groupby(rows, lambda row: row[:2]):
-            inside, held = bisect_left(turns.get(file, ()), block) % 2, []
-            begins = not inside
-            for _, _, position, text, *ends_inside in own:
-                held.append(text)
-                if not (inside := ends_inside[inside]):
-                    yield file, block, position, "\n".join(held), begins, True
-                    begins, held = True, []
-            if held:
-                yield file, block, position, "\n".join(held), begins, False
+    """Each block's records. One that crosses into another block or batch comes as several pieces.
+
+    Python steps only through the lines that open or close a field.
+    """
+
+    def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ends = np.union1d(*(pc.run_end_encode(batch[key]).run_ends for key in ("file", "block")))
+        return (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    def pieces(own: pa.RecordBatch, inside: bool) -> pa.RecordBatch:
+        opens, stays = (own[mark].to_numpy(zero_copy_only=False) for mark in ("opens", "stays"))
+        is_event = opens | ~stays
+        events = zip(opens[is_event].tolist(), stays[is_event].tolist())
+        states = accumulate(events, lambda state, ends_inside: ends_inside[state], initial=inside)
+        ends = ~np.fromiter(states, bool)[np.cumsum(is_event)]
+        lasts = np.flatnonzero(np.append(ends[:-1], True))
+        bounds = np.append(0, lasts + 1)
+        text = pc.binary_join(pa.ListArray.from_arrays(bounds, own["text"].cast(pa.string())), "\n")
+        places = {key: own[key].take(lasts) for key in ("file", "block", "position")}
+        begins = (bounds[:-1] > 0) | (not inside)
+        return pa.record_batch({**places, "text": text, "begins": begins, "ends": ends[lasts]})
 
     def join_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for row in zip(*(each.to_numpy(zero_copy_only=False).tolist() for each in batch))
-        )
-        for some in batched(pieces(rows), _RECORDS_PER_BATCH):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, _PIECE))
-
-    return lines.mapInArrow(join_batches, from_arrow_schema(pa.schema(_PIECE)))
+        unfinished = {}
+        for batch in batches:
+            for own in blocks(batch):
+                file, block = own["file"][0].as_py(), own["block"][0].as_py()
+                at_start = bisect_left(turns.get(file, ()), block) % 2 == 1
+                joined = pieces(own, unfinished.get((file, block), at_start))
+                unfinished[file, block] = not joined["ends"][-1].as_py()
+                yield joined
+
+    return lines.mapInArrow(join_batches, _PIECE)
 
 
 def _whole_records(pieces: DataFrame) -> DataFrame:

@@ -127,6 +127,21 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path,
     assert export.rejected.isEmpty()
 
 
+@pytest.mark.parametrize("batch_lines", [1, 7])
+def test_records_cross_batches_in_tasks_that_read_several_files(spark, tmp_path, batch_lines):
+    rows = [(str(n), "x" + '\n",' * (n % 11)) for n in range(120)]
+    for number in range(4):
+        with open(tmp_path / f"{number}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([("a", "b"), *rows[number::4]])
+    small_batches = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines,
+        "spark.sql.execution.arrow.maxBytesPerBatch": 200 * batch_lines,
+        "spark.sql.files.minPartitionNum": 1,
+    }
+    with configured(spark, small_batches):
+        assert rows_of(read_csv(spark, str(tmp_path)).rows) == sorted(rows)
+
+
 @pytest.mark.parametrize(
     ("second", "reason"), [("b,a\n1,2\n", "different headers"), ('a,b\n1,"2\n3,4', "never closed")]
 )
