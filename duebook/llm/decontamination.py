@@ -2,14 +2,16 @@
 
 The normalised items go into a suffix automaton. Each document's words are streamed through it,
 which gives the longest match ending at every word, and matches that reach the length or coverage
-limit become spans. The corpus is never shuffled. A benchmark too large for one automaton is dealt
-over several, and the corpus passes each in turn with the same result.
+limit become spans. The corpus is never shuffled.
+
+A benchmark too large for one automaton is dealt over several, with the same result. A Bloom filter
+then sets aside the documents that cannot match, and only the others pass each automaton in turn.
 """
 
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from duebook.llm.columns import spare_name, with_fields
 from duebook.llm.suffix_automaton import SuffixAutomaton
 from duebook.llm.texts import LETTERS_AND_DIGITS, Words, as_bytes, over_chunks
+from duebook.llm.window_filter import WindowFilter
 from duebook.storage import materialize
 
 _FINDINGS = pa.struct(
@@ -69,15 +72,13 @@ class _ItemIndex(NamedTuple):
     shortest: int
 
     @classmethod
-    def of(cls, items: pa.Table, limits: MatchLimits) -> Self:
-        words = Words.of(items["text"].combine_chunks(), LETTERS_AND_DIGITS)
+    def of(cls, item_ids: list[str | None], words: Words, widths: list[int]) -> Self:
         vocabulary, tokens = words.numbered()
         sequences = [tokens[start:end].tolist() for start, end in pairwise(words.bounds)]
         automaton = SuffixAutomaton.of(sequences)
 
         sources = defaultdict(set)
-        for item_id, sequence in zip(items["item_id"].to_pylist(), sequences):
-            width = limits.window(len(sequence))
+        for item_id, sequence, width in zip(item_ids, sequences, widths):
             for state, length in automaton.matches(sequence, width):
                 if length == width:
                     sources[state, width].add(item_id)
@@ -120,7 +121,8 @@ class Decontaminator:
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. Items without
     words match nothing. An item without an id matches but is not listed, and rows that share an id
     are listed as one item. One automaton holds about ``automaton_bytes`` of item text, and takes
-    some 100 times that in the memory of each Python worker.
+    some 100 times that in the memory of each Python worker. The filter in front of several is as
+    large as the text of all items, but no larger than ``filter_bytes``.
     """
 
     def __init__(
@@ -128,14 +130,22 @@ class Decontaminator:
         benchmark: DataFrame,
         limits: MatchLimits = MatchLimits(),
         automaton_bytes: int = 2 << 20,
+        filter_bytes: int = 128 << 20,
     ) -> None:
         items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text")
         items = items.where("text != ''").distinct()
         size = items.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
         count = size // automaton_bytes + 1
-        dealt = (items.where(f"pmod(hash(item_id, text), {count}) = {n}") for n in range(count))
         share = benchmark.sparkSession.sparkContext.broadcast
-        self._indexes = [share(tuple(_ItemIndex.of(part.toArrow(), limits))) for part in dealt]
+        windows, self._indexes = WindowFilter.empty(min(size, filter_bytes)), []
+        for number in range(count):
+            part = items.where(f"pmod(hash(item_id, text), {count}) = {number}").toArrow()
+            words = Words.of(part["text"].combine_chunks(), LETTERS_AND_DIGITS)
+            widths = [limits.window(length) for length in np.diff(words.bounds).tolist()]
+            index = _ItemIndex.of(part["item_id"].to_pylist(), words, widths)
+            self._indexes.append(share(tuple(index)))
+            windows.add(words, np.array(widths, np.int64))
+        self._windows = share(tuple(windows)) if count > 1 else None
 
     def inspect(self, docs: DataFrame) -> DataFrame:
         """Add what was found in the whole ``text`` of every row, repeated rows too.
@@ -146,7 +156,7 @@ class Decontaminator:
         these names are replaced.
         """
         name = spare_name(docs, "_findings")
-        scanned = _with_findings(docs, "text", name, self._indexes)
+        scanned = self._scanned(docs, name)
         return with_fields(scanned, F.col(name).dropFields("matches_again")).drop(name)
 
     def clean(self, docs: DataFrame, max_share: float = 0.5) -> DataFrame:
@@ -157,17 +167,32 @@ class Decontaminator:
         """
         first, second = spare_name(docs, "_findings"), spare_name(docs, "_after_cutting")
         found, remains = F.col(first), F.col(first).clean_text
-        cut = _with_findings(docs, "text", first, self._indexes)
-        cut = cut.where((found.n_hit <= max_share * found.n_words) & ~found.matches_again)
-        # The last automaton has seen the cut text already, in the same Python worker.
-        if others := self._indexes[:-1]:
-            cut = _with_findings(materialize(cut), f"{first}.clean_text", second, others)
-            cut = cut.where(f"{second}.n_hit = 0")
+
+        def salvageable(cut: DataFrame) -> DataFrame:
+            cut = cut.where((found.n_hit <= max_share * found.n_words) & ~found.matches_again)
+            # The last automaton has seen the cut text already, in the same Python worker.
+            if others := self._indexes[:-1]:
+                cut = _with_findings(materialize(cut), f"{first}.clean_text", second, others)
+                cut = cut.where(f"{second}.n_hit = 0").drop(second)
+            return cut
+
         changes = {"text": F.coalesce(remains, "text")}
         if "n_chars" in docs.columns:
             length = F.length(remains).cast(docs.schema["n_chars"].dataType)
             changes["n_chars"] = F.coalesce(length, "n_chars")
-        return cut.withColumns(changes).drop(first, second)
+        return self._scanned(docs, first, salvageable).withColumns(changes).drop(first)
+
+    def _scanned(
+        self, docs: DataFrame, name: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Add the findings under ``name``. ``keep`` chooses among the rows that may have any."""
+        if self._windows is None:
+            return keep(_with_findings(docs, "text", name, self._indexes))
+        screen = over_chunks(partial(_screen, self._windows), _FINDINGS, F.col("text"))
+        screened, is_suspect = docs.withColumn(name, screen), F.col(name).isNull()
+        suspects = materialize(screened.where(is_suspect).drop(name))
+        scanned = _with_findings(suspects, "text", name, self._indexes)
+        return screened.where(~is_suspect).union(keep(scanned))
 
 
 def _with_findings(docs: DataFrame, text: str, name: str, indexes: list[Broadcast]) -> DataFrame:
@@ -179,6 +204,17 @@ def _with_findings(docs: DataFrame, text: str, name: str, indexes: list[Broadcas
     return docs
 
 
+def _screen(shared: Broadcast, texts: pa.Array) -> pa.Array:
+    """Empty findings for the texts that cannot match, and null for the others."""
+    words = Words.of(texts, LETTERS_AND_DIGITS)
+    suspects = WindowFilter(*shared.value).suspects(words)
+    return pa.array(_nothing_found(words), _FINDINGS, mask=suspects)
+
+
+def _nothing_found(words: Words) -> list[tuple]:
+    return [(length, 0, [], [], None, False) for length in np.diff(words.bounds).tolist()]
+
+
 def _scan(shared: Broadcast, texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
     index, words = _ItemIndex(*shared.value), Words.of(texts, LETTERS_AND_DIGITS)
     lengths = np.diff(words.bounds).tolist()
@@ -197,7 +233,7 @@ def _scan(shared: Broadcast, texts: pa.Array, earlier: pa.Array | None = None) -
     remains = {row: _cut(*as_bytes(texts[row : row + 1]), hits) for row, hits in spans.items()}
     remaining_words = Words.of(pa.array(remains.values(), pa.string()), LETTERS_AND_DIGITS)
     rejoined = {place for place, *_ in index.occurrences(remaining_words)}
-    findings = [(length, 0, [], [], None, False) for length in lengths]
+    findings = _nothing_found(words)
     for place, (row, hits) in enumerate(spans.items()):
         hit_words, items = sum(end - start for start, end in hits), sorted(item_ids[row])
         findings[row] = (lengths[row], hit_words, hits, items, remains[row], place in rejoined)

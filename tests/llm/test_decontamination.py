@@ -7,9 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from duebook.llm import decontamination
 from duebook.llm.decontamination import Decontaminator, MatchLimits
 from duebook.llm.queries import benchmark_overlap
 from duebook.llm.suffix_automaton import SuffixAutomaton
+from duebook.storage import materialize
 from tests.llm.support import ODD_TEXTS, documents, fold, prose, sample_rows
 from tests.support import frame, rows_of
 
@@ -95,6 +97,31 @@ def test_cleaning_cuts_spans_and_leaves_the_rest(spark):
     ]
 
 
+@pytest.mark.parametrize(("filter_bytes", "most_stored"), [(1, 54), (1 << 20, 4)])
+def test_several_automata_clean_like_one_and_store_only_suspects(
+    spark, monkeypatch, filter_bytes, most_stored
+):
+    items = [prose(n, 12) for n in range(6)]
+    first_half, second_half = (" ".join(items[2].split()[at : at + 6]) for at in (0, 6))
+    texts = [f"{prose(10, 40)} {items[0]} and {items[1]}", items[3]]
+    texts += [f"{prose(11, 40)} {first_half} {item} {second_half}" for item in items[4:]]
+    texts += [None, "", *(prose(100 + n, 30) for n in range(50))]
+    docs = documents(spark, texts).withColumns({"a.b": F.lit(1), "_findings": F.lit("mine")})
+    benchmark, stored = frame(spark, ITEMS, enumerate(items)), []
+    expected = rows_of(Decontaminator(benchmark).clean(docs))
+    assert [row[0] for row in expected] == [0, *range(4, len(texts))]
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    several = Decontaminator(benchmark, automaton_bytes=150, filter_bytes=filter_bytes)
+    assert rows_of(several.clean(docs)) == expected
+    assert max(rows.count() for rows in stored) == most_stored
+    assert several.clean(docs.limit(0)).isEmpty()
+
+
 def test_empty_tables(spark):
     benchmark = Decontaminator(frame(spark, ITEMS, []))
     assert rows_of(benchmark.clean(documents(spark, ["a b"]))) == [(0, "a b")]
