@@ -29,7 +29,7 @@ class Propagation:
 
     Attributes:
         damping: the chance that a walk follows another link.
-        tolerance: the passes end once this share of the walks, or less, is still under way.
+        tolerance: no score is further from its exact value than this share of ``min_distrust``.
         min_distrust: a host is blocked from this distrust on, unless it has as much trust.
     """
 
@@ -38,8 +38,17 @@ class Propagation:
     min_distrust: float = 0.05
 
     def __post_init__(self) -> None:
-        if not (0 <= self.damping < 1 and self.tolerance > 0):
-            raise ValueError("damping must be from 0 to below 1, and tolerance above 0.")
+        if not 0 <= self.damping < 1:
+            raise ValueError("damping must be from 0 to below 1.")
+        if not (self.tolerance > 0 and self.min_distrust > 0):
+            raise ValueError("tolerance and min_distrust must be above 0.")
+
+    def is_settled(self, moving: float) -> bool:
+        """Whether the mass still under way is within tolerance, even if all of it met in one host.
+
+        The bound is absolute, like the threshold, so further seeds never loosen it.
+        """
+        return moving * self.damping / (1 - self.damping) <= self.tolerance * self.min_distrust
 
 
 def judge_urls(
@@ -130,7 +139,7 @@ def host_scores(
     starts = seeds.select(node).dropna().where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
     waves = [materialize(starts.withColumn("mass", F.lit(1.0)))]
     masses = [mass_by_verdict(waves[0])]
-    while any(mass > propagation.tolerance * masses[0][kind] for kind, mass in masses[-1].items()):
+    while not all(map(propagation.is_settled, masses[-1].values())):
         moved = (
             lookup_join(arcs, waves[-1], node, "inner")
             .groupBy("verdict", F.col("next").alias("host"))

@@ -90,6 +90,20 @@ def test_distrust_flows_back_to_hosts_that_have_too_little_trust(spark):
     assert dict(rows_of(judged, "url", "verdict")) == {url: v for url, (_, v) in pages.items()}
 
 
+def test_unlinked_seeds_do_not_end_the_walks_of_others(spark):
+    rows = [(n, f"http://idle{n}.example.net/", None) for n in range(2, 502)]
+    rows.append((0, "http://feeder.example/", linking_to("http://farm.example/")))
+    rows.append((1, "http://farm.example/", linking_to("http://bad.example.net/buy")))
+    feeder = judge_urls(frame(spark, PAGES, rows), URL_RULES).where("page_id = 0").first()
+    exact = 0.85**2 * 501 / (501 + 0.85 + 0.85**2)
+    assert (feeder.verdict, feeder.distrust) == ("block", pytest.approx(exact))
+
+
+def test_a_threshold_that_leaves_no_room_for_error_is_refused():
+    with pytest.raises(ValueError, match="min_distrust"):
+        Propagation(min_distrust=0)
+
+
 def test_empty_tables_and_no_rules(spark):
     assert judge_urls(frame(spark, PAGES, []), URL_RULES).collect() == []
     unruled = judge_urls(frame(spark, PAGES, [(None, "http://example.net/", "")]), [])
