@@ -26,9 +26,6 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# As in browsers, elements below some depth become siblings. Their text is kept.
-_MAX_DEPTH = 200
-
 _MARKUP = re.compile(
     r"""<(?: !--(?: -?> | .*?(?:--!?>|\Z) )
         | (?P<raw>script|style|title|textarea|iframe)(?=[\s/>]) .*? (?:</(?P=raw)\s*>|\Z)
@@ -88,7 +85,7 @@ class _TreeBuilder:
         if tag in BLOCKS:
             self._blocks.append(tag)
         self_closed = tag in _UNSEEN and written.endswith("/")
-        if tag in _VOID or self_closed or len(self._stack) > _MAX_DEPTH:
+        if tag in _VOID or self_closed:
             self._pop()
 
     def close(self, tag: str) -> None:

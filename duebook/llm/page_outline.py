@@ -6,7 +6,9 @@ content node is the text directly in a container, whose features are its blocks.
 """
 
 import re
+import sys
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 
@@ -34,17 +36,24 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile("[a-z]+")
 _LAYOUT_STATE = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 
+_ROOT = 0
 _MAX_LINK_SHARE = 2 / 3
 _MIN_DECLARED_SHARE = 1 / 3
 
 
 class Node(NamedTuple):
-    """A node on one page. ``path`` lists the ids of its ancestors, and last its own."""
+    """A node on one page. ``path`` lists the ids of its ancestors in reach, and last its own.
+
+    A page's nodes are numbered depth first. This one is ``start``, and those below it, at any
+    depth, follow until before ``stop``.
+    """
 
     path: tuple[int, ...]
     kind: int
     chars: int
     features: list[int]
+    start: int
+    stop: int
 
 
 @dataclass(eq=False)
@@ -56,10 +65,10 @@ class _Branch:
     chars: int = 0
     link_chars: int = 0
 
-    def child(self, label: str, zone: int) -> Self:
+    def child(self, label: str, zone: int, reach: int) -> Self:
         self.style.append(label)
         self.seen[label] += 1
-        return _Branch(_below(self.path, f"{label} {self.seen[label]}"), zone)
+        return _Branch(_below(self.path, f"{label} {self.seen[label]}", reach), zone)
 
 
 class _Block(NamedTuple):
@@ -68,33 +77,50 @@ class _Block(NamedTuple):
     text: str
 
 
-def outline(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
-    """The nodes that hold text, and each text block with the id of its content node."""
-    page = _PageWalk(parse(html.removeprefix("\ufeff")))
-    contents: dict[tuple[int, ...], tuple[int, set[int]]] = {}
+def outline(html: str, reach: int = sys.maxsize) -> tuple[list[Node], list[tuple[int, str]]]:
+    """The nodes that hold text, and each text block with the id of its content node.
+
+    A path lists the nearest ``reach`` ancestors. Nothing else depends on that number.
+    """
+    page = _PageWalk(parse(html.removeprefix("\ufeff")), reach)
+    found = {each.path: (PRESENTATION, {_hash(",".join(each.style))}) for each in page.branches}
     chars: Counter[int] = Counter()
     blocks = []
     for block, kind in zip(page.blocks, _kinds(page.blocks)):
-        path = _below(block.branch.path, str(kind))
-        contents.setdefault(path, (kind, set()))[1].add(_hash(block.text))
-        for node in path:
-            chars[node] += len(block.text)
+        path = _below(block.branch.path, str(kind), reach)
+        found.setdefault(path, (kind, set()))[1].add(_hash(block.text))
+        chars[path[-1]] += len(block.text)
         blocks.append((path[-1], block.text))
-    styles = {each.path: (PRESENTATION, {_hash(",".join(each.style))}) for each in page.branches}
+    parents = {path[-1]: path[-2] for path in found if len(path) > 1}
+    for node, parent in reversed(parents.items()):
+        chars[parent] += chars[node]
+    spans = _spans({node: parent for node, parent in parents.items() if chars[node]})
     nodes = [
-        Node(path, kind, chars[path[-1]], sorted(features))
-        for path, (kind, features) in (styles | contents).items()
-        if path[-1] in chars
+        Node(path, kind, chars[path[-1]], sorted(features), *spans[path[-1]])
+        for path, (kind, features) in found.items()
+        if chars[path[-1]]
     ]
     return nodes, blocks
 
 
+def _spans(parents: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """The ``start`` and ``stop`` of each node of a tree that lists parents before children."""
+    sizes = dict.fromkeys([_ROOT, *parents], 1)
+    for node, parent in reversed(parents.items()):
+        sizes[parent] += sizes[node]
+    spans, unused = {_ROOT: (0, sizes[_ROOT])}, {_ROOT: 1}
+    for node, parent in parents.items():
+        start, stop = spans[node] = unused[parent], unused[parent] + sizes[node]
+        unused[node], unused[parent] = start + 1, stop
+    return spans
+
+
 def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode()) >> 1
 
 
-def _below(path: tuple[int, ...], step: str) -> tuple[int, ...]:
-    return (*path, _hash(f"{path[-1]} {step}"))
+def _below(path: tuple[int, ...], step: str, reach: int) -> tuple[int, ...]:
+    return (*path[-reach:], _hash(f"{path[-1]} {step}"))
 
 
 def _kinds(blocks: list[_Block]) -> list[int]:
@@ -125,16 +151,23 @@ def _kinds(blocks: list[_Block]) -> list[int]:
 class _PageWalk:
     """Cuts a page into branches and blocks. Unnamed prose stays in the branch around it."""
 
-    def __init__(self, root: Element) -> None:
-        self.branches = [_Branch((0,), PLAIN)]
+    def __init__(self, root: Element, reach: int) -> None:
+        self.branches = [_Branch((_ROOT,), PLAIN)]
         self.blocks: list[_Block] = []
+        self._reach = reach
         self._page_chars = root.chars
         self._pending: list[str] = []
         self._after_break = False
-        self._visit(root, self.branches[0], root.tag, linked=False)
+        visits = [self._visit(root, self.branches[0], root.tag, linked=False)]
+        while visits:
+            if inner := next(visits[-1], None):
+                visits.append(inner)
+            else:
+                visits.pop()
         self._end_block(self.branches[0], root.tag)
 
-    def _visit(self, element: Element, branch: _Branch, block: str, linked: bool) -> None:
+    def _visit(self, element: Element, branch: _Branch, block: str, linked: bool) -> Iterator:
+        """Yields each child's visit for the caller to run, so that depth takes no call stack."""
         for child in element.children:
             if isinstance(child, str):
                 self._pending.append(child)
@@ -150,10 +183,10 @@ class _PageWalk:
             elif child.tag in BLOCKS:
                 self._end_block(branch, block)
                 inner = self._branch_of(child, branch)
-                self._visit(child, inner, child.tag, linked)
+                yield self._visit(child, inner, child.tag, linked)
                 self._end_block(inner, child.tag)
             elif block in PROSE or self._zone_of(child, PLAIN) != FURNITURE:
-                self._visit(child, branch, block, linked or "href" in child.attributes)
+                yield self._visit(child, branch, block, linked or "href" in child.attributes)
 
     def _end_block(self, branch: _Branch, tag: str) -> None:
         if text := " ".join("".join(self._pending).split()):
@@ -167,7 +200,7 @@ class _PageWalk:
         in_body = parent.zone == ARTICLE_BODY and zone == IN_ARTICLE
         if not names and (in_body or element.tag in PROSE and zone == parent.zone):
             return parent
-        self.branches.append(parent.child(" ".join([element.tag, *names]), zone))
+        self.branches.append(parent.child(" ".join([element.tag, *names]), zone, self._reach))
         return self.branches[-1]
 
     def _zone_of(self, element: Element, around: int) -> int:

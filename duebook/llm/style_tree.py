@@ -7,7 +7,10 @@ Each page is parsed once. The tree is a table with a row per node, built by aggr
 of any size is spread over all tasks. Pages of one layout then share one list of nodes to remove.
 """
 
+import math
+import sys
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -29,11 +32,10 @@ from duebook.storage import materialize, store
 
 _NODE = ["site", "node"]
 _IDS = pa.list_(pa.int64())
+_FIELDS = {"path": _IDS, "kind": pa.int8(), "chars": pa.int64(), "features": _IDS}
 _OUTLINE = pa.struct(
     {
-        "nodes": pa.list_(
-            pa.struct({"path": _IDS, "kind": pa.int8(), "chars": pa.int64(), "features": _IDS})
-        ),
+        "nodes": pa.list_(pa.struct({**_FIELDS, "start": pa.int32(), "stop": pa.int32()})),
         "blocks": pa.list_(pa.struct({"node": pa.int64(), "text": pa.string()})),
     }
 )
@@ -53,6 +55,16 @@ class Pruning:
     min_branch: float = 0.25
     attenuation: float = 0.9
 
+    @property
+    def reach(self) -> int:
+        """The levels after which a node's weight in an ancestor is below a double's precision.
+
+        Listing further ancestors would change no importance, but cost the square of a page's depth.
+        """
+        if not 0 < self.attenuation < 1:
+            return sys.maxsize
+        return math.ceil(math.log(sys.float_info.epsilon, self.attenuation))
+
 
 def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     """``page_id``, ``url`` and ``text``: the article's blocks in page order, one per line.
@@ -62,7 +74,7 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     whose URL has no host is a site of its own, where only the markup can tell what is unimportant.
     Repeated rows each get a row but count once in the tree. Other columns are ignored.
     """
-    outlines = store(outline_pages(pages))
+    outlines = store(outline_pages(pages, pruning))
     tree = materialize(with_composite_importance(materialize(style_tree(outlines)), pruning))
     noise = materialize(_noise_by_layout(outlines, tree, pruning))
     kept = "filter(blocks, block -> noise IS NULL OR NOT array_contains(noise, block.node))"
@@ -71,14 +83,14 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     )
 
 
-def outline_pages(pages: DataFrame) -> DataFrame:
+def outline_pages(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     """Each page's ``nodes`` and ``blocks``, and hashes of its ``site`` and of its ``layout``."""
     host, html = url_host(F.col("url")), F.col("html")
     return pages.select(
         "page_id",
         "url",
         F.xxhash64(host, F.when(host == "", html)).alias("site"),
-        over_chunks(_outlines, _OUTLINE, html).alias("page"),
+        over_chunks(partial(_outlines, pruning.reach), _OUTLINE, html).alias("page"),
     ).selectExpr("page_id", "url", "site", "page.*", "xxhash64(site, page.nodes.path) AS layout")
 
 
@@ -148,11 +160,12 @@ def _noise_by_layout(outlines: DataFrame, tree: DataFrame, pruning: Pruning) ->
     informative node, and important nodes that are declared or lead on most of their pages.
     """
     information = f"if(kind > {FURNITURE}, struct(chars * importance, chars, node), NULL)"
-    tree = tree.withColumn("information", F.expr(information))
+    tree = tree.withColumn("information", F.expr(information)).drop("path")
     site_mains = tree.groupBy("site").agg(F.max("information").node.alias("site_main"))
-    members = F.expr("transform(nodes.path, path -> element_at(path, -1)) AS members")
+    member = "struct(element_at(each.path, -1) AS node, each.start AS start, each.stop AS stop)"
+    members = F.expr(f"transform(nodes, each -> {member}) AS members")
     layouts = outlines.groupBy("layout", "site", members).count()
-    nodes = layouts.select("layout", "site", "count", F.explode("members").alias("node"))
+    nodes = layouts.select("layout", "site", "count", F.inline("members"))
     leads = "information <=> max(information) OVER (PARTITION BY layout)"
     nodes = materialize(lookup_join(nodes, tree, _NODE).withColumn("leads", F.expr(leads)))
     leaders = nodes.groupBy(_NODE).agg(F.expr("sum(if(leads, count, -count)) > 0 AS mostly_leads"))
@@ -162,35 +175,36 @@ def _noise_by_layout(outlines: DataFrame, tree: DataFrame, pruning: Pruning) ->
         OR importance >= {pruning.min_content} AND (kind >= {IN_MAIN} OR mostly_leads)"""
     low = f"composite < if(kind = {PRESENTATION}, {pruning.min_branch}, {pruning.min_content})"
     title = f"kind = {TITLE} AND importance >= {pruning.min_content}"
-    content = "struct(node, path, kind, chars * importance / pages AS weight)"
-    by_layout = (
-        nodes.withColumn("anchor", F.expr(anchor))
-        .groupBy("layout")
-        .agg(
-            F.expr(f"collect_list({content}) FILTER (WHERE kind != {PRESENTATION}) AS contents"),
-            F.array_except(
-                F.expr(f"collect_list(node) FILTER (WHERE {low})"),
-                F.expr("flatten(collect_list(path) FILTER (WHERE anchor))"),
-            ).alias("unimportant"),
-            F.array_intersect(
-                F.expr(f"max_by(path, information) FILTER (WHERE {title})"),
-                F.expr(f"max_by(path, information) FILTER (WHERE kind != {TITLE})"),
-            ).alias("article"),
-        )
+    layout = "PARTITION BY layout"
+    holds_both = "start <= title_at AND title_at < stop AND start <= lead_at AND lead_at < stop"
+    # In depth-first order a branch is one run of nodes, so running extremes relate it to all of it.
+    steps = {
+        "next_anchor": f"min(if({anchor}, start, NULL)) OVER ({layout} ORDER BY start DESC)",
+        "unimportant": f"{low} AND coalesce(next_anchor >= stop, true)",
+        "pruned": f"max(if(unimportant, stop, 0)) OVER ({layout} ORDER BY start) > start",
+        "title_at": f"max_by(start, if({title}, information, NULL)) OVER ({layout})",
+        "lead_at": f"max_by(start, if(kind != {TITLE}, information, NULL)) OVER ({layout})",
+        "article": f"max(if({holds_both}, struct(start, stop), NULL)) OVER ({layout})",
+        "outside": f"kind = {PLAIN} AND (start < article.start OR start >= article.stop)",
+    }
+    for name, step in steps.items():
+        nodes = nodes.withColumn(name, F.expr(step))
+    content = "struct(node, pruned, outside, chars * importance / pages AS weight)"
+    by_layout = nodes.groupBy("layout").agg(
+        F.expr(f"collect_list({content}) FILTER (WHERE kind != {PRESENTATION}) AS contents")
     )
-    pruned = F.expr("filter(contents, each -> arrays_overlap(each.path, unimportant)).node")
-    noise = F.array_union(pruned, _beside_the_article(F.col("contents"), F.col("article")))
+    pruned = F.expr("filter(contents, each -> each.pruned).node")
+    noise = F.array_union(pruned, _beside_the_article(F.col("contents")))
     return by_layout.select("layout", noise.alias("noise")).where("size(noise) > 0")
 
 
-def _beside_the_article(contents: Column, article: Column) -> Column:
+def _beside_the_article(contents: Column) -> Column:
     """Undeclared nodes outside the smallest branch with the title and the leading node.
 
     Comments and rotating adverts vary as much as an article, so only their place gives them away.
     They stay if they outweigh that branch.
     """
-    branch = F.try_element_at(article, F.lit(-1))
-    outside = F.filter(contents, lambda c: (c.kind == PLAIN) & ~F.array_contains(c.path, branch))
+    outside = F.filter(contents, lambda each: each.outside)
 
     def weight(nodes: Column) -> Column:
         return F.aggregate(F.sort_array(nodes.weight), F.lit(0.0), lambda total, w: total + w)
@@ -198,5 +212,6 @@ def _beside_the_article(contents: Column, article: Column) -> Column:
     return F.when(2 * weight(outside) <= weight(contents), outside.node).otherwise(F.array())
 
 
-def _outlines(pages: pa.Array) -> pa.Array:
-    return pa.array([outline(html.decode(errors="replace")) for html in as_bytes(pages)], _OUTLINE)
+def _outlines(reach: int, pages: pa.Array) -> pa.Array:
+    found = [outline(html.decode(errors="replace"), reach) for html in as_bytes(pages)]
+    return pa.array(found, _OUTLINE)

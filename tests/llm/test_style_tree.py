@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook.llm.page_outline import FURNITURE, PRESENTATION, outline
 from duebook.llm.queries import main_texts
 from duebook.llm.style_tree import (
+    Pruning,
     extract_main_text,
     outline_pages,
     style_tree,
@@ -133,6 +134,24 @@ def test_copies_odd_rows_and_long_pages(spark):
     ]
 
 
+def test_furniture_is_told_from_the_article_at_any_depth(spark):
+    page = """<nav>menu</nav><article><h1>title</h1><p>body<button>share</button></p></article>
+        <p hidden>unseen</p><footer>imprint</footer>"""
+    wrappers = ["<div>" * 1000, "<font>" * 20_000]
+    rows = [(n, f"http://{n}.example/", wrapper + page) for n, wrapper in enumerate(wrappers)]
+    assert rows_of(extract_main_text(frame(spark, PAGES, rows)), "text") == [("title\nbody",)] * 2
+
+
+def test_ancestors_out_of_reach_change_no_importance(spark):
+    pages = [(n, "http://a.example/", "<div>" * 450 + templated(n, [prose(n, 9)])) for n in (1, 2)]
+
+    def composites(listing: Pruning) -> list[tuple]:
+        tree = style_tree(outline_pages(frame(spark, PAGES, pages), listing))
+        return rows_of(with_composite_importance(tree), "node", "composite")
+
+    assert composites(Pruning()) == composites(Pruning(attenuation=1))
+
+
 def test_empty_tables(spark):
     assert extract_main_text(frame(spark, PAGES, [])).collect() == []
 
