@@ -27,7 +27,8 @@ from duebook.session import build_session
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages the corpus is labelled with.
 
-    Null, empty and letterless texts go, as do ties between languages. A null ``lang`` is no fault.
+    Null, empty and letterless texts go, as do ties between languages and texts that fit none of
+    them, such as other languages and letter junk. A null ``lang`` is no fault.
     """
     return fit_language_identifier(docs).keep_identified(docs)
 

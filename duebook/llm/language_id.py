@@ -69,12 +69,17 @@ class HashedNgrams:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A fitted model. ``log_probabilities`` has a row per language and a column per bucket."""
+    """A fitted model. ``log_probabilities`` has a row per language and a column per bucket.
+
+    ``means`` and ``deviations`` describe the log probability of an n-gram of each language's text.
+    """
 
     ngrams: HashedNgrams
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: Broadcast
+    means: np.ndarray
+    deviations: np.ndarray
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score``, its posterior probability, to every row.
@@ -83,31 +88,42 @@ class LanguageIdentifier:
         every text if nothing was learned. Of equally likely languages the first by name wins.
         Columns of these two names are replaced; repeated rows and other columns stay.
         """
-        return with_fields(docs, self._prediction())
+        return with_fields(docs, self._prediction(np.full_like(self.means, -np.inf)))
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.65) -> DataFrame:
-        """The unchanged rows whose text is in a learned language with at least this probability."""
+    def keep_identified(
+        self, docs: DataFrame, min_score: float = 0.65, max_deviations: float = 1.0
+    ) -> DataFrame:
+        """The unchanged rows whose text is in a learned language with at least this probability.
+
+        The posterior only compares learned languages, and is near 1 for foreign text and junk too.
+        So a text also goes if the mean log probability of its n-grams lies more than
+        ``max_deviations`` standard deviations below that of its likeliest language.
+        """
         return keep_where(
             docs,
-            self._prediction(),
+            self._prediction(self.means - max_deviations * self.deviations),
             lambda found: (found.lang_pred != UNDETERMINED) & (found.score >= min_score),
         )
 
-    def _prediction(self) -> Column:
+    def _prediction(self, floors: np.ndarray) -> Column:
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        return over_chunks(self._predict, _PREDICTION, F.col("text"))
+        return over_chunks(partial(self._predict, floors), _PREDICTION, F.col("text"))
 
-    def _predict(self, texts: pa.Array) -> pa.Array:
+    def _predict(self, floors: np.ndarray, texts: pa.Array) -> pa.Array:
         log_joint = np.repeat(self.log_priors[:, None], len(texts), axis=1)
+        sizes = np.zeros(len(texts), np.int64)
         for columns, bounds in self.ngrams.of(texts):
+            sizes += segment_sums(columns != self.ngrams.buckets, bounds, np.int64)
             for sums, weights in zip(log_joint, self.log_probabilities.value):
                 sums += segment_sums(weights.take(columns), bounds)
-        posterior = 1 / np.exp(log_joint - log_joint.max(axis=0)).sum(axis=0)
-        likeliest = pa.array(self.languages).take(log_joint.argmax(axis=0))
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+        best, highest = log_joint.argmax(axis=0), log_joint.max(axis=0)
+        posterior = 1 / np.exp(log_joint - highest).sum(axis=0)
+        likeliest = pa.array(self.languages).take(best)
+        fits = (highest - self.log_priors[best]) / np.maximum(sizes, 1) >= floors[best]
+        known = pc.and_(pc.match_substring_regex(texts, r"\pL").fill_null(False), fits)
         return pa.StructArray.from_arrays(
-            [pc.if_else(has_letter, likeliest, UNDETERMINED), pc.if_else(has_letter, posterior, 0)],
+            [pc.if_else(known, likeliest, UNDETERMINED), pc.if_else(known, posterior, 0)],
             type=_PREDICTION,
         )
 
@@ -142,7 +158,20 @@ def fit_language_identifier(
     log_probabilities = np.zeros((len(languages), ngrams.buckets + 1), np.float32)
     log_probabilities[:, :-1] = np.log(counts / counts.sum(axis=1, keepdims=True))
     shared = docs.sparkSession.sparkContext.broadcast(log_probabilities)
-    return LanguageIdentifier(ngrams, languages, np.log(list(examples.values())), shared)
+    log_priors = np.log(list(examples.values()))
+    means, deviations = np.reshape([_own_fit(row, smoothing) for row in counts], (-1, 2)).T
+    return LanguageIdentifier(ngrams, languages, log_priors, shared, means, deviations)
+
+
+def _own_fit(counts: np.ndarray, smoothing: float) -> tuple[float, float]:
+    """The mean and standard deviation of the log probabilities of a language's training n-grams.
+
+    Each is left out of its own smoothed count, so that the figures also hold for new text.
+    """
+    seen = np.rint(counts[counts > smoothing] - smoothing)
+    logs, shares = np.log((seen - 1 + smoothing) / counts.sum()), seen / seen.sum()
+    mean = shares @ logs
+    return mean, np.sqrt(shares @ (logs - mean) ** 2)
 
 
 def _count_ngrams(

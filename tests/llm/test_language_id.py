@@ -55,6 +55,20 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
     assert rows_of(model.keep_identified(docs)) == [(3, "the weather")]
 
 
+def test_unlearned_languages_and_letter_junk_are_rejected(spark, sample_dir):
+    rows = sample_rows(sample_dir, "documents")
+    learned = [(row["text"], row["lang"]) for row in rows[::2] if row["lang"] != "de"]
+    identifier = fit_language_identifier(frame(spark, LABELLED, learned))
+    # The junk and the Russian sentence are made up for the test.
+    new = [("qzxv kjwq ppfgh xxkz " * 20, "junk"), ("Вчера мы долго гуляли по городу", "ru")]
+    new += [(row["text"], row["lang"]) for row in rows[1::2]]
+    kept = identifier.keep_identified(frame(spark, LABELLED, new)).collect()
+    given, found = Counter(lang for _, lang in new), Counter(row.lang for row in kept)
+    assert found["junk"] == found["ru"] == 0
+    assert found["de"] <= 0.05 * given["de"]
+    assert all(found[lang] >= 0.99 * given[lang] for lang in identifier.languages)
+
+
 def test_a_long_text_is_judged_as_a_whole(spark, model):
     text = "the house is warm " * 20_000 + "das haus ist nicht weit " * 60_000
     assert rows_of(model.identify(documents(spark, [text])), "lang_pred") == [("de",)]
