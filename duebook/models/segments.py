@@ -1,11 +1,11 @@
 """Four segments of payment behavior, from the most punctual (1) to the furthest behind (4)."""
 
+from collections.abc import Sequence
 from datetime import date
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from duebook.models.training import SEED, Examples
@@ -14,14 +14,15 @@ from duebook.storage import materialize
 SEGMENTS = 4
 TRAITS = ("mora_media", "puntualidad", "cobertura")
 
-# A contract's coordinates, each with the grid cells per unit. The calendar keeps the first below
-# 16 and the others are shares, so there are at most 420,000 cells however many contracts.
-_CELLS_PER_UNIT = {"log_mora": 10, "puntualidad": 50, "cobertura": 50}
+_COORDINATES = ("log_mora", "puntualidad", "cobertura")
+_AXES = tuple(f"{name}_std" for name in _COORDINATES)
 
 # K-means can settle in a poor grouping, so the best of several starts is kept.
 _STARTS = 8
 _MAX_STEPS = 200
 
+_Centers = list[list[float]]
+
 
 def examples(settlement: DataFrame, run_date: date) -> Examples:
     """Per contract, over the installments due so far: mean arrears, share on time, share paid."""
@@ -42,50 +43,78 @@ def examples(settlement: DataFrame, run_date: date) -> Examples:
 def fit(training: DataFrame) -> PipelineModel:
     """K-means on standardized traits. The model holds the scaling, centers and numbering.
 
-    One pass sums all contracts into a fine grid, and its cells are clustered by their weights and
-    means. Starts are drawn from the sorted cells, so partitioning has no bearing on the model.
+    Every step is an aggregate over all contracts, and only centers are collected. Starts are drawn
+    by hash and sums are exact, so partitioning has no bearing on the model.
     """
-    grid = [F.floor(F.col(name) * cells) for name, cells in _CELLS_PER_UNIT.items()]
-    means = [F.round(F.avg(name), 9) for name in (*_CELLS_PER_UNIT, "mora_media")]
-    summary = training.groupBy(grid).agg(F.count("*"), *means).collect()
-    if not summary:
+    if training.isEmpty():
         return PipelineModel([SQLTransformer(statement="SELECT *, 1 AS segmento FROM __THIS__")])
-    sizes, *coordinates, arrears = np.array(sorted(summary), float).T[len(grid) :]
-    spreads = training.select([F.round(F.stddev_pop(name), 9) for name in _CELLS_PER_UNIT]).first()
-    scales = np.array([spread or 1.0 for spread in spreads])
-    points, random = np.column_stack(coordinates) / scales, np.random.default_rng(SEED)
-    fits = (_k_means(points, sizes, random) for _ in range(_STARTS))
-    _, centers, members = min(fits, key=lambda fitted: fitted[0])
-
-    def distance(center: np.ndarray) -> str:
-        terms = zip(_CELLS_PER_UNIT, scales, center)
-        return " + ".join(f"pow({name} / {scale}D - {at}D, 2)" for name, scale, at in terms)
-
-    ranking = np.argsort(members @ arrears / members.sum(axis=1))
-    distances = f"array({', '.join(map(distance, centers[ranking]))})"
-    nearest = f"int(array_position({distances}, array_min({distances}))) AS segmento"
+    spreads = training.select([F.round(F.stddev_pop(name), 9) for name in _COORDINATES]).first()
+    scaled = [f"{name} / {spread or 1.0}D" for name, spread in zip(_COORDINATES, spreads)]
+    points = training.withColumns(dict(zip(_AXES, map(F.expr, scaled))))
+    best = min(_k_means(points), key=lambda clusters: sum(each.cost for each in clusters))
+    centers = [each.center for each in sorted(best, key=lambda each: each.arrears)]
+    nearest = f"{_nearest(_distances(scaled, centers))} AS segmento"
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {nearest} FROM __THIS__")])
 
 
-def _k_means(
-    points: np.ndarray, sizes: np.ndarray, random: np.random.Generator
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """From a k-means++ start: the cost, the centers, and each point's weight in each cluster."""
-
-    def squared_distances(centers: np.ndarray) -> np.ndarray:
-        return ((centers[:, None] - points) ** 2).sum(axis=2)
-
-    centers, pull = points[:0], sizes
-    while len(centers) < SEGMENTS and pull.any():
-        centers = np.vstack([centers, random.choice(points, p=pull / pull.sum())])
-        pull = sizes * squared_distances(centers).min(axis=0)
+def _k_means(points: DataFrame) -> list[list[Row]]:
+    """The clusters reached from each start. Starts that still move share one pass per step."""
+    moving, fitted = dict(enumerate(_starts(points))), {}
     for _ in range(_MAX_STEPS):
-        nearest = squared_distances(centers).argmin(axis=0)
-        members = (np.unique(nearest)[:, None] == nearest) * sizes
-        previous, centers = centers, members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centers):
+        fitted |= _step(points, moving)
+        moved = {start: [each.center for each in fitted[start]] for start in moving}
+        moving = {start: centers for start, centers in moved.items() if centers != moving[start]}
+        if not moving:
             break
-    return sizes @ squared_distances(centers).min(axis=0), centers, members
+    return list(fitted.values())
+
+
+def _starts(points: DataFrame) -> list[_Centers]:
+    """K-means++: each center is drawn in proportion to its squared distance from earlier ones."""
+    starts = [[] for _ in range(_STARTS)]
+
+    def draw(start: int, centers: _Centers) -> str:
+        hashed = f"xxhash64(codigo_proforma, {SEED}, {start}, {len(centers)})"
+        uniform = f"(shiftrightunsigned({hashed}, 11) + 1) / {2**53}D"
+        pull = f"array_min({_distances(_AXES, centers)})" if centers else "1"
+        return f"min_by(array({', '.join(_AXES)}), try_divide(-ln({uniform}), {pull}))"
+
+    for _ in range(SEGMENTS):
+        drawn = points.selectExpr(*(draw(*each) for each in enumerate(starts))).first()
+        starts = [[*centers, new] if new else centers for centers, new in zip(starts, drawn)]
+    return starts
+
+
+def _step(points: DataFrame, starts: dict[int, _Centers]) -> dict[int, list[Row]]:
+    """For each start, the new ``center``, mean ``arrears`` and ``cost`` of each of its clusters."""
+
+    def total(value: str) -> str:
+        return f"double(sum(CAST({value} AS decimal(28, 12))))"
+
+    stacked = ", ".join(f"{start}, {_distances(_AXES, each)}" for start, each in starts.items())
+    means = ", ".join(f"{total(axis)} / count(*)" for axis in _AXES)
+    clusters = (
+        points.selectExpr("*", f"stack({len(starts)}, {stacked}) AS (start, distances)")
+        .groupBy("start", F.expr(f"{_nearest('distances')} AS nearest"))
+        .agg(
+            F.expr(f"array({means}) AS center"),
+            F.expr(f"{total('mora_media')} / count(*) AS arrears"),
+            F.expr(f"{total('array_min(distances)')} AS cost"),
+        )
+        .collect()
+    )
+    return {start: sorted(each for each in clusters if each.start == start) for start in starts}
+
+
+def _distances(axes: Sequence[str], centers: _Centers) -> str:
+    def squared(center: list[float]) -> str:
+        return " + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(axes, center))
+
+    return f"array({', '.join(map(squared, centers))})"
+
+
+def _nearest(distances: str) -> str:
+    return f"int(array_position({distances}, array_min({distances})))"
 
 
 def predict(model: PipelineModel, current: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_end
-from duebook.models import cashflow, prices, risk, timing, training
+from duebook.models import cashflow, prices, risk, segments, timing, training
 from duebook.models.standing import standing_at
 from duebook.plans import forecasts
 from duebook.plans.definitions import definitions
@@ -81,6 +81,19 @@ def test_segments_are_compact_and_numbered_by_arrears(spark, sample_dir):
     assert payers.groupby("segmento").mora_media.mean().is_monotonic_increasing
 
 
+@pytest.mark.parametrize("groups", [1, 2, 4])
+def test_segments_tell_apart_contracts_that_lie_close_together(spark, groups):
+    traits = spark.range(40).selectExpr(
+        "string(id) AS codigo_proforma",
+        f"10 + id % {groups} / 100 AS mora_media",
+        "log1p(mora_media) AS log_mora",
+        f"0.509D - id % {groups} / 1000 AS puntualidad",
+        "1D AS cobertura",
+    )
+    found = rows_of(segments.predict(segments.fit(traits), traits), "codigo_proforma", "segmento")
+    assert dict(found) == {str(n): n % groups + 1 for n in range(40)}
+
+
 def test_payments_after_the_cutoff_change_nothing_but_its_outcomes(spark, sample_dir):
     def examples(data):
         schedule = (data["cuotas"].drop("estado"), data["unidades"])
