@@ -106,13 +106,20 @@ class RowTable(_LoadedTable):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = (f"{self.path}/{folder}" for folder in self.folders())
-        return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
+        return self._read(self.folders())
+
+    def written_by(self, load: str) -> DataFrame:
+        """The rows in a load's folder: its own, and the earlier ones if it rewrote the table."""
+        return self._read(each.folder for each in self._loads(_Load.pattern(_checked(load))))
 
     def folders(self) -> list[str]:
         """The folders under ``path`` that hold the current rows."""
         return [load.folder for load in self._live_loads()]
 
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
+
     def _write(self, rows: DataFrame, load: _Load) -> None:
         writer = storage.marking_writer(self._typed(rows, self.columns))
         writer.parquet(f"{self.path}/{load.folder}")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.concurrency import run_together
@@ -12,6 +12,7 @@ from duebook.functions.text import is_blank
 from duebook.operators.payment_controls import PAYMENT_IDENTITY, PAYMENT_MARKS
 from duebook.operators.payments import CONTRACT_KEY, TYPED_COLUMNS, type_payments
 from duebook.operators.reconciliation import RECEIPT_TOLERANCE_DAYS
+from duebook.operators.skew import find_hot_groups, salted_join, spread
 from duebook.schemas import MONEY
 from duebook.settings import resolve_run_date
 from duebook.sinks.folder import OutputFolder
@@ -24,10 +25,23 @@ SPELL_GAP_DAYS = 45
 
 # The state keys that the payments of one hot key are dealt over. Checkpoints depend on these.
 _ENTRY_SALTS = 64
-_MATCH_SALTS = 8
+
+# A batch with more days than this is a backfill, for which all stored rows are read.
+_MAX_LISTED_DAYS = 366
 
 _DAY_KEY = ("fecha_pago", "metodo_pago", "moneda")
 _DAY_FIGURES = {"n_pagos": "bigint", "monto": MONEY, "n_tardios": "bigint", "monto_tardio": MONEY}
+_COMPARED = ("codigo_proforma", "monto_pagado", "fecha_pago")
+_MATCH_KEY = ("monto_pagado", "semana", "codigo_proforma")
+_ARRIVAL_COLUMNS = {
+    "carga": "string",
+    "es_recibo": "boolean",
+    "codigo_proforma": "string",
+    "monto_pagado": MONEY,
+    "fecha_pago": "date",
+    "fila_id": "bigint",
+    "cliente": "string",
+}
 _MATCH_COLUMNS = {
     "fila_id": "bigint",
     "codigo_proforma": "string",
@@ -47,6 +61,21 @@ def _typed(*names: str) -> dict[str, str]:
     return {name: TYPED_COLUMNS[name] for name in names}
 
 
+def _near_days_of(batch: DataFrame, reach: int = 0) -> Column:
+    """A condition that keeps every row dated within ``reach`` days of a row of the batch.
+
+    It reaches the file scan, which skips the rest of the history. No date is near no date.
+    """
+    found = batch.select(F.unix_date("fecha_pago")).distinct().take(_MAX_LISTED_DAYS + 1)
+    days = {day for (day,) in found}
+    if len(days) > _MAX_LISTED_DAYS:
+        return F.lit(True)
+    near = {day + shift for day in days - {None} for shift in range(-reach, reach + 1)}
+    listed = ", ".join(f"date_from_unix_date({day})" for day in sorted(near))
+    dated = F.expr(f"fecha_pago IN ({listed})") if near else F.lit(False)
+    return dated | F.isnull("fecha_pago") if None in days else dated
+
+
 class UniquePayments(StreamJob):
     """A ledger that holds each payment once, however late it is entered again.
 
@@ -132,52 +161,72 @@ class ReceiptMatches(StreamJob):
     """Payments paired with the cash desk's receipts.
 
     A pair has the same contract and amount, and dates at most ``RECEIPT_TOLERANCE_DAYS`` apart.
-    The week is part of the join key, so a row is compared only with its neighbors in time. Spark
-    cannot split a hot key of a stream join, so payments are salted and receipts go to every salt.
+    Either side may come at any time, so no row ever expires. Both are therefore kept in the table
+    ``arrivals`` and not in stream state, and each batch is joined with the stored rows of its days.
     """
 
     name = "recibos_conciliados"
     feeds = ("pagos", "pagos_cliente")
-    has_spark_state = True
 
     def __init__(self, out: OutputFolder):
         super().__init__(out)
+        self.arrivals = RowTable(self.spark, f"{self.folder}/llegadas", _ARRIVAL_COLUMNS)
         self.matches = RowTable(self.spark, f"{self.folder}/pares", _MATCH_COLUMNS)
 
     def transform(self, payment_feed: DataFrame, receipt_feed: DataFrame) -> DataFrame:
-        reach = RECEIPT_TOLERANCE_DAYS
-
-        def week(days_later: int) -> str:
-            return f"floor((unix_date(fecha_pago) + {days_later}) / {2 * reach + 1})"
-
         payments = type_payments(payment_feed).selectExpr(
-            "fila_id",
-            "codigo_proforma",
-            "monto_pagado",
-            "fecha_pago",
-            f"{week(0)} AS semana",
-            f"pmod(hash(fila_id), {_MATCH_SALTS}) AS sal",
+            "false AS es_recibo", *_COMPARED, "fila_id"
         )
         receipts = receipt_feed.selectExpr(
-            "cliente",
+            "true AS es_recibo",
             "unidad AS codigo_proforma",
             "monto AS monto_pagado",
-            "fecha_pago AS fecha_recibo",
-            f"explode(sequence({week(-reach)}, {week(reach)})) AS semana",
-        ).withColumn("sal", F.expr(f"explode(sequence(0, {_MATCH_SALTS - 1}))"))
-        return (
-            payments.join(receipts, ["codigo_proforma", "monto_pagado", "semana", "sal"])
-            .withColumn("dias", days_between("fecha_pago", "fecha_recibo"))
-            .where(F.abs("dias") <= reach)
+            "fecha_pago",
+            "cliente",
         )
+        return payments.unionByName(receipts, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self.matches.append(batch, load)
+        comparable = batch.dropna(subset=_COMPARED)
+        self.arrivals.append(comparable.withColumn("carga", F.lit(load)), load)
+        if self.matches.has(load):
+            return
+        is_new = F.col("carga") == load
+        new = self.arrivals.written_by(load).where(is_new)
+        nearby = self.arrivals.read().where(_near_days_of(new, RECEIPT_TOLERANCE_DAYS))
+        self.matches.append(_pairs(new, nearby).union(_pairs(nearby.where(~is_new), new)), load)
 
     def read(self) -> DataFrame:
         return self.matches.read()
 
 
+def _pairs(with_payments: DataFrame, with_receipts: DataFrame) -> DataFrame:
+    """The payments among some arrivals, paired with the receipts among others.
+
+    The week is part of the join key, so a row is compared only with its neighbors in time.
+    """
+    reach = RECEIPT_TOLERANCE_DAYS
+
+    def week(days_later: int) -> str:
+        return f"floor((unix_date(fecha_pago) + {days_later}) / {2 * reach + 1})"
+
+    payments = with_payments.where("NOT es_recibo").selectExpr(
+        "fila_id", *_COMPARED, f"{week(0)} AS semana"
+    )
+    receipts = with_receipts.where("es_recibo").selectExpr(
+        "cliente",
+        "codigo_proforma",
+        "monto_pagado",
+        "fecha_pago AS fecha_recibo",
+        f"explode(sequence({week(-reach)}, {week(reach)})) AS semana",
+    )
+    return (
+        salted_join(spread(payments), receipts, find_hot_groups(payments, *_MATCH_KEY), "inner")
+        .withColumn("dias", days_between("fecha_pago", "fecha_recibo"))
+        .where(F.abs("dias") <= reach)
+    )
+
+
 class PaymentSpells(StreamJob):
     """Each contract's runs of payments with no gap over ``SPELL_GAP_DAYS``.
 

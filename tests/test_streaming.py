@@ -1,7 +1,7 @@
 """Each job is stopped after every delivery, and once between storing a batch and committing it."""
 
 import uuid
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from duebook.plans.live import UNREAD_FILES, follow_inbox
 from duebook.schemas import MONEY
+from duebook.sinks import loads as load_tables
 from duebook.streaming.debt import ContractDebt, PaidOffAlerts
 from duebook.streaming.feeds import inbox_feed
 from duebook.streaming.files import SharedReceivables, WorkbookLedger
@@ -65,6 +66,12 @@ def catch_up_with_a_replay(job, *feeds):
     catch_up(job, *feeds)
 
 
+def rows_in_stream_state(job, *feeds):
+    running = job.start(*feeds)
+    running.awaitTermination()
+    return sum(each.numRowsTotal for each in running.lastProgress.stateOperators)
+
+
 def test_contract_debt_follows_the_payments(out, deliver, contracts):
     job = ContractDebt(out, contracts)
     tagged = payment("B", 5, tipo_item="deposito", codigo_item="S1")
@@ -136,6 +143,34 @@ def test_receipts_match_whichever_side_comes_first(out, deliver):
     assert rows_of(job.read(), "codigo_proforma", "dias") == expected
 
 
+def test_rows_wait_for_their_match_in_a_table_also_when_it_is_rewritten(out, deliver, monkeypatch):
+    def feeds(paid, received):
+        receipt = {"unidad": received, "monto": 5, "fecha_pago": "2025-05-23"}
+        return deliver(payment(paid, 5)), deliver(receipt, table="pagos_cliente")
+
+    monkeypatch.setattr(load_tables, "MAX_LIVE_LOADS", 1)
+    job = ReceiptMatches(out)
+    assert rows_in_stream_state(job, *feeds("A", "A")) == 0
+    assert rows_in_stream_state(job, *feeds("B", "A")) == 0
+    assert rows_of(job.read(), "codigo_proforma", "dias") == [("A", 3)] * 2
+
+
+def test_a_stop_between_storing_arrivals_and_matching_them_loses_no_pair(out, deliver):
+    def stop(rows, load):
+        raise RuntimeError("stopped")
+
+    days = [str(date(2024, 1, 1) + timedelta(7 * n)) for n in range(400)]
+    receipts = ({"unidad": "A", "monto": 5, "fecha_pago": day} for day in days)
+    payments = (payment("A", 5, day) for day in days)
+    feeds = deliver(*payments), deliver(*receipts, table="pagos_cliente")
+    stopping, job = ReceiptMatches(out), ReceiptMatches(out)
+    stopping.matches.append = stop
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        catch_up(stopping, *feeds)
+    catch_up(job, *feeds)
+    assert rows_of(job.read(), "fecha_pago", "dias") == [(day, 0) for day in days]
+
+
 def test_a_late_payment_bridges_two_spells(out, deliver):
     def paid_on(*days):
         return deliver(*(payment("A", 1, day) for day in days))
