@@ -23,9 +23,6 @@ from duebook.streaming.job import StreamJob
 LATE_AFTER_DAYS = 30
 SPELL_GAP_DAYS = 45
 
-# The state keys that the payments of one hot key are dealt over. Checkpoints depend on these.
-_ENTRY_SALTS = 64
-
 # A batch with more days than this is a backfill, for which all stored rows are read.
 _MAX_LISTED_DAYS = 366
 
@@ -80,31 +77,42 @@ class UniquePayments(StreamJob):
     """A ledger that holds each payment once, however late it is entered again.
 
     A row without contract, bank reference or amount cannot be recognized and is always kept.
-    Entries are dealt over salts and thinned there first, so a payment entered a million times
-    does not send a million rows to one task.
+    No payment ever expires, so the ledger itself is the job's memory, not stream state: each batch
+    is compared with the stored payments of its days. Every task thins its own entries first, so a
+    payment entered a million times does not send a million rows to one task.
     """
 
     name = "pagos_unicos"
-    has_spark_state = True
 
     def __init__(self, out: OutputFolder):
         super().__init__(out)
         self.ledger = RowTable(self.spark, f"{self.folder}/pagos", _typed(*PAYMENT_IDENTITY))
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        payments = type_payments(feed)
+        return type_payments(feed).select(*PAYMENT_IDENTITY)
+
+    def apply(self, batch: DataFrame, load: str) -> None:
+        if self.ledger.has(load):
+            return
+        batch.persist()
+        try:
+            self.ledger.append(self._unseen(batch), load)
+        finally:
+            batch.unpersist()
+
+    def _unseen(self, batch: DataFrame) -> DataFrame:
         recognizable = F.expr(" AND ".join(f"{mark} IS NOT NULL" for mark in PAYMENT_MARKS))
+        stored = self.ledger.read().where(_near_days_of(batch))
         first_seen = (
-            payments.where(recognizable)
-            .selectExpr(*PAYMENT_IDENTITY, f"pmod(hash(fila_id), {_ENTRY_SALTS}) AS sal")
-            .dropDuplicates()
-            .drop("sal")
-            .dropDuplicates()
+            batch.withColumn("conocido", F.lit(False))
+            .unionByName(stored.withColumn("conocido", F.lit(True)))
+            .where(recognizable)
+            .groupBy(*PAYMENT_IDENTITY)
+            .agg(F.bool_or("conocido").alias("conocido"))
+            .where("NOT conocido")
+            .drop("conocido")
         )
-        return first_seen.union(payments.where(~recognizable).select(*PAYMENT_IDENTITY))
-
-    def apply(self, batch: DataFrame, load: str) -> None:
-        self.ledger.append(batch, load)
+        return first_seen.unionByName(batch.where(~recognizable))
 
     def read(self) -> DataFrame:
         return self.ledger.read()

@@ -115,6 +115,15 @@ def test_a_payment_is_passed_on_once(out, deliver):
     ]
 
 
+def test_earlier_payments_are_recognized_from_the_ledger_without_stream_state(out, deliver):
+    entries = [payment("A", 5, day, referencia="R1") for day in ("2021-01-01", None, "2025-05-20")]
+    assert rows_in_stream_state(UniquePayments(out), deliver(*entries[:2])) == 0
+    assert rows_in_stream_state(UniquePayments(out), deliver(entries[1])) == 0
+    assert rows_in_stream_state(UniquePayments(out), deliver(*entries)) == 0
+    days = rows_of(UniquePayments(out).read(), "fecha_pago")
+    assert days == [("2021-01-01",), ("2025-05-20",), (None,)]
+
+
 def test_daily_cash_keeps_late_and_unusable_rows_apart(out, deliver):
     job = DailyCash(out)
     mistyped = payment("A", 1, "2052-05-20")
