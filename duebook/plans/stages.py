@@ -33,6 +33,9 @@ SUMMARY_TOTALS = "cobranzas_totals.json"
 SNAPSHOTS = "snapshots"
 REPORT_CHANGES = "cambios_del_reporte"
 
+# The rows of a spreadsheet, header included. A payment extract that fits in one stays plain text.
+SPREADSHEET_ROWS = 1_048_576
+
 
 def extract_sales(
     out: OutputFolder,
@@ -67,7 +70,8 @@ def extract_payments(
     """Write the payment extract and return its rows, typed.
 
     A source that is not fit to report from stops the run only after the extract is written, so
-    that there is something to look at.
+    that there is something to look at. An extract too long for a spreadsheet is gzipped: as plain
+    text it would outweigh everything else that a run writes.
     """
     with out.audit.stage("extract_pagos") as metrics:
         if callable(payments):
@@ -75,7 +79,8 @@ def extract_payments(
         else:
             source = PaymentSource.from_path(out.spark, payments, date_formats)
         metrics.update(source=source.location, missing_required_columns=source.missing)
-        metrics.update(out.write_measured(PAYMENT_EXTRACT, source.rows))
+        is_long = not source.rows.offset(SPREADSHEET_ROWS - 1).isEmpty()
+        metrics.update(out.write_measured(PAYMENT_EXTRACT, source.rows, gzip=is_long))
         metrics.update(path=out.path(PAYMENT_EXTRACT), **set_aside(out, source))
         return source.typed()
 

@@ -25,6 +25,7 @@ _CSV = {
     **_EXACT_TIMES,
 }
 _WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False, **_EXACT_TIMES}, "parquet": {}}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 # Spark reads an empty field as the null marker, and then turns the marker into null. With the
 # default marker, which is empty, a quoted empty text would become null as well.
@@ -58,20 +59,24 @@ class OutputFolder:
         """Whether an output was written to its end."""
         return storage.is_complete(self.spark, self.path(name))
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Store rows in place of an earlier output of that name."""
+    def write(self, name: str, rows: DataFrame, *, gzip: bool = False) -> None:
+        """Store rows in place of an earlier output of that name. ``read`` undoes ``gzip``."""
         kind = _format_of(name)
-        writer = storage.marking_writer(rows).options(**_WRITE_OPTIONS[kind])
+        options = _WRITE_OPTIONS[kind] | (_GZIP if gzip else {})
+        writer = storage.marking_writer(rows).options(**options)
         writer.mode("overwrite").save(self.path(name), kind)
 
     def write_all(self, outputs: Mapping[str, DataFrame]) -> None:
         """Store several outputs that do not depend on each other, side by side."""
         run_together(self.spark, *(partial(self.write, *output) for output in outputs.items()))
 
-    def write_measured(self, name: str, rows: DataFrame, *figures: Column) -> dict[str, object]:
+    def write_measured(
+        self, name: str, rows: DataFrame, *figures: Column, gzip: bool = False
+    ) -> dict[str, object]:
         """Store rows, and return ``n_rows`` and further aggregates from the same pass."""
         observation = Observation()
-        self.write(name, rows.observe(observation, F.count("*").alias("n_rows"), *figures))
+        observed = rows.observe(observation, F.count("*").alias("n_rows"), *figures)
+        self.write(name, observed, gzip=gzip)
         return observation.get
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:

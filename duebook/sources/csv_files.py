@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from duebook.operators.columns import conform
 from duebook.operators.skew import spread
 from duebook.schemas import INSTALLMENT_EXPORT, REQUIRED_EXPORT_COLUMNS
-from duebook.sources.csv_records import fields, read_records, records_in, unquote
+from duebook.sources.csv_records import (
+    fields,
+    first_records,
+    read_records,
+    records_in,
+    same_ranges,
+    unquote,
+)
 from duebook.sources.folders import HIDDEN_NAME, read_files
 
 REJECT_COLUMNS = {
@@ -35,9 +42,9 @@ class CsvExport:
 def read_csv(spark: SparkSession, path: str) -> CsvExport:
     """A CSV file of any size, or a folder of files that must have the same header."""
     records = read_records(spark, path)
-    first_lines = records.where("block = 0").groupBy("file").agg(F.min_by("text", "position"))
     titles = F.transform(fields(F.col("text")), unquote)
-    headers = first_lines.toDF("file", "text").select(titles).distinct().take(2)
+    with same_ranges(spark):
+        headers = first_records(records).select(titles).distinct().take(2)
     if len(headers) > 1:
         raise ValueError(f"The files in {path} have different headers.")
     header = headers[0][0] if headers else [None]

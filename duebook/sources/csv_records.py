@@ -8,6 +8,7 @@ the second joins the lines of each record.
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -66,15 +67,29 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             "stays": ~quoted | F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES),
         }
     )
-    # Both passes must see the same ranges, also if the cluster changes size between them.
-    splits = spark.conf.get(_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
-    with session_setting(spark, _SPLITS_SETTING, splits):
+    with same_ranges(spark):
         if turns := _quoting_turns(marked):
             lines = _whole_records(materialize(_join_lines(marked, turns)))
     without_return = "if(endswith(text, '\\r'), left(text, length(text) - 1), text)"
     return lines.withColumn("text", F.expr(without_return)).where("text != ''")
 
 
+def same_ranges(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have all passes of a block see the same ranges, also if the cluster changes size."""
+    splits = spark.conf.get(_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
+    return session_setting(spark, _SPLITS_SETTING, splits)
+
+
+def first_records(records: DataFrame) -> DataFrame:
+    """The first record of each file. It takes two passes, so run it under ``same_ranges``.
+
+    An aggregate over the text would sort each first block, which for a gzipped file is all of it.
+    """
+    leading = records.where("block = 0")
+    firsts = leading.groupBy("file").agg(F.min("position").alias("position"))
+    return leading.join(F.broadcast(firsts.select("position")), "position", "left_semi")
+
+
 def _quoting_turns(lines: DataFrame) -> dict[str, list[int]]:
     """For files with line breaks in fields: the blocks that end on the other side of a quote.
 

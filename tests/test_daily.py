@@ -1,4 +1,5 @@
 import csv
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -11,6 +12,7 @@ from duebook.operators.columns import MissingColumnsError
 from duebook.plans import daily, history, stages
 from duebook.plans.rules import ReportRules
 from duebook.sinks.snapshots import Snapshots
+from duebook.sources.csv_files import read_csv
 from duebook.sources.payments import UnreadableSourceError
 from duebook.sources.tables import ParquetTables
 from tests.support import RUN_DATE, data_folder, payment, raw_table, rows_of, sale
@@ -62,6 +64,21 @@ def test_a_run_writes_every_output_and_records_every_stage(spark, folder, out):
     assert daily.completed_run_date(out) == RUN_DATE
 
 
+def test_an_extract_too_long_for_a_spreadsheet_is_gzipped_whole(spark, out, tmp_path, monkeypatch):
+    def extract(spreadsheet_rows, suffix):
+        monkeypatch.setattr(stages, "SPREADSHEET_ROWS", spreadsheet_rows)
+        stages.extract_payments(out, f"{tmp_path}/pagos.parquet")
+        [part] = Path(out.path(stages.PAYMENT_EXTRACT)).glob(f"part-*{suffix}")
+        return part.read_bytes()
+
+    note = ' ñ,"a"\nb '
+    data_folder(tmp_path, pagos=[payment("007", 5, observaciones=note)] * 500)
+    plain, packed = extract(501, ".csv"), extract(500, ".csv.gz")
+    assert gzip.decompress(packed) == plain and len(packed) < len(plain) / 3
+    rows = read_csv(spark, out.path(stages.PAYMENT_EXTRACT)).rows
+    assert rows_of(rows, "codigo_proforma", "observaciones") == [("007", note)] * 500
+
+
 def test_the_next_day_replaces_the_reports_and_extends_the_history(spark, folder, out, tmp_path):
     daily.daily_collections_run(spark, folder, out.location, run_date=YESTERDAY)
     export = tmp_path / "pagos.csv"
