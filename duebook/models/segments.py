@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -21,9 +22,24 @@ _AXES = tuple(f"{name}_std" for name in _COORDINATES)
 _STARTS = 8
 _MAX_STEPS = 200
 
+# Values are summed to 12 decimals, as whole numbers of these sizes: exact, and fast to add.
+_UNITS = (10**12, 10**6, 1)
+
 _Centers = list[list[float]]
 
 
+class _Cluster(NamedTuple):
+    contracts: int
+    totals: dict[str, float]
+
+    def mean(self, name: str) -> float:
+        return self.totals[name] / self.contracts
+
+    @property
+    def center(self) -> list[float]:
+        return [self.mean(axis) for axis in _AXES]
+
+
 def examples(settlement: DataFrame, run_date: date) -> Examples:
     """Per contract, over the installments due so far: mean arrears, share on time, share paid."""
     traits = (
@@ -43,30 +59,57 @@ def examples(settlement: DataFrame, run_date: date) -> Examples:
 def fit(training: DataFrame) -> PipelineModel:
     """K-means on standardized traits. The model holds the scaling, centers and numbering.
 
-    Every step is an aggregate over all contracts, and only centers are collected. Starts are drawn
-    by hash and sums are exact, so partitioning has no bearing on the model.
+    Every step is an aggregate over all distinct points, each weighing as many contracts as it has,
+    and only centers are collected. Starts are drawn by hash and sums are exact, so partitioning
+    has no bearing on the model.
     """
     if training.isEmpty():
         return PipelineModel([SQLTransformer(statement="SELECT *, 1 AS segmento FROM __THIS__")])
     spreads = training.select([F.round(F.stddev_pop(name), 9) for name in _COORDINATES]).first()
     scaled = [f"{name} / {spread or 1.0}D" for name, spread in zip(_COORDINATES, spreads)]
     points = training.withColumns(dict(zip(_AXES, map(F.expr, scaled))))
-    best = min(_k_means(points), key=lambda clusters: sum(each.cost for each in clusters))
-    centers = [each.center for each in sorted(best, key=lambda each: each.arrears)]
+    fitted = _k_means(_weighted(points), _starts(points))
+    best = min(fitted, key=lambda clusters: sum(each.totals["cost"] for each in clusters))
+    centers = [each.center for each in sorted(best, key=lambda each: each.mean("mora_media"))]
     nearest = f"{_nearest(_distances(scaled, centers))} AS segmento"
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {nearest} FROM __THIS__")])
 
 
-def _k_means(points: DataFrame) -> list[list[Row]]:
-    """The clusters reached from each start. Starts that still move share one pass per step."""
-    moving, fitted = dict(enumerate(_starts(points))), {}
-    for _ in range(_MAX_STEPS):
-        fitted |= _step(points, moving)
-        moved = {start: [each.center for each in fitted[start]] for start in moving}
+def _weighted(points: DataFrame) -> DataFrame:
+    """Each distinct point, with the number of its ``contracts`` and the parts of their sums."""
+    sums = (
+        F.expr(f"sum({part}) AS {name}_{unit}")
+        for name in (*_AXES, "mora_media")
+        for unit, part in _parts(name).items()
+    )
+    return materialize(points.groupBy(*_AXES).agg(F.count("*").alias("contracts"), *sums))
+
+
+def _parts(value: str) -> dict[int, str]:
+    """SQL for how many of each of the ``_UNITS`` make up a value."""
+    one, millionth, _ = _UNITS
+    rounded = f"CAST({value} AS decimal(28, 12))"
+    fraction = f"bigint({rounded} % 1 * {one})"
+    parts = (f"bigint({rounded})", f"{fraction} div {millionth}", f"{fraction} % {millionth}")
+    return dict(zip(_UNITS, parts))
+
+
+def _k_means(points: DataFrame, starts: list[_Centers]) -> list[list[_Cluster]]:
+    """The clusters reached from each start. Starts that still move share one pass per step.
+
+    Only the last step also totals arrears and ``cost``, the squared distances to the centers.
+    """
+    moving = reached = dict(enumerate(starts))
+    for _ in range(_MAX_STEPS - 1):
+        clusters = _clusters(_assigned(points, moving), _AXES)
+        moved = {start: [each.center for each in clusters[start]] for start in moving}
         moving = {start: centers for start, centers in moved.items() if centers != moving[start]}
+        reached = reached | moving
         if not moving:
             break
-    return list(fitted.values())
+    costs = (f"({part}) * contracts AS cost_{unit}" for unit, part in _parts("distance").items())
+    measured = _assigned(points, reached).selectExpr("*", *costs)
+    return list(_clusters(measured, (*_AXES, "mora_media", "cost")).values())
 
 
 def _starts(points: DataFrame) -> list[_Centers]:
@@ -85,30 +128,48 @@ def _starts(points: DataFrame) -> list[_Centers]:
     return starts
 
 
-def _step(points: DataFrame, starts: dict[int, _Centers]) -> dict[int, list[Row]]:
-    """For each start, the new ``center``, mean ``arrears`` and ``cost`` of each of its clusters."""
-
-    def total(value: str) -> str:
-        return f"double(sum(CAST({value} AS decimal(28, 12))))"
+def _assigned(points: DataFrame, starts: dict[int, _Centers]) -> DataFrame:
+    """Each point once per ``start``, with its ``nearest`` center and the squared ``distance``.
 
-    stacked = ", ".join(f"{start}, {_distances(_AXES, each)}" for start, each in starts.items())
-    means = ", ".join(f"{total(axis)} / count(*)" for axis in _AXES)
-    clusters = (
-        points.selectExpr("*", f"stack({len(starts)}, {stacked}) AS (start, distances)")
-        .groupBy("start", F.expr(f"{_nearest('distances')} AS nearest"))
-        .agg(
-            F.expr(f"array({means}) AS center"),
-            F.expr(f"{total('mora_media')} / count(*) AS arrears"),
-            F.expr(f"{total('array_min(distances)')} AS cost"),
-        )
-        .collect()
+    The centers are joined as data. As constants they would have Spark compile every step anew.
+    """
+    names = [[f"center_{number}_{axis}" for axis in _AXES] for number in range(SEGMENTS)]
+    columns = [name for center in names for name in center]
+
+    def row(start: int, centers: _Centers) -> str:
+        values = [f"{at}D" for center in centers for at in center]
+        return f"({start}, {', '.join(values + ['double(NULL)'] * (len(columns) - len(values)))})"
+
+    rows = ", ".join(row(*each) for each in starts.items())
+    table = points.sparkSession.sql(f"VALUES {rows} AS centers(start, {', '.join(columns)})")
+    return (
+        points.crossJoin(F.broadcast(table))
+        .selectExpr("*", f"{_distances(_AXES, names)} AS apart")
+        .selectExpr("*", f"{_nearest('apart')} AS nearest", "array_min(apart) AS distance")
     )
-    return {start: sorted(each for each in clusters if each.start == start) for start in starts}
 
 
-def _distances(axes: Sequence[str], centers: _Centers) -> str:
-    def squared(center: list[float]) -> str:
-        return " + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(axes, center))
+def _clusters(assigned: DataFrame, values: Sequence[str]) -> dict[int, list[_Cluster]]:
+    """The clusters of each start, in order, with their totals of some values."""
+
+    def total(row: Row, value: str) -> float:
+        return sum(row[f"{value}_{unit}"] * unit for unit in _UNITS) / _UNITS[0]
+
+    summed = ("contracts", *(f"{value}_{unit}" for value in values for unit in _UNITS))
+    sums = (F.expr(f"sum({name}) AS {name}") for name in summed)
+    clusters = {}
+    for row in sorted(assigned.groupBy("start", "nearest").agg(*sums).collect()):
+        totals = {value: total(row, value) for value in values}
+        clusters.setdefault(row.start, []).append(_Cluster(row.contracts, totals))
+    return clusters
+
+
+def _distances(axes: Sequence[str], centers: Sequence[Sequence[float | str]]) -> str:
+    """SQL for the squared distances to centers, which are given as numbers or column names."""
+
+    def squared(center: Sequence[float | str]) -> str:
+        places = (at if isinstance(at, str) else f"{at}D" for at in center)
+        return " + ".join(f"pow({axis} - {at}, 2)" for axis, at in zip(axes, places))
 
     return f"array({', '.join(map(squared, centers))})"
 

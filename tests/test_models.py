@@ -94,6 +94,16 @@ def test_segments_tell_apart_contracts_that_lie_close_together(spark, groups):
     assert dict(found) == {str(n): n % groups + 1 for n in range(40)}
 
 
+def test_a_k_means_step_reads_equal_points_once_and_weighs_them_fully(spark):
+    axes = (f"if(id < 900, 1e10 + 0.25D, 1e10 + 2.75D) AS {axis}" for axis in segments._AXES)
+    points = segments._weighted(spark.range(1000).selectExpr(*axes, "1D / 3 AS mora_media"))
+    assert rows_of(points, "contracts") == [(100,), (900,)]
+    [[cluster]] = segments._k_means(points, [[[1e10] * 3]])
+    assert cluster.center == [1e10 + 0.5] * 3
+    assert cluster.totals["mora_media"] == 333.333333333
+    assert cluster.totals["cost"] == 3 * (900 * 0.25**2 + 100 * 2.25**2)
+
+
 def test_payments_after_the_cutoff_change_nothing_but_its_outcomes(spark, sample_dir):
     def examples(data):
         schedule = (data["cuotas"].drop("estado"), data["unidades"])
