@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import month_end, month_of, months_apart
@@ -18,6 +18,8 @@ from duebook.models.training import WEIGHT, Examples, fit_pipeline, with_feature
 
 MONTHS_AHEAD = 5
 
+_AMOUNTS = ("debido", "pagado")
+
 # What a contract brings to one coming month (``adelanto``). A project's feature is their sum.
 _FEATURES = {
     "x_al_dia": "if(activo AND atrasado <= 0, exigible, 0)",
@@ -47,51 +49,87 @@ def _monthly_cents(installments: DataFrame, units: DataFrame, payments: DataFram
     return (
         due.unionByName(paid, allowMissingColumns=True)
         .groupBy("codigo_proforma", "mes")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("debido", "pagado")))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _AMOUNTS))
     )
 
 
-def _over_months(amount: str, first: int | None, last: int) -> str:
-    """SQL for a sum over a contract's months, counted from the row's own. None is its first."""
-    start = "UNBOUNDED PRECEDING" if first is None else f"{-first} PRECEDING"
-    months = f"ORDER BY numero NULLS LAST RANGE BETWEEN {start} AND {last} FOLLOWING"
-    return f"coalesce(sum({amount}) OVER (PARTITION BY codigo_proforma {months}), 0)"
+def _ledger(contracts: DataFrame, amounts: DataFrame, cutoff: date) -> DataFrame:
+    """One row per signed contract, with maps from month numbers to cents. The cutoff's month is 0.
 
+    ``primero`` is the month of the deed. The maps cannot outgrow the calendar.
+    """
+
+    def by_month(amount: str) -> str:
+        entries = f"collect_list(struct(numero, {amount})) FILTER (WHERE numero IS NOT NULL)"
+        return f"map_from_entries({entries}) AS {amount}"
+
+    per_contract = (
+        amounts.withColumn("numero", months_apart(F.lit(cutoff), "mes"))
+        .groupBy("codigo_proforma")
+        .agg(*(F.expr(by_month(name)) for name in _AMOUNTS), F.sum("debido").alias("debido_total"))
+    )
+    signed = contracts.where(F.col("fecha_minuta") <= cutoff).select(
+        "codigo_proforma", "proyecto", months_apart(F.lit(cutoff), "fecha_minuta").alias("primero")
+    )
+    return signed.join(per_contract, "codigo_proforma", "left")
+
+
+def _in_month(amount: str, months_later: int) -> str:
+    """The column of ``_month_ends`` with an amount of a month, counted from the row's own."""
+    return f"{amount}_{'menos' if months_later < 0 else 'mas'}_{abs(months_later)}"
 
-def _ledger(contracts: DataFrame, amounts: DataFrame, cutoff: date) -> DataFrame:
-    """A contract's months with amounts, and all from its deed to the cutoff's, which is 0."""
-    signed = contracts.where(F.col("fecha_minuta") <= cutoff)
-    since_signing = F.sequence(months_apart(F.lit(cutoff), "fecha_minuta"), F.lit(0))
-    observed = signed.select(
-        "codigo_proforma", "proyecto", F.explode(since_signing).alias("numero")
-    ).withColumn("corte", F.last_day(F.add_months(F.lit(cutoff), "numero")))
-    numbered = amounts.withColumn("numero", months_apart(F.lit(cutoff), "mes"))
-    return observed.join(numbered, ["codigo_proforma", "numero"], "full")
 
+def _month_ends(ledger: DataFrame, cutoff: date) -> DataFrame:
+    """Each contract's months from deed to cutoff, with nearby months' amounts and totals so far."""
 
-def _positions(ledger: DataFrame) -> DataFrame:
+    def before_the_deed(amount: str) -> str:
+        earlier = f"map_values(map_filter({amount}, (mes, monto) -> mes < primero))"
+        return f"coalesce(aggregate({earlier}, 0L, (a, b) -> a + b), 0) AS {amount}_inicial"
+
+    nearby = (
+        f"coalesce(try_element_at({amount}, numero + {later}), 0) AS {_in_month(amount, later)}"
+        for amount in _AMOUNTS
+        for later in range(-2, MONTHS_AHEAD + 1)
+    )
+    in_order = Window.partitionBy("codigo_proforma").orderBy("numero")
+    so_far = {
+        f"{name}_acumulado": F.col(f"{name}_inicial") + F.sum(_in_month(name, 0)).over(in_order)
+        for name in _AMOUNTS
+    }
+    return (
+        ledger.selectExpr("*", *map(before_the_deed, _AMOUNTS))
+        .selectExpr("*", "explode(sequence(primero, 0)) AS numero")
+        .selectExpr(f"* EXCEPT ({', '.join(_AMOUNTS)})", *nearby)
+        .withColumns({**so_far, "corte": F.last_day(F.add_months(F.lit(cutoff), "numero"))})
+    )
+
+
+def _positions(month_ends: DataFrame) -> DataFrame:
     """Where each contract stood at each month's end, with one row for each coming month."""
-    paid = _over_months("pagado", None, 0)
-    last_three = ", ".join(_over_months("pagado", month, month) for month in (-2, -1, 0))
+
+    def over_months(amount: str, first: int, last: int) -> str:
+        return " + ".join(_in_month(amount, later) for later in range(first, last + 1))
+
+    behind = "debido_acumulado - pagado_acumulado"
+    last_three = ", ".join(_in_month("pagado", month) for month in (-2, -1, 0))
     coming = ", ".join(
         f"""struct({month} AS adelanto,
-                   {_over_months("debido", month, month)} AS programado,
-                   {_over_months("debido", None, month)} - {paid} AS pendiente,
-                   {_over_months("pagado", month, month)} AS cobro_real)"""
+                   {_in_month("debido", month)} AS programado,
+                   {behind} + {over_months("debido", 1, month)} AS pendiente,
+                   {_in_month("pagado", month)} AS cobro_real)"""
         for month in range(1, MONTHS_AHEAD + 1)
     )
     figures = {
-        "atrasado": _over_months("debido - pagado", None, 0),
-        "saldo": f"sum(debido) OVER (PARTITION BY codigo_proforma) - {paid}",
-        "vencido_reciente": _over_months("debido", -1, 0),
-        "pagado_reciente": _over_months("pagado", -1, 0),
-        "cobro_al_corte": _over_months("pagado", 0, 0),
+        "atrasado": behind,
+        "saldo": "debido_total - pagado_acumulado",
+        "vencido_reciente": over_months("debido", -1, 0),
+        "pagado_reciente": over_months("pagado", -1, 0),
+        "cobro_al_corte": _in_month("pagado", 0),
         "ritmo_sostenido": f"least({last_three})",
         "meses": f"array({coming})",
     }
     return (
-        ledger.withColumns({name: F.expr(value) for name, value in figures.items()})
-        .where("corte IS NOT NULL")
+        month_ends.withColumns({name: F.expr(value) for name, value in figures.items()})
         .selectExpr("* EXCEPT (meses)", "inline(meses)")
         .selectExpr(
             "*",
@@ -113,7 +151,7 @@ def examples(
         raise ValueError(f"Cash is forecast by month, so the cutoff must end one: {cutoff}")
     ledger = _ledger(contracts, _monthly_cents(installments, units, payments), cutoff)
     projects = (
-        with_features(_positions(ledger), _FEATURES)
+        with_features(_positions(_month_ends(ledger, cutoff)), _FEATURES)
         .groupBy("proyecto", "corte", "adelanto")
         .agg(
             *(from_cents(F.sum(name)).alias(name) for name in ("cobro_real", "cobro_al_corte")),

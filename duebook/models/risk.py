@@ -24,9 +24,14 @@ _FEATURES = {
 }
 
 
-def examples(settlement: DataFrame, cutoff: date) -> Examples:
-    """Contracts with a past and a coming installment that are at most 30 days behind."""
-    in_good_standing = standing_at(settlement, cutoff).where(
+def examples(settlement: DataFrame, cutoff: date, standing: DataFrame | None = None) -> Examples:
+    """Contracts with a past and a coming installment that are at most 30 days behind.
+
+    ``standing`` is the result of ``standing_at``, for a caller that already has it.
+    """
+    if standing is None:
+        standing = standing_at(settlement, cutoff)
+    in_good_standing = standing.where(
         f"n_vencidas > 0 AND coalesce(plazo_impaga, 0) >= -{ARREARS_DAYS}"
     )
     outcome_days = HORIZON_DAYS + ARREARS_DAYS + 1

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.models.standing import HORIZON_DAYS, standing_at
-from duebook.models.training import SEED, Examples, at_cutoffs_near, fit_pipeline, with_features
+from duebook.models.training import SEED, Examples, fit_pipeline, with_features
 
 _FEATURES = {
     "x_plazo_proxima": "plazo_proxima",
@@ -28,22 +28,31 @@ _STEPS = (1, 2, 3, 4, 6, 9, 12, 15, 18, 21, 24, 27, 30, 35, 40, 50, 60, 75, 90,
 _BIN_EDGES = sorted([0, *_STEPS, *(-step for step in _STEPS)])
 
 
-def examples(settlement: DataFrame, collections: DataFrame, cutoff: date) -> Examples:
-    """Contracts that paid in the last 90 days and have an installment due in the next 90."""
-    paying_days = collections.select("codigo_proforma", "fecha_pago").distinct()
-    rhythm = (
-        at_cutoffs_near(paying_days, "fecha_pago", HORIZON_DAYS, HORIZON_DAYS - 1, cutoff)
-        .withColumn("dia", F.datediff("fecha_pago", "corte"))
-        .groupBy("codigo_proforma", "corte")
-        .agg(
-            F.expr("count_if(dia <= 0) AS n_dias_con_pago"),
-            F.expr("max(dia) FILTER (WHERE dia <= 0) AS ultimo_pago"),
-            F.expr(f"min(if(dia > 0, dia, {HORIZON_DAYS})) AS dias_reales"),
+def examples(
+    settlement: DataFrame, collections: DataFrame, cutoff: date, standing: DataFrame | None = None
+) -> Examples:
+    """Contracts that paid in the last 90 days and have an installment due in the next 90.
+
+    ``standing`` is the result of ``standing_at``, for a caller that already has it. A contract's
+    paying days cannot outgrow the calendar, so they travel as one array.
+    """
+    if standing is None:
+        standing = standing_at(settlement, cutoff)
+    standing = standing.drop("cae_en_mora")
+    paying = collections.groupBy("codigo_proforma").agg(F.collect_set("fecha_pago").alias("fechas"))
+    recent = f"filter(fechas, dia -> dia <= corte AND datediff(corte, dia) < {HORIZON_DAYS})"
+    following = "array_min(filter(fechas, dia -> dia > corte))"
+    active = (
+        standing.join(paying, "codigo_proforma")
+        .withColumn("recientes", F.expr(recent))
+        .where("size(recientes) > 0")
+        .selectExpr(
+            *standing.columns,
+            "bigint(size(recientes)) AS n_dias_con_pago",
+            "datediff(array_max(recientes), corte) AS ultimo_pago",
+            f"least(datediff({following}, corte), {HORIZON_DAYS}) AS dias_reales",
         )
-        .where("n_dias_con_pago > 0")
     )
-    standing = standing_at(settlement, cutoff).drop("cae_en_mora")
-    active = standing.join(rhythm, ["codigo_proforma", "corte"])
     return Examples.split(with_features(active, _FEATURES), cutoff, HORIZON_DAYS)
 
 

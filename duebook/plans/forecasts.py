@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.concurrency import run_together
 from duebook.models import cashflow, prices, risk, segments, timing
+from duebook.models.standing import standing_at
 from duebook.models.training import Examples, default_cutoff
 from duebook.plans.inputs import Inputs
 from duebook.sinks.folder import OutputFolder
-from duebook.storage import materialize
+from duebook.storage import store
 
 RISK, TIMING, CASHFLOW, SEGMENTS = "riesgo", "dias_al_pago", "flujo_de_caja", "segmentos"
 MODELS: dict[str, ModuleType] = {RISK: risk, TIMING: timing, CASHFLOW: cashflow, SEGMENTS: segments}
@@ -25,6 +26,10 @@ MODELS: dict[str, ModuleType] = {RISK: risk, TIMING: timing, CASHFLOW: cashflow,
 SCORES = "puntajes.parquet"
 CASH_FORECAST = "flujo_previsto.parquet"
 
+# What the models and the contract book read of the payments and of the settled installments.
+_PAYMENT_COLUMNS = ("fila_id", "codigo_proforma", "nivel", "fecha_pago", "monto_pagado")
+_SETTLEMENT_COLUMNS = ("codigo_proforma", "fecha_vcto", "fecha_cubierta", "dias_mora")
+
 _MONTH_NAMES = (
     "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
 ).split()
@@ -54,12 +59,14 @@ class ModelStore:
         return MODELS[name].predict(model, current)
 
 
-def _examples(name: str, data: Inputs, cutoff: date | None) -> Examples:
+def _examples(
+    name: str, data: Inputs, cutoff: date | None, standing: DataFrame | None = None
+) -> Examples:
     cutoff = cutoff or default_cutoff(data.run_date)
     if name == RISK:
-        return risk.examples(data.settlement, cutoff)
+        return risk.examples(data.settlement, cutoff, standing)
     if name == TIMING:
-        return timing.examples(data.settlement, data.collections, cutoff)
+        return timing.examples(data.settlement, data.collections, cutoff, standing)
     if name == SEGMENTS:
         return segments.examples(data.settlement, data.run_date)
     schedule = (data["cuotas"], data["unidades"])
@@ -134,16 +141,20 @@ def behavior_models_run(
     ``train=False``, the models already in ``out_dir`` are used.
     """
     data, out = Inputs(spark, data_dir, run_date), OutputFolder(spark, out_dir)
-    data.sales, data.settlement = run_together(
-        spark, lambda: materialize(data.sales), lambda: materialize(data.settlement)
+    cutoff = cutoff or default_cutoff(data.run_date)
+    # Whatever several models read is computed once.
+    data.sales, data.payments = run_together(
+        spark, lambda: store(data.sales), lambda: store(data.payments.select(*_PAYMENT_COLUMNS))
     )
-    store = ModelStore(out)
+    data.settlement = store(data.settlement.select(*_SETTLEMENT_COLUMNS))
+    standing = store(standing_at(data.settlement, cutoff))
+    saved = ModelStore(out)
 
     def predictions(name: str) -> DataFrame:
-        examples = _examples(name, data, cutoff)
+        examples = _examples(name, data, cutoff, standing)
         if train:
-            store.train(name, examples)
-        return store.score(name, examples.current)
+            saved.train(name, examples)
+        return saved.score(name, examples.current)
 
     predicted = dict(zip(MODELS, run_together(spark, *(partial(predictions, n) for n in MODELS))))
     out.write(CASH_FORECAST, predicted.pop(CASHFLOW))

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from itertools import product
 from operator import itemgetter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -195,6 +196,14 @@ def test_saved_models_score_as_they_did_when_trained(spark, sample_dir, out, mon
     assert_same_rows(again, first_run)
 
 
+def test_the_models_of_one_run_share_the_contracts_standing(spark, tmp_path, monkeypatch):
+    counted = Mock(wraps=standing_at)
+    for module in (forecasts, risk, timing):
+        monkeypatch.setattr(module, "standing_at", counted, raising=False)
+    forecasts.behavior_models_run(spark, data_folder(tmp_path))
+    assert counted.call_count == 1
+
+
 @pytest.mark.parametrize("make_folder", [awkward_folder, data_folder], ids=["awkward", "empty"])
 def test_models_cope_with_little_or_nothing_to_learn_from(spark, tmp_path, make_folder):
     folder = make_folder(tmp_path)
