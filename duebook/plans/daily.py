@@ -69,12 +69,12 @@ class DailyRun:
         """Run all stages. Returns the stored snapshot or, without one, the stored report."""
         self._set_status(complete=False)
         out, rules = self.out, self.rules
-        sales, payments = run_together(
+        sales, totals = run_together(
             out.spark,
             lambda: stages.extract_sales(out, self.tables, self.sales_sql, rules, self.split_on),
-            lambda: stages.extract_payments(out, self.payments, rules.date_formats),
+            lambda: stages.extract_payments(out, self.payments, rules.date_formats, as_totals=True),
         )
-        report = stages.transform(out, sales, payments, rules)
+        report = stages.transform(out, sales, totals, rules)
         stages.summarize(out, report)
         if self.snapshot:
             stored = self.save_snapshot(report)

@@ -65,13 +65,18 @@ def extract_sales(
 
 
 def extract_payments(
-    out: OutputFolder, payments: str | Callable[[], PaymentSource], date_formats: Sequence[str] = ()
+    out: OutputFolder,
+    payments: str | Callable[[], PaymentSource],
+    date_formats: Sequence[str] = (),
+    *,
+    as_totals: bool = False,
 ) -> DataFrame:
-    """Write the payment extract and return its rows, typed.
+    """Write the payment extract and return its rows, typed, or else their ``total_payments``.
 
     A source that is not fit to report from stops the run only after the extract is written, so
     that there is something to look at. An extract too long for a spreadsheet is gzipped: as plain
-    text it would outweigh everything else that a run writes.
+    text it would outweigh everything else that a run writes. The totals tell its length, which
+    otherwise takes a pass of its own.
     """
     with out.audit.stage("extract_pagos") as metrics:
         if callable(payments):
@@ -79,10 +84,22 @@ def extract_payments(
         else:
             source = PaymentSource.from_path(out.spark, payments, date_formats)
         metrics.update(source=source.location, missing_required_columns=source.missing)
-        is_long = not source.rows.offset(SPREADSHEET_ROWS - 1).isEmpty()
-        metrics.update(out.write_measured(PAYMENT_EXTRACT, source.rows, gzip=is_long))
-        metrics.update(path=out.path(PAYMENT_EXTRACT), **set_aside(out, source))
-        return source.typed()
+
+        def write_extract(n_rows: int) -> None:
+            is_long = n_rows >= SPREADSHEET_ROWS
+            metrics.update(out.write_measured(PAYMENT_EXTRACT, source.rows, gzip=is_long))
+            metrics.update(path=out.path(PAYMENT_EXTRACT), **set_aside(out, source))
+
+        if not as_totals:
+            write_extract(source.rows.count())
+            return source.typed()
+        try:
+            totals = total_payments(source.typed())
+        except Exception:
+            write_extract(source.rows.count())
+            raise
+        write_extract(totals.agg(F.zeroifnull(F.sum("n_filas"))).first()[0])
+        return totals
 
 
 def set_aside(out: OutputFolder, *sources: PaymentSource) -> dict[str, int]:
@@ -126,12 +143,16 @@ def write_item_report(out: OutputFolder, items: DataFrame, totals: DataFrame) ->
 
 
 def transform(
-    out: OutputFolder, sales: DataFrame, payments: DataFrame, rules: ReportRules = ReportRules()
+    out: OutputFolder, sales: DataFrame, totals: DataFrame, rules: ReportRules = ReportRules()
 ) -> DataFrame:
-    """Write both debt reports, and return the contract report: one join of two stored tables."""
+    """Write both debt reports from ``total_payments``, and return the contract report.
+
+    That report is joined once for its file, the summary and the snapshot. Unlike Parquet, a
+    checkpoint keeps the join's partitions, so no task has more rows to sort.
+    """
     with out.audit.stage("transform") as metrics:
-        totals = total_payments(payments)
-        report = debt.contract_debt(sales, contract_payments(totals), rules.priority_limits)
+        paid = contract_payments(totals)
+        report = materialize(debt.contract_debt(sales, paid, rules.priority_limits))
         items = debt.item_debt(sales, item_payments(totals))
         for figures in run_together(
             out.spark,

@@ -13,9 +13,9 @@ from duebook.plans import daily, history, stages
 from duebook.plans.rules import ReportRules
 from duebook.sinks.snapshots import Snapshots
 from duebook.sources.csv_files import read_csv
-from duebook.sources.payments import UnreadableSourceError
+from duebook.sources.payments import PaymentSource, UnreadableSourceError
 from duebook.sources.tables import ParquetTables
-from tests.support import RUN_DATE, data_folder, payment, raw_table, rows_of, sale
+from tests.support import RUN_DATE, data_folder, payment, plan_of, raw_table, rows_of, sale
 from tests.workbook_builder import HEADER, workbook
 
 YESTERDAY = date(2025, 12, 29)
@@ -79,6 +79,44 @@ def test_an_extract_too_long_for_a_spreadsheet_is_gzipped_whole(spark, out, tmp_
     assert rows_of(rows, "codigo_proforma", "observaciones") == [("007", note)] * 500
 
 
+def test_a_run_reads_the_payments_twice_and_joins_the_report_once(spark, folder, out):
+    tables, rows_read, plans = ParquetTables(spark, folder), spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    class RecordsPlan(daily.DailyRun):
+        def save_snapshot(self, report):
+            plans.append(plan_of(report))
+            return super().save_snapshot(report)
+
+    sheet = tables.table("pagos")
+    source = PaymentSource.from_rows(sheet.mapInArrow(counted, sheet.schema), "sheet")
+    RecordsPlan(tables, lambda: source, out, RUN_DATE).run()
+    assert rows_read.value == 2 * len(PAYMENTS)
+    assert "Join" not in plans[0]
+
+
+@pytest.mark.parametrize(("copies", "suffix"), [(0, ".csv"), (3, ".csv"), (4, ".csv.gz")])
+def test_blank_and_repeated_rows_count_toward_an_extracts_length(
+    out, tmp_path, monkeypatch, copies, suffix
+):
+    monkeypatch.setattr(stages, "SPREADSHEET_ROWS", 4)
+    data_folder(tmp_path, pagos=[payment(None, None, None, fila_id=1)] * copies)
+    stages.extract_payments(out, f"{tmp_path}/pagos.parquet", as_totals=True)
+    assert any(Path(out.path(stages.PAYMENT_EXTRACT)).glob(f"part-*{suffix}"))
+    assert metrics_of(out, "extract_pagos")["n_rows"] == copies
+
+
+def test_payments_that_cannot_be_totalled_still_leave_their_extract(out, tmp_path):
+    data_folder(tmp_path, pagos=[payment("A", 9 * 10**15)] * 2)
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        stages.extract_payments(out, f"{tmp_path}/pagos.parquet", as_totals=True)
+    assert stored(out, stages.PAYMENT_EXTRACT, "codigo_proforma") == ["A", "A"]
+
+
 def test_the_next_day_replaces_the_reports_and_extends_the_history(spark, folder, out, tmp_path):
     daily.daily_collections_run(spark, folder, out.location, run_date=YESTERDAY)
     export = tmp_path / "pagos.csv"
