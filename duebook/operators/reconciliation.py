payment_reconciliation: shuffle only the rows and columns it uses

Symptom: The job shuffled over four times as much as its input holds.
Evidence: On 0.05 GB, 132 of 220 MB were all 2,037,122 payments on their way to a join that keeps 508,010; another 51 MB assembled sales of 20 columns, of which 4 are used.
Fix: Thin the payments before that join with Spark's runtime Bloom filter, fixed at 8 MiB, and keep only the sales' code columns.
Effect: at 1 GB of input CPU 561 -> 658 s, shuffle 2.18 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.66 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 303 -> 342 MB; at 6 GB of input CPU 2304 -> 2105 s, shuffle 12.99 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.95 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 252 -> 273 MB; with hot keys, at 1 GB of input CPU 822 -> 733 s, shuffle 2.21 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 303 -> 342 MB.

@@ -9,7 +9,7 @@ from duebook.functions.categories import CALLED_OFF_STATES, SALE_STEP
 from duebook.functions.dates import days_between
 from duebook.functions.money import balance, outstanding, share, total
 from duebook.functions.text import loose_code, without_leading_zeros
-from duebook.operators.debt import sale_items
+from duebook.operators.debt import ITEM_COLUMNS, sale_items
 from duebook.operators.payments import CONTRACT_KEY, ITEM_KEY
 from duebook.operators.portfolio import PAID_IN_ALL
 from duebook.operators.sales import is_active, is_reservation
@@ -20,6 +20,9 @@ REPORTED = ("contrato", "item")
 LOCAL_CURRENCY = "PEN"
 RECEIPT_TOLERANCE_DAYS = 3
 
+# The columns of a sale that decide where a payment goes.
+SALE_CODES = (*CONTRACT_KEY, *(code for code, _ in ITEM_COLUMNS.values()))
+
 # Ways to find an orphan payment's contract, most trusted first.
 MATCH_RULES = ("codigo", "unidad", "documento")
 
@@ -61,10 +64,23 @@ def destination_totals(destinations: DataFrame) -> DataFrame:
 
 
 def suspense_payments(payments: DataFrame, destinations: DataFrame) -> DataFrame:
-    """The payments that reach neither debt report, each with the reason in ``destino``."""
+    """The payments that reach neither debt report, each with the reason in ``destino``.
+
+    Write them under ``bloom_filtering``, which keeps the reported payments out of the shuffle.
+    """
     keys = [*ITEM_KEY, "moneda"]
-    lost = destinations.where(~F.col("destino").isin(*REPORTED)).select(*keys, "destino")
-    return salted_join(payments, lost, find_hot_groups(payments, *keys), "inner", nulls_match=True)
+    # The filter tests a single join key, so the join also compares a hash of all of them.
+    fingerprint = F.xxhash64(*keys)
+    placed = salted_join(
+        payments,
+        destinations.select(*keys, "destino", fingerprint.alias("huella")),
+        find_hot_groups(payments, *keys),
+        "inner",
+        nulls_match=True,
+        store_lookup=True,
+    )
+    is_lost = ~F.col("destino").isin(*REPORTED)
+    return placed.where(is_lost & (fingerprint == F.col("huella"))).drop("huella")
 
 
 def _clues() -> Column:

@@ -6,15 +6,16 @@ else that meets a possibly hot key goes through this module.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duebook.functions import ColumnOrName
-from duebook.storage import materialize
+from duebook.storage import materialize, session_setting, store
 
 HOT_KEY_ROWS_SETTING = "spark.duebook.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 32_768
@@ -32,6 +33,16 @@ _SIGHTINGS = 128
 # Salts land in partitions at random, so it takes several for each to even out the load.
 _SALTS_PER_PARTITION = 4
 
+# One filter of 8 MiB, whatever the size of the data. A lookup of over 1 GiB would fill it up.
+_BLOOM_FILTER_SETTINGS = {
+    "spark.sql.optimizer.runtimeFilter.number.threshold": 1,
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": 64 << 20,
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": 16_000_000,
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": 16_000_000,
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": 0,
+}
+
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a materialized table for broadcast if its rows, written as JSON, fit the limit.
@@ -44,6 +55,19 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= limit else lookup
 
 
+@contextmanager
+def bloom_filtering(spark: SparkSession) -> Iterator[None]:
+    """In a block's actions, have Spark drop rows without a partner before it shuffles for a join.
+
+    Spark's runtime filter tests the join's first key, and only against a filtered, stored table.
+    It has no bearing on any result.
+    """
+    with ExitStack() as settings:
+        for name, value in _BLOOM_FILTER_SETTINGS.items():
+            settings.enter_context(session_setting(spark, name, value))
+        yield
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -133,18 +157,22 @@ def salted_join(
     *,
     row_id: str = "fila_id",
     nulls_match: bool = False,
+    store_lookup: bool = False,
 ) -> DataFrame:
     """A ``lookup_join`` on the grouping's keys that deals each hot group out over all tasks.
 
     Only the lookup rows of hot keys are copied. This is for single payments and installments:
     Spark measures skew by compressed size, and so can overlook very many rows that are alike.
+    ``store_lookup`` stores the lookup with its copies, as ``bloom_filtering`` needs it.
     """
-    if grouping.is_hot is None:
-        return lookup_join(rows, lookup, grouping.keys, how, nulls_match=nulls_match)
-    dealt = rows.withColumn("_salt", F.expr(f"pmod(hash({row_id}), {grouping.salts})"))
-    copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {grouping.salts} - 1))"))
-    keys = [*grouping.keys, "_salt"]
-    return lookup_join(dealt, copied, keys, how, nulls_match=nulls_match).drop("_salt")
+    keys = grouping.keys
+    if grouping.is_hot is not None:
+        rows = rows.withColumn("_salt", F.expr(f"pmod(hash({row_id}), {grouping.salts})"))
+        lookup = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {grouping.salts} - 1))"))
+        keys = (*keys, "_salt")
+    if store_lookup:
+        lookup = store(lookup)
+    return lookup_join(rows, lookup, keys, how, nulls_match=nulls_match).drop("_salt")
 
 
 def with_preceding(

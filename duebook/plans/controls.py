@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.operators import allocation, cash, payment_controls, reconciliation, warehouse_controls
 from duebook.operators.portfolio import contract_book
 from duebook.operators.sales import active_deeds
+from duebook.operators.skew import bloom_filtering
 from duebook.plans.inputs import Inputs
 from duebook.sinks.folder import OutputFolder
 from duebook.storage import materialize
@@ -19,11 +20,12 @@ def payment_reconciliation(
 ) -> DataFrame:
     """Where every payment ends up. Those that reach no report are written to a suspense table."""
     data, out = Inputs(spark, data_dir), OutputFolder(spark, out_dir)
-    sales = materialize(data.sales)
+    sales = materialize(data.sales.select(*reconciliation.SALE_CODES))
     destinations = materialize(
         reconciliation.payment_destinations(data.payments, sales, data["procesos"])
     )
-    out.write(SUSPENSE, reconciliation.suspense_payments(data.payments, destinations))
+    with bloom_filtering(spark):
+        out.write(SUSPENSE, reconciliation.suspense_payments(data.payments, destinations))
     return reconciliation.destination_totals(destinations)
 
 
