stream_payment_dedup: read only a batch's dates from the ledger

Symptom: Every batch with more than 366 payment days read and shuffled the whole ledger again.
Evidence: On 0.04 GB, two batches reread 2.53 million stored rows, because the date filter was dropped and each ledger file held its dates in no order.
Fix: Seek such a batch's days as up to 16 ranges, and remove repeats with a window that leaves each file sorted by date, so that scans skip pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 464 -> 410 s, shuffle 1.17 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.37 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2594 -> 2023 s, shuffle 6.81 -> 3.65 GB, spill 2.90 -> 0.00 GB, read 22.36 -> 20.09 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 872 -> 436 MB; with hot keys, at 1 GB of input CPU 439 -> 526 s, shuffle 1.14 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.25 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,6 +1,7 @@
 """Streams over the payment sheet: repeats, daily cash, the cash desk's receipts and spells."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,12 @@ from duebook.streaming.job import StreamJob
 LATE_AFTER_DAYS = 30
 SPELL_GAP_DAYS = 45
 
-# A batch with more days than this is a backfill, for which all stored rows are read.
+# A batch with more days than this is a backfill, whose days are sought as a few ranges.
 _MAX_LISTED_DAYS = 366
+_MAX_DAY_RANGES = 16
+
+# For a batch with more days than a century has, all stored rows are read.
+_MAX_BATCH_DAYS = 36_525
 
 _DAY_KEY = ("fecha_pago", "metodo_pago", "moneda")
 _DAY_FIGURES = {"n_pagos": "bigint", "monto": MONEY, "n_tardios": "bigint", "monto_tardio": MONEY}
@@ -63,16 +68,31 @@ def _near_days_of(batch: DataFrame, reach: int = 0) -> Column:
 
     It reaches the file scan, which skips the rest of the history. No date is near no date.
     """
-    found = batch.select(F.unix_date("fecha_pago")).distinct().take(_MAX_LISTED_DAYS + 1)
+    found = batch.select(F.unix_date("fecha_pago")).distinct().take(_MAX_BATCH_DAYS + 1)
     days = {day for (day,) in found}
-    if len(days) > _MAX_LISTED_DAYS:
+    if len(days) > _MAX_BATCH_DAYS:
         return F.lit(True)
-    near = {day + shift for day in days - {None} for shift in range(-reach, reach + 1)}
-    listed = ", ".join(f"date_from_unix_date({day})" for day in sorted(near))
-    dated = F.expr(f"fecha_pago IN ({listed})") if near else F.lit(False)
+    near = sorted({day + shift for day in days - {None} for shift in range(-reach, reach + 1)})
+    if len(days) > _MAX_LISTED_DAYS:
+        dated = _in_ranges_of(near)
+    else:
+        listed = ", ".join(f"date_from_unix_date({day})" for day in near)
+        dated = F.expr(f"fecha_pago IN ({listed})") if near else F.lit(False)
     return dated | F.isnull("fecha_pago") if None in days else dated
 
 
+def _in_ranges_of(days: list[int]) -> Column:
+    """A condition that covers sorted days but for their widest gaps, as around a mistyped year."""
+    gaps = [(last, first) for last, first in pairwise(days) if first - last > 1]
+    widest = sorted(gaps, key=lambda gap: gap[1] - gap[0], reverse=True)[: _MAX_DAY_RANGES - 1]
+    bounds = sorted([days[0], days[-1], *(day for gap in widest for day in gap)])
+    ranges = (
+        f"fecha_pago BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
+        for first, last in zip(bounds[::2], bounds[1::2])
+    )
+    return F.expr(" OR ".join(ranges))
+
+
 class UniquePayments(StreamJob):
     """A ledger that holds each payment once, however late it is entered again.
 
@@ -103,14 +123,15 @@ class UniquePayments(StreamJob):
     def _unseen(self, batch: DataFrame) -> DataFrame:
         recognizable = F.expr(" AND ".join(f"{mark} IS NOT NULL" for mark in PAYMENT_MARKS))
         stored = self.ledger.read().where(_near_days_of(batch))
+        # The window sorts by date first, so later batches can skip most pages of a ledger file.
+        entries = Window.partitionBy("fecha_pago", *PAYMENT_MARKS).orderBy(F.desc("conocido"))
         first_seen = (
             batch.withColumn("conocido", F.lit(False))
             .unionByName(stored.withColumn("conocido", F.lit(True)))
             .where(recognizable)
-            .groupBy(*PAYMENT_IDENTITY)
-            .agg(F.bool_or("conocido").alias("conocido"))
-            .where("NOT conocido")
-            .drop("conocido")
+            .withColumn("orden", F.row_number().over(entries))
+            .where("orden = 1 AND NOT conocido")
+            .drop("orden", "conocido")
         )
         return first_seen.unionByName(batch.where(~recognizable))
 

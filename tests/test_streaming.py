@@ -1,5 +1,6 @@
 """Each job is stopped after every delivery, and once between storing a batch and committing it."""
 
+import re
 import uuid
 from datetime import date, timedelta
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from duebook.plans.live import UNREAD_FILES, follow_inbox
 from duebook.schemas import MONEY
 from duebook.sinks import loads as load_tables
+from duebook.streaming import payments as payment_streams
 from duebook.streaming.debt import ContractDebt, PaidOffAlerts
 from duebook.streaming.feeds import inbox_feed
 from duebook.streaming.files import SharedReceivables, WorkbookLedger
@@ -21,6 +23,7 @@ from tests.support import (
     data_folder,
     frame,
     payment,
+    plan_of,
     raw_frame,
     raw_table,
     rows_of,
@@ -124,6 +127,48 @@ def test_earlier_payments_are_recognized_from_the_ledger_without_stream_state(ou
     assert days == [("2021-01-01",), ("2025-05-20",), (None,)]
 
 
+def every_other_day(count):
+    return [str(date(2022, 1, 1) + timedelta(days=2 * n)) for n in range(count)]
+
+
+def test_a_backfill_seeks_only_the_stored_rows_around_its_days(spark):
+    def dated(*days):
+        return frame(spark, {"fecha_pago": "date"}, [(day,) for day in days])
+
+    own = ["1925-06-10", *every_other_day(400), "9999-12-01", None]
+    stored = dated(*own, "1925-06-13", "1925-06-14", "2021-12-28", "2021-12-29", "2030-01-01")
+    for reach, near in ((0, []), (3, ["1925-06-13", "2021-12-29"])):
+        sought = stored.where(payment_streams._near_days_of(dated(*own), reach))
+        assert rows_of(sought) == rows_of(dated(*own, *near))
+
+
+def test_a_backfill_that_comes_again_adds_only_what_cannot_be_recognized(out, deliver):
+    days = ["1925-06-10", *every_other_day(400), "9999-12-31", None]
+    known = [payment("", 5, day, referencia="R1", fila_id=1) for day in days]
+    unmarked = [payment(None, 5, referencia="R1"), payment("A", None, None, referencia="R1")]
+    job = UniquePayments(out)
+    catch_up(job, deliver(*known[::2], *known[::4], *unmarked))
+    for _ in range(2):
+        catch_up(job, deliver(*known, *unmarked))
+    assert rows_of(job.read()) == [
+        *(("", "R1", 5, day) for day in days),
+        *[("A", "R1", None, None)] * 3,
+        *[(None, "R1", 5, "2025-05-20")] * 3,
+    ]
+
+
+def test_entries_are_thinned_before_the_shuffle_and_stored_by_date(spark, out):
+    entries = [payment("A", 5, day, referencia="R1") for day in reversed(every_other_day(50))]
+    job = UniquePayments(out)
+    batch = job.transform(raw_frame(spark, "pagos", entries))
+    assert re.search("WindowGroupLimit .*Partial", plan_of(job._unseen(batch), "simple"))
+    job.apply(batch, "first")
+    files = Path(job.ledger.path).glob("*/part-*")
+    days_by_file = [pq.read_table(file)["fecha_pago"].to_pylist() for file in files]
+    assert sum(map(len, days_by_file)) == 50
+    assert all(days == sorted(days) for days in days_by_file)
+
+
 def test_daily_cash_keeps_late_and_unusable_rows_apart(out, deliver):
     job = DailyCash(out)
     mistyped = payment("A", 1, "2052-05-20")
